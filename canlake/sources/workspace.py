@@ -1,0 +1,57 @@
+"""The shared folder in which jobs keep intermediate results, so that they outlive an executor."""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    Only a local session, whose executors share one disk, falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="canlake-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a folder under the shared one that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in the shared folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Like `checkpoint` for results as large as the data: Parquet is smaller and can be read by column."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint rows and evaluate an aggregate over them in the same pass."""
+    observation = Observation()
+    kept = checkpoint(rows.observe(observation, measure.alias("measure")))
+    return kept, observation.get["measure"]
+
+
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint rows and count them in the same pass."""
+    return checkpoint_measured(rows, F.count(F.lit(1)))
