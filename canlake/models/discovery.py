@@ -42,8 +42,11 @@ def _propose_fields(steps: DataFrame) -> DataFrame:
     upward = Window.partitionBy("pgn").orderBy("bit_index")
     index, flips, flips_below = F.col("bit_index"), F.col("flips"), F.lag("flips").over(upward)
     follows_constant = ~(F.lag(index).over(upward) + 1).eqNullSafe(index)
-    # Counts of flips scatter by about their square root.
-    is_livelier = flips > 1.3 * flips_below + 2 * F.sqrt(flips + flips_below)
+    # Bits below a field's usual step flip about every other frame, in no particular order, so more than that
+    # only counts for the lowest bit of a counter, which always flips. Counts scatter by their square root.
+    frames = F.col("frame_rows")
+    telling_flips = F.when(flips > 0.85 * frames, flips).otherwise(F.least(flips, frames / 2))
+    is_livelier = telling_flips > 1.3 * flips_below + 2 * F.sqrt(flips + flips_below)
     flips_alone = (flips >= 8) & (F.col("joint_flips") < 0.2 * flips)
     begins_field = follows_constant | is_livelier | flips_alone
     return (
@@ -61,6 +64,9 @@ def _judge_fields(steps: DataFrame, fields: DataFrame) -> DataFrame:
 
     raw, signed_raw, span = field("word"), field("word", signed=True), F.pow(2, "size_bits")
     step = raw - field("previous_word")
+    previous_signed = field("previous_word", signed=True)
+    # All bits set is how J1939 says "not available", so such steps say nothing about the sign.
+    is_available = (signed_raw != -1) & (previous_signed != -1)
     payload = [F.shiftright("word", 8 * at).bitwiseAND(255) for at in range(8)]
     # A sum or XOR checksum makes one of these the same in every frame.
     residues = [(add_up(payload) - 2 * raw).bitwiseAND(255), reduce(Column.bitwiseXOR, payload)]
@@ -71,8 +77,8 @@ def _judge_fields(steps: DataFrame, fields: DataFrame) -> DataFrame:
             F.count(step).alias("steps"),
             F.avg((step != 0).cast("int")).alias("change_share"),
             F.avg(step.isin(1, 1 - span).cast("int")).alias("increment_share"),
-            F.avg(F.abs(step)).alias("unsigned_step"),
-            F.avg(F.abs(signed_raw - field("previous_word", signed=True))).alias("signed_step"),
+            F.avg(F.when(is_available, F.abs(step))).alias("unsigned_step"),
+            F.avg(F.when(is_available, F.abs(signed_raw - previous_signed))).alias("signed_step"),
             F.approx_count_distinct(raw, 0.1).alias("distinct_values"),
             F.array(*[F.min(residue) == F.max(residue) for residue in residues]).alias("balances"),
             F.array(F.min(raw), F.max(raw)).alias("unsigned_range"),
@@ -90,7 +96,7 @@ def _judge_fields(steps: DataFrame, fields: DataFrame) -> DataFrame:
     # A signed value that hovers around zero leaps across its whole range when it is read as unsigned.
     return (
         behaviour.withColumn("kind", kind)
-        .withColumn("is_signed", F.expr("kind = 'measurement' AND signed_step < unsigned_step / 2"))
+        .withColumn("is_signed", F.expr("kind = 'measurement' AND (signed_step < unsigned_step / 2) IS TRUE"))
         .withColumn("raw_range", F.expr("if(is_signed, signed_range, unsigned_range)"))
         .selectExpr(
             *_FIELD, "is_signed", "kind", "steps", "change_share", "raw_range[0] AS min_raw", "raw_range[1] AS max_raw"

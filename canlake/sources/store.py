@@ -96,7 +96,7 @@ class Store:
                 return load
         load = Load(markers[-1].number + 1 if markers else 1, kind, token)
         self._mark(Load(load.number, STARTED))
-        rows = rows.to(self.schema)
+        rows = self._own_columns(rows).to(self.schema)
         if self.table_format in LOGGED_FORMATS:
             numbered = rows.withColumn(LOAD, F.lit(load.number))
             write_table(numbered, self.path, [LOAD, *self.partition_by], "append", self.table_format)

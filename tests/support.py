@@ -2,9 +2,11 @@
 
 import contextlib
 import io
+import itertools
 import math
 from collections import defaultdict
 from datetime import UTC, datetime
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from canlake import schemas
 from canlake.queries.definitions import defining_sql
+from canlake.sources.store import Store
 
 SECOND = 1_000_000
 MAC = "02-00-00-00-00-01"
@@ -86,6 +89,7 @@ def assert_matches_sql(result, data_dir, statement):
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert actual.schema.names == expected.schema.names
     assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
+    assert expected.num_rows, "the tables do not exercise this query"
     assert_same_rows(tuples(actual), tuples(expected))
 
 
@@ -104,6 +108,26 @@ def plan_of(result):
     return text.getvalue()
 
 
+class Stopped(Exception):
+    """Stands for the death of the application."""
+
+
+@contextlib.contextmanager
+def stop_in_load(store_path, after=0, once_visible=False):
+    """Lets `after` loads of a store pass and stops the next one just before, or just after, it becomes visible."""
+    finish, loads = Store.finish, itertools.count()
+
+    def finish_or_stop(store, load):
+        is_due = store.path == store_path and next(loads) == after
+        if once_visible or not is_due:
+            finish(store, load)
+        if is_due:
+            raise Stopped
+
+    with mock.patch.object(Store, "finish", finish_or_stop):
+        yield
+
+
 def _plain_type(kind):
     return ("timestamp", kind.tz is not None) if pa.types.is_timestamp(kind) else kind
 
