@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canlake.functions.names import LOGGER_PATTERN, STAMP_PATTERN, logger_of, start_time_of
+from canlake.functions.names import LOGGER_PATTERN, STAMP_PATTERN, first_stamp_of, logger_of
 from canlake.operators import failures
 from canlake.operators.joins import join_lookup
 from canlake.operators.machines import join_valid_at, with_logger_and_start
@@ -99,7 +99,7 @@ def missing_logs(listing: DataFrame, within_seconds: int = 3600) -> DataFrame:
         .select(
             "file_name",
             logger_of("file_name").alias("mac"),
-            F.unix_seconds(start_time_of("file_name")).alias("start"),
+            first_stamp_of("file_name").alias("start"),
             F.regexp_extract("file_name", regular_name, 2).try_cast("int").alias("counter"),
         )
         .where(F.col("start").isNotNull() & F.col("counter").isNotNull())

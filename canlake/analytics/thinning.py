@@ -13,6 +13,11 @@ from canlake.operators.series import BLOCK, Series
 
 POINTS_PER_PIECE = 250_000
 
+# Splitting at the very farthest point would peel a repeating signal one cycle at a time, in quadratic time. So a
+# line over more points than this is split at the most central point that is nearly as far.
+LONG_LINE_POINTS = 1024
+NEARLY_AS_FAR = 0.8
+
 
 def thin_signals(samples: DataFrame, tolerance: float = 0.05, points_per_piece: int = POINTS_PER_PIECE) -> DataFrame:
     """The points to keep so that lines between them miss no point by more than `tolerance` of its series' range.
@@ -81,8 +86,8 @@ def _shaping_points(
         miss = np.abs(values[at] - values[a] - (values[b] - values[a]) * progress)
         worst = np.maximum.reduceat(miss, starts)
 
-        # Of equally far points the most central is taken, which halves square waves instead of peeling them.
-        off_centre = np.where(miss == worst[line], np.abs(2 * at - a - b), len(times))
+        far_enough = np.where(inner > LONG_LINE_POINTS, np.clip(allowance, NEARLY_AS_FAR * worst, worst), worst)
+        off_centre = np.where(miss >= far_enough[line], np.abs(2 * at - a - b), len(times))
         farthest = np.minimum.reduceat(off_centre * len(times) + at, starts) % len(times)
         split = worst > allowance
         left, right = np.append(left[split], farthest[split]), np.append(farthest[split], right[split])

@@ -77,10 +77,12 @@ def dropouts(frames: DataFrame, factor: float = 1.5, min_gaps: int = 5) -> DataF
     """
     gaps = materialize(message_gaps(frames), "gaps")
     limit = factor * F.col("median_gap_us")
+    # Spark's median keeps each distinct gap once. The gaps of a series add up to the length of its file, so even
+    # a day of recording has fewer than half a million different ones.
     irregular = (
-        describe_integers(gaps, MESSAGE_KEYS, "gap_us")
-        .withColumnRenamed("median", "median_gap_us")
-        .where((F.col("total") >= min_gaps) & (F.col("greatest") > limit))
+        gaps.groupBy(*MESSAGE_KEYS)
+        .agg(F.median("gap_us").alias("median_gap_us"), F.count("*").alias("gaps"), F.max("gap_us").alias("longest"))
+        .where((F.col("gaps") >= min_gaps) & (F.col("longest") > limit))
         .select(*MESSAGE_KEYS, "median_gap_us")
     )
     gap_ends = (
@@ -89,13 +91,16 @@ def dropouts(frames: DataFrame, factor: float = 1.5, min_gaps: int = 5) -> DataF
         .withColumn("gap_start_ats", F.col("gap_end_ats") - F.col("gap_us"))
         .withColumn("ats", F.explode(F.array("gap_start_ats", "gap_end_ats")))
     )
-    # Both ends of a gap are instants of the bus, so numbering those instants replaces a range join.
+    # Lining the ends of the gaps up with the instants of their bus, and counting those, replaces a range join.
     bus_instants = frames.where(F.col("ats").isNotNull()).select(*BUS_KEYS, "ats").distinct()
-    numbered = Series(BUS_KEYS).with_running(bus_instants, F.sum, number=F.lit(1))
+    lined_up = bus_instants.unionByName(gap_ends, allowMissingColumns=True)
+    is_instant = F.col("gap_us").isNull()
     return (
-        gap_ends.join(numbered, [*BUS_KEYS, "ats"])
+        Series(BUS_KEYS, ties=["gap_start_ats", "pgn", "sa"])
+        .with_running(lined_up, F.sum, instants=is_instant.cast("int"))
+        .where(~is_instant)
         .groupBy(*MESSAGE_KEYS, "gap_start_ats", "gap_end_ats", "median_gap_us")
-        .agg((F.max("number") - F.min("number") - 1).alias("other_instants"))
+        .agg((F.max("instants") - F.min("instants") - 1).alias("other_instants"))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canlake.functions.payload import are_bytes, big_endian, hex_pairs, little_endian
+from canlake.functions.payload import are_bytes, big_endian, byte_of, hex_pairs, little_endian
 from canlake.operators.series import Series
 from canlake.schemas import PAYLOAD_BYTES
 
@@ -42,7 +42,7 @@ def multi_packet_messages(frames: DataFrame) -> DataFrame:
     )
 
     header = F.col("packets")[0]["data"]
-    announced = {name: F.shiftright(header, 8 * at).bitwiseAND(255) for at, name in enumerate(DATA_BYTES[::-1])}
+    announced = {name: byte_of(header, at) for at, name in enumerate(DATA_BYTES[::-1])}
     size, expected = F.col("size_bytes"), F.col("packets_expected")
     is_complete = (F.size("found") == expected) & size.between(1, len(DATA_BYTES) * expected)
     data_hex = F.array_join(F.transform("found", lambda packet: hex_pairs(packet["data"], len(DATA_BYTES))), "")
@@ -51,7 +51,7 @@ def multi_packet_messages(frames: DataFrame) -> DataFrame:
             {
                 "target_pgn": little_endian([announced[name] for name in ("b6", "b7", "b8")]).cast("int"),
                 "size_bytes": little_endian([announced["b2"], announced["b3"]]).cast("int"),
-                "packets_expected": announced["b4"].cast("int"),
+                "packets_expected": announced["b4"],
             }
         )
         .withColumn("found", F.filter("packets", lambda packet: packet["number"].between(1, expected)))

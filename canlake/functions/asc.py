@@ -11,23 +11,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from canlake.functions.numeric import all_of
-from canlake.schemas import PAYLOAD_BYTES
 
 # The words that open header lines.
 HEADER_WORDS = ("date", "base", "internal", "Begin")
 
 _HEX = f"[{string.hexdigits}]"
+_EIGHT_PAIRS = " ".join([_HEX + _HEX] * 8)
 
 # The shape of a frame line, and the fields that it yields.
 FRAME_PATTERN = (
-    r"(?<!\d)(\d++)\.(\d++)\s++"  # seconds and their decimals
-    r"(\d++)\s++"  # bus
-    rf"(?:({_HEX}{{2}})|\w\w)(\w{{4}})(\w\w)x\s++"  # identifier: first byte if it is hex, group, source
-    r"([RT])x\s++\w\s++(\d)\s*+"  # direction, kind of frame, one digit of length
-    rf"(?:({_HEX}++(?: {_HEX}++)*+)(?!\s))?"  # payload, unless it has tabs, double or closing blanks
+    r"(?<!\d)(\d+)\.(\d+)\s+"  # seconds and their decimals
+    r"(\d+)\s+"  # bus
+    rf"(?:({_HEX}{_HEX})|\w\w)(\w{{4}})(\w\w)x\s+"  # identifier: first byte if it is hex, group, source
+    r"([RT])x\s+\w\s+(\d)\s*+"  # direction, kind of frame, one digit of length
+    rf"(?:({_EIGHT_PAIRS})\z"  # the usual payload, which is converted in one go
+    rf"|({_HEX}++(?: {_HEX}++)*+)(?!\s))?"  # any other, unless it has tabs, double or closing blanks
 )
-HEAD_FIELDS = ("seconds", "decimals", "bus", "lead", "group", "source", "direction", "length")
-FRAME_FIELDS = HEAD_FIELDS + PAYLOAD_BYTES
+FRAME_FIELDS = ("seconds", "decimals", "bus", "lead", "group", "source", "direction", "length", "pairs", "pieces")
 
 
 def is_header(line: Column) -> Column:
@@ -38,18 +38,23 @@ def is_header(line: Column) -> Column:
 def frame_fields(line: Column) -> Column:
     """The `FRAME_FIELDS` of the leftmost frame in a line, as an array of texts.
 
-    Fields that the line does not yield are empty or missing. Rewriting the line as a record takes one
-    pass of the pattern, where extracting the groups one by one would take a pass for each.
+    Fields that the line does not yield are empty. Rewriting the line as a record takes one pass of the
+    pattern, where extracting the groups one by one would take a pass for each.
     """
-    record = " ".join(f"${group}" for group in range(1, len(HEAD_FIELDS) + 2))
-    return F.split(F.regexp_replace(line, rf"(?s)\A(?:.*?{FRAME_PATTERN})?.*", record), " ")
+    record = ",".join(f"${group}" for group in range(1, len(FRAME_FIELDS) + 1))
+    return F.split(F.regexp_replace(line, rf"(?s)\A(?:.*?{FRAME_PATTERN})?.*", record), ",")
+
+
+def hex_word(pairs: Column) -> Column:
+    """Up to eight hex pairs as a 64-bit word, the first pair highest; null if there are none."""
+    return F.conv(F.replace(pairs, F.lit(" ")), 16, -10).cast("bigint")
 
 
 def hex_value(digits: Column) -> Column:
-    """The value of hex digits as an int, or null if there are none or it is too large."""
-    # conv raises an error on very long numbers. The first test spares ordinary bytes the second.
-    is_short = (F.octet_length(digits) <= 8) | digits.rlike(r"\A0*+.{0,8}\z")
-    return F.when(is_short, F.conv(digits, 16, 10).try_cast("int"))
+    """Any number of hex digits as an int, or null if it is too large."""
+    # Nine significant digits are too large already, and conv raises an error on many more.
+    significant = F.substring(F.ltrim(digits, F.lit("0")), 1, 9)
+    return F.conv(F.lpad(significant, 9, "0"), 16, 10).try_cast("int")
 
 
 def to_micros(seconds: Column, decimals: Column, exact: bool = True) -> Column:

@@ -1,0 +1,14 @@
+"""Keeping long chains of row-wise steps fast."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def fenced(column: Column) -> Column:
+    """The same value, as the only output of a generator, for use in `withColumn`.
+
+    That has two effects. The value is computed once, whereas Spark repeats a plain column's expression in
+    every filter on it. And the steps after it go into a generated method of their own, which matters because
+    the JVM never compiles a method of more than 8,000 bytes and runs it several times slower.
+    """
+    return F.explode(F.array(column))

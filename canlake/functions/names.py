@@ -13,9 +13,9 @@ NO_NAME = "none"
 MARKER_NAMES = ("_SUCCESS", "_delta_log")
 
 # Java matches a class of spelled-out characters several times faster than one of Unicode categories.
-_PLAIN_NAME = rf"\A[{string.ascii_letters}{string.digits}_.-]++\z"
-# The parts of a stamp. There is no year 0, so it is left uncaptured and the time unreadable.
-_STAMP_PARTS = r"(?:0000|(\d{4}))(-\d\d-\d\d)_(\d\d)(\d\d)(\d\d)"
+_PLAIN_NAME = rf"\A[{string.ascii_letters}{string.digits}_.-]+\z"
+# Matches every stamp, but captures it only if its year is not 0 and its time of day exists.
+_CHECKED_STAMP = rf"(?:((?!0000)\d{{4}}-\d\d-\d\d_(?:[01]\d|2[0-3])[0-5]\d[0-5]\d)|{STAMP_PATTERN})"
 
 
 def file_name_of(path: Column | str) -> Column:
@@ -33,21 +33,23 @@ def logger_of(file_name: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(file_name, LOGGER_PATTERN, 1), F.lit(""))
 
 
-def start_time_of(file_name: Column | str) -> Column:
-    """When the recording began: the first stamp between underscores, as UTC; null if absent or impossible."""
-    return _stamp_time(file_name, f".*?_{_STAMP_PARTS}_")
+def log_start_of(file_name: Column | str) -> Column:
+    """The start of the recording in epoch seconds, or 0 if the name does not say."""
+    return F.coalesce(first_stamp_of(file_name), F.lit(0))
 
 
-def last_time_in(file_name: Column | str) -> Column:
-    """The last stamp after an underscore, whatever follows it, as UTC; null if absent or impossible."""
-    return _stamp_time(file_name, f".*_{_STAMP_PARTS}")
+def first_stamp_of(file_name: Column | str) -> Column:
+    """The first stamp between underscores, read as UTC, in epoch seconds; null if absent or impossible."""
+    return _stamp_seconds(F.regexp_extract(file_name, f"_{_CHECKED_STAMP}_", 1))
 
 
-def log_start_of(file_name: Column | str) -> Column:
-    """The start of the recording in epoch seconds, or 0 if the name does not say."""
-    return F.coalesce(F.unix_seconds(start_time_of(file_name)), F.lit(0))
+def last_stamp_of(file_name: Column | str) -> Column:
+    """Like `first_stamp_of` for the last stamp after an underscore, whatever follows it."""
+    return _stamp_seconds(F.regexp_extract(file_name, rf"(?s)\A.*_{_CHECKED_STAMP}", 1))
 
 
-def _stamp_time(file_name: Column | str, up_to_stamp: str) -> Column:
-    iso_text = F.regexp_replace(file_name, rf"(?s)\A(?:{up_to_stamp})?.*", "$1$2T$3:$4:$5Z")
-    return iso_text.try_cast("timestamp_ltz")
+def _stamp_seconds(stamp: Column) -> Column:
+    # Names are read on every frame, and this arithmetic takes a fraction of the time of Spark's timestamp parser.
+    day = F.unix_date(F.substring(stamp, 1, 10).try_cast("date")).cast("bigint")
+    hour, minute, second = (F.substring(stamp, at, 2).try_cast("int") for at in (12, 14, 16))
+    return ((day * 24 + hour) * 60 + minute) * 60 + second

@@ -32,6 +32,11 @@ def big_endian(columns: Sequence[str]) -> Column:
     return little_endian(columns[::-1])
 
 
+def byte_of(word: Column | str, place: int) -> Column:
+    """One byte of a 64-bit word, place 0 being the lowest."""
+    return F.shiftright(word, 8 * place).bitwiseAND(255).cast("int")
+
+
 def hex_pairs(word: Column, length: int) -> Column:
     """A big-endian word of `length` bytes as upper-case hex pairs."""
     return F.lpad(F.hex(word), 2 * length, "0")
@@ -49,45 +54,51 @@ def bits_of(word: Column, start_bit: Column, size_bits: Column, signed: bool = F
     return shift_right(shift_left(word, 64 - start_bit - size_bits), 64 - size_bits, signed)
 
 
+def packed_payload() -> dict[str, Column]:
+    """The columns from which `byte_field` and `bit_field` read, to be added once per frame.
+
+    Spark computes only those that are used.
+    """
+    is_byte = [F.shiftright(byte, 8) == 0 for byte in PAYLOAD_BYTES]
+    return {
+        "payload": F.array(*PAYLOAD_BYTES),
+        "payload_bits": little_endian([F.when(ok, F.col(b)).otherwise(0) for ok, b in zip(is_byte, PAYLOAD_BYTES)]),
+        "unusable_bits": little_endian([F.when(ok, 0).otherwise(255) for ok in is_byte]),
+    }
+
+
 def byte_field(start_bit: Column | str, size_bits: Column | str) -> Column:
-    """An unsigned field read byte-wise, the way the stored signal tables are decoded.
+    """An unsigned field of the `packed_payload`, read byte-wise the way the stored signal tables are decoded.
 
     Fields of 8, 16, 24 or 32 bits are whole little-endian bytes, whatever their bit offset. Any other
     field ends with its first byte, and size 0 stands for a whole aligned byte. The result is null if
     the position is negative or a needed byte is missing. See `bit_field` for true widths and signs.
     """
     start_bit, size_bits = as_column(start_bit), as_column(size_bits)
-    payload, first, offset = F.array(*PAYLOAD_BYTES), F.shiftright(start_bit, 3), start_bit.bitwiseAND(7)
-    field_bytes = [F.get(payload, first + step) for step in range(4)]
-    low_byte = field_bytes[0].bitwiseAND(255).cast("bigint")
-
-    field = F.when((start_bit < 0) | (size_bits < 0), None)
-    for count in range(1, 5):
-        field = field.when(size_bits == 8 * count, little_endian(field_bytes[:count]))
-    field = field.when(size_bits > 0, bits_of(low_byte, offset, F.least(size_bits, F.lit(8))))
-    return field.when((size_bits == 0) & (offset == 0), low_byte)
+    first, offset = F.shiftright(start_bit, 3), start_bit.bitwiseAND(7)
+    first_byte = F.get("payload", first)
+    further_bytes = [F.when(size_bits > 8 * at, F.get("payload", first + at)).otherwise(0) for at in (1, 2, 3)]
+    low_bits = first_byte.bitwiseAND(255).cast("bigint")
+    return (
+        F.when(size_bits.isin(8, 16, 24, 32), little_endian([first_byte, *further_bytes]))
+        .when(size_bits > 0, bits_of(low_bits, offset, F.least(size_bits, F.lit(8))))
+        .when((size_bits == 0) & (offset == 0), low_bits)
+    )
 
 
 def bit_field(start_bit: Column | str, size_bits: Column | str, is_signed: Column | str) -> Column:
-    """A little-endian field of 1 to 63 bits at any position, in two's complement if it is signed.
+    """A little-endian field of 1 to 63 bits anywhere in the `packed_payload`, in two's complement if signed.
 
     The result is null if the field leaves the payload or touches an unusable byte.
     """
     start_bit, size_bits = as_column(start_bit), as_column(size_bits)
-    usable = [F.col(byte).between(0, 255) for byte in PAYLOAD_BYTES]
-    word = little_endian([F.when(ok, F.col(byte)).otherwise(0) for ok, byte in zip(usable, PAYLOAD_BYTES)])
-    unusable_bits = little_endian([F.when(ok, 0).otherwise(255) for ok in usable])
-
-    readable = all_of(
-        [
-            size_bits.between(1, 63),
-            start_bit.between(0, 64 - size_bits.cast("bigint")),
-            bits_of(unusable_bits, start_bit, size_bits) == 0,
-        ]
+    is_readable = (
+        size_bits.between(1, 63)
+        & start_bit.between(0, 64 - size_bits.cast("bigint"))
+        & (bits_of(F.col("unusable_bits"), start_bit, size_bits) == 0)
     )
-    signed = bits_of(word, start_bit, size_bits, signed=True)
-    unsigned = bits_of(word, start_bit, size_bits)
-    return F.when(readable, F.when(as_column(is_signed), signed).otherwise(unsigned))
+    signed, unsigned = (bits_of(F.col("payload_bits"), start_bit, size_bits, sign) for sign in (True, False))
+    return F.when(is_readable, F.when(as_column(is_signed), signed).otherwise(unsigned))
 
 
 def scaled(raw_value: Column | str, factor: Column | str, offset: Column | str) -> Column:

@@ -30,12 +30,18 @@ def utc_seconds(
     return F.when(in_range, F.unix_seconds(instant))
 
 
-def wall_clock(micros: Column | str, zone: Column | str) -> Column:
-    """Local time (without zone) of an instant in epoch microseconds; null for an unknown zone."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    known_zone = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), F.coalesce(zone, F.lit("UTC")))
-    local = F.convert_timezone(F.lit("UTC"), as_column(zone), F.timestamp_add("MICROSECOND", micros, epoch))
-    return F.when(known_zone.isNotNull(), local)
+def known_zone(zone: Column | str) -> Column:
+    """The name of a time zone, or null if the JVM has no rules for it."""
+    return F.when(as_column(zone).isNotNull(), F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), zone))
+
+
+def wall_clock(micros: Column | str, zone: Column | str, is_known: bool = False) -> Column:
+    """Local time (without zone) of an instant in epoch microseconds; null for an unknown zone.
+
+    Checking the zone takes longer than the conversion. `is_known` skips that for a `known_zone`.
+    """
+    shifted = F.from_utc_timestamp(F.timestamp_micros(micros), as_column(zone) if is_known else known_zone(zone))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
 def whole_rate(rate: float) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from canlake.analytics.traffic import count_bits, flipped_bits, payload_steps
 from canlake.functions.numeric import add_up
-from canlake.functions.payload import bits_of
+from canlake.functions.payload import bits_of, byte_of
 from canlake.operators.joins import join_lookup
 from canlake.sources.workspace import materialize
 
@@ -67,7 +67,7 @@ def _judge_fields(steps: DataFrame, fields: DataFrame) -> DataFrame:
     previous_signed = field("previous_word", signed=True)
     # All bits set is how J1939 says "not available", so such steps say nothing about the sign.
     is_available = (signed_raw != -1) & (previous_signed != -1)
-    payload = [F.shiftright("word", 8 * at).bitwiseAND(255) for at in range(8)]
+    payload = [byte_of("word", at) for at in range(8)]
     # A sum or XOR checksum makes one of these the same in every frame.
     residues = [(add_up(payload) - 2 * raw).bitwiseAND(255), reduce(Column.bitwiseXOR, payload)]
     behaviour = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canlake.functions.j1939 import CLOCK_BYTES, CLOCK_PGN, CLOCK_SOURCE, clock_seconds, is_whole_second
-from canlake.functions.names import last_time_in
+from canlake.functions.names import last_stamp_of
 from canlake.functions.times import SECOND_US
 from canlake.operators.frames import parse_frames
 from canlake.operators.joins import join_lookup
@@ -59,7 +59,7 @@ def clock_offsets(frames: DataFrame, clock: Clock = Clock(), per_path: bool = Fa
         ticks.groupBy(keys)
         .agg(F.min(F.struct("rts", *CLOCK_BYTES)).alias("tick"))
         .select(*keys, "tick.*")
-        .withColumns({"stated": clock_seconds(), "named": F.unix_seconds(last_time_in("file_name"))})
+        .withColumns({"stated": clock_seconds(), "named": last_stamp_of("file_name")})
         .select(
             *keys,
             F.col("rts").alias("tick_rts"),

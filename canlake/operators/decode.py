@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canlake.functions.fence import fenced
 from canlake.functions.j1939 import destination_address
-from canlake.functions.payload import NO_COMMAND, bit_field, byte_field, scaled
+from canlake.functions.payload import NO_COMMAND, bit_field, byte_field, packed_payload, scaled
 from canlake.operators.machines import with_bus_alias
 from canlake.schemas import SIGNALS
 
@@ -43,9 +44,11 @@ def decode_aliased(aliased_frames: DataFrame, dictionary: DataFrame, true_width:
     """
     field = bit_field("start_bit", "size_bits", "is_signed") if true_width else byte_field("start_bit", "size_bits")
     return (
-        aliased_frames.alias("frame")
+        aliased_frames.withColumns(packed_payload())
+        .withColumn("da", fenced(destination_address("pgn")))
+        .alias("frame")
         .join(dictionary.alias("definition"), F.expr(_APPLIES))
-        .withColumns({"raw_value": field, "da": destination_address("pgn")})
+        .withColumn("raw_value", field)
         .withColumn("value", scaled("raw_value", "scale_factor", "scale_offset"))
         .select(SIGNALS.names)
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -40,10 +40,10 @@ def tally_values(samples: DataFrame, bucket: str = "sample") -> DataFrame:
 
     Tallies hold all that any mode needs and can be merged, so copies collapse before the shuffle.
     """
-    mode = F.col("downsample_mode")
-    usable = samples.where(mode.isin(*MODES) & (F.col("value").isNotNull() | (mode == "timestamp")))
-    return usable.groupBy(*SIGNAL_KEYS, bucket, "value").agg(
-        F.count("*").alias("weight"), F.min("ats").alias("first_ats"), F.max("ats").alias("last_ats")
+    return (
+        samples.where(_is_reducible())
+        .groupBy(*SIGNAL_KEYS, bucket, "value")
+        .agg(F.count("*").alias("weight"), F.min("ats").alias("first_ats"), F.max("ats").alias("last_ats"))
     )
 
 
@@ -108,18 +108,18 @@ def wide_schema(signals: Sequence[str]) -> StructType:
     return StructType(fields)
 
 
-def signals_in(reduced: DataFrame) -> list[str]:
+def signals_in(samples: DataFrame) -> list[str]:
     """The signal names that occur, in order. Spark's limit on pivoted columns bounds their number."""
-    limit = int(reduced.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    return distinct_values(reduced.dropna(subset="common_signal_name"), "common_signal_name", limit)
+    limit = int(samples.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    return distinct_values(samples.dropna(subset="common_signal_name"), "common_signal_name", limit)
 
 
-def widen(reduced: DataFrame, signals: Sequence[str] | None = None) -> DataFrame:
-    """One row per file and bucket with a column for each signal, or for all that occur if none are given.
+def widen(reduced: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """One row per file and bucket with a column for each of the signals.
 
     A signal that is reduced under several modes shows their sum, and one that never occurs is all null.
     """
-    columns = wide_schema(signals_in(reduced) if signals is None else signals).fields[2:]
+    columns = wide_schema(signals).fields[2:]
     names = F.lit([column.metadata[SIGNAL_METADATA] for column in columns]).cast("array<string>")
     places = range(1, len(columns) + 1)
     # Pivoting on places instead of names keeps dots, backticks and case out of column resolution.
@@ -147,6 +147,14 @@ def with_signal_columns(wide: DataFrame, signals: Sequence[str]) -> DataFrame:
     return wide.select("time_stamp", "file_name", *cells)
 
 
-def downsample_wide(samples: DataFrame, rate: float, signals: Sequence[str]) -> DataFrame:
-    """Signal samples as a wide table at `rate` Hz with a fixed list of columns."""
-    return widen(reduce_by_mode(with_sample_time(samples, rate)), signals)
+def downsample_wide(samples: DataFrame, rate: float, signals: Sequence[str] | None = None) -> DataFrame:
+    """Signal samples as a wide table at `rate` Hz, with the given signals or else all that occur as columns."""
+    bucketed = with_sample_time(samples, rate)
+    if signals is None:
+        signals = signals_in(bucketed.where(_is_reducible()))
+    return widen(reduce_by_mode(bucketed), signals)
+
+
+def _is_reducible() -> Column:
+    mode = F.col("downsample_mode")
+    return mode.isin(*MODES) & (F.col("value").isNotNull() | (mode == "timestamp"))

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canlake.functions.names import logger_of, start_time_of
+from canlake.functions.names import first_stamp_of, logger_of
 from canlake.operators.worklist import absent_from
 
 EXTRACT, PARSE, DOWNSAMPLE, PUBLISH = FAILURE_TYPES = ("extract", "parse", "downsample", "publish")
@@ -18,7 +18,7 @@ def as_failures(entries: DataFrame, failure_type: str, ingest_ts: datetime | Non
         "data_year",
         "file_name",
         logger_of("file_name").alias("mac_address"),
-        start_time_of("file_name").alias("log_ts"),
+        F.timestamp_seconds(first_stamp_of("file_name")).alias("log_ts"),
         F.col("size").alias("file_size"),
         F.lit(failure_type).alias("failure_type"),
         F.lit(ingest_ts or datetime.now(UTC)).alias("ingest_ts"),

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canlake.functions import asc, j1939
+from canlake.functions.fence import fenced
 from canlake.functions.names import file_name_of
-from canlake.functions.payload import command_bytes
+from canlake.functions.payload import byte_of, command_bytes
 from canlake.schemas import FRAMES, PAYLOAD_BYTES
 
 RELATIVE_FRAME_COLUMNS = ["rts" if name == "ats" else name for name in FRAMES.names]
@@ -17,14 +18,25 @@ def parse_frames(lines: DataFrame, keep_path: bool = False, exact_time: bool = T
     `rts` counts microseconds on the log's own clock. A frame whose payload cannot be read keeps its
     row, with null bytes. Nothing is shuffled.
     """
-    lead = F.col("lead")
+    lead, pairs, pieces = map(F.col, ("lead", "pairs", "pieces"))
+    payload = {
+        name: F.coalesce(byte_of(pairs, 7 - at), asc.hex_value(F.get(pieces, at)))
+        for at, name in enumerate(PAYLOAD_BYTES)
+    }
     frames = (
         _with_fields(lines.select("path", "value").where(~asc.is_header(F.col("value"))))
         .where(lead != "")
-        .withColumns({name: asc.hex_value(F.col(name)) for name in ("lead", *PAYLOAD_BYTES)})
         .withColumns(
             {
-                "file_name": file_name_of("path"),
+                "lead": F.conv(lead, 16, 10).cast("int"),
+                "pairs": asc.hex_word(pairs),
+                "pieces": F.when(pieces != "", F.split(pieces, " ", len(payload) + 1)),
+            }
+        )
+        .withColumns(payload)
+        .withColumn("file_name", fenced(file_name_of("path")))
+        .withColumns(
+            {
                 "rts": asc.to_micros(F.col("seconds"), F.col("decimals"), exact_time),
                 "prty": j1939.priority(lead),
                 "pgn": j1939.parameter_group(lead, F.col("group")),
@@ -51,7 +63,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add a text column for each of the frame fields."""
-    # As the output of a generator the match is made once; filters on a plain column would repeat it.
-    matched = lines.withColumn("fields", F.explode(F.array(asc.frame_fields(F.col("value")))))
+    matched = lines.withColumn("fields", fenced(asc.frame_fields(F.col("value"))))
     fields = [f"get(fields, {at}) AS `{name}`" for at, name in enumerate(asc.FRAME_FIELDS)]
     return matched.selectExpr("*", *fields)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canlake.functions.times import wall_clock
+from canlake.functions.times import known_zone, wall_clock
 from canlake.operators.joins import join_lookup
 from canlake.operators.machines import with_machine
 from canlake.operators.zones import file_time_zones
@@ -26,11 +26,14 @@ _PUBLISHED_NAMES = {
 
 
 def as_published(located: DataFrame, data_year: int, ingest_ts: datetime | None = None) -> DataFrame:
-    """Samples that carry their machine and `tz` in the published layout; `ingest_ts` defaults to now."""
+    """Samples that carry their machine, `tz` and its `known_tz` in the published layout.
+
+    `ingest_ts` defaults to now.
+    """
     derived = {
         "data_year": F.lit(data_year).cast("int"),
         "utc_ts": F.timestamp_micros("ats"),
-        "local_ts": wall_clock("ats", "tz"),
+        "local_ts": wall_clock("ats", "known_tz", is_known=True),
         "metric_value_raw": F.col("raw_value").cast("double"),
         "ingest_ts": F.lit(ingest_ts or datetime.now(UTC)),
     }
@@ -41,6 +44,6 @@ def published_metrics(
     samples: DataFrame, assignments: DataFrame, rings: DataFrame, data_year: int, ingest_ts: datetime | None = None
 ) -> DataFrame:
     """The timed samples of whole files with machine details, UTC time and the file's local time."""
-    timed = samples.where(F.col("ats").isNotNull())
-    zoned = join_lookup(timed, file_time_zones(samples, rings), ["file_name"], "left")
+    zones = file_time_zones(samples, rings).withColumn("known_tz", known_zone("tz"))
+    zoned = join_lookup(samples.where(F.col("ats").isNotNull()), zones, ["file_name"], "left")
     return as_published(with_machine(zoned, assignments), data_year, ingest_ts)

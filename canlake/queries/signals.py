@@ -30,8 +30,8 @@ def downsample_by_mode(spark: SparkSession, data_dir: str, rate: float = 2) -> D
 
 def pivot_all_signals(spark: SparkSession, data_dir: str, rate: float = 1) -> DataFrame:
     """A description of the columns of a written wide table that has one for every signal found."""
-    reduced = materialize(downsample_by_mode(spark, data_dir, rate), "reduced")
-    return quality.wide_column_profile(materialize(downsample.widen(reduced), "wide"))
+    wide = downsample.downsample_wide(_samples(spark, data_dir), rate)
+    return quality.wide_column_profile(materialize(wide, "wide"))
 
 
 def file_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,10 +101,10 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def plan_of(result):
+def plan_of(result, mode="formatted"):
     """The physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
+        result.explain(mode)
     return text.getvalue()
 
 

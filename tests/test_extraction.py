@@ -40,8 +40,11 @@ def test_a_frame_line_becomes_typed_columns(spark):
         ("12 01", (2, 1) + NO_BYTES[2:]),
         ("3 0102 80000000 03", (258, None, 3) + NO_BYTES[3:]),
         ("8" + " 07" * 5000, (7,) * 8),
+        ("8" + " 80" * 8 + " ", NO_BYTES),
+        ("8" + " 80" * 8 + "0", (128,) * 7 + (2048,)),
+        ("3 0 " + "0" * 30 + "a " + "F" * 30, (0, 10, None) + NO_BYTES[3:]),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_damaged_payloads_keep_their_frame(spark, tail, payload):
     frames = parse_frames(lines_of(spark, [f"1.0 1 18FE9103x Rx d {tail}"]))

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from itertools import zip_longest
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ BYTES = (210, 41, 21, 6, 40, 35, 255, 249)
 def check(spark, expression, inputs, cases, payload_bytes=BYTES):
     """Each case is the input columns' values followed by the expected result."""
     rows = spark.createDataFrame([case[:-1] for case in cases], inputs)
-    rows = rows.withColumns({name: F.lit(byte).cast("int") for name, byte in zip(PAYLOAD_BYTES, payload_bytes)})
-    assert [row[0] for row in rows.select(expression).collect()] == [case[-1] for case in cases]
+    rows = rows.withColumns({name: F.lit(byte).cast("int") for name, byte in zip_longest(PAYLOAD_BYTES, payload_bytes)})
+    results = rows.withColumns(payload.packed_payload()).select(expression).collect()
+    assert [row[0] for row in results] == [case[-1] for case in cases]
 
 
 def test_file_name_is_the_closing_run_of_name_characters(spark):

@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from canlake.operators.clock import extract_frames
+from canlake.operators.decode import decode_frames
 from canlake.operators.intervals import join_containing
 from canlake.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from canlake.operators.quantiles import describe_integers
 from canlake.operators.series import BLOCK, Series
+from canlake.plans.lake import read_fleet
 from canlake.queries import named_queries
 from canlake.queries.definitions import defining_sql
+from canlake.sources.tables import read_table
 from tests.support import assert_matches_sql, plan_of, rows_of
 
 QUERIES = named_queries()
@@ -119,6 +123,15 @@ def test_row_wise_steps_neither_shuffle_nor_leave_the_jvm(spark, recorded_dir, n
     assert not re.search("partitioning|Python|Arrow", plan_of(QUERIES[name](spark, recorded_dir)))
 
 
+@pytest.mark.parametrize("true_width", [False, True])
+def test_generated_code_from_text_to_samples_is_short_enough_to_be_compiled(spark, recorded_dir, setting, true_width):
+    setting("spark.sql.adaptive.enabled", "false")
+    lines, stored = read_table(spark, recorded_dir, "asc_lines"), read_table(spark, recorded_dir, "can_frames")
+    for frames in (extract_frames(lines), stored):
+        code = plan_of(decode_frames(frames, read_fleet(spark, recorded_dir), true_width), "codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_a_line_is_matched_only_once(spark, recorded_dir):
     assert plan_of(QUERIES["frames_on_absolute_time"](spark, recorded_dir)).count("([RT])x") == 1
 
@@ -131,7 +144,9 @@ def test_a_line_is_matched_only_once(spark, recorded_dir):
         "message_cycle_times",
         "multi_packet_messages",
         "payload_bit_activity",
+        "message_dropouts",
         "resample_to_grid",
+        "rolling_signal_stats",
         "geotag_samples",
         "state_episodes",
         "fuel_and_distance",

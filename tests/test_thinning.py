@@ -1,3 +1,4 @@
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -45,3 +46,11 @@ def test_series_that_are_cut_into_pieces_stay_faithful(spark, awkward_dir):
 def test_long_constant_series_keeps_only_its_ends(spark):
     samples = table(spark, schemas.SIGNALS, [sample("gear", at * 30 * SECOND, 2.0) for at in range(200)])
     assert rows_of(thin_signals(samples, points_per_piece=10), "ats") == [(0,), (199 * 30 * SECOND,)]
+
+
+def test_a_long_repeating_signal_is_thinned_about_as_well_as_by_the_plain_rule(spark):
+    noise = np.random.default_rng(2).normal(0, 0.5, 20_000)
+    points = [(at * 10_000, round(100 * math.sin(at / 40) + error, 1)) for at, error in enumerate(noise.tolist())]
+    thinned = rows_of(thin_signals(table(spark, schemas.SIGNALS, [sample("angle", *point) for point in points])))
+    assert_faithful(thinned, {("a.asc", "angle"): points})
+    assert len(thinned) <= 1.1 * points_kept_naively(points)
