@@ -19,7 +19,9 @@ _COLUMN = 1 << 32
 _LATER_NEIGHBOURS = (1, _COLUMN - 1, _COLUMN, _COLUMN + 1)
 
 
-def worked_areas(samples: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE, tile_cells: int = TILE_CELLS) -> DataFrame:
+def worked_areas(
+    samples: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE, tile_cells: int = TILE_CELLS
+) -> DataFrame:
     """One row per area of grid cells with fixes that touch by side or corner, named by its least cell.
 
     Square tiles, which overlap by one cell, are labelled on their own. What remains for the distributed

@@ -45,10 +45,11 @@ def signal_correlations(samples: DataFrame, min_seconds: int = 30) -> DataFrame:
         varies = (F.max(squares) > 0) | (F.min(mean) < F.max(mean))
         spreads.append(F.when(varies, F.sqrt(F.sum(squares + weight * shift * shift))))
     products = F.sum(F.col("products") + weight * F.col("shift_a") * F.col("shift_b"))
+    correlation = F.try_divide(products, spreads[0] * spreads[1])
     return (
         summaries.withColumns(shifts)
         .groupBy(*_PAIR)
-        .agg(F.sum(weight).alias("shared_seconds"), F.try_divide(products, spreads[0] * spreads[1]).alias("correlation"))
+        .agg(F.sum(weight).alias("shared_seconds"), correlation.alias("correlation"))
         .where(F.col("shared_seconds") >= min_seconds)
     )
 

@@ -1,9 +1,9 @@
-"""Checks on the signal dictionary: what it fails to cover and where it contradicts itself."""
+"""Checks on the signal dictionary: what it fails to cover, what goes unused and where it contradicts itself."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canlake.operators.decode import Fleet, with_decodable_flag
+from canlake.operators.decode import Fleet, decode_aliased, with_decodable_flag
 from canlake.operators.machines import with_bus_alias
 
 SIGNAL_KEYS = ("software_program", "wire_pgn", "common_signal_name")
@@ -27,6 +27,32 @@ def undecoded_traffic(frames: DataFrame, fleet: Fleet) -> DataFrame:
     )
 
 
+def dictionary_usage(frames: DataFrame, fleet: Fleet) -> DataFrame:
+    """Per program, message type and signal of the dictionary: its definitions and what they yield.
+
+    A signal without `sample_rows` is dead weight or listens on the wrong bus or command. One whose samples
+    are all `valueless_rows` has a faulty position or scale.
+    """
+    aliased = with_bus_alias(frames, fleet.assignments, fleet.bus_aliases)
+    per_file = (
+        decode_aliased(aliased, fleet.dictionary, keep=["software_program", "pgn"])
+        .withColumnRenamed("pgn", "wire_pgn")
+        .groupBy(*SIGNAL_KEYS, "file_name")
+        .agg(F.count("*").alias("samples"), F.count_if(F.col("value").isNull()).alias("valueless"))
+    )
+    return (
+        per_file.unionByName(fleet.dictionary.select(*SIGNAL_KEYS), allowMissingColumns=True)
+        .fillna(0)
+        .groupBy(*SIGNAL_KEYS)
+        .agg(
+            F.count_if(F.col("samples") == 0).alias("definitions"),
+            F.count("file_name").alias("files"),
+            F.sum("samples").alias("sample_rows"),
+            F.sum("valueless").alias("valueless_rows"),
+        )
+    )
+
+
 def dictionary_conflicts(dictionary: DataFrame) -> DataFrame:
     """The signals that one frame would yield twice, with the number of pairs of definitions to blame.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from canlake.analytics.traffic import MESSAGE_KEYS
 from canlake.functions.j1939 import CLOCK_BYTES, clock_seconds
-from canlake.functions.times import SECOND_US
+from canlake.functions.names import last_stamp_of
+from canlake.functions.times import SECOND_US, epoch_second
 from canlake.operators.clock import Clock, turnovers
 from canlake.operators.joins import join_lookup
 from canlake.operators.quantiles import describe_integers
@@ -18,6 +19,28 @@ from canlake.sources.workspace import materialize
 BUS_KEYS = ("file_name", "net")
 
 
+def clock_audit(frames: DataFrame, tolerance_seconds: int = 86_400) -> DataFrame:
+    """Per file: its time range, and a `status` that says whether that agrees with the stamp in its name.
+
+    The status is untimed, unstamped, early, late or ok. Early files are typically from a machine whose clock
+    fell back to 1985 with a flat battery. The default tolerance allows for loggers that run on local time.
+    """
+    ahead = F.col("seconds_ahead")
+    status = (
+        F.when(F.col("first_ats").isNull(), "untimed")
+        .when(ahead.isNull(), "unstamped")
+        .when(ahead < -tolerance_seconds, "early")
+        .when(ahead > tolerance_seconds, "late")
+        .otherwise("ok")
+    )
+    return (
+        frames.groupBy("file_name")
+        .agg(F.count("*").alias("frame_rows"), F.min("ats").alias("first_ats"), F.max("ats").alias("last_ats"))
+        .withColumn("seconds_ahead", epoch_second("first_ats") - last_stamp_of("file_name"))
+        .withColumn("status", status)
+    )
+
+
 def clock_drift(frames: DataFrame, clock: Clock = Clock()) -> DataFrame:
     """Per file, how far `ats` is off at the moments when the machine's clock turns to a new second."""
     readings = frames.where(clock.sent_frame()).dropna(subset=["ats", *CLOCK_BYTES])

@@ -1,7 +1,7 @@
 """The command line: `python -m canlake --help`."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,21 +9,37 @@ from canlake.plans import maintenance
 from canlake.plans.lake import WIDE_SIGNALS, Lake, read_fleet
 from canlake.plans.nightly import file_outcomes, run_nightly
 from canlake.queries import named_queries
+from canlake.session import tuned
+from canlake.sources.listing import landing_listing
 from canlake.sources.logs import LogFiles, read_log_lines
 from canlake.sources.tables import read_table, write_table
+from canlake.streaming import jobs
 
 SHOWN_ROWS = 40
 
+STREAMS = (
+    jobs.extraction,
+    jobs.deduplication,
+    jobs.decoding,
+    jobs.downsampling,
+    jobs.pairing,
+    jobs.file_ledger,
+    jobs.machine_state,
+    jobs.work_sessions,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command on the session that `spark-submit`, or Spark's defaults, provide."""
+    """Run one command on the cluster that `spark-submit`, or Spark's defaults, provide."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in sorted(named_queries().items()):
             print(f"{name:30}{query.__doc__}")
         return
-    spark = SparkSession.builder.appName(f"canlake {options.command}").getOrCreate()
+    spark = tuned(SparkSession.builder.appName(f"canlake {options.command}").getOrCreate())
     report = options.run(spark, options)
+    if report is None:
+        return
     if options.output:
         write_table(report, options.output, mode="errorifexists")
     else:
@@ -38,8 +54,9 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.year,
         options.rate,
         options.batch_size,
-        LogFiles(options.log_root),
-        options.retry_failed,
+        logs=LogFiles(options.log_root),
+        retry_failed=options.retry_failed,
+        listing=landing_listing(spark, options.landing, options.project, options.year) if options.landing else None,
     )
 
 
@@ -71,44 +88,71 @@ def _rescale(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return maintenance.rescale_published(_lake(spark, options).published, dictionary)
 
 
+def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders of the lake that no reader uses any more."""
+    for folder in _lake(spark, options).obsolete_folders():
+        print(folder)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query."""
     return named_queries()[options.name](spark, options.data)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow a landing folder with a streaming job."""
+    tables = [read_fleet(spark, options.data)] if "data" in options else []
+    job = options.job(spark, options.folder, *tables)
+    job.start(options.landing, options.interval, options.files_per_batch).awaitTermination()
+
+
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     return Lake(spark, options.lake, options.format, options.wide_signals, not options.flat_frames)
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, lake, logs = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    data, lake, logs, report, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of the input tables")
     lake.add_argument("--lake", required=True, help="folder of the output stores")
     lake.add_argument("--format", default="parquet", help="format of the stores after the frames")
     lake.add_argument("--wide-signals", nargs="+", default=WIDE_SIGNALS, help="columns of the wide table")
     lake.add_argument("--flat-frames", action="store_true", help="store frames without a folder for each log")
     logs.add_argument("--logs", nargs="+", required=True, help="ASC files, or folders of them")
+    report.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    stream.add_argument("--landing", required=True, help="folder in which the input files arrive")
+    stream.add_argument("--folder", required=True, help="folder for the job's stores and progress")
+    stream.add_argument("--interval", help="such as '1 minute'; without it the job stops once it has caught up")
+    stream.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
 
     parser = argparse.ArgumentParser(prog="canlake")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def add_command(name: str, run, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add_command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
-        command.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
         command.set_defaults(run=run)
         return command
 
-    nightly = add_command("nightly", _nightly, data, lake)
+    nightly = add_command("nightly", _nightly, data, lake, report)
     nightly.add_argument("--year", type=int, required=True, help="data year to publish under")
     nightly.add_argument("--rate", type=float, default=1, help="rows per second of the wide table")
     nightly.add_argument("--batch-size", type=int, default=0, help="logs to extract; 0 for all")
-    nightly.add_argument("--log-root", default="", help="what to put in front of the listing's paths")
     nightly.add_argument("--retry-failed", action="store_true", help="try the files in the failure ledger again")
-    add_command("status", _status, lake)
-    add_command("backfill", _backfill, data, lake, logs)
-    add_command("redeliver", _redeliver, lake, logs)
-    add_command("compact", _compact, lake)
-    add_command("rescale", _rescale, data, lake)
-    add_command("query", _query, data).add_argument("name", choices=sorted(named_queries()), metavar="name")
+    nightly.add_argument("--project", default="", help="project to record failures from --landing under")
+    origin = nightly.add_mutually_exclusive_group()
+    origin.add_argument("--landing", nargs="+", help="folders of raw logs, listed in place of the listing table")
+    origin.add_argument("--log-root", default="", help="what to put in front of the listing table's paths")
+
+    add_command("status", _status, lake, report)
+    add_command("backfill", _backfill, data, lake, logs, report)
+    add_command("redeliver", _redeliver, lake, logs, report)
+    add_command("compact", _compact, lake, report)
+    add_command("rescale", _rescale, data, lake, report)
+    add_command("obsolete", _obsolete, lake)
+    add_command("query", _query, data, report).add_argument("name", choices=sorted(named_queries()), metavar="name")
+
+    streams = add_command("stream", _stream).add_subparsers(dest="name", required=True)
+    for job in STREAMS:
+        shared = [stream, data] if job is jobs.decoding else [stream]
+        streams.add_parser(job.__name__, parents=shared, help=job.__doc__).set_defaults(job=job)
     return parser

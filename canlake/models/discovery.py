@@ -31,7 +31,8 @@ def discover_signals(frames: DataFrame, dictionary: DataFrame, min_steps: int =
     known = dictionary.select(F.upper("wire_pgn").alias("known_pgn"))
     unknown = frames.join(known, F.upper("pgn") == F.col("known_pgn"), "anti")
     one_spelling = F.concat(F.substring("pgn", 1, 2), F.upper(F.substr("pgn", F.lit(3))))
-    steps = materialize(payload_steps(unknown.withColumn("pgn", one_spelling)).select("pgn", "word", "previous_word"), "steps")
+    words = payload_steps(unknown.withColumn("pgn", one_spelling)).select("pgn", "word", "previous_word")
+    steps = materialize(words, "steps")
     return _judge_fields(steps, _propose_fields(steps)).where(F.col("steps") >= min_steps)
 
 

@@ -1,5 +1,6 @@
 """From frames to named, scaled signal samples."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,11 +37,13 @@ class Fleet:
     dictionary: DataFrame
 
 
-def decode_aliased(aliased_frames: DataFrame, dictionary: DataFrame, true_width: bool = False) -> DataFrame:
+def decode_aliased(
+    aliased_frames: DataFrame, dictionary: DataFrame, true_width: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """One sample for each frame (from `with_bus_alias`) and each definition that applies to it.
 
     Fields are read byte-wise and unsigned, as in all stored signal tables. With `true_width` they are
-    read across byte borders and with their sign.
+    read across byte borders and with their sign. `keep` names further columns of the frames to carry along.
     """
     field = bit_field("start_bit", "size_bits", "is_signed") if true_width else byte_field("start_bit", "size_bits")
     return (
@@ -50,7 +53,7 @@ def decode_aliased(aliased_frames: DataFrame, dictionary: DataFrame, true_width:
         .join(dictionary.alias("definition"), F.expr(_APPLIES))
         .withColumn("raw_value", field)
         .withColumn("value", scaled("raw_value", "scale_factor", "scale_offset"))
-        .select(SIGNALS.names)
+        .select(*SIGNALS.names, *[f"frame.{name}" for name in keep])
     )
 
 

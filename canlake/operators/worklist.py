@@ -54,11 +54,16 @@ def waiting_logs(listing: DataFrame, ending: str = LOG_ENDING, size_above: int =
     return absent_from(logs, stage_entries(listing, EXTRACTED))
 
 
+def waiting_for_decoding(listing: DataFrame) -> DataFrame:
+    """The extracted entries that have not been parsed in any folder."""
+    return absent_from(without_markers(stage_entries(listing, EXTRACTED)), stage_entries(listing, PARSED))
+
+
 def unprocessed_entries(listing: DataFrame) -> DataFrame:
     """The entries of each store that the following store, their `next_stage`, lacks."""
-    raw, extracted, parsed = (without_markers(stage_entries(listing, stage)) for stage in STAGES)
-    to_extract = absent_from(raw, extracted).withColumn("next_stage", F.lit(EXTRACTED))
-    to_parse = absent_from(extracted, parsed).withColumn("next_stage", F.lit(PARSED))
+    raw = without_markers(stage_entries(listing, RAW))
+    to_extract = absent_from(raw, stage_entries(listing, EXTRACTED)).withColumn("next_stage", F.lit(EXTRACTED))
+    to_parse = waiting_for_decoding(listing).withColumn("next_stage", F.lit(PARSED))
     return to_extract.unionByName(to_parse).select("path", "file_name", "size", "next_stage")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -45,33 +46,38 @@ class Lake:
     wide_signals: Sequence[str] = WIDE_SIGNALS
     folder_per_log: bool = True
 
-    @property
+    @cached_property
     def frames(self) -> FileStore:
         """Frames on absolute time."""
         folders = ["file_name"] if self.folder_per_log else []
         return FileStore(self.spark, f"{self.root}/frames", schemas.FRAMES, folders)
 
-    @property
+    @cached_property
     def signals(self) -> FileStore:
         """Decoded samples."""
         return FileStore(self.spark, f"{self.root}/signals", schemas.SIGNALS, (), self.table_format)
 
-    @property
+    @cached_property
     def wide(self) -> FileStore:
         """One row per file and time bucket."""
         return FileStore(self.spark, f"{self.root}/wide", wide_schema(self.wide_signals), (), self.table_format)
 
-    @property
+    @cached_property
     def published(self) -> FileStore:
         """Samples with machine details and local time."""
         folders = ["project_name", "data_year"]
         return FileStore(self.spark, f"{self.root}/published", schemas.PUBLISHED, folders, self.table_format)
 
-    @property
+    @cached_property
     def failures(self) -> Store:
         """The ledger of files that a stage lost."""
         return Store(self.spark, f"{self.root}/failures", schemas.FAILURES, (), self.table_format)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders in all stores that no reader uses any more."""
+        stores = (self.frames, self.signals, self.wide, self.published, self.failures)
+        return [folder for store in stores for folder in store.obsolete_folders()]
+
 
 def read_fleet(spark: SparkSession, data_dir: str) -> Fleet:
     """The logger assignments, bus aliases and signal dictionary kept in a folder."""

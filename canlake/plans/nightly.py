@@ -10,6 +10,7 @@ from canlake.operators.worklist import RAW, present_in, stage_entries, waiting_l
 from canlake.plans import stages
 from canlake.plans.lake import Lake, read_fleet
 from canlake.sources.logs import LogFiles, LogTable
+from canlake.sources.store import FileStore
 from canlake.sources.tables import read_table
 from canlake.sources.workspace import checkpoint
 
@@ -22,15 +23,16 @@ def run_nightly(
     batch_size: int = 0,
     logs: LogFiles | LogTable = LogFiles(),
     retry_failed: bool = False,
+    listing: DataFrame | None = None,
 ) -> DataFrame:
     """Extract, decode, downsample and publish the waiting logs, and report what became of each.
 
-    `data_dir` holds the file listing, the fleet's tables and the zone outlines. At most `batch_size` logs
-    are extracted (0: all). Every later stage takes whatever the store before it holds and its own does
-    not, so a run also completes what an interrupted one left behind.
+    `data_dir` holds the fleet's tables, the zone outlines and, unless a `listing` is given, the file listing.
+    At most `batch_size` logs are extracted (0: all). Every later stage takes whatever the store before it
+    holds and its own does not, so a run also completes what an interrupted one left behind.
     """
     spark, rate = lake.spark, whole_rate(rate)
-    listing = read_table(spark, data_dir, "file_listing")
+    listing = read_table(spark, data_dir, "file_listing") if listing is None else checkpoint(listing)
     rings = read_table(spark, data_dir, "tz_rings")
     fleet = read_fleet(spark, data_dir)
     raw_entries = stage_entries(listing, RAW)
@@ -38,9 +40,8 @@ def run_nightly(
 
     selected = checkpoint(assigned_only(waiting_logs(listing), fleet.assignments))
     stages.extract(lake, selected, logs, intake=stages.Intake(batch_size, retry_failed))
-    extracted = present_in(raw_entries, lake.frames.files())
-    stages.decode(lake, extracted, lake.frames, fleet, everything)
-    decoded = present_in(raw_entries, lake.signals.files())
+    stages.decode(lake, _entries_of(lake.frames, raw_entries), lake.frames, fleet, everything)
+    decoded = checkpoint(_entries_of(lake.signals, raw_entries))
     stages.downsample(lake, decoded, lake.signals, rate, everything)
     stages.publish(lake, decoded, lake.signals, fleet.assignments, rings, data_year, everything)
     return present_in(file_outcomes(lake), selected)
@@ -60,3 +61,8 @@ def file_outcomes(lake: Lake) -> DataFrame:
     first_empty = F.coalesce(*[F.when(F.col(name) == 0, stage) for name, stage in zip(stores, FAILURE_TYPES)])
     totals = counts.fillna(0).groupBy("file_name").agg(*[F.sum(name).alias(name) for name in stores])
     return totals.withColumn("failure_type", first_empty)
+
+
+def _entries_of(store: FileStore, raw_entries: DataFrame) -> DataFrame:
+    """A store's files with what the listing knows of them. A file goes on even if its raw log has been purged."""
+    return store.files().select("file_name").join(raw_entries, "file_name", "left")

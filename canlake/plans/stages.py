@@ -24,7 +24,8 @@ from canlake.sources.logs import LogFiles, LogTable
 from canlake.sources.store import FileStore, Load
 from canlake.sources.workspace import checkpoint_counted
 
-SIGNAL_ORDER = ("file_name", "ats", "common_signal_name")
+# The raw value only breaks ties, so that a large file without times is still cut into many ranges.
+SIGNAL_ORDER = ("file_name", "ats", "common_signal_name", "raw_value")
 
 
 @dataclass(frozen=True)

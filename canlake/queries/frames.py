@@ -6,7 +6,7 @@ from canlake.analytics import dictionary, timing, traffic, transport
 from canlake.operators import clock, decode
 from canlake.operators.frames import parse_frames, rejected_lines
 from canlake.operators.machines import with_bus_alias, with_machine
-from canlake.operators.worklist import EXTRACTED, PARSED, absent_from, stage_entries
+from canlake.operators.worklist import waiting_for_decoding
 from canlake.plans.lake import read_fleet
 from canlake.sources.tables import read_table
 from canlake.sources.worklists import frames_for_worklist
@@ -40,8 +40,7 @@ def frames_on_absolute_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_frames_for_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored frames of the files that wait to be decoded, with their machine's software program."""
-    listing = read_table(spark, data_dir, "file_listing")
-    waiting = absent_from(stage_entries(listing, EXTRACTED), stage_entries(listing, PARSED))
+    waiting = waiting_for_decoding(read_table(spark, data_dir, "file_listing"))
     worklist = with_machine(waiting, read_table(spark, data_dir, "logger_assignments"))
     return frames_for_worklist(_frames(spark, data_dir), worklist)
 
@@ -68,11 +67,21 @@ def undecoded_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.undecoded_traffic(_frames(spark, data_dir), read_fleet(spark, data_dir))
 
 
+def dictionary_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each signal of the dictionary yields on the stored frames, to find dead and faulty definitions."""
+    return dictionary.dictionary_usage(_frames(spark, data_dir), read_fleet(spark, data_dir))
+
+
 def dictionary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signals that one frame would yield twice."""
     return dictionary.dictionary_conflicts(read_table(spark, data_dir, "signal_dictionary"))
 
 
+def file_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored file's times agree with the stamp in its name."""
+    return timing.clock_audit(_frames(spark, data_dir))
+
+
 def clock_drift_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each logger's time drifts from its machine's clock."""
     return timing.clock_drift(_frames(spark, data_dir))

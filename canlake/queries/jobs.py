@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canlake.operators import failures
+from canlake.operators import failures, worklist
 from canlake.operators.clock import log_clock_offsets
-from canlake.operators.worklist import EXTRACTED, PARSED, RAW, absent_from, stage_entries, with_file_name, without_markers
 from canlake.plans import maintenance, stages
 from canlake.plans.lake import Lake, read_fleet
 from canlake.sources.tables import read_table
@@ -14,8 +13,7 @@ from canlake.sources.workspace import new_folder
 def decode_signals_job(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
     """Decode the extracted files that are not yet parsed, and return the signal store."""
     lake = Lake(spark, new_folder(spark, "lake"), table_format)
-    listing = read_table(spark, data_dir, "file_listing")
-    entries = absent_from(without_markers(stage_entries(listing, EXTRACTED)), stage_entries(listing, PARSED))
+    entries = worklist.waiting_for_decoding(read_table(spark, data_dir, "file_listing"))
     stages.decode(lake, entries, read_table(spark, data_dir, "can_frames"), read_fleet(spark, data_dir))
     return lake.signals.read()
 
@@ -40,9 +38,9 @@ def record_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, lines = _fresh_lake(spark).failures, read_table(spark, data_dir, "asc_lines")
     ledger.append(read_table(spark, data_dir, "failed_files"))
     lost = failures.lost_files(
-        upstream=with_file_name(lines.select("path").distinct()),
+        upstream=worklist.with_file_name(lines.select("path").distinct()),
         downstream=log_clock_offsets(lines),
-        entries=stage_entries(read_table(spark, data_dir, "file_listing"), RAW),
+        entries=worklist.stage_entries(read_table(spark, data_dir, "file_listing"), worklist.RAW),
         failure_type=failures.EXTRACT,
     )
     return ledger.read_load(ledger.append(lost))

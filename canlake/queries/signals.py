@@ -1,10 +1,14 @@
 """Queries on decoded signal samples."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from canlake.analytics import alignment, areas, correlation, events, quality, rainflow, thinning
 from canlake.operators import downsample, zones
+from canlake.operators.publish import published_metrics
 from canlake.operators.worklist import PARSED, absent_from, stage_entries
+from canlake.plans.lake import WIDE_SIGNALS
 from canlake.sources.tables import read_table
 from canlake.sources.worklists import signals_for_worklist
 from canlake.sources.workspace import materialize
@@ -34,6 +38,19 @@ def pivot_all_signals(spark: SparkSession, data_dir: str, rate: float = 1) -> Da
     return quality.wide_column_profile(materialize(wide, "wide"))
 
 
+def conform_wide_table(
+    spark: SparkSession, data_dir: str, rate: float = 1, signals: Sequence[str] = WIDE_SIGNALS
+) -> DataFrame:
+    """A wide table whose columns were found from the data, brought to a fixed list of signals."""
+    return downsample.with_signal_columns(downsample.downsample_wide(_samples(spark, data_dir), rate), signals)
+
+
+def samples_as_metrics(spark: SparkSession, data_dir: str, data_year: int = 2024) -> DataFrame:
+    """All samples as they would be published, with machine details, UTC time and local time."""
+    assignments, rings = read_table(spark, data_dir, "logger_assignments"), read_table(spark, data_dir, "tz_rings")
+    return published_metrics(_samples(spark, data_dir), assignments, rings, data_year).drop("ingest_ts")
+
+
 def file_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's time zone at its first position."""
     return zones.file_time_zones(_samples(spark, data_dir), read_table(spark, data_dir, "tz_rings"))

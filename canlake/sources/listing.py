@@ -6,8 +6,9 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from canlake.operators.worklist import with_file_name, without_markers
+from canlake.operators.worklist import RAW, with_file_name, without_markers
 
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -36,6 +37,13 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return list_folders(_column_of(spark, "folder", [folder]))
 
 
+def landing_listing(spark: SparkSession, folders: Sequence[str], project_name: str, data_year: int) -> DataFrame:
+    """What lies in the folders to which a project's loggers upload, as raw entries of a file listing."""
+    origin = {"stage": RAW, "project_name": project_name, "data_year": data_year}
+    entries = list_folders(_column_of(spark, "folder", folders))
+    return entries.withColumns({name: F.lit(value) for name, value in origin.items()})
+
+
 def existing_files(entries: DataFrame, root: str = "") -> DataFrame:
     """The `path` of the entries that are files under `root` right now, as checked by the executors."""
 

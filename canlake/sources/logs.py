@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from canlake.operators.joins import join_lookup
 from canlake.schemas import STRING, schema_of
 from canlake.sources.listing import existing_files
-from canlake.sources.tables import distinct_values, empty_table
+from canlake.sources.tables import arrivals_reader, distinct_values, empty_table
 
 TAGGED_LINES = schema_of(path=STRING, value=STRING)
 
@@ -33,11 +33,7 @@ def stream_log_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, line_end: str | None = None
 ) -> DataFrame:
     """The lines of all files that arrive anywhere under a folder. A file is never split across batches."""
-    # Spark would otherwise skip uploads whose modification time lies a week behind the newest.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _tagged(reader.text(folder, lineSep=line_end, recursiveFileLookup=True))
+    return _tagged(arrivals_reader(spark, files_per_batch).text(folder, lineSep=line_end))
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ a marker says that it is finished.
     <path>/_markers/7.added
 
 So half-written output is never read, a replacement appears all at once, and nothing is ever deleted.
-Superseded and unfinished loads stay until the owner of the lake removes them.
+Superseded and unfinished loads stay until the owner of the lake removes them; `obsolete_folders` names them.
 """
 
 from collections.abc import Sequence
@@ -58,6 +58,7 @@ class Store:
         self.schema = schema
         self.partition_by = list(partition_by)
         self.table_format = table_format
+        self._last_scan: tuple[list[Load], DataFrame] | None = None
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
@@ -81,6 +82,12 @@ class Store:
         since = max((load.number for load in finished if load.kind == FULL), default=0)
         return [load for load in finished if load.number >= since]
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of loads that were overwritten or abandoned, which the owner of the lake may remove."""
+        in_use = {load.number for load in self.loads()}
+        claimed = [load for load in self._markers() if load.kind == STARTED and load.number < max(in_use, default=0)]
+        return [_folder(self.path, load) for load in claimed if load.number not in in_use]
+
     def has_finished(self, token: str) -> bool:
         """Whether a load with this token was ever finished."""
         return any(load.token == token for load in self._markers())
@@ -110,7 +117,10 @@ class Store:
         if loads and self.table_format in LOGGED_FORMATS:
             table = self.spark.read.load(self.path, format=self.table_format)
             return table.where(F.col(LOAD).isin([load.number for load in loads]))
-        return _scan_folders(self.spark, self.path, loads, self.schema, self.table_format)
+        # Written loads never change, so their folders need not be listed again for the next step of a job.
+        if not self._last_scan or self._last_scan[0] != list(loads):
+            self._last_scan = list(loads), _scan_folders(self.spark, self.path, loads, self.schema, self.table_format)
+        return self._last_scan[1]
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.schema.names))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from canlake import schemas
@@ -14,6 +15,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere under a folder."""
+    return arrivals_reader(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def arrivals_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for the files that arrive anywhere under a folder, however old they are."""
+    # Spark would otherwise skip uploads whose modification time lies a week behind the newest.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins against it fall away."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

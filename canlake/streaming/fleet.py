@@ -21,7 +21,9 @@ FILE_LEDGER = schema_of(
     raw_copies=BIGINT,
     furthest_stage=STRING,
 )
-MACHINE_STATE = schema_of(machine_vin=STRING, metric_name=STRING, utc_epoch=BIGINT, metric_value=DOUBLE, file_name=STRING)
+MACHINE_STATE = schema_of(
+    machine_vin=STRING, metric_name=STRING, utc_epoch=BIGINT, metric_value=DOUBLE, file_name=STRING
+)
 SESSIONS = schema_of(machine_vin=STRING, start_epoch=BIGINT, end_epoch=BIGINT, sample_rows=BIGINT, top_speed=DOUBLE)
 
 SESSION_GAP_US = 300 * SECOND_US

@@ -18,7 +18,7 @@ from canlake.sources.workspace import checkpoint
 from canlake.streaming.frames import first_seen
 from canlake.streaming.runner import Progress, start
 
-SECOND_KEYS = (*SIGNAL_KEYS, "epoch_second")
+SECOND_KEYS = ("epoch_second", "file_name")
 
 _SECOND = {**dict.fromkeys(SIGNAL_KEYS, STRING), "epoch_second": BIGINT}
 SECOND_VALUES = schema_of(**_SECOND, value=DOUBLE)
@@ -27,15 +27,18 @@ HALF_POSITIONS = schema_of(file_name=STRING, ats=BIGINT, common_signal_name=STRI
 POSITIONS = schema_of(file_name=STRING, ats=BIGINT, latitude=DOUBLE, longitude=DOUBLE)
 
 
-def start_downsampling(samples: DataFrame, tallies: FileStore, seconds: KeyedStore, progress: Progress) -> StreamingQuery:
+def start_downsampling(
+    samples: DataFrame, tallies: FileStore, seconds: KeyedStore, progress: Progress
+) -> StreamingQuery:
     """Keep every signal's value per second up to date, each reduced by its mode.
 
     `tallies` (schema `TALLIES`) is the job's memory and `seconds` (`SECOND_VALUES` by `SECOND_KEYS`) its result.
+    A second that a batch touches is rewritten with all its signals.
     """
 
     def write(batch: DataFrame, token: str) -> None:
         load = tallies.append(tally_values(batch, "epoch_second"), token)
-        touched = tallies.read_load(load).select("file_name", "epoch_second").distinct()
+        touched = tallies.read_load(load).select(*SECOND_KEYS).distinct()
         known = tallies.read_files(tallies.files(load)).join(touched, touched.columns, "semi")
         seconds.upsert(reduce_tallies(merge_tallies(known, "epoch_second"), "epoch_second"), token)
 

@@ -115,7 +115,8 @@ def _log_lines(chance):
             identifier = "18FEE61C" if is_clock else chance.choice(["0CF00400", "18EF2731", "19FD0192", "1BFEE61C"])
             payload = _clock_payload(chance) if is_clock else chance.choices([0, 1, 0x53, 255], k=8)
             seconds = f"{chance.randrange(8)}.{chance.choice(['0', '000249', '5000', '123456789'])}"
-            line = f"{seconds} {chance.choice([1, 2, 27])} {identifier}x Rx d 8 " + " ".join(f"{b:02X}" for b in payload)
+            pairs = " ".join(f"{byte:02X}" for byte in payload)
+            line = f"{seconds} {chance.choice([1, 2, 27])} {identifier}x Rx d 8 {pairs}"
             values.append(chance.choice(damage)(line) if chance.random() < 0.3 else line)
         paths = {f"/lake/raw/p{number // len(NAMES)}/{chance.choice(PATH_PREFIXES)}{name}": values}
         if number % 6 == 0:
@@ -216,7 +217,8 @@ def _frames(chance):
         for ats in _instants(chance, start - 15_000, 50, [0, 0, 1, 500, 1000, 2000, 2001]):
             yield any_frame(ats, [7, _mostly(chance, 0, 1)], file_name=name, net=chance.choice(["1", "1", "10", "2"]))
         for ats in _instants(chance, start, 70, [0, 0, 1, SECOND, 50 * SECOND]):
-            announcement = [_mostly(chance, 32, 16), chance.choice([0, 7, 9, 14, 15]), 0, chance.randrange(4), 255, 1, 2, 3]
+            control, size = _mostly(chance, 32, 16), chance.choice([0, 7, 9, 14, 15])
+            announcement = [control, size, 0, chance.randrange(4), 255, 1, 2, 3]
             packet = [chance.randrange(4), *chance.choices([0, 10, 255], k=7)]
             pgn, payload = ("0xECFF", announcement) if chance.random() < 0.2 else ("0xEBFF", packet)
             yield any_frame(ats, payload, file_name=name, pgn=pgn)
@@ -235,7 +237,8 @@ def _samples(chance):
                 value = _mostly(chance, 1.7e9 + ats % 97 if signal == "gps_time" else float(usual), *ODD_VALUES)
                 mode = _mostly(chance, MODES[(len(signal or "") + number) % 6], *MODES)
                 if chance.random() < 0.85:
-                    yield sample(signal, _mostly(chance, ats, None, odds=0.02), value, file_name=name, downsample_mode=mode)
+                    time = _mostly(chance, ats, None, odds=0.02)
+                    yield sample(signal, time, value, file_name=name, downsample_mode=mode)
             for axis in ("latitude", "longitude")[: 1 if number == 3 else 2]:
                 value = _mostly(chance, chance.randrange(-4, 44) / 2, *ODD_VALUES, 219.5, odds=0.05)
                 raw = _mostly(chance, 1, None, 4294967295, odds=0.2)
@@ -291,7 +294,8 @@ def _marks(chance):
         length = chance.choice([-SECOND, 0, SECOND, 30 * SECOND, 30 * SECOND, 10**11, 10**15, 2**62])
         activity = chance.choice(["idle", "work", "Work", None])
         name = chance.choice(NAMES[:9])
-        yield {"label_id": label_id, "file_name": name, "start_ats": start, "end_ats": start + length, "activity": activity}
+        stretch = {"file_name": name, "start_ats": start, "end_ats": start + length}
+        yield {"label_id": label_id, "activity": activity, **stretch}
 
 
 def _rings():

@@ -50,7 +50,8 @@ def test_areas_wind_through_many_tiles_around_the_origin(spark):
 @pytest.mark.parametrize("edges_per_task", [0, 1000])
 def test_components_of_a_chain_a_hub_and_a_ring(spark, edges_per_task):
     chain = random.Random(3).sample(range(100, 130), 30)
-    edges = [*zip(chain, chain[1:]), *[(50, spoke) for spoke in range(40, 60)], (-3, 1), (1, 2), (2, -3), (2, 1), (7, 7)]
+    hub, ring = [(50, spoke) for spoke in range(40, 60)], [(-3, 1), (1, 2), (2, -3), (2, 1)]
+    edges = [*zip(chain, chain[1:]), *hub, *ring, (7, 7)]
     expected = [(node, 100) for node in range(101, 130)] + [(node, 40) for node in range(41, 60)] + [(1, -3), (2, -3)]
     graph = spark.createDataFrame(edges, "a bigint, b bigint")
     assert rows_of(connected_components(graph, edges_per_task)) == sorted(expected)

@@ -40,7 +40,11 @@ def test_large_and_small_groups_side_by_side(spark, recorded_dir):
 
 @pytest.mark.parametrize("values_per_task", [0, 1000])
 def test_clipping_stops_after_ten_passes_or_at_equal_values(spark, values_per_task):
-    metrics = {"spiky": [1.0, 2.0] * 20 + [10.0**power for power in range(2, 16)], "flat": [0.1] * 49 + [4e9], "lone": [7.0]}
+    metrics = {
+        "spiky": [1.0, 2.0] * 20 + [10.0**power for power in range(2, 16)],
+        "flat": [0.1] * 49 + [4e9],
+        "lone": [7.0],
+    }
     records = [{"machine_vin": "V", "metric_name": name, "metric_value": v} for name in metrics for v in metrics[name]]
     rows = rows_of(clipped_baselines(table(spark, schemas.PUBLISHED, records), values_per_task=values_per_task))
     assert_same_rows(rows, [("V", name, *clip_naively(values)) for name, values in metrics.items()])

@@ -64,7 +64,8 @@ def test_rejected_lines_name_the_first_reason_that_applies(spark):
         "9" * 200_000: "no_frame",
         "1.0 1 Z8FE9103x Rx d 1 00": "bad_priority",
     }
-    assert dict(rows_of(rejected_lines(lines_of(spark, [*reasons, clock_line("1.0", 0)])), "value", "reason")) == reasons
+    rejected = rejected_lines(lines_of(spark, [*reasons, clock_line("1.0", 0)]))
+    assert dict(rows_of(rejected, "value", "reason")) == reasons
 
 
 def test_every_line_is_either_a_frame_or_rejected(spark, data_dir):
@@ -93,5 +94,6 @@ def test_an_impossible_first_tick_falls_back_on_the_name(spark, name, source, at
 
 @pytest.mark.parametrize("clock, tick", [(Clock(), 1), (Clock(turnover_only=True), 3), (Clock("0x1FEE6", "0x28"), 4)])
 def test_the_clock_can_be_chosen(spark, clock, tick):
-    values = [clock_line("1.0", 4), clock_line("2.0", 4), clock_line("3.0", 8), clock_line("4.0", 0, identifier="19FEE628")]
+    other_clock = clock_line("4.0", 0, identifier="19FEE628")
+    values = [clock_line("1.0", 4), clock_line("2.0", 4), clock_line("3.0", 8), other_clock]
     assert rows_of(log_clock_offsets(lines_of(spark, values), clock), "tick_rts") == [(tick * SECOND,)]

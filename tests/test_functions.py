@@ -44,19 +44,22 @@ def test_logger_is_lower_case_hex_before_an_underscore(spark):
 
 
 def test_log_start_is_zero_unless_the_first_stamp_is_a_real_time(spark):
-    impossible = ["2023-02-29_000000", "2024-13-01_000000", "2024-01-01_240000", "2024-01-01_000060", "0000-01-01_000000"]
+    impossible = [f"{day}_000000" for day in ("2023-02-29", "2024-13-01", "2024-01-00", "0000-01-01")]
+    impossible += [f"2024-01-01_{time}" for time in ("240000", "006000", "000060")]
     cases = [
         (log_name(stamp="2020-06-10_154808"), 1591804088),
         (log_name(stamp="2024-02-29_000000"), int(utc(2024, 2, 29).timestamp())),
         ("a_2020-06-10_154808.asc", 0),
         ("a_2024-02-30_000000_2020-06-10_154808_", 0),
+        ("a_2024-02-01_240000_2020-06-10_154808_", 0),
         *[(log_name(stamp=stamp), 0) for stamp in impossible],
     ]
     check(spark, names.log_start_of("name"), "name string", cases)
 
 
 def test_default_aliases_repeat_their_letter(spark):
-    cases = [(0, ""), (1, "A"), (26, "Z"), (27, "AA"), (54, "BBB"), (104, "ZZZZ"), (105, None), (-1, None), (None, None)]
+    cases = [(0, ""), (1, "A"), (26, "Z"), (27, "AA"), (54, "BBB"), (104, "ZZZZ")]
+    cases += [(105, None), (-1, None), (None, None)]
     check(spark, j1939.default_bus_alias("bus"), "bus int", cases)
 
 

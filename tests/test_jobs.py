@@ -6,12 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from canlake import cli, schemas
-from canlake.operators.worklist import waiting_logs
+from canlake.operators.clock import extract_frames
+from canlake.operators.worklist import waiting_logs, with_file_name
 from canlake.plans import maintenance, stages
 from canlake.plans.lake import Lake, read_fleet
-from canlake.plans.nightly import run_nightly
-from canlake.sources.logs import LogFiles, read_log_lines
+from canlake.plans.nightly import file_outcomes, run_nightly
+from canlake.sources.listing import landing_listing
+from canlake.sources.logs import LogFiles, LogTable, read_log_lines
 from canlake.sources.tables import read_table
+from canlake.streaming import jobs
 from tests.support import MAC, Stopped, arrow_table, log_name, rows_of, stop_in_load, utc
 
 TICK = "0.5 1 18FEE61Cx Rx d 8 00 00 0A 05 04 27 FF FF"
@@ -49,11 +52,11 @@ def inputs(tmp_path):
     entry = {"stage": "raw", "project_name": "grain", "data_year": 2023, "size": 77}
     stay = {"mac_address": MAC, "project_name": "grain", "software_program": "alder", "start_ts": utc(1970, 1, 1)}
     message = {"wire_pgn": "0xF004", "software_program": "alder", "start_bit": 0, "size_bits": 16}
-    meaning = {"common_signal_name": "engine_speed", "downsample_mode": "median", "scale_factor": 0.5, "scale_offset": 0.0}
+    meaning = {"common_signal_name": "engine_speed", "downsample_mode": "median"}
     records = {
         "file_listing": [{**entry, "path": f"{folder}/raw/{name}"} for name in [*LOGS, PURGED]],
         "logger_assignments": [stay],
-        "signal_dictionary": [message | meaning],
+        "signal_dictionary": [message | meaning | {"scale_factor": 0.5, "scale_offset": 0.0}],
     }
     for name, schema in schemas.TABLES.items():
         pq.write_table(arrow_table(schema, records.get(name, [])), folder / f"{name}.parquet")
@@ -78,7 +81,8 @@ def files_under(folder):
 def test_a_nightly_run_fills_all_stores_and_a_second_one_writes_nothing(lake, inputs):
     assert rows_of(run_nightly(lake, inputs, 2024)) == OUTCOMES
     start = int(utc(2024, 5, 1, 10).timestamp())
-    assert rows_of(lake.wide.read(), "time_stamp", "engine_speed", "gear") == [(start + 1, 129.5, None), (start + 2, 132.0, None)]
+    seconds = rows_of(lake.wide.read(), "time_stamp", "engine_speed", "gear")
+    assert seconds == [(start + 1, 129.5, None), (start + 2, 132.0, None)]
     assert rows_of(lake.failures.read(), "failure_type", "file_name") == [
         ("downsample", log_name(4)),
         ("downsample", UNDATED),
@@ -87,7 +91,8 @@ def test_a_nightly_run_fills_all_stores_and_a_second_one_writes_nothing(lake, in
         ("parse", log_name(3)),
         ("publish", UNDATED),
     ]
-    assert set(rows_of(lake.failures.read(), "project_name", "data_year", "mac_address", "file_size")) == {("grain", 2023, MAC, 77)}
+    origins = rows_of(lake.failures.read(), "project_name", "data_year", "mac_address", "file_size")
+    assert set(origins) == {("grain", 2023, MAC, 77)}
     assert list(Path(lake.frames.path).glob(f"*/file_name={log_name(1)}"))
     assert list(Path(lake.published.path).glob("*/project_name=grain/data_year=2024"))
 
@@ -103,6 +108,18 @@ def test_nightly_batches_get_past_failed_files_and_a_stop(lake, inputs):
     assert rows_of(run_nightly(lake, inputs, 2024, batch_size=1)) == OUTCOMES
 
 
+def test_a_log_that_is_purged_after_extraction_is_still_published(spark, lake, inputs):
+    def run():
+        run_nightly(lake, inputs, 2024, listing=landing_listing(spark, [f"{inputs}/raw"], "grain", 2024))
+
+    with stop_in_load(lake.signals.path), pytest.raises(Stopped):
+        run()
+    Path(inputs, "raw", log_name(1)).unlink()
+    run()
+    assert rows_of(file_outcomes(lake)) == [outcome for outcome in OUTCOMES if outcome[0] != PURGED]
+    assert lake.obsolete_folders() == [f"{lake.signals.path}/load_no=1"]
+
+
 def test_a_bad_rate_is_refused_before_anything_is_written(lake, inputs):
     with pytest.raises(ValueError):
         run_nightly(lake, inputs, 2024, rate=0.5)
@@ -121,6 +138,13 @@ def test_a_backlog_resumes_with_the_unfinished_batch(spark, lake, inputs):
     assert [count for _, count in rows_of(lake.frames.read().groupBy("file_name").count())] == [5, 1, 2, 2, 5]
 
 
+def test_logs_that_were_archived_as_a_table_give_the_same_frames(spark, lake, inputs):
+    lines = read_log_lines(spark, [f"{inputs}/raw"])
+    entries = with_file_name(stages.unlisted_entries(lines.select("path")))
+    assert len(stages.extract_backlog(lake, entries, LogTable(lines), batch_size=4)) == 2
+    assert rows_of(lake.frames.read()) == rows_of(extract_frames(lines))
+
+
 def test_failed_files_are_retried_only_on_request(spark, lake, inputs):
     entries = waiting_logs(read_table(spark, inputs, "file_listing"))
     stages.extract(lake, entries, LogFiles())
@@ -185,3 +209,13 @@ def test_the_command_line_runs_jobs_and_queries(spark, lake, inputs, tmp_path, c
     cli.main(["list"])
     shown = capsys.readouterr().out
     assert "unknown_logger" in shown and "rainflow_cycles" in shown
+
+
+def test_the_command_line_runs_streams(spark, inputs, tmp_path):
+    cli.main(["stream", "extraction", "--landing", f"{inputs}/raw", "--folder", f"{tmp_path}/live"])
+    frames = jobs.extraction(spark, f"{tmp_path}/live").result.read()
+    assert rows_of(frames) == rows_of(extract_frames(read_log_lines(spark, [f"{inputs}/raw"])))
+
+    frames.write.parquet(f"{tmp_path}/sent")
+    cli.main(["stream", "decoding", "--landing", f"{tmp_path}/sent", "--folder", f"{tmp_path}/next", "--data", inputs])
+    assert jobs.decoding(spark, f"{tmp_path}/next", read_fleet(spark, inputs)).result.read().count() == 6

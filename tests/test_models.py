@@ -114,7 +114,8 @@ def test_every_second_gets_its_first_mark_and_a_known_activity(spark, data_dir):
 
 
 def test_activities_are_recognised_on_held_out_marks(spark, large_dir):
-    assert held_out_accuracy(models.activity_classifier(spark, large_dir), "marked_activity", "predicted_activity") >= 0.85
+    labelled = models.activity_classifier(spark, large_dir)
+    assert held_out_accuracy(labelled, "marked_activity", "predicted_activity") >= 0.85
 
 
 @pytest.mark.parametrize("label_id, predicted", [(5, None), (6, "work")])

@@ -17,7 +17,8 @@ ASSIGNMENT = {"mac_address": MAC, "machine_vin": "V", "machine_build_version": "
 @pytest.fixture
 def entries(spark):
     names = ["b_can.asc", "a-can.asc", "can.asc", "b_can.asc", "C_can.asc"]
-    return spark.createDataFrame([(f"/{at}/{name}", name, at) for at, name in enumerate(names)], "path file_name size".split())
+    rows = [(f"/{at}/{name}", name, at) for at, name in enumerate(names)]
+    return spark.createDataFrame(rows, ["path", "file_name", "size"])
 
 
 def test_name_endings_are_patterns_unless_literal(entries):
@@ -38,7 +39,8 @@ def test_batches_are_numbered_in_name_order(entries, setting, batch_size, count)
 
 
 def test_the_worklist_takes_ending_size_and_batch_size(spark, recorded_dir):
-    assert {name[-4:] for name, in rows_of(files.select_files_to_process(spark, recorded_dir, ".csv"), "file_name")} == {".csv"}
+    spreadsheets = files.select_files_to_process(spark, recorded_dir, ".csv")
+    assert {name[-4:] for (name,) in rows_of(spreadsheets, "file_name")} == {".csv"}
     assert files.select_files_to_process(spark, recorded_dir, size_above=2**60).count() == 0
     assert 0 < files.select_files_to_process(spark, recorded_dir, batch_size=9).select("path").distinct().count() <= 9
 
@@ -49,14 +51,18 @@ def test_raw_columns_can_be_kept(spark, recorded_dir):
 
 def test_validity_join_takes_other_column_names(spark):
     visits = spark.createDataFrame([("k", 9), ("k", 10), ("k", 20)], "unit string, seen bigint")
-    periods = spark.createDataFrame([("k", utc(1970, 1, 1, 0, 0, 10, 900), utc(1970, 1, 1, 0, 0, 20, 900))], ["id", "a", "b"])
+    start, end = (utc(1970, 1, 1, 0, 0, second, 900) for second in (10, 20))
+    periods = spark.createDataFrame([("k", start, end)], ["id", "a", "b"])
     assert rows_of(machines.join_valid_at(visits, periods, "unit", "id", "seen", "a", "b")) == [("k", 10, "k")]
 
 
 @pytest.mark.parametrize("open_end, aliases", [(False, ["Engine", "B", "C"]), (True, ["Engine", "Cab", "C"])])
 def test_an_alias_without_an_end_counts_only_on_request(spark, open_end, aliases):
     build = {"machine_vin": "V", "machine_build_version": "v1", "start_ts": "0"}
-    listed = [{**build, "bus_number": 1, "bus_alias": "Engine", "end_ts": 2**40}, {**build, "bus_number": 2, "bus_alias": "Cab"}]
+    listed = [
+        {**build, "bus_number": 1, "bus_alias": "Engine", "end_ts": 2**40},
+        {**build, "bus_number": 2, "bus_alias": "Cab"},
+    ]
     aliased = machines.with_bus_alias(
         table(spark, schemas.FRAMES, [frame(0, net=net, file_name=log_name()) for net in "123"]),
         table(spark, schemas.ASSIGNMENTS, [ASSIGNMENT]),
@@ -68,7 +74,11 @@ def test_an_alias_without_an_end_counts_only_on_request(spark, open_end, aliases
 
 def test_each_mode_reduces_by_its_own_rule(spark):
     values = [None, 3.0, 1.0, 2.0, 2.0, 1.0, 9.0, 4.0, 5.0, None]
-    records = [sample("s", SECOND + at, v, downsample_mode=mode) for mode in downsample.MODES for at, v in enumerate(values)]
+    records = [
+        sample("s", SECOND + at, value, downsample_mode=mode)
+        for mode in downsample.MODES
+        for at, value in enumerate(values)
+    ]
     bucketed = downsample.with_sample_time(table(spark, schemas.SIGNALS, [sample("s", 0, 99.0), *records]), rate=1)
     reduced = dict(rows_of(downsample.reduce_by_mode(bucketed), "downsample_mode", "value"))
     assert reduced == {"max": 9.0, "median": 2.5, "mode": 2.0, "first": 3.0, "last": 5.0, "timestamp": 9.0}
@@ -99,7 +109,8 @@ def test_zones_with_holes_islands_overlaps_and_borders(spark, awkward_dir):
         (2.0, math.nan): None,
         (None, 2.0): None,
     }
-    positions = spark.createDataFrame([(at, *place) for at, place in enumerate(zone_at)], ["at", "latitude", "longitude"])
+    numbered = [(at, *place) for at, place in enumerate(zone_at)]
+    positions = spark.createDataFrame(numbered, ["at", "latitude", "longitude"])
     found = zones.with_time_zone(positions, read_table(spark, awkward_dir, "tz_rings"), ["at"])
     assert rows_of(found, "at", "tz") == list(enumerate(zone_at.values()))
 

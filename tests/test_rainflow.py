@@ -46,7 +46,8 @@ def test_cycles_match_naive_counting(spark, data_dir):
 
 def test_cycles_close_across_minutes_and_days(spark):
     chance = random.Random(1)
-    values = {"long.asc": [float(chance.randrange(0, 300, 5)) for _ in range(900)], "flat.asc": [3.0] * 5, "one.asc": [1.0]}
+    lively = [float(chance.randrange(0, 300, 5)) for _ in range(900)]
+    values = {"long.asc": lively, "flat.asc": [3.0] * 5, "one.asc": [1.0]}
     instants = [at * 7 * SECOND + at // 100 * 90_000 * SECOND for at in range(900)]
     records = [
         sample("hydraulic_pressure", ats, value, file_name=name)

@@ -37,7 +37,8 @@ def events(spark):
         for tie in range(3)
         for _ in range(150)
     }
-    return spark.createDataFrame([(*place, chance.randrange(99)) for place in places], "key string, ats long, tie int, value long")
+    rows = [(*place, chance.randrange(99)) for place in sorted(places, key=str)]
+    return spark.createDataFrame(rows, "key string, ats long, tie int, value long")
 
 
 @pytest.fixture
@@ -54,7 +55,10 @@ def test_previous_rows_cross_empty_blocks(events):
 
 @pytest.mark.parametrize("reach", [0, 3, 10])
 def test_neighbours_cross_block_borders_within_their_reach(events, reach):
-    near = [F.when(F.abs(side("ats").over(whole_series()) - F.col("ats")) <= reach, side("value").over(whole_series())) for side in (F.lag, F.lead)]
+    near = [
+        F.when(F.abs(side("ats").over(whole_series()) - F.col("ats")) <= reach, side("value").over(whole_series()))
+        for side in (F.lag, F.lead)
+    ]
     found = SERIES.with_neighbours(events, reach)
     assert rows_of(found, *events.columns, "previous.value", "next.value") == rows_of(events.select("*", *near))
 
@@ -82,9 +86,8 @@ def test_quantiles_across_value_ranges_are_exact(events):
 def test_intervals_of_any_length_find_their_instants(spark):
     instants = [("k", at) for at in (-(2**63), -1, 0, 2**24 - 1, 2**24, 2**40, 2**62)]
     spans = [("k", *span) for span in [(0, 2**24), (-5, 2**35), (1, 2**50), (-(2**63), 2**63 - 1), (3, 3), (9, 1)]]
-    joined = join_containing(
-        spark.createDataFrame(instants, ["key", "at"]), spark.createDataFrame(spans, ["key", "a", "b"]), ["key"], "at", "a", "b"
-    )
+    left, right = spark.createDataFrame(instants, ["key", "at"]), spark.createDataFrame(spans, ["key", "a", "b"])
+    joined = join_containing(left, right, ["key"], "at", "a", "b")
     assert rows_of(joined) == sorted(("k", at, a, b) for _, at in instants for _, a, b in spans if a <= at < b)
 
 

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from canlake import schemas
+from canlake import schemas, session
 from canlake.sources import listing, logs, store, tables, workspace
 from canlake.sources.store import FileStore, KeyedStore, Store
 from tests.support import Stopped, rows_of, stop_in_load
@@ -49,6 +49,16 @@ def test_an_unfinished_load_changes_nothing(spark, tmp_path, rows, write):
     assert rows_of(table.files()) == [("a", 1), ("c", 1)]
 
 
+def test_a_load_becomes_obsolete_only_once_a_later_one_has_finished(spark, tmp_path, rows):
+    table = Store(spark, str(tmp_path), ROWS)
+    table.append(rows(("a", 1)))
+    with stop_in_load(table.path), pytest.raises(Stopped):
+        table.overwrite(rows(("b", 2)))
+    assert table.obsolete_folders() == []
+    table.overwrite(rows(("b", 2)))
+    assert table.obsolete_folders() == [f"{tmp_path}/load_no=1", f"{tmp_path}/load_no=2"]
+
+
 def test_a_token_is_written_once(spark, tmp_path, rows):
     table = Store(spark, str(tmp_path), ROWS)
     assert table.append(rows(("a", 1)), "batch.1") == table.append(rows(("a", 2)), "batch.1")
@@ -122,7 +132,8 @@ def test_a_folder_is_listed_one_level_deep_without_markers(spark, tmp_path):
 
 
 def test_a_list_of_paths_becomes_a_worklist(spark):
-    assert rows_of(listing.name_paths(spark, ["/x/a.asc", "x/filename=b.asc/"]), "file_name") == [("a.asc",), ("b.asc",)]
+    named = listing.name_paths(spark, ["/x/a.asc", "x/filename=b.asc/"])
+    assert rows_of(named, "file_name") == [("a.asc",), ("b.asc",)]
     assert rows_of(listing.name_paths(spark, [])) == []
 
 
@@ -130,7 +141,8 @@ def test_log_paths_are_literal_and_lines_may_end_in_cr_lf(spark, tmp_path):
     (tmp_path / "a+[1]*%20ü.asc").write_bytes(b"one\r\ntwo\r\n")
     (tmp_path / "a+1x%20ü.asc").write_text("matched by a pattern only")
     lines = logs.read_log_lines(spark, [f"{tmp_path}/a+[1]*%20ü.asc"])
-    assert [(path.rsplit("/")[-1], value) for path, value in rows_of(lines)] == [("a+[1]*%20ü.asc", v) for v in ("one", "two")]
+    named_lines = [(path.rsplit("/")[-1], value) for path, value in rows_of(lines)]
+    assert named_lines == [("a+[1]*%20ü.asc", "one"), ("a+[1]*%20ü.asc", "two")]
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
@@ -141,3 +153,10 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_recommended_settings_yield_to_the_application_and_stay_in_their_session(spark, monkeypatch):
+    monkeypatch.setitem(session.RECOMMENDED_SETTINGS, "spark.sql.shuffle.partitions", "3")
+    tuned = session.tuned(spark)
+    assert tuned.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert tuned.conf.get("spark.sql.files.maxPartitionBytes") != spark.conf.get("spark.sql.files.maxPartitionBytes")

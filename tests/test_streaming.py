@@ -7,123 +7,113 @@ from pyspark.errors import StreamingQueryException
 from canlake import schemas
 from canlake.operators.decode import decode_frames
 from canlake.plans.lake import read_fleet
-from canlake.sources.logs import stream_log_lines
-from canlake.sources.store import FileStore, KeyedStore, Store
 from canlake.sources.tables import read_table
-from canlake.streaming import fleet, frames, signals
-from canlake.streaming.runner import Progress, stream_table
+from canlake.streaming import fleet, jobs
 from tests.support import SECOND, arrow_table, assert_same_rows, frame, rows_of, sample, stop_in_load, utc
 
 
 @pytest.fixture(params=[False, True], ids=["stop before the load counts", "stop after the load counts"])
 def feed(request, spark, tmp_path):
-    """Delivers batches one by one, each to a freshly started stream. The second is stopped once in `target`."""
-    landing, progress = tmp_path / "landing", Progress(str(tmp_path / "progress"))
+    """Delivers batches one by one, each to a freshly started job, which is stopped once in the second."""
+    landing = tmp_path / "landing"
     landing.mkdir()
 
-    def run(schema, deliveries, target, start):
+    def run(make_job, schema, deliveries, **arguments):
+        def new_job():
+            return make_job(spark, str(tmp_path / "job"), **arguments)
+
         for number, records in enumerate(deliveries):
             if schema:
                 pq.write_table(arrow_table(schema, records), landing / f"{number}.parquet")
-                stream = stream_table(spark, str(landing), schema)
             else:
                 (landing / str(number)).mkdir()
                 (landing / str(number) / "a b.asc").write_text("\n".join(records))
-                stream = stream_log_lines(spark, str(landing))
             if number == 1:
-                with stop_in_load(target.path, once_visible=request.param), pytest.raises(StreamingQueryException):
-                    start(stream, progress).awaitTermination()
-            start(stream, progress).awaitTermination()
-        return target.read()
+                stop = stop_in_load(new_job().result.path, once_visible=request.param)
+                with stop, pytest.raises(StreamingQueryException):
+                    new_job().start(str(landing)).awaitTermination()
+            new_job().start(str(landing)).awaitTermination()
+        return new_job().result.read()
 
     return run
 
 
-def test_logs_of_one_name_are_aligned_each_on_its_own(spark, tmp_path, feed):
+def test_logs_of_one_name_are_aligned_each_on_its_own(feed):
     # Made-up logs: two with a clock tick in 1985 and one without.
     tick, other = "{} 1 18FEE61Cx Rx d 6 00 00 00 01 04 00", "9.0 1 0CF00400x Rx d 1 01"
-    store = Store(spark, f"{tmp_path}/frames", schemas.FRAMES)
-    deliveries = [[tick.format(1.0), other], [tick.format(2.0), other], [other]]
-    result = feed(None, deliveries, store, lambda lines, progress: frames.start_extraction(lines, store, progress))
+    result = feed(jobs.extraction, None, [[tick.format(1.0), other], [tick.format(2.0), other], [other]])
     start = int(utc(1985, 1, 1).timestamp())
     assert rows_of(result, "file_name", "ats") == [("b.asc", (start + after) * SECOND) for after in (0, 0, 7, 8)]
 
 
-def test_streamed_decoding_equals_batch_decoding(spark, tmp_path, feed, awkward_dir):
+def test_streamed_decoding_equals_batch_decoding(spark, feed, awkward_dir):
     records, tables = pq.read_table(f"{awkward_dir}/can_frames.parquet").to_pylist(), read_fleet(spark, awkward_dir)
-    store = FileStore(spark, f"{tmp_path}/signals", schemas.SIGNALS)
-    deliveries = [records[part::3] for part in range(3)]
-    result = feed(schemas.FRAMES, deliveries, store, lambda rows, progress: frames.start_decoding(rows, tables, store, progress))
+    result = feed(jobs.decoding, schemas.FRAMES, [records[part::3] for part in range(3)], tables=tables)
     assert_same_rows(rows_of(result), rows_of(decode_frames(read_table(spark, awkward_dir, "can_frames"), tables)))
 
 
-def test_repeats_are_dropped_however_late(spark, tmp_path, feed):
-    store = FileStore(spark, f"{tmp_path}/frames", schemas.FRAMES)
-    deliveries = [[frame(10**15), frame(None)] * 2, [frame(None), frame(1), frame(1, [7])], [frame(10**15), frame(1, [7])]]
-    result = feed(schemas.FRAMES, deliveries, store, lambda rows, progress: frames.start_deduplication(rows, store, progress))
+def test_repeats_are_dropped_however_late(feed):
+    deliveries = [
+        [frame(10**15), frame(None)] * 2,
+        [frame(None), frame(1), frame(1, [7])],
+        [frame(10**15), frame(1, [7])],
+    ]
+    result = feed(jobs.deduplication, schemas.FRAMES, deliveries)
     assert rows_of(result, "ats", "b1") == [(None, None), (1, None), (1, 7), (10**15, None)]
 
 
-def test_late_samples_revise_their_second(spark, tmp_path, feed):
-    tallies = FileStore(spark, f"{tmp_path}/tallies", signals.TALLIES)
-    seconds = KeyedStore(spark, f"{tmp_path}/seconds", signals.SECOND_VALUES, signals.SECOND_KEYS)
+def test_late_samples_revise_their_second(feed):
     deliveries = [
         [sample(None, ats, value, downsample_mode=mode) for ats, value in points for mode in ("median", "mode")]
         for points in ([(5, 1.0), (6, 1.0), (9 * SECOND, 8.0)], [(7, 3.0)], [(1, 4.0), (None, 9.0), (2, None)])
     ]
-    result = feed(
-        schemas.SIGNALS, deliveries, seconds, lambda rows, progress: signals.start_downsampling(rows, tallies, seconds, progress)
-    )
-    expected = [(0, "median", 2.0), (0, "mode", 1.0), (9, "median", 8.0), (9, "mode", 8.0)]
+    deliveries[0].append(sample("never revised", 3, 5.0))
+    result = feed(jobs.downsampling, schemas.SIGNALS, deliveries)
+    expected = [(0, "max", 5.0), (0, "median", 2.0), (0, "mode", 1.0), (9, "median", 8.0), (9, "mode", 8.0)]
     assert rows_of(result, "epoch_second", "downsample_mode", "value") == expected
 
 
-def test_halves_of_a_position_meet_across_batches(spark, tmp_path, feed):
-    halves = FileStore(spark, f"{tmp_path}/halves", signals.HALF_POSITIONS)
-    positions = Store(spark, f"{tmp_path}/positions", signals.POSITIONS)
+def test_halves_of_a_position_meet_across_batches(feed):
     deliveries = [
         [sample("latitude", 1, 50.0), sample("latitude", 2, 52.0)],
         [sample("longitude", 1, 8.0), sample("latitude", 1, 50.0), sample("longitude", 2, 9.0, raw_value=4294967295)],
         [sample("latitude", 1, 51.0), sample("longitude", 1, 8.0)],
     ]
-    result = feed(
-        schemas.SIGNALS, deliveries, positions, lambda rows, progress: signals.start_pairing(rows, halves, positions, progress)
-    )
+    result = feed(jobs.pairing, schemas.SIGNALS, deliveries)
     assert rows_of(result) == [("a.asc", 1, 50.0, 8.0), ("a.asc", 1, 51.0, 8.0)]
 
 
-def test_the_ledger_keeps_the_earliest_sighting_of_each_stage(spark, tmp_path, feed):
+def test_the_ledger_keeps_the_earliest_sighting_of_each_stage(feed):
     def entry(stage, path, day):
         return {"stage": stage, "path": path, "modified_at": utc(2024, 1, day)}
 
-    ledger = KeyedStore(spark, f"{tmp_path}/ledger", fleet.FILE_LEDGER, ["file_name"])
     deliveries = [
         [entry("raw", "/1/a.asc", 5), entry("raw", "/1/_SUCCESS", 1)],
         [entry("raw", "/2/a.asc", 3), entry("archived", "/3/b.asc", 1)],
         [entry("parsed", "/4/filename=a.asc/", 9)],
     ]
-    result = feed(schemas.LISTING, deliveries, ledger, lambda rows, progress: fleet.start_file_ledger(rows, ledger, progress))
+    result = feed(jobs.file_ledger, schemas.LISTING, deliveries)
     assert rows_of(result) == [("a.asc", utc(2024, 1, 3), None, utc(2024, 1, 9), 2, "parsed")]
 
 
 def metric(epoch, value, vin="V"):
-    return {"machine_vin": vin, "metric_name": "ground_speed", "utc_epoch": epoch, "metric_value": value, "file_name": "f"}
+    origin = {"machine_vin": vin, "file_name": "f"}
+    return {**origin, "metric_name": "ground_speed", "utc_epoch": epoch, "metric_value": value}
 
 
-def test_an_old_recording_never_overwrites_a_newer_value(spark, tmp_path, feed):
-    state = KeyedStore(spark, f"{tmp_path}/state", fleet.MACHINE_STATE, ["machine_vin", "metric_name"])
+def test_an_old_recording_never_overwrites_a_newer_value(feed):
     deliveries = [[metric(5, 1.0)], [metric(7, 2.0), metric(7, 3.0), metric(9, None)], [metric(6, 9.0)]]
-    result = feed(schemas.PUBLISHED, deliveries, state, lambda rows, progress: fleet.start_machine_state(rows, state, progress))
+    result = feed(jobs.machine_state, schemas.PUBLISHED, deliveries)
     assert rows_of(result) == [("V", "ground_speed", 7, 3.0, "f")]
 
 
-def test_a_late_row_merges_two_sessions(spark, tmp_path, feed):
+def test_a_late_row_merges_two_sessions(feed):
     gap = fleet.SESSION_GAP_US
-    sessions = KeyedStore(spark, f"{tmp_path}/sessions", fleet.SESSIONS, ["machine_vin"])
     deliveries = [
         [metric(0, 4.0), metric(2 * gap, 6.0), metric(0, None, "W")],
         [metric(3 * gap + 1, 1.0)],
         [metric(gap, None), metric(gap, None)],
     ]
-    result = feed(schemas.PUBLISHED, deliveries, sessions, lambda rows, progress: fleet.start_sessions(rows, sessions, progress))
-    assert rows_of(result) == [("V", 0, 2 * gap, 4, 6.0), ("V", 3 * gap + 1, 3 * gap + 1, 1, 1.0), ("W", 0, 0, 1, None)]
+    result = feed(jobs.work_sessions, schemas.PUBLISHED, deliveries)
+    expected = [("V", 0, 2 * gap, 4, 6.0), ("V", 3 * gap + 1, 3 * gap + 1, 1, 1.0), ("W", 0, 0, 1, None)]
+    assert rows_of(result) == expected

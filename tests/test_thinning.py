@@ -27,7 +27,8 @@ def assert_faithful(thinned, series):
         assert len(set(kept[key]) & set(points)) == len(kept[key])
         assert (kept[key][0], kept[key][-1]) == (points[0], points[-1])
         origin = points[0][0]
-        (times, values), line = (np.array([(ats - origin, value) for ats, value in each]).T for each in (points, kept[key]))
+        times, values = np.array([(ats - origin, value) for ats, value in points]).T
+        line = np.array([(ats - origin, value) for ats, value in kept[key]]).T
         assert (np.abs(values - np.interp(times, *line)) <= 0.05 * np.ptp(values) + 1e-9 * np.abs(values)).all()
         assert np.ptp(values) > 0 or len(kept[key]) <= 2
 
