@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canlake.functions.numeric import floor_div, trunc_div
+from canlake.functions.numeric import GREATEST_BIGINT, floor_div, trunc_div
 from canlake.functions.times import SECOND_US, epoch_second
 from canlake.operators.points import COORDINATES, SERIES_KEYS, is_signal, position_fixes, signal_points
 from canlake.operators.series import BLOCK, Series
@@ -43,7 +43,7 @@ def geotag(samples: DataFrame, max_age_us: int = 2 * SECOND_US) -> DataFrame:
     Each fix is listed under the half seconds in which it is the current one, and samples join on their own
     half second. The samples are thus never sorted by time, and a long file spreads over all tasks.
     """
-    valid_until = F.coalesce(F.col("next.ats") - 1, F.try_add("ats", F.lit(max_age_us)), F.lit(2**63 - 1))
+    valid_until = F.coalesce(F.col("next.ats") - 1, F.try_add("ats", F.lit(max_age_us)), F.lit(GREATEST_BIGINT))
     fixes = (
         Series(["file_name"])
         .with_neighbours(position_fixes(samples), max_age_us)
@@ -74,7 +74,7 @@ def rolling_stats(samples: DataFrame, window_us: int = 5 * SECOND_US) -> DataFra
     Each block of a series borrows one window's worth of points from the block before it.
     """
     series = Series(SERIES_KEYS, block_width=WINDOWS_PER_BLOCK * window_us)
-    window = series.within_block.rangeBetween(1 - window_us, Window.currentRow)
+    window = series.within_block.orderBy(series.time_in_block).rangeBetween(1 - window_us, Window.currentRow)
     statistics = {"window_points": F.count, "mean_value": F.avg, "min_value": F.min, "max_value": F.max}
     columns = {name: statistic("value").over(window) for name, statistic in statistics.items()}
     smoothed = series.apply_with_margin(signal_points(samples), lambda block: block.withColumns(columns), window_us)

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canlake.functions.numeric import LEAST_BIGINT
 from canlake.operators.decode import Fleet, decode_aliased, with_decodable_flag
 from canlake.operators.machines import with_bus_alias
 
 SIGNAL_KEYS = ("software_program", "wire_pgn", "common_signal_name")
 _SCOPE = (*SIGNAL_KEYS, "scope_bus", "scope_command")
-_EARLIEST = -(2**63)
 
 
 def undecoded_traffic(frames: DataFrame, fleet: Fleet) -> DataFrame:
@@ -99,7 +99,7 @@ def _in_every_scope(definitions: DataFrame) -> DataFrame:
 
 def _period_ends(definitions: DataFrame) -> DataFrame:
     """A row with `change` 1 `at` the start of every non-empty period, and one with -1 at its end."""
-    start, end = F.coalesce("start_ts", F.lit(_EARLIEST)), F.col("end_ts")
+    start, end = F.coalesce("start_ts", F.lit(LEAST_BIGINT)), F.col("end_ts")
     return (
         definitions.where(end.isNull() | (start < end))
         .withColumn("change", F.explode(F.lit([1, -1])))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canlake.functions.geo import great_circle_m
+from canlake.functions.numeric import LEAST_BIGINT
 from canlake.functions.times import SECOND_US
 from canlake.operators.joins import join_lookup
 from canlake.operators.points import (
@@ -70,11 +71,21 @@ def overheat_events(samples: DataFrame, on_at: float = 105.0, off_below: float =
     if off_below > on_at:
         raise ValueError("the limit that ends an event cannot lie above the one that starts it")
     temperature, ats = F.col("coolant_temp"), F.col("ats")
-    marked = Series(["file_name"]).with_running(
-        points_side_by_side(samples, ["coolant_temp", "engine_load"]),
+    # Overheating is rare, so only the files that reach the limit are followed in order.
+    warm_files = (
+        usable_samples(samples.where(is_signal("coolant_temp")))
+        .groupBy("file_name")
+        .agg(F.max(ats).alias("last_reading"), F.max("value").alias("highest"))
+        .where(F.col("highest") >= on_at)
+    )
+    signals = ["coolant_temp", "engine_load"]
+    readings = join_lookup(samples.where(is_signal(*signals)), warm_files.drop("highest"), ["file_name"])
+    file = ["file_name", "last_reading"]
+    marked = Series(file).with_running(
+        points_side_by_side(readings, signals, file),
         F.max,
         heated_at=F.when(temperature >= on_at, ats),
-        cooled_at=F.when(temperature < off_below, ats).otherwise(-(2**63)),
+        cooled_at=F.when(temperature < off_below, ats).otherwise(LEAST_BIGINT),
     )
     # Between two cool readings lies at most one event, so the earlier of them identifies it.
     spell = ["file_name", "cooled_at"]
@@ -82,22 +93,18 @@ def overheat_events(samples: DataFrame, on_at: float = 105.0, off_below: float =
     events = (
         hot.where(temperature.isNotNull())
         .groupBy(spell)
-        .agg(F.min(ats).alias("start_ats"), F.max(ats).alias("end_ats"), F.max(temperature).alias("peak_temp"))
-    )
-    last_readings = (
-        usable_samples(samples.where(is_signal("coolant_temp")))
-        .groupBy("file_name")
-        .agg(F.max(ats).alias("end_ats"), F.lit(True).alias("still_open"))
+        .agg(
+            F.min(ats).alias("start_ats"),
+            F.max(ats).alias("end_ats"),
+            F.max(temperature).alias("peak_temp"),
+            F.bool_or(ats == F.col("last_reading")).alias("still_open"),
+        )
     )
-    event = ["file_name", "start_ats", "end_ats", "peak_temp"]
     return (
         join_lookup(hot, events, spell)
         .where(ats <= F.col("end_ats"))
-        .groupBy(event)
+        .groupBy("file_name", "start_ats", "end_ats", "peak_temp", "still_open")
         .agg(F.avg("engine_load").alias("mean_engine_load"))
-        .join(last_readings, ["file_name", "end_ats"], "left")
-        .fillna(False)
-        .select(*event, "still_open", "mean_engine_load")
     )
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canlake.functions.numeric import trunc_div
+from canlake.operators.joins import join_lookup
 from canlake.operators.points import SERIES_KEYS, signal_points
 from canlake.operators.series import BLOCK, Series
+from canlake.sources.workspace import materialize
 
 POINTS_PER_PIECE = 250_000
 
@@ -25,36 +27,36 @@ def thin_signals(samples: DataFrame, tolerance: float = 0.05, points_per_piece:
     A series is thinned whole up to about `points_per_piece` points. A longer one is cut into pieces of that
     size, which run in parallel at the price of keeping their ends.
     """
-    series = Series(SERIES_KEYS)
-    points = signal_points(samples).withColumn(BLOCK, series.block)
+    series, points = Series(SERIES_KEYS), signal_points(samples)
+    packed = points.groupBy(series.block.alias(BLOCK), *SERIES_KEYS).agg(
+        F.collect_list(F.struct("ats", "value")).alias("points"),
+        F.count("*").alias("size"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.min("ats").alias("first"),
+        F.max("ats").alias("last"),
+    )
+    blocks = materialize(packed, "blocks")
+
     so_far = series.across_blocks
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = (
-        points.groupBy(*SERIES_KEYS, BLOCK)
-        .agg(
-            F.count("*").alias("points"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.min("ats").alias("first"),
-            F.max("ats").alias("last"),
-        )
-        .select(
-            *SERIES_KEYS,
-            BLOCK,
-            trunc_div(F.sum("points").over(so_far) - F.col("points"), points_per_piece).alias("piece"),
-            (tolerance * (F.max("high").over(whole) - F.min("low").over(whole))).alias("allowance"),
-            (F.max("high").over(whole) > F.min("low").over(whole)).alias("varies"),
-            F.min("first").over(whole).alias("first"),
-            F.max("last").over(whole).alias("last"),
-        )
+    value_range = F.max("high").over(whole) - F.min("low").over(whole)
+    placed = blocks.select(
+        BLOCK,
+        *SERIES_KEYS,
+        trunc_div(F.sum("size").over(so_far) - F.col("size"), points_per_piece).alias("piece"),
+        (tolerance * value_range).alias("allowance"),
+        F.when(value_range == 0, F.array(F.min("first").over(whole), F.max("last").over(whole))).alias("flat_ends"),
     )
+    ends_only = F.filter("points", lambda point: F.array_contains("flat_ends", point["ats"]))
+    candidates = F.when(F.col("flat_ends").isNull(), F.col("points")).otherwise(ends_only)
     pieces = (
-        points.join(blocks, [*SERIES_KEYS, BLOCK])
-        .where("varies OR ats IN (first, last)")
+        join_lookup(blocks, placed, [BLOCK, *SERIES_KEYS])
         .groupBy(*SERIES_KEYS, "piece", "allowance")
-        .agg(F.sort_array(F.collect_list(F.struct("ats", "value"))).alias("points"))
+        .agg(F.sort_array(F.flatten(F.collect_list(candidates))).alias("points"))
+        .where(F.size("points") > 0)
     )
-    return pieces.mapInArrow(_thin_pieces, points.drop(BLOCK).schema)
+    return pieces.mapInArrow(_thin_pieces, points.schema)
 
 
 def _thin_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

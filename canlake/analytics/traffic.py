@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canlake.functions.j1939 import destination_address
-from canlake.functions.numeric import add_up, shift_right
+from canlake.functions.numeric import LEAST_BIGINT, add_up, shift_right
 from canlake.functions.payload import NO_COMMAND, are_bytes, big_endian, little_endian
 from canlake.functions.times import epoch_second
 from canlake.operators.series import Series
@@ -68,9 +68,10 @@ def payload_sketches(frames: DataFrame) -> DataFrame:
 
     Sketches of later files can simply be appended to these.
     """
-    payload = F.array_join(F.array(*PAYLOAD_BYTES).cast("array<string>"), ",", "")
+    # Hashing skips nulls, so a missing byte is given a value that no byte can have.
+    payload = [F.coalesce(byte, F.lit(LEAST_BIGINT)) for byte in PAYLOAD_BYTES]
     return frames.groupBy("file_name", "pgn").agg(
-        F.count("*").alias("frame_rows"), F.hll_sketch_agg(F.xxhash64(payload), SKETCH_PRECISION).alias("sketch")
+        F.count("*").alias("frame_rows"), F.hll_sketch_agg(F.xxhash64(*payload), SKETCH_PRECISION).alias("sketch")
     )
 
 
@@ -85,7 +86,7 @@ def distinct_payloads(sketches: DataFrame) -> DataFrame:
 def payload_steps(frames: DataFrame) -> DataFrame:
     """The distinct timed frames that have eight valid bytes, as a `word` next to their message's `previous_word`."""
     # With its sign bit turned over, a big-endian word sorts like its bytes.
-    byte_order = big_endian(PAYLOAD_BYTES).bitwiseXOR(-(2**63))
+    byte_order = big_endian(PAYLOAD_BYTES).bitwiseXOR(LEAST_BIGINT)
     words = (
         frames.where(F.col("ats").isNotNull() & are_bytes())
         .select(*MESSAGE_KEYS, "ats", byte_order.alias("byte_order"), little_endian().alias("word"))

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LEAST_BIGINT, GREATEST_BIGINT = -(2**63), 2**63 - 1
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""

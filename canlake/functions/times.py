@@ -6,13 +6,15 @@ None of them depends on the session time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from canlake.functions.numeric import as_column, floor_div, trunc_div
+from canlake.functions.numeric import GREATEST_BIGINT, as_column, floor_div, trunc_div
 from canlake.schemas import SAMPLE_TIME
 
 SECOND_US = 1_000_000
 
 # Instants this far from 1970 or farther do not fit the sample time type.
 SAMPLE_LIMIT_US = 10 ** (SAMPLE_TIME.precision - SAMPLE_TIME.scale) * SECOND_US
+# Beyond this a zone's offset could overflow, and one damaged time must not stop a job.
+SHIFTABLE_US = GREATEST_BIGINT - 86_400 * SECOND_US
 
 
 def epoch_second(micros: Column | str) -> Column:
@@ -40,7 +42,9 @@ def wall_clock(micros: Column | str, zone: Column | str, is_known: bool = False)
 
     Checking the zone takes longer than the conversion. `is_known` skips that for a `known_zone`.
     """
-    shifted = F.from_utc_timestamp(F.timestamp_micros(micros), as_column(zone) if is_known else known_zone(zone))
+    micros = as_column(micros)
+    instant = F.when(micros.between(-SHIFTABLE_US, SHIFTABLE_US), F.timestamp_micros(micros))
+    shifted = F.from_utc_timestamp(instant, as_column(zone) if is_known else known_zone(zone))
     return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 

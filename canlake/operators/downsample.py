@@ -1,12 +1,13 @@
 """From samples at each signal's own pace to fixed-rate tables."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from canlake.functions.times import SAMPLE_LIMIT_US, sample_time
+from canlake.functions.times import SAMPLE_LIMIT_US, sample_time, whole_rate
 from canlake.operators.joins import join_lookup, quoted
 from canlake.operators.quantiles import holds_median, with_ranks
 from canlake.schemas import DOUBLE, SAMPLE_TIME, STRING
@@ -26,6 +27,8 @@ def with_sample_time(samples: DataFrame, rate: float) -> DataFrame:
     A recording starts somewhere within its first bucket, which is therefore incomplete. Rows without
     a usable time are dropped as well.
     """
+    if whole_rate(rate) > 10**SAMPLE_TIME.scale:
+        warnings.warn(f"sample times have one decimal, so buckets at {rate} Hz are merged", stacklevel=2)
     timed = samples.where((F.col("ats") > -SAMPLE_LIMIT_US) & (F.col("ats") < SAMPLE_LIMIT_US))
     bucket = sample_time("ats", rate)
     first_buckets = (
@@ -36,45 +39,35 @@ def with_sample_time(samples: DataFrame, rate: float) -> DataFrame:
 
 
 def tally_values(samples: DataFrame, bucket: str = "sample") -> DataFrame:
-    """Fold the samples that take part in a reduction into one row per bucket, signal, mode and value.
+    """Fold each signal's samples in a bucket into the least that its mode needs, starting before the shuffle.
 
-    Tallies hold all that any mode needs and can be merged, so copies collapse before the shuffle.
+    For a median or mode that is one row per distinct `value`, with its `weight`. For the other modes it is
+    the one sample that wins. Tallies keep `ats` only where it decides.
     """
-    return (
-        samples.where(_is_reducible())
-        .groupBy(*SIGNAL_KEYS, bucket, "value")
-        .agg(F.count("*").alias("weight"), F.min("ats").alias("first_ats"), F.max("ats").alias("last_ats"))
-    )
+    return merge_tallies(samples.where(_is_reducible()).withColumn("weight", F.lit(1)), bucket)
 
 
 def merge_tallies(tallies: DataFrame, bucket: str = "sample") -> DataFrame:
-    """Combine tallies of the same value that were taken from different sets of samples."""
-    return tallies.groupBy(*SIGNAL_KEYS, bucket, "value").agg(
-        F.sum("weight").alias("weight"), F.min("first_ats").alias("first_ats"), F.max("last_ats").alias("last_ats")
+    """Combine tallies that were taken from different sets of samples."""
+    counted_value = F.when(_has_mode("median", "mode"), F.col("value"))
+    rank = F.struct(F.when(_has_mode("first", "last", "mode"), F.col("ats")).alias("ats"), "value")
+    least_wins = _has_mode("first", "mode")
+    winner = F.coalesce(F.min(F.when(least_wins, rank)), F.max(F.when(~least_wins, rank)))
+    return (
+        tallies.groupBy(bucket, *SIGNAL_KEYS, counted_value)
+        .agg(winner.alias("winner"), F.sum("weight").alias("weight"))
+        .select(*SIGNAL_KEYS, bucket, "winner.*", "weight")
     )
 
 
 def reduce_tallies(tallies: DataFrame, bucket: str = "sample") -> DataFrame:
     """One value per file, signal, mode and bucket; see `reduce_by_mode` for the rules.
 
-    Every mode is an order on a bucket's distinct values plus a place in that order, so one sort serves
-    all six. The result is partitioned by file and bucket, which `widen` reuses.
+    One sort serves all modes: a median takes the middle of its tallies and every other mode the last.
     """
-    mode = F.col("downsample_mode")
-    keyed = tallies.repartition("file_name", bucket).withColumns(
-        {
-            "by_frequency": F.when(mode == "mode", F.col("weight")),
-            "by_time": F.when(mode == "last", F.col("last_ats")).when(
-                mode.isin("first", "mode"), F.col("first_ats")
-            ),
-        }
-    )
-    chosen = (
-        F.when(mode == "median", holds_median())
-        .when(mode == "first", F.col("last_rank") == F.col("weight"))
-        .otherwise(F.col("last_rank") == F.col("total"))
-    )
-    ranked = with_ranks(keyed, [bucket, *SIGNAL_KEYS], ["by_frequency", "by_time", "value"])
+    counted = tallies.withColumn("frequency", F.when(_has_mode("mode"), F.col("weight")))
+    ranked = with_ranks(counted, [bucket, *SIGNAL_KEYS], ["frequency", "ats", "value"])
+    chosen = F.when(_has_mode("median"), holds_median()).otherwise(F.col("last_rank") == F.col("total"))
     return ranked.where(chosen).groupBy(*SIGNAL_KEYS, bucket).agg(F.avg("value").alias("value"))
 
 
@@ -152,9 +145,13 @@ def downsample_wide(samples: DataFrame, rate: float, signals: Sequence[str] | No
     bucketed = with_sample_time(samples, rate)
     if signals is None:
         signals = signals_in(bucketed.where(_is_reducible()))
-    return widen(reduce_by_mode(bucketed), signals)
+    # One shuffle by file and bucket serves both the reduction and the pivot.
+    return widen(reduce_tallies(tally_values(bucketed).repartition("file_name", "sample")), signals)
+
+
+def _has_mode(*modes: str) -> Column:
+    return F.col("downsample_mode").isin(*modes)
 
 
 def _is_reducible() -> Column:
-    mode = F.col("downsample_mode")
-    return mode.isin(*MODES) & (F.col("value").isNotNull() | (mode == "timestamp"))
+    return _has_mode(*MODES) & (F.col("value").isNotNull() | _has_mode("timestamp"))

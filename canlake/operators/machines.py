@@ -90,13 +90,17 @@ def with_listed_alias(rows: DataFrame, bus_aliases: DataFrame, open_end: bool =
     )
 
 
-def with_bus_alias(
-    frames: DataFrame, assignments: DataFrame, bus_aliases: DataFrame, open_end: bool = False
-) -> DataFrame:
-    """Frames with all that decoding needs: software program, log start and the bus's `alias`.
+def name_buses(frames: DataFrame, bus_aliases: DataFrame, open_end: bool = False) -> DataFrame:
+    """Frames that carry their machine, build, software program and `log_ts`, in the form that decoding needs.
 
-    A bus that the machine's list does not name gets default letters.
+    The `alias` of a bus that the machine's list does not name is its default letters.
     """
-    listed = with_listed_alias(with_machine(frames, assignments), bus_aliases, open_end)
     alias = F.coalesce("listed_alias", default_bus_alias("native_bus"))
-    return listed.withColumn("alias", alias).select(ALIASED_FRAME_COLUMNS)
+    return with_listed_alias(frames, bus_aliases, open_end).withColumn("alias", alias).select(ALIASED_FRAME_COLUMNS)
+
+
+def with_bus_alias(
+    frames: DataFrame, assignments: DataFrame, bus_aliases: DataFrame, open_end: bool = False
+) -> DataFrame:
+    """`name_buses` for stored frames, whose machine follows from their file name."""
+    return name_buses(with_machine(frames, assignments), bus_aliases, open_end)

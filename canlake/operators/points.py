@@ -36,10 +36,10 @@ def signal_points(samples: DataFrame) -> DataFrame:
     return usable_samples(samples).groupBy(*SERIES_KEYS, "ats").agg(F.max("value").alias("value"))
 
 
-def points_side_by_side(samples: DataFrame, signals: Sequence[str]) -> DataFrame:
-    """The points of some signals as one row per file and instant, with a column for each signal."""
+def points_side_by_side(samples: DataFrame, signals: Sequence[str], file: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The points of some signals as one row per `file` and instant, with a column for each signal."""
     columns = [F.max(F.when(is_signal(name), F.col("value"))).alias(name) for name in signals]
-    return usable_samples(samples.where(is_signal(*signals))).groupBy("file_name", "ats").agg(*columns)
+    return usable_samples(samples.where(is_signal(*signals))).groupBy(*file, "ats").agg(*columns)
 
 
 def position_fixes(samples: DataFrame) -> DataFrame:

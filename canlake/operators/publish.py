@@ -25,15 +25,17 @@ _PUBLISHED_NAMES = {
 }
 
 
-def as_published(located: DataFrame, data_year: int, ingest_ts: datetime | None = None) -> DataFrame:
-    """Samples that carry their machine, `tz` and its `known_tz` in the published layout.
+def as_published(
+    located: DataFrame, data_year: int, ingest_ts: datetime | None = None, known_tz: str | None = None
+) -> DataFrame:
+    """Samples that carry their machine and `tz` in the published layout; `ingest_ts` defaults to now.
 
-    `ingest_ts` defaults to now.
+    `known_tz` can name a column with the `known_zone` of `tz`, which spares a check on every row.
     """
     derived = {
         "data_year": F.lit(data_year).cast("int"),
         "utc_ts": F.timestamp_micros("ats"),
-        "local_ts": wall_clock("ats", "known_tz", is_known=True),
+        "local_ts": wall_clock("ats", known_tz or "tz", is_known=bool(known_tz)),
         "metric_value_raw": F.col("raw_value").cast("double"),
         "ingest_ts": F.lit(ingest_ts or datetime.now(UTC)),
     }
@@ -46,4 +48,4 @@ def published_metrics(
     """The timed samples of whole files with machine details, UTC time and the file's local time."""
     zones = file_time_zones(samples, rings).withColumn("known_tz", known_zone("tz"))
     zoned = join_lookup(samples.where(F.col("ats").isNotNull()), zones, ["file_name"], "left")
-    return as_published(with_machine(zoned, assignments), data_year, ingest_ts)
+    return as_published(with_machine(zoned, assignments), data_year, ingest_ts, "known_tz")

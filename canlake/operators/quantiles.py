@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canlake.functions.numeric import floor_div
+from canlake.sources.workspace import checkpoint
 
 VALUES_PER_RANGE = 1 << 16
 
@@ -58,7 +59,7 @@ def describe_integers(rows: DataFrame, keys: Sequence[str], value: str, **quanti
     for share in quantiles.values():
         wanted |= holds_quantile(share)
 
-    tallies = rows.groupBy(*keys, value).agg(F.count("*").alias("weight"))
+    tallies = checkpoint(rows.groupBy(*keys, value).agg(F.count("*").alias("weight")))
     tallies = tallies.withColumn("_range", floor_div(value, VALUES_PER_RANGE))
     ranges = tallies.groupBy(*keys, "_range").agg(F.sum("weight").alias("weight"))
     wanted_ranges = (

@@ -8,9 +8,11 @@ from canlake.functions.payload import scaled
 from canlake.operators.clock import Clock, extract_frames
 from canlake.operators.decode import Fleet, decode_frames
 from canlake.sources.store import FileStore, Store
+from canlake.sources.workspace import checkpoint_counted
 
 FILE_KEYS = ("project_name", "data_year", "file_name")
 METRIC_KEYS = ("project_name", "data_year", "metric_name")
+SCALE_KEYS = ("software_program", "software_version", "metric_name")
 
 # A published value this close to its recomputed one is left alone.
 RESCALE_TOLERANCE = 0.000001
@@ -70,28 +72,35 @@ def scale_corrections(dictionary: DataFrame) -> DataFrame:
         .groupBy("software_program", "software_version", F.col("common_signal_name").alias("metric_name"))
         .agg(F.min(scale).alias("least"), F.max(scale).alias("greatest"))
         .where(F.col("least") == F.col("greatest"))
-        .select("software_program", "software_version", "metric_name", "least.*")
+        .select(*SCALE_KEYS, "least.*")
     )
 
 
-def rescale_published(published: Store, dictionary: DataFrame) -> DataFrame:
-    """Recompute the published values that disagree with the dictionary's scale, and count them per metric."""
+def rescale_published(published: FileStore, dictionary: DataFrame) -> DataFrame:
+    """Recompute the published values that disagree with the dictionary's scale, and count them per metric.
+
+    A first pass over a few columns finds the files with such values, and only those are written again.
+    """
     value, target = F.col("metric_value"), scaled("metric_value_raw", "factor", "offset")
     is_right = F.coalesce(is_finite(value) & (F.abs(value - target) <= RESCALE_TOLERANCE), F.lit(False))
     is_stale = F.coalesce(is_finite("metric_value_raw") & target.isNotNull() & ~is_right, F.lit(False))
-    matched = published.read().join(
-        scale_corrections(dictionary), ["software_program", "software_version", "metric_name"], "left"
-    )
-    published.overwrite(matched.withColumn("metric_value", F.when(is_stale, target).otherwise(value)))
 
-    updated = matched.where(is_stale).select(*METRIC_KEYS, F.lit(1).alias("updated"))
-    stored = published.read().select(*METRIC_KEYS, F.lit(1).alias("stored"), "metric_value")
+    def with_scale(rows: DataFrame) -> DataFrame:
+        return rows.join(scale_corrections(dictionary), list(SCALE_KEYS), "left")
+
+    stale = with_scale(published.read()).where(is_stale)
+    updated, any_stale = checkpoint_counted(stale.groupBy(*METRIC_KEYS, "file_name").count())
+    if any_stale:
+        affected = with_scale(published.read_files(updated))
+        published.replace_files(affected.withColumn("metric_value", F.when(is_stale, target).otherwise(value)))
+
+    stored = published.read().select(*METRIC_KEYS, "metric_value", F.lit(0).alias("count"))
     return (
         stored.unionByName(updated, allowMissingColumns=True)
         .groupBy(*METRIC_KEYS)
         .agg(
-            F.count("stored").alias("total_rows"),
-            F.count("updated").alias("updated_rows"),
+            F.count_if(F.col("count") == 0).alias("total_rows"),
+            F.sum("count").alias("updated_rows"),
             F.sum(F.when(is_finite(value), value)).alias("value_sum"),
         )
     )

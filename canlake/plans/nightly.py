@@ -1,5 +1,7 @@
 """The scheduled run that takes new logs through all four stages."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from canlake.operators.machines import assigned_only
 from canlake.operators.worklist import RAW, present_in, stage_entries, waiting_logs
 from canlake.plans import stages
 from canlake.plans.lake import Lake, read_fleet
-from canlake.sources.logs import LogFiles, LogTable
+from canlake.sources.logs import MAX_PATHS_PER_SCAN, LogFiles, LogTable
 from canlake.sources.store import FileStore
 from canlake.sources.tables import read_table
-from canlake.sources.workspace import checkpoint
+from canlake.sources.workspace import checkpoint, checkpoint_counted
+
+# An unlimited run extracts a longer backlog in several loads, each of which Spark can plan as one scan.
+LOGS_PER_LOAD = MAX_PATHS_PER_SCAN // 4
 
 
 def run_nightly(
@@ -38,8 +43,9 @@ def run_nightly(
     raw_entries = stage_entries(listing, RAW)
     everything = stages.Intake(retry_failed=retry_failed)
 
-    selected = checkpoint(assigned_only(waiting_logs(listing), fleet.assignments))
-    stages.extract(lake, selected, logs, intake=stages.Intake(batch_size, retry_failed))
+    selected, waiting = checkpoint_counted(assigned_only(waiting_logs(listing), fleet.assignments))
+    for share in _dealt_out(selected, 1 if batch_size > 0 else math.ceil(waiting / LOGS_PER_LOAD)):
+        stages.extract(lake, share, logs, intake=stages.Intake(batch_size, retry_failed))
     stages.decode(lake, _entries_of(lake.frames, raw_entries), lake.frames, fleet, everything)
     decoded = checkpoint(_entries_of(lake.signals, raw_entries))
     stages.downsample(lake, decoded, lake.signals, rate, everything)
@@ -63,6 +69,12 @@ def file_outcomes(lake: Lake) -> DataFrame:
     return totals.withColumn("failure_type", first_empty)
 
 
+def _dealt_out(entries: DataFrame, shares: int) -> list[DataFrame]:
+    """All entries in about equal shares, with those of one name together."""
+    share = F.pmod(F.xxhash64("file_name"), F.lit(shares))
+    return [entries.where(share == number) for number in range(shares)]
+
+
 def _entries_of(store: FileStore, raw_entries: DataFrame) -> DataFrame:
     """A store's files with what the listing knows of them. A file goes on even if its raw log has been purged."""
     return store.files().select("file_name").join(raw_entries, "file_name", "left")

@@ -14,7 +14,7 @@ from canlake.sources.tables import arrivals_reader, distinct_values, empty_table
 
 TAGGED_LINES = schema_of(path=STRING, value=STRING)
 
-# Spark plans a scan from a list of paths held in memory, so a longer backlog is read in several scans.
+# Spark plans a scan from a list of paths held in memory, so a longer backlog has to be taken in several loads.
 MAX_PATHS_PER_SCAN = 1_000_000
 
 

@@ -11,16 +11,18 @@ Superseded and unfinished loads stay until the owner of the lake removes them; `
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from canlake.functions.numeric import LEAST_BIGINT
 from canlake.operators.joins import join_lookup, quoted
 from canlake.schemas import BIGINT, INT, STRING, schema_of
 from canlake.sources.filesystem import child_names, create_marker
-from canlake.sources.tables import distinct_values, empty_table, write_table
+from canlake.sources.tables import empty_table, write_table
+from canlake.sources.workspace import checkpoint_measured
 
 LOAD = "load_no"
 
@@ -30,7 +32,7 @@ STARTED, ADDED, REPLACED, FULL = "started", "added", "replaced", "full"
 # Formats that keep one log for the whole table. There the load is a partition column of that table.
 LOGGED_FORMATS = {"delta"}
 
-FILE_COUNTS = schema_of(file_name=STRING, rows=BIGINT)
+FILE_EXTENTS = schema_of(file_name=STRING, rows=BIGINT, earliest=BIGINT, latest=BIGINT)
 
 
 @dataclass(frozen=True, order=True)
@@ -42,23 +44,16 @@ class Load:
     token: str = ""
 
 
+@dataclass
 class Store:
     """A table that is appended to or overwritten, one load at a time, by one writer at a time."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        table_format: str = "parquet",
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.partition_by = list(partition_by)
-        self.table_format = table_format
-        self._last_scan: tuple[list[Load], DataFrame] | None = None
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: Sequence[str] = ()
+    table_format: str = "parquet"
+    _last_scan: tuple[list[Load], DataFrame] | None = field(default=None, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
@@ -108,7 +103,7 @@ class Store:
             numbered = rows.withColumn(LOAD, F.lit(load.number))
             write_table(numbered, self.path, [LOAD, *self.partition_by], "append", self.table_format)
         else:
-            write_table(rows, _folder(self.path, load), self.partition_by, "errorifexists", self.table_format)
+            write_table(rows, _folder(self.path, load), list(self.partition_by), "errorifexists", self.table_format)
         self.finish(load)
         return load
 
@@ -134,13 +129,17 @@ class Store:
         create_marker(self.spark, f"{self.path}/_markers/{name}")
 
 
+@dataclass
 class FileStore(Store):
     """A store whose rows belong to log files.
 
-    Each load also records how many rows it holds of which `file_name`. A job can therefore tell what the
-    store holds, and which loads it has to open, without scanning years of data.
+    Each load also records how many rows it holds of which `file_name` and, if the store has a `time` column,
+    from when to when. A job can therefore tell what the store holds, and which loads it has to open, without
+    scanning years of data.
     """
 
+    time: str | None = None
+
     def read(self) -> DataFrame:
         loads = self.loads()
         if all(load.kind != REPLACED for load in loads):
@@ -149,17 +148,20 @@ class FileStore(Store):
 
     def read_files(self, files: DataFrame) -> DataFrame:
         """The rows of the files named in `files`, read from just the loads that hold them."""
-        loads = self.loads()
-        parts = self._parts(loads).join(files.select("file_name").distinct(), "file_name", "semi")
-        if len(loads) > 1:
-            needed = set(distinct_values(parts, LOAD, at_most=len(loads)))
-            loads = [load for load in loads if load.number in needed]
-        return self._read_parts(parts, loads)
+        return self._read_wanted(files.select("file_name").distinct(), F.lit(True))
+
+    def read_overlapping(self, rows: DataFrame) -> DataFrame:
+        """Like `read_files`, without the loads whose stretch of a file lies wholly before or after that in `rows`.
+
+        So a stream that follows one long file does not read all of it again for every batch.
+        """
+        overlaps = F.expr("stored.earliest <= wanted.latest AND wanted.earliest <= stored.latest")
+        return self._read_wanted(self._extents(rows), overlaps)
 
     def files(self, load: Load | None = None) -> DataFrame:
         """`file_name` and number of `rows` of the files in the store, or in one of its loads."""
         if load:
-            return self._parts([load]).drop(LOAD)
+            return self._parts([load]).select("file_name", "rows")
         return self._parts(self.loads()).groupBy("file_name").agg(F.sum("rows").alias("rows"))
 
     def replace_files(self, rows: DataFrame, token: str = "") -> Load:
@@ -167,13 +169,19 @@ class FileStore(Store):
         return self._write(rows, REPLACED, token)
 
     def finish(self, load: Load) -> None:
-        counts = self._scan([load]).groupBy("file_name").agg(F.count("*").alias("rows"))
-        write_table(counts, _folder(f"{self.path}/_files", load), mode="errorifexists")
+        write_table(self._extents(self._scan([load])), _folder(f"{self.path}/_files", load), mode="errorifexists")
         super().finish(load)
 
+    def _extents(self, rows: DataFrame) -> DataFrame:
+        """Each file's rows and stretch of time. Rows without a time count as the earliest possible."""
+        time = F.coalesce(self.time or F.lit(None), F.lit(LEAST_BIGINT))
+        return rows.groupBy("file_name").agg(
+            F.count("*").alias("rows"), F.min(time).alias("earliest"), F.max(time).alias("latest")
+        )
+
     def _parts(self, loads: Sequence[Load]) -> DataFrame:
-        """The row counts per file and load, without those that a later load replaced."""
-        parts = _scan_folders(self.spark, f"{self.path}/_files", loads, FILE_COUNTS, "parquet")
+        """The extents per file and load, without those that a later load replaced."""
+        parts = _scan_folders(self.spark, f"{self.path}/_files", loads, FILE_EXTENTS, "parquet")
         replacing = [load.number for load in loads[1:] if load.kind == REPLACED]
         if not replacing:
             return parts
@@ -181,6 +189,15 @@ class FileStore(Store):
         since = F.max(F.when(number.isin(replacing), number).otherwise(0)).over(Window.partitionBy("file_name"))
         return parts.withColumn("_since", since).where(number >= F.col("_since")).drop("_since")
 
+    def _read_wanted(self, wanted: DataFrame, condition: Column) -> DataFrame:
+        loads = self.loads()
+        matches = F.expr("stored.file_name = wanted.file_name") & condition
+        parts = self._parts(loads).alias("stored").join(wanted.alias("wanted"), matches, "semi")
+        if len(loads) > 1:
+            parts, needed = checkpoint_measured(parts, F.collect_set(LOAD))
+            loads = [load for load in loads if load.number in needed]
+        return self._read_parts(parts, loads)
+
     def _read_parts(self, parts: DataFrame, loads: Sequence[Load]) -> DataFrame:
         rows = self._scan(loads)
         if loads:
@@ -188,6 +205,7 @@ class FileStore(Store):
         return self._own_columns(rows)
 
 
+@dataclass(kw_only=True)
 class KeyedStore(Store):
     """A store that is updated by key: the rows that a load has for a key replace all earlier ones.
 
@@ -195,24 +213,14 @@ class KeyedStore(Store):
     table is rewritten whole once it consists of `max_loads` loads.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        max_loads: int = 64,
-        table_format: str = "parquet",
-    ):
-        super().__init__(spark, path, schema, table_format=table_format)
-        self.keys = list(keys)
-        self.max_loads = max_loads
+    keys: Sequence[str]
+    max_loads: int = 64
 
     def read(self) -> DataFrame:
         loads = self.loads()
         rows = self._scan(loads)
         if len(loads) > 1:
-            latest = F.max(LOAD).over(Window.partitionBy(self.keys))
+            latest = F.max(LOAD).over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_latest", latest).where(F.col(LOAD) == F.col("_latest"))
         return self._own_columns(rows)
 

@@ -31,11 +31,11 @@ def start_deduplication(frames: DataFrame, distinct_frames: FileStore, progress:
     """Append each frame the first time it is seen, however much later its repeats come.
 
     Stream state would have to be a second copy of all frames ever seen. The store itself serves as the
-    memory instead, and a batch is compared only with the stored frames of its own files.
+    memory instead, and a batch is compared only with the stored frames of its own files and times.
     """
 
     def write(batch: DataFrame, token: str) -> None:
-        distinct_frames.append(first_seen(batch, distinct_frames.read_files(batch)).where("is_new"), token)
+        distinct_frames.append(first_seen(batch, distinct_frames.read_overlapping(batch)).where("is_new"), token)
 
     return start(frames, write, progress)
 

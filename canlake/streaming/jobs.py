@@ -40,7 +40,7 @@ def extraction(spark: SparkSession, folder: str, line_end: str | None = None) ->
 
 def deduplication(spark: SparkSession, folder: str) -> StreamJob:
     """Frames to frames without repeats."""
-    store = FileStore(spark, f"{folder}/frames", FRAMES)
+    store = FileStore(spark, f"{folder}/frames", FRAMES, time="ats")
     process = partial(frames.start_deduplication, distinct_frames=store)
     return StreamJob(folder, partial(stream_table, spark, schema=FRAMES), process, store)
 
@@ -54,15 +54,15 @@ def decoding(spark: SparkSession, folder: str, tables: Fleet) -> StreamJob:
 
 def downsampling(spark: SparkSession, folder: str) -> StreamJob:
     """Signal samples to one value per signal and second."""
-    tallies = FileStore(spark, f"{folder}/tallies", signals.TALLIES)
-    seconds = KeyedStore(spark, f"{folder}/seconds", signals.SECOND_VALUES, signals.SECOND_KEYS)
+    tallies = FileStore(spark, f"{folder}/tallies", signals.TALLIES, time="epoch_second")
+    seconds = KeyedStore(spark, f"{folder}/seconds", signals.SECOND_VALUES, keys=signals.SECOND_KEYS)
     process = partial(signals.start_downsampling, tallies=tallies, seconds=seconds)
     return StreamJob(folder, partial(stream_table, spark, schema=SIGNALS), process, seconds)
 
 
 def pairing(spark: SparkSession, folder: str) -> StreamJob:
     """Signal samples to positions."""
-    halves = FileStore(spark, f"{folder}/halves", signals.HALF_POSITIONS)
+    halves = FileStore(spark, f"{folder}/halves", signals.HALF_POSITIONS, time="ats")
     positions = Store(spark, f"{folder}/positions", signals.POSITIONS)
     process = partial(signals.start_pairing, halves=halves, positions=positions)
     return StreamJob(folder, partial(stream_table, spark, schema=SIGNALS), process, positions)
@@ -70,20 +70,20 @@ def pairing(spark: SparkSession, folder: str) -> StreamJob:
 
 def file_ledger(spark: SparkSession, folder: str) -> StreamJob:
     """Listing entries to a ledger of how far each file has come."""
-    ledger = KeyedStore(spark, f"{folder}/ledger", fleet.FILE_LEDGER, ["file_name"])
+    ledger = KeyedStore(spark, f"{folder}/ledger", fleet.FILE_LEDGER, keys=["file_name"])
     process = partial(fleet.start_file_ledger, ledger=ledger)
     return StreamJob(folder, partial(stream_table, spark, schema=LISTING), process, ledger)
 
 
 def machine_state(spark: SparkSession, folder: str) -> StreamJob:
     """Published rows to each machine's latest value of every metric."""
-    state = KeyedStore(spark, f"{folder}/state", fleet.MACHINE_STATE, ["machine_vin", "metric_name"])
+    state = KeyedStore(spark, f"{folder}/state", fleet.MACHINE_STATE, keys=["machine_vin", "metric_name"])
     process = partial(fleet.start_machine_state, state=state)
     return StreamJob(folder, partial(stream_table, spark, schema=PUBLISHED), process, state)
 
 
 def work_sessions(spark: SparkSession, folder: str) -> StreamJob:
     """Published rows to each machine's work sessions."""
-    sessions = KeyedStore(spark, f"{folder}/sessions", fleet.SESSIONS, ["machine_vin"])
+    sessions = KeyedStore(spark, f"{folder}/sessions", fleet.SESSIONS, keys=["machine_vin"])
     process = partial(fleet.start_sessions, sessions=sessions)
     return StreamJob(folder, partial(stream_table, spark, schema=PUBLISHED), process, sessions)

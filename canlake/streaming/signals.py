@@ -1,7 +1,7 @@
 """Streams of signal samples.
 
 Late samples must be able to revise any earlier result, so what these jobs remember grows with the data. They
-keep it in stores, indexed by file, and a batch reads back only the files that it touches.
+keep it in stores, indexed by file and time, and a batch reads back only what it overlaps.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ SECOND_KEYS = ("epoch_second", "file_name")
 
 _SECOND = {**dict.fromkeys(SIGNAL_KEYS, STRING), "epoch_second": BIGINT}
 SECOND_VALUES = schema_of(**_SECOND, value=DOUBLE)
-TALLIES = schema_of(**_SECOND, value=DOUBLE, weight=BIGINT, first_ats=BIGINT, last_ats=BIGINT)
+TALLIES = schema_of(**_SECOND, ats=BIGINT, value=DOUBLE, weight=BIGINT)
 HALF_POSITIONS = schema_of(file_name=STRING, ats=BIGINT, common_signal_name=STRING, value=DOUBLE)
 POSITIONS = schema_of(file_name=STRING, ats=BIGINT, latitude=DOUBLE, longitude=DOUBLE)
 
@@ -38,9 +38,10 @@ def start_downsampling(
 
     def write(batch: DataFrame, token: str) -> None:
         load = tallies.append(tally_values(batch, "epoch_second"), token)
-        touched = tallies.read_load(load).select(*SECOND_KEYS).distinct()
-        known = tallies.read_files(tallies.files(load)).join(touched, touched.columns, "semi")
-        seconds.upsert(reduce_tallies(merge_tallies(known, "epoch_second"), "epoch_second"), token)
+        touched = tallies.read_load(load).select(*SECOND_KEYS)
+        known = tallies.read_overlapping(touched).join(touched.distinct(), touched.columns, "semi")
+        merged = merge_tallies(known.repartition("epoch_second", *SIGNAL_KEYS), "epoch_second")
+        seconds.upsert(reduce_tallies(merged, "epoch_second"), token)
 
     timed = samples.where(F.col("ats").isNotNull())
     needed = timed.select(*SIGNAL_KEYS, "ats", "value", trunc_div("ats", SECOND_US).alias("epoch_second"))
@@ -54,7 +55,7 @@ def start_pairing(samples: DataFrame, halves: FileStore, positions: Store, progr
     """
 
     def write(batch: DataFrame, token: str) -> None:
-        known = checkpoint(first_seen(batch, halves.read_files(batch)))
+        known = checkpoint(first_seen(batch, halves.read_overlapping(batch)))
         latitudes, longitudes = (
             known.where(is_signal(name)).selectExpr("file_name", "ats", f"value AS {name}", f"is_new AS new_{name}")
             for name in COORDINATES

@@ -135,6 +135,7 @@ def test_wall_clock_follows_summer_time_and_tolerates_unknown_zones(spark):
         (change, "Asia/Kathmandu", datetime(2024, 3, 31, 6, 45)),
         (change, "Nowhere/Known", None),
         (change, None, None),
+        (2**63 - 1, "Europe/Berlin", None),
     ]
     check(spark, times.wall_clock("ats", "tz"), "ats bigint, tz string", cases)
 

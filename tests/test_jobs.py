@@ -8,7 +8,7 @@ import pytest
 from canlake import cli, schemas
 from canlake.operators.clock import extract_frames
 from canlake.operators.worklist import waiting_logs, with_file_name
-from canlake.plans import maintenance, stages
+from canlake.plans import maintenance, nightly, stages
 from canlake.plans.lake import Lake, read_fleet
 from canlake.plans.nightly import file_outcomes, run_nightly
 from canlake.sources.listing import landing_listing
@@ -108,6 +108,12 @@ def test_nightly_batches_get_past_failed_files_and_a_stop(lake, inputs):
     assert rows_of(run_nightly(lake, inputs, 2024, batch_size=1)) == OUTCOMES
 
 
+def test_a_long_backlog_is_extracted_whole_in_several_loads(lake, inputs, monkeypatch):
+    monkeypatch.setattr(nightly, "LOGS_PER_LOAD", 3)
+    assert rows_of(run_nightly(lake, inputs, 2024)) == OUTCOMES
+    assert len(lake.frames.loads()) == 2
+
+
 def test_a_log_that_is_purged_after_extraction_is_still_published(spark, lake, inputs):
     def run():
         run_nightly(lake, inputs, 2024, listing=landing_listing(spark, [f"{inputs}/raw"], "grain", 2024))
@@ -198,6 +204,7 @@ def test_rescaling_changes_only_values_and_only_once(spark, published, awkward_d
     before = published.read().drop("metric_value")
     assert maintenance.rescale_published(published, dictionary).where("updated_rows > 0").count() > 0
     assert maintenance.rescale_published(published, dictionary).where("updated_rows > 0").count() == 0
+    assert len(published.loads()) == 2
     after = published.read().drop("metric_value")
     assert before.count() == after.count() and before.exceptAll(after).isEmpty()
 

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from canlake import schemas
 from canlake.operators import downsample, machines, worklist, zones
@@ -84,6 +85,18 @@ def test_each_mode_reduces_by_its_own_rule(spark):
     assert reduced == {"max": 9.0, "median": 2.5, "mode": 2.0, "first": 3.0, "last": 5.0, "timestamp": 9.0}
 
 
+def test_only_medians_and_modes_need_more_than_one_tally(spark):
+    records = [sample("s", at, float(at % 7), downsample_mode=mode) for mode in downsample.MODES for at in range(100)]
+    tallies = downsample.tally_values(table(spark, schemas.SIGNALS, records).withColumn("sample", F.lit(0)))
+    rows_by_mode = dict(rows_of(tallies.groupBy("downsample_mode").count()))
+    assert rows_by_mode == {"max": 1, "median": 7, "mode": 7, "first": 1, "last": 1, "timestamp": 1}
+
+
+def test_a_rate_finer_than_the_sample_time_gives_a_warning(spark):
+    with pytest.warns(UserWarning, match="merged"):
+        downsample.with_sample_time(table(spark, schemas.SIGNALS, []), rate=11)
+
+
 def test_wide_columns_keep_awkward_signal_names_apart(spark):
     names = ["gear", "Gear", "file_name", "a.b `c`"]
     records = [sample("gear", 0, 0.0), *[sample(name, SECOND, float(at)) for at, name in enumerate(names)]]

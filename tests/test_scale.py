@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from canlake.analytics.timing import message_gaps
 from canlake.operators.clock import extract_frames
 from canlake.operators.decode import decode_frames
 from canlake.operators.intervals import join_containing
@@ -28,6 +29,11 @@ def whole_series():
     return Window.partitionBy("key").orderBy("ats", "tie")
 
 
+def assert_time_windows_are_blocked(result):
+    by_time = re.findall(r"windowspecdefinition\(([^)]*?)\b(?:ats|_w0)#", plan_of(result))
+    assert by_time and all(BLOCK in keys for keys in by_time)
+
+
 @pytest.fixture(scope="module")
 def events(spark):
     """Half of the rows have one key. Times have ties, crowds and long pauses."""
@@ -144,7 +150,6 @@ def test_a_line_is_matched_only_once(spark, recorded_dir):
     [
         "clock_drift_per_file",
         "gateway_forwarding_delays",
-        "message_cycle_times",
         "multi_packet_messages",
         "payload_bit_activity",
         "message_dropouts",
@@ -156,8 +161,11 @@ def test_a_line_is_matched_only_once(spark, recorded_dir):
     ],
 )
 def test_rows_are_ordered_by_time_only_within_blocks(spark, recorded_dir, name):
-    by_time = re.findall(r"windowspecdefinition\(([^)]*?)\bats#", plan_of(QUERIES[name](spark, recorded_dir)))
-    assert by_time and all(BLOCK in keys for keys in by_time)
+    assert_time_windows_are_blocked(QUERIES[name](spark, recorded_dir))
+
+
+def test_gaps_between_frames_are_found_only_within_blocks(spark, recorded_dir):
+    assert_time_windows_are_blocked(message_gaps(read_table(spark, recorded_dir, "can_frames")))
 
 
 def test_signal_filters_and_columns_reach_the_scan(spark, recorded_dir):

@@ -88,8 +88,17 @@ def test_reading_some_files_opens_only_their_loads(spark, tmp_path, rows):
     assert {file.split("/")[-2] for file in table.read_files(rows(("b", 0))).inputFiles()} == {"load_no=2"}
 
 
+def test_only_loads_with_an_overlapping_stretch_of_a_file_are_read(spark, tmp_path, rows):
+    table = FileStore(spark, str(tmp_path), ROWS, time="value")
+    table.append(rows(("a", 1), ("a", 5), ("b", None)))
+    table.append(rows(("a", 6), ("a", 9), ("b", 7)))
+    assert rows_of(table.read_overlapping(rows(("a", 9), ("a", 12)))) == [("a", 6), ("a", 9)]
+    assert rows_of(table.read_overlapping(rows(("b", None)))) == [("b", None)]
+    assert rows_of(table.read_overlapping(rows(("a", 10)))) == rows_of(table.read_overlapping(rows())) == []
+
+
 def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_time(spark, tmp_path, rows):
-    table = KeyedStore(spark, str(tmp_path), ROWS, ["file_name"], max_loads=3)
+    table = KeyedStore(spark, str(tmp_path), ROWS, keys=["file_name"], max_loads=3)
     table.upsert(rows(("a", 1), ("a", 2), (None, 3), ("b", 4)))
     table.upsert(rows(("a", 5), (None, 6)))
     assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 4)]
