@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canlake.functions.numeric import LEAST_BIGINT
-from canlake.operators.decode import Fleet, decode_aliased, with_decodable_flag
+from canlake.operators.decode import Fleet, decode_frames, with_decodable_flag
 from canlake.operators.machines import with_bus_alias
 
 SIGNAL_KEYS = ("software_program", "wire_pgn", "common_signal_name")
@@ -33,9 +33,8 @@ def dictionary_usage(frames: DataFrame, fleet: Fleet) -> DataFrame:
     A signal without `sample_rows` is dead weight or listens on the wrong bus or command. One whose samples
     are all `valueless_rows` has a faulty position or scale.
     """
-    aliased = with_bus_alias(frames, fleet.assignments, fleet.bus_aliases)
     per_file = (
-        decode_aliased(aliased, fleet.dictionary, keep=["software_program", "pgn"])
+        decode_frames(frames, fleet, keep=["software_program", "pgn"])
         .withColumnRenamed("pgn", "wire_pgn")
         .groupBy(*SIGNAL_KEYS, "file_name")
         .agg(F.count("*").alias("samples"), F.count_if(F.col("value").isNull()).alias("valueless"))

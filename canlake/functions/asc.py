@@ -5,8 +5,6 @@ A frame line holds seconds since the start of the log, bus, identifier, directio
     0.055287 2   0CF01A00x   Rx  d 8 F1 FF 63 6F 44 FF FF FF
 """
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +13,8 @@ from canlake.functions.numeric import all_of
 # The words that open header lines.
 HEADER_WORDS = ("date", "base", "internal", "Begin")
 
-_HEX = f"[{string.hexdigits}]"
+# Java matches spelled-out characters faster than ranges.
+_HEX = "[0123456789abcdefABCDEF]"
 _EIGHT_PAIRS = " ".join([_HEX + _HEX] * 8)
 
 # The shape of a frame line, and the fields that it yields.

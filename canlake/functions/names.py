@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from canlake.functions.numeric import as_column
+
 # The loggers' naming scheme, the name of a path that has none, and the entries that writers leave behind.
 NAME_CHARACTER = r"[\p{L}\p{N}_.-]"
 LOGGER_PATTERN = r"Logger_?([0-9a-f-]+)_"
@@ -23,7 +25,9 @@ def file_name_of(path: Column | str) -> Column:
 
     Final slashes are ignored, so a file `x/a.asc` and a folder `x/filename=a.asc/` share a name.
     """
-    segment = F.substring_index(F.rtrim(path, F.lit("/")), "/", -1)
+    path = as_column(path)
+    trimmed = F.when(path.endswith("/"), F.rtrim(path, F.lit("/"))).otherwise(path)
+    segment = F.substring_index(trimmed, "/", -1)
     closing_run = rf"{_PLAIN_NAME}|(?<!{NAME_CHARACTER}){NAME_CHARACTER}++\z"
     return F.coalesce(F.regexp_substr(segment, F.lit(closing_run)), F.lit(NO_NAME))
 

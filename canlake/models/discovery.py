@@ -11,11 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canlake.analytics.traffic import count_bits, flipped_bits, payload_steps
+from canlake.analytics.transport import ANNOUNCEMENT_PGN, PACKET_PGN
+from canlake.functions.j1939 import CLOCK_PGN
 from canlake.functions.numeric import add_up
 from canlake.functions.payload import bits_of, byte_of
 from canlake.operators.joins import join_lookup
 from canlake.sources.workspace import materialize
 
+# Messages of the protocol itself, whose layout is known and which need no definitions.
+PROTOCOL_PGNS = (CLOCK_PGN, ANNOUNCEMENT_PGN, PACKET_PGN)
+
 MAX_FIELD_BITS = 32
 MAX_STATES = 16
 
@@ -28,14 +33,18 @@ def discover_signals(frames: DataFrame, dictionary: DataFrame, min_steps: int =
     `kind` is counter, checksum, state or measurement. `steps`, `change_share` and the raw range show what the
     proposal rests on. Bits that never vary belong to no field, so a true field may be wider than proposed.
     """
-    known = dictionary.select(F.upper("wire_pgn").alias("known_pgn"))
-    unknown = frames.join(known, F.upper("pgn") == F.col("known_pgn"), "anti")
-    one_spelling = F.concat(F.substring("pgn", 1, 2), F.upper(F.substr("pgn", F.lit(3))))
-    words = payload_steps(unknown.withColumn("pgn", one_spelling)).select("pgn", "word", "previous_word")
+    known = dictionary.select(_in_one_spelling("wire_pgn").alias("pgn"))
+    candidates = frames.withColumn("pgn", _in_one_spelling("pgn")).where(~F.col("pgn").isin(*PROTOCOL_PGNS))
+    words = payload_steps(candidates.join(known, "pgn", "anti")).select("pgn", "word", "previous_word")
     steps = materialize(words, "steps")
     return _judge_fields(steps, _propose_fields(steps)).where(F.col("steps") >= min_steps)
 
 
+def _in_one_spelling(pgn: str) -> Column:
+    """A message type with the digits after its `0x` in upper case."""
+    return F.concat(F.substring(pgn, 1, 2), F.upper(F.substr(pgn, F.lit(3))))
+
+
 def _propose_fields(steps: DataFrame) -> DataFrame:
     flipped = flipped_bits()
     bits = count_bits(steps, ones=F.col("word"), flips=flipped, joint_flips=flipped.bitwiseAND(F.shiftleft(flipped, 1)))

@@ -57,10 +57,12 @@ def decode_aliased(
     )
 
 
-def decode_frames(frames: DataFrame, fleet: Fleet, true_width: bool = False) -> DataFrame:
+def decode_frames(frames: DataFrame, fleet: Fleet, true_width: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Signal samples of stored or streamed frames, each read by the rules of the machine that sent it."""
-    aliased = with_bus_alias(frames, fleet.assignments, fleet.bus_aliases)
-    return decode_aliased(aliased, fleet.dictionary, true_width)
+    # Much of the traffic is of types that no definition knows, and is dropped before any work is spent on it.
+    known = frames.join(fleet.dictionary.select(F.col("wire_pgn").alias("pgn")), "pgn", "semi")
+    aliased = with_bus_alias(known, fleet.assignments, fleet.bus_aliases)
+    return decode_aliased(aliased, fleet.dictionary, true_width, keep)
 
 
 def with_decodable_flag(aliased_frames: DataFrame, dictionary: DataFrame) -> DataFrame:

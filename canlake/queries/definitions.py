@@ -4,13 +4,23 @@ The tests hold the Spark queries against it. `{{name}}` in a file stands for the
 """
 
 import re
+from collections.abc import Sequence
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 
 
-def defining_sql(name: str, own_folder: Path = SQL_FOLDER) -> str:
-    """The statement in `<name>.sql` with those that it builds on filled in. `own_folder` is searched first."""
-    file = own_folder / f"{name}.sql"
-    text = (file if file.exists() else SQL_FOLDER / file.name).read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{defining_sql(used[1], own_folder)})", text)
+def sql_files(more_folders: Sequence[Path] = ()) -> dict[str, Path]:
+    """The statements' files by name."""
+    return {file.stem: file for folder in (SQL_FOLDER, *more_folders) for file in folder.rglob("*.sql")}
+
+
+def defining_sql(name: str, more_folders: Sequence[Path] = ()) -> str:
+    """The statement in `<name>.sql`, with those that it builds on filled in."""
+    files = sql_files(more_folders)
+
+    def expanded(statement: str) -> str:
+        text = files[statement].read_text(encoding="utf-8")
+        return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{expanded(used[1])})", text)
+
+    return expanded(name)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from canlake.analytics import dictionary, timing, traffic, transport
+from canlake.functions.j1939 import CLOCK_PGN, CLOCK_SOURCE
 from canlake.operators import clock, decode
 from canlake.operators.frames import parse_frames, rejected_lines
 from canlake.operators.machines import with_bus_alias, with_machine
@@ -23,9 +24,11 @@ def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(rejected_lines(read_table(spark, data_dir, "asc_lines")), "quarantine")
 
 
-def file_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_clock_offsets(
+    spark: SparkSession, data_dir: str, pgn: str = CLOCK_PGN, source: str = CLOCK_SOURCE
+) -> DataFrame:
     """Each log's offset from its own clock to UTC."""
-    return clock.log_clock_offsets(read_table(spark, data_dir, "asc_lines"))
+    return clock.log_clock_offsets(read_table(spark, data_dir, "asc_lines"), clock.Clock(pgn, source))
 
 
 def clock_offsets_at_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

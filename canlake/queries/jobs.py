@@ -1,26 +1,30 @@
 """Batch jobs as dry runs: each writes to a fresh lake in the shared folder and reports from there."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from canlake.operators import failures, worklist
 from canlake.operators.clock import log_clock_offsets
 from canlake.plans import maintenance, stages
-from canlake.plans.lake import Lake, read_fleet
+from canlake.plans.lake import WIDE_SIGNALS, Lake, read_fleet
 from canlake.sources.tables import read_table
 from canlake.sources.workspace import new_folder
 
 
 def decode_signals_job(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:
     """Decode the extracted files that are not yet parsed, and return the signal store."""
-    lake = Lake(spark, new_folder(spark, "lake"), table_format)
+    lake = _fresh_lake(spark, table_format=table_format)
     entries = worklist.waiting_for_decoding(read_table(spark, data_dir, "file_listing"))
     stages.decode(lake, entries, read_table(spark, data_dir, "can_frames"), read_fleet(spark, data_dir))
     return lake.signals.read()
 
 
-def downsample_wide_job(spark: SparkSession, data_dir: str, rate: float = 1) -> DataFrame:
+def downsample_wide_job(
+    spark: SparkSession, data_dir: str, rate: float = 1, signals: Sequence[str] = WIDE_SIGNALS
+) -> DataFrame:
     """Reduce all samples to one row per file and second, and return the wide table."""
-    lake, samples = _fresh_lake(spark), read_table(spark, data_dir, "signal_values")
+    lake, samples = _fresh_lake(spark, wide_signals=signals), read_table(spark, data_dir, "signal_values")
     stages.downsample(lake, stages.unlisted_entries(samples.select("file_name")), samples, rate)
     return lake.wide.read()
 
@@ -55,7 +59,7 @@ def raw_logs_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all log text as a new delivery to a copy of the frame store, and summarise each stored file."""
-    frames = Lake(spark, new_folder(spark, "lake"), folder_per_log=False).frames
+    frames = _fresh_lake(spark, folder_per_log=False).frames
     frames.append(read_table(spark, data_dir, "can_frames"))
     outcomes = maintenance.replace_redelivered(read_table(spark, data_dir, "asc_lines"), frames)
     return outcomes.join(maintenance.frame_checksums(frames.read()), "file_name")
@@ -72,8 +76,8 @@ def rescale_published_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.rescale_published(published, read_table(spark, data_dir, "signal_dictionary"))
 
 
-def _fresh_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, new_folder(spark, "lake"))
+def _fresh_lake(spark: SparkSession, **layout) -> Lake:
+    return Lake(spark, new_folder(spark, "lake"), **layout)
 
 
 def _lake_with_published(spark: SparkSession, data_dir: str) -> Lake:

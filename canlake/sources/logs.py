@@ -67,5 +67,6 @@ class LogTable:
 
 def _tagged(text: DataFrame) -> DataFrame:
     # Spark reports a URI. Its escapes are undone, but in a URI a plus sign does not stand for a blank.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     return text.select(path.alias("path"), "value")

@@ -143,7 +143,8 @@ def test_planted_fields_are_discovered(spark):
         level, angle = round(2000 + 1900 * math.sin(at / 90)), round(300 * math.sin(at / 25) + chance.gauss(0, 2))
         word = at % 16 | (at // 40 % 4) << 8 | level << 16 | angle % 2**16 << 32 | 0xFF << 48
         payload = list(word.to_bytes(7, "little"))
-        records += [frame(at * 100_000, [*payload, sum(payload) % 256], pgn=pgn) for pgn in ("0xD100", "0xf004")]
+        payload.append(sum(payload) % 256)
+        records += [frame(at * 100_000, payload, pgn=pgn) for pgn in ("0xD100", "0xf004", "0xEBFF")]
     records += [frame(None, [1] * 8, pgn="0xD100"), frame(5, [300] * 8, pgn="0xD100"), frame(5, [1], pgn="0xD200")]
     dictionary = table(spark, schemas.DICTIONARY, [{"wire_pgn": "0xF004"}, {}])
 

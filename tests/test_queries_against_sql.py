@@ -3,11 +3,11 @@
 import pytest
 
 from canlake.queries import named_queries
-from canlake.queries.definitions import SQL_FOLDER, defining_sql
+from canlake.queries.definitions import defining_sql, sql_files
 from tests.support import assert_matches_sql, plan_of, rows_of
 
 QUERIES = named_queries()
-STATED = [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()]
+STATED = sorted(QUERIES.keys() & sql_files().keys())
 
 
 @pytest.mark.parametrize("name", STATED)
