@@ -9,7 +9,7 @@ from canlake.functions.numeric import floor_div
 from canlake.operators.components import connected_components, least_connected
 from canlake.operators.joins import join_lookup
 from canlake.operators.points import position_fixes
-from canlake.sources.workspace import checkpoint
+from canlake.workspace import checkpoint
 
 CELLS_PER_DEGREE = 5000
 TILE_CELLS = 512

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canlake.analytics.fleet import measurements
 from canlake.operators.joins import join_lookup
-from canlake.sources.workspace import checkpoint_counted, checkpoint_measured, materialize
+from canlake.workspace import checkpoint_counted, checkpoint_measured, materialize
 
 KEYS = ("machine_vin", "metric_name")
 VALUES_PER_TASK = 200_000

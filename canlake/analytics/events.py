@@ -18,7 +18,7 @@ from canlake.operators.points import (
     usable_samples,
 )
 from canlake.operators.series import BLOCK, Series
-from canlake.sources.workspace import checkpoint
+from canlake.workspace import checkpoint
 
 STATE_SIGNALS = ("gear", "pto_state", "torque_mode")
 

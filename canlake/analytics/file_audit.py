@@ -9,7 +9,7 @@ from canlake.operators.joins import join_lookup
 from canlake.operators.machines import join_valid_at, with_logger_and_start
 from canlake.operators.series import Series
 from canlake.operators.worklist import EXTRACTED, LOG_ENDING, PARSED, RAW, ending_in, stage_entries, with_file_name
-from canlake.sources.workspace import checkpoint
+from canlake.workspace import checkpoint
 
 PUBLISHED = "published"
 LATER_STAGES = (EXTRACTED, PARSED, PUBLISHED)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canlake.functions.columns import quoted
 from canlake.functions.numeric import is_finite
 from canlake.operators.downsample import SIGNAL_METADATA
-from canlake.operators.joins import quoted
 from canlake.operators.points import SERIES_KEYS
 
 PLAUSIBILITY_QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}

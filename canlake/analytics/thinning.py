@@ -11,7 +11,7 @@ from canlake.functions.numeric import trunc_div
 from canlake.operators.joins import join_lookup
 from canlake.operators.points import SERIES_KEYS, signal_points
 from canlake.operators.series import BLOCK, Series
-from canlake.sources.workspace import materialize
+from canlake.workspace import materialize
 
 POINTS_PER_PIECE = 250_000
 

@@ -14,7 +14,7 @@ from canlake.operators.joins import join_lookup
 from canlake.operators.quantiles import describe_integers
 from canlake.operators.series import Series
 from canlake.schemas import PAYLOAD_BYTES
-from canlake.sources.workspace import materialize
+from canlake.workspace import materialize
 
 BUS_KEYS = ("file_name", "net")
 

@@ -1,9 +1,19 @@
-"""Keeping long chains of row-wise steps fast."""
+"""Helpers for referring to columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    """Accept a column or its name, as Spark's own functions do."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots or backticks, in the form that Spark resolves literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def fenced(column: Column) -> Column:
     """The same value, as the only output of a generator, for use in `withColumn`.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from canlake.functions.numeric import as_column, trunc_div
+from canlake.functions.columns import as_column
+from canlake.functions.numeric import trunc_div
 from canlake.functions.times import utc_seconds
 
 # The time-of-day message, the controller whose clock is trusted, and the year its calendar starts in.

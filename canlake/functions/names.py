@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from canlake.functions.numeric import as_column
+from canlake.functions.columns import as_column
 
 # The loggers' naming scheme, the name of a path that has none, and the entries that writers leave behind.
 NAME_CHARACTER = r"[\p{L}\p{N}_.-]"

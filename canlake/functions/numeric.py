@@ -8,12 +8,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LEAST_BIGINT, GREATEST_BIGINT = -(2**63), 2**63 - 1
-
+from canlake.functions.columns import as_column
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
+LEAST_BIGINT, GREATEST_BIGINT = -(2**63), 2**63 - 1
 
 
 def is_finite(value: Column | str) -> Column:

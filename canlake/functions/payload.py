@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from canlake.functions.columns import as_column
 from canlake.functions.j1939 import hex_literal
-from canlake.functions.numeric import add_up, as_column, shift_left, shift_right
+from canlake.functions.numeric import add_up, shift_left, shift_right
 from canlake.schemas import PAYLOAD_BYTES
 
 # What a command column holds when one of its bytes is unusable.

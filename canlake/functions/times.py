@@ -6,7 +6,8 @@ None of them depends on the session time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from canlake.functions.numeric import GREATEST_BIGINT, as_column, floor_div, trunc_div
+from canlake.functions.columns import as_column
+from canlake.functions.numeric import GREATEST_BIGINT, floor_div, trunc_div
 from canlake.schemas import SAMPLE_TIME
 
 SECOND_US = 1_000_000

@@ -9,7 +9,7 @@ from canlake.functions.times import SECOND_US
 from canlake.models.classify import classify
 from canlake.operators.intervals import join_containing
 from canlake.operators.points import second_levels
-from canlake.sources.workspace import checkpoint
+from canlake.workspace import checkpoint
 
 REQUIRED_SIGNALS = ("engine_speed", "ground_speed")
 FEATURE_SIGNALS = (*REQUIRED_SIGNALS, "engine_load", "fuel_rate", "hydraulic_pressure", "pto_state", "gear")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from canlake.functions.numeric import add_up
 from canlake.models.moments import measure_moments
 from canlake.operators.points import second_levels
-from canlake.sources.workspace import checkpoint
+from canlake.workspace import checkpoint
 
 CORE_SIGNALS = ("engine_speed", "engine_load", "fuel_rate", "ground_speed", "hydraulic_pressure")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canlake.models.classify import classify
 from canlake.operators.machines import with_listed_alias, with_machine
-from canlake.sources.workspace import checkpoint
+from canlake.workspace import checkpoint
 
 # Messages are hashed into so many features before they are gathered, which bounds the list of a bus.
 MESSAGE_FEATURES = 1 << 14

@@ -4,7 +4,7 @@ from pyspark.ml.classification import Classifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canlake.sources.tables import distinct_values
+from canlake.operators.values import distinct_values
 
 MAX_CLASSES = 1000
 

@@ -2,7 +2,7 @@
 
 Within a little-endian field every bit flips less often than the one below it, and mostly together with it.
 Borders are put where that pattern breaks (after Marchetti and Stabili, 2019). Each proposed field is then
-decoded over all frames and judged by how its value moves.
+decoded over all frames and classed by how its value moves.
 """
 
 from functools import reduce
@@ -16,12 +16,23 @@ from canlake.functions.j1939 import CLOCK_PGN
 from canlake.functions.numeric import add_up
 from canlake.functions.payload import bits_of, byte_of
 from canlake.operators.joins import join_lookup
-from canlake.sources.workspace import materialize
+from canlake.workspace import materialize
 
 # Messages of the protocol itself, whose layout is known and which need no definitions.
 PROTOCOL_PGNS = (CLOCK_PGN, ANNOUNCEMENT_PGN, PACKET_PGN)
 
 MAX_FIELD_BITS = 32
+
+# A bit begins a new field if it flips clearly more often than the bit below it, or rarely together with it.
+LIVELIER_FACTOR = 1.3
+JOINT_FLIP_SHARE = 0.2
+ENOUGH_FLIPS = 8
+ALWAYS_FLIPS_SHARE = 0.85
+
+# The shares of its steps in which a counter rises by one, a checksum changes at least, and a state changes at most.
+COUNTER_SHARE = 0.7
+CHECKSUM_SHARE = 0.8
+STATE_SHARE = 0.5
 MAX_STATES = 16
 
 _FIELD = ["pgn", "start_bit", "size_bits"]
@@ -37,7 +48,7 @@ def discover_signals(frames: DataFrame, dictionary: DataFrame, min_steps: int =
     candidates = frames.withColumn("pgn", _in_one_spelling("pgn")).where(~F.col("pgn").isin(*PROTOCOL_PGNS))
     words = payload_steps(candidates.join(known, "pgn", "anti")).select("pgn", "word", "previous_word")
     steps = materialize(words, "steps")
-    return _judge_fields(steps, _propose_fields(steps)).where(F.col("steps") >= min_steps)
+    return _describe_fields(steps, _propose_fields(steps)).where(F.col("steps") >= min_steps)
 
 
 def _in_one_spelling(pgn: str) -> Column:
@@ -55,9 +66,9 @@ def _propose_fields(steps: DataFrame) -> DataFrame:
     # Bits below a field's usual step flip about every other frame, in no particular order, so more than that
     # only counts for the lowest bit of a counter, which always flips. Counts scatter by their square root.
     frames = F.col("frame_rows")
-    telling_flips = F.when(flips > 0.85 * frames, flips).otherwise(F.least(flips, frames / 2))
-    is_livelier = telling_flips > 1.3 * flips_below + 2 * F.sqrt(flips + flips_below)
-    flips_alone = (flips >= 8) & (F.col("joint_flips") < 0.2 * flips)
+    telling_flips = F.when(flips > ALWAYS_FLIPS_SHARE * frames, flips).otherwise(F.least(flips, frames / 2))
+    is_livelier = telling_flips > LIVELIER_FACTOR * flips_below + 2 * F.sqrt(flips + flips_below)
+    flips_alone = (flips >= ENOUGH_FLIPS) & (F.col("joint_flips") < JOINT_FLIP_SHARE * flips)
     begins_field = follows_constant | is_livelier | flips_alone
     return (
         bits.where(F.col("ones").between(1, F.col("frame_rows") - 1))
@@ -68,7 +79,7 @@ def _propose_fields(steps: DataFrame) -> DataFrame:
     )
 
 
-def _judge_fields(steps: DataFrame, fields: DataFrame) -> DataFrame:
+def _describe_fields(steps: DataFrame, fields: DataFrame) -> DataFrame:
     def field(word: str, signed: bool = False) -> Column:
         return bits_of(F.col(word), F.col("start_bit"), F.col("size_bits"), signed)
 
@@ -95,12 +106,14 @@ def _judge_fields(steps: DataFrame, fields: DataFrame) -> DataFrame:
             F.array(F.min(signed_raw), F.max(signed_raw)).alias("signed_range"),
         )
     )
-    jumps_at_random = (F.least("unsigned_step", "signed_step") > span / 4) & (F.col("change_share") > 0.8)
+    size, changes = F.col("size_bits"), F.col("change_share")
+    balances_payload = F.col("is_last") & (size == 8) & F.array_contains("balances", True)
+    jumps_at_random = (F.least("unsigned_step", "signed_step") > span / 4) & (changes > CHECKSUM_SHARE)
     kind = (
-        F.when(F.expr("is_last AND size_bits = 8 AND array_contains(balances, true)"), "checksum")
-        .when(F.expr("size_bits > 1 AND increment_share >= 0.7"), "counter")
-        .when((F.col("size_bits") >= 4) & jumps_at_random, "checksum")
-        .when((F.col("distinct_values") <= MAX_STATES) & F.expr("change_share < 0.5 OR size_bits <= 2"), "state")
+        F.when(balances_payload, "checksum")
+        .when((size > 1) & (F.col("increment_share") >= COUNTER_SHARE), "counter")
+        .when((size >= 4) & jumps_at_random, "checksum")
+        .when((F.col("distinct_values") <= MAX_STATES) & ((changes < STATE_SHARE) | (size <= 2)), "state")
         .otherwise("measurement")
     )
     # A signed value that hovers around zero leaps across its whole range when it is read as unsigned.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from canlake.functions.numeric import is_finite
 from canlake.models.moments import measure_moments
 from canlake.operators.points import second_levels
-from canlake.sources.workspace import checkpoint
+from canlake.workspace import checkpoint
 
 # Speed times load is proportional to the engine's power, which is what fuel is burnt for.
 FEATURES = ("engine_speed", "engine_load", "power")
@@ -16,7 +16,7 @@ FEATURES = ("engine_speed", "engine_load", "power")
 def predict_fuel_rate(samples: DataFrame, hold_out_every: int = 5) -> DataFrame:
     """The `predicted_rate` for every second with engine speed and load, by least squares.
 
-    Every `hold_out_every`-th second is `held_out` of the fit, so that the error can be judged on them.
+    Every `hold_out_every`-th second is `held_out` of the fit, so that the error can be measured on them.
     """
     seconds = checkpoint(
         second_levels(samples, ["engine_speed", "engine_load", "fuel_rate"]).dropna(subset=FEATURES[:2])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from canlake.models.moments import measure_moments
 from canlake.operators.points import second_levels
-from canlake.sources.workspace import checkpoint
+from canlake.workspace import checkpoint
 
 SIGNALS = ("engine_speed", "engine_load", "ground_speed")
 AXES = tuple(f"scaled_{signal}" for signal in SIGNALS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canlake.operators.joins import join_lookup
-from canlake.sources.workspace import checkpoint_measured
+from canlake.workspace import checkpoint_measured
 
 # So many edges take 16 MB, and a task a fraction of a second.
 EDGES_PER_TASK = 1_000_000

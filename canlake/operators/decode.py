@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canlake.functions.fence import fenced
+from canlake.functions.columns import fenced
 from canlake.functions.j1939 import destination_address
 from canlake.functions.payload import NO_COMMAND, bit_field, byte_field, packed_payload, scaled
 from canlake.operators.machines import with_bus_alias
@@ -30,7 +30,11 @@ _APPLIES = f"""
 
 @dataclass(frozen=True)
 class Fleet:
-    """The hand-kept tables that say how the fleet's frames are to be read."""
+    """The hand-kept tables that say how the fleet's frames are to be read.
+
+    Spark broadcasts them by their size on disk. Pass a table of unknown size, such as one read over JDBC,
+    through `joins.broadcast_if_small` first.
+    """
 
     assignments: DataFrame
     bus_aliases: DataFrame

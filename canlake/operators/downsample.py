@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from canlake.functions.columns import quoted
 from canlake.functions.times import SAMPLE_LIMIT_US, sample_time, whole_rate
-from canlake.operators.joins import join_lookup, quoted
+from canlake.operators.joins import join_lookup
 from canlake.operators.quantiles import holds_median, with_ranks
-from canlake.schemas import DOUBLE, SAMPLE_TIME, STRING
-from canlake.sources.store import LOAD
-from canlake.sources.tables import distinct_values
+from canlake.operators.values import distinct_values
+from canlake.schemas import DOUBLE, LOAD, SAMPLE_TIME, STRING
 
 MODES = ("max", "median", "mode", "first", "last", "timestamp")
 SIGNAL_KEYS = ("file_name", "common_signal_name", "downsample_mode")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canlake.functions import asc, j1939
-from canlake.functions.fence import fenced
+from canlake.functions.columns import fenced
 from canlake.functions.names import file_name_of
 from canlake.functions.payload import byte_of, command_bytes
 from canlake.schemas import FRAMES, PAYLOAD_BYTES

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canlake.functions.numeric import shift_right
-from canlake.sources.tables import distinct_values
+from canlake.operators.values import distinct_values
 
 # Cells of time are 2^n microseconds wide: 17 seconds, 5 hours, 200 days or 570 years.
 CELL_WIDTH_BITS = (24, 34, 44, 54)

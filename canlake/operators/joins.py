@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from canlake.functions.columns import quoted
 from canlake.functions.numeric import add_up
-from canlake.sources.workspace import checkpoint_measured
+from canlake.workspace import checkpoint_measured
 
 BROADCAST_LIMIT_SETTING = "spark.canlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -36,11 +37,6 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small else lookup
 
 
-def quoted(name: str) -> str:
-    """A column name that may hold dots or backticks, in the form that Spark resolves literally."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     lookup, size = checkpoint_measured(lookup, F.sum(_row_bytes(lookup)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canlake.functions.numeric import floor_div
-from canlake.sources.workspace import checkpoint
+from canlake.workspace import checkpoint
 
 VALUES_PER_RANGE = 1 << 16
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canlake.functions.names import MARKER_NAMES, file_name_of
-from canlake.sources.workspace import checkpoint
+from canlake.workspace import checkpoint
 
 RAW, EXTRACTED, PARSED = STAGES = ("raw", "extracted", "parsed")
 LOG_ENDING = ".asc"

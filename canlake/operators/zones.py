@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canlake.functions.numeric import as_column, is_finite
+from canlake.functions.columns import as_column
+from canlake.functions.numeric import is_finite
 from canlake.operators.joins import broadcast_if_small
 from canlake.operators.points import COORDINATES, is_reported_coordinate, is_signal, position_fixes
 

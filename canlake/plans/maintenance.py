@@ -8,7 +8,7 @@ from canlake.functions.payload import scaled
 from canlake.operators.clock import Clock, extract_frames
 from canlake.operators.decode import Fleet, decode_frames
 from canlake.sources.store import FileStore, Store
-from canlake.sources.workspace import checkpoint_counted
+from canlake.workspace import checkpoint_counted
 
 FILE_KEYS = ("project_name", "data_year", "file_name")
 METRIC_KEYS = ("project_name", "data_year", "metric_name")

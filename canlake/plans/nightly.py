@@ -14,7 +14,7 @@ from canlake.plans.lake import Lake, read_fleet
 from canlake.sources.logs import MAX_PATHS_PER_SCAN, LogFiles, LogTable
 from canlake.sources.store import FileStore
 from canlake.sources.tables import read_table
-from canlake.sources.workspace import checkpoint, checkpoint_counted
+from canlake.workspace import checkpoint, checkpoint_counted
 
 # An unlimited run extracts a longer backlog in several loads, each of which Spark can plan as one scan.
 LOGS_PER_LOAD = MAX_PATHS_PER_SCAN // 4

@@ -22,7 +22,7 @@ from canlake.operators.worklist import absent_from, first_batch, present_in
 from canlake.plans.lake import Lake
 from canlake.sources.logs import LogFiles, LogTable
 from canlake.sources.store import FileStore, Load
-from canlake.sources.workspace import checkpoint_counted
+from canlake.workspace import checkpoint_counted
 
 # The raw value only breaks ties, so that a large file without times is still cut into many ranges.
 SIGNAL_ORDER = ("file_name", "ats", "common_signal_name", "raw_value")

@@ -11,7 +11,7 @@ from canlake.operators.worklist import waiting_for_decoding
 from canlake.plans.lake import read_fleet
 from canlake.sources.tables import read_table
 from canlake.sources.worklists import frames_for_worklist
-from canlake.sources.workspace import materialize
+from canlake.workspace import materialize
 
 
 def parse_asc_frames(spark: SparkSession, data_dir: str) -> DataFrame:

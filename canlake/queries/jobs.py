@@ -9,7 +9,7 @@ from canlake.operators.clock import log_clock_offsets
 from canlake.plans import maintenance, stages
 from canlake.plans.lake import WIDE_SIGNALS, Lake, read_fleet
 from canlake.sources.tables import read_table
-from canlake.sources.workspace import new_folder
+from canlake.workspace import new_folder
 
 
 def decode_signals_job(spark: SparkSession, data_dir: str, table_format: str = "parquet") -> DataFrame:

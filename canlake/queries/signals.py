@@ -11,7 +11,7 @@ from canlake.operators.worklist import PARSED, absent_from, stage_entries
 from canlake.plans.lake import WIDE_SIGNALS
 from canlake.sources.tables import read_table
 from canlake.sources.worklists import signals_for_worklist
-from canlake.sources.workspace import materialize
+from canlake.workspace import materialize
 
 
 def read_signals_for_worklist(spark: SparkSession, data_dir: str, keep_raw: bool = False) -> DataFrame:

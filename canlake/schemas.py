@@ -12,6 +12,9 @@ SAMPLE_TIME = T.DecimalType(12, 1)
 
 PAYLOAD_BYTES = ("b1", "b2", "b3", "b4", "b5", "b6", "b7", "b8")
 
+# The partition column that stores add to every table.
+LOAD = "load_no"
+
 
 def schema_of(**columns: T.DataType) -> T.StructType:
     """A schema of nullable columns, in the order given."""

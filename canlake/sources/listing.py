@@ -26,7 +26,7 @@ def list_folders(folders: DataFrame, root: str = "") -> DataFrame:
             for folder in batch["folder"].to_pylist():
                 yield _list_folder(root, folder.rstrip("/"))
 
-    entries = _spread(folders, "folder").mapInArrow(entries_of, "path string, size bigint")
+    entries = spread(folders, "folder").mapInArrow(entries_of, "path string, size bigint")
     return without_markers(with_file_name(entries)).select("path", "file_name", "size")
 
 
@@ -51,7 +51,7 @@ def existing_files(entries: DataFrame, root: str = "") -> DataFrame:
             is_file = [system.get_file_info(location).is_file for system, location in opened]
             yield batch.filter(pa.array(is_file, pa.bool_()))
 
-    return _spread(entries, "path").mapInArrow(keep_existing, "path string")
+    return spread(entries, "path").mapInArrow(keep_existing, "path string")
 
 
 def name_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -72,7 +72,7 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     return system, f"{base.rstrip('/')}/{path}"
 
 
-def _spread(rows: DataFrame, column: str) -> DataFrame:
+def spread(rows: DataFrame, column: str) -> DataFrame:
     """The distinct values of a column over all cores. They are few bytes, but each costs a request."""
     return rows.select(column).repartition(rows.sparkSession.sparkContext.defaultParallelism, column).distinct()
 

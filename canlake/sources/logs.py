@@ -1,22 +1,30 @@
 """Raw ASC logs as text files."""
 
+import io
+import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canlake.operators.joins import join_lookup
+from canlake.operators.values import distinct_values
 from canlake.schemas import STRING, schema_of
-from canlake.sources.listing import existing_files
-from canlake.sources.tables import arrivals_reader, distinct_values, empty_table
+from canlake.sources.listing import existing_files, name_paths, open_location, spread
+from canlake.sources.tables import arrivals_reader, empty_table
 
 TAGGED_LINES = schema_of(path=STRING, value=STRING)
 
 # Spark plans a scan from a list of paths held in memory, so a longer backlog has to be taken in several loads.
 MAX_PATHS_PER_SCAN = 1_000_000
 
+# Spark skips a name that begins with `_` or `.`, and fails on one with a colon.
+_AWKWARD_NAME = re.compile(r"[_.]|.*:", re.DOTALL)
+_CHARACTERS_PER_BATCH = 1 << 20
+
 
 def read_log_lines(spark: SparkSession, paths: Sequence[str], line_end: str | None = None) -> DataFrame:
     """The lines (`path`, `value`) of the given files or folders. Large files are split among tasks.
@@ -51,7 +59,12 @@ class LogFiles:
         """The lines of the logs at the entries' `path`, each log read once."""
         readable = existing_files(entries, self.root) if self.skip_missing else entries
         paths = distinct_values(readable, "path", at_most=MAX_PATHS_PER_SCAN)
-        return read_log_lines(entries.sparkSession, [self.root + path for path in paths], self.line_end)
+        return self._read(entries.sparkSession, [self.root + path for path in paths])
+
+    def _read(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
+        awkward = {file for file in files if _AWKWARD_NAME.match(posixpath.basename(file))}
+        lines = read_log_lines(spark, [file for file in files if file not in awkward], self.line_end)
+        return lines.union(_read_with_arrow(spark, sorted(awkward), self.line_end)) if awkward else lines
 
 
 @dataclass(frozen=True)
@@ -65,6 +78,20 @@ class LogTable:
         return join_lookup(self.lines, entries.select("path"), ["path"], "semi")
 
 
+def _read_with_arrow(spark: SparkSession, files: Sequence[str], line_end: str | None) -> DataFrame:
+    """The lines of the rare files that Spark's text source cannot read. Each streams through a task, unsplit."""
+
+    def lines_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            system, location = open_location(path)
+            with io.TextIOWrapper(system.open_input_stream(location), "utf-8-sig", "replace", line_end) as text:
+                while lines := text.readlines(_CHARACTERS_PER_BATCH):
+                    values = [line.removesuffix(line_end or "\n") for line in lines]
+                    yield pa.record_batch({"path": [path] * len(values), "value": values})
+
+    return spread(name_paths(spark, files), "path").mapInArrow(lines_in, TAGGED_LINES)
+
+
 def _tagged(text: DataFrame) -> DataFrame:
     # Spark reports a URI. Its escapes are undone, but in a URI a plus sign does not stand for a blank.
     uri = F.col("_metadata.file_path")

@@ -17,14 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from canlake.functions.columns import quoted
 from canlake.functions.numeric import LEAST_BIGINT
-from canlake.operators.joins import join_lookup, quoted
-from canlake.schemas import BIGINT, INT, STRING, schema_of
+from canlake.operators.joins import join_lookup
+from canlake.schemas import BIGINT, INT, LOAD, STRING, schema_of
 from canlake.sources.filesystem import child_names, create_marker
 from canlake.sources.tables import empty_table, write_table
-from canlake.sources.workspace import checkpoint_measured
-
-LOAD = "load_no"
+from canlake.workspace import checkpoint_measured
 
 # How a finished load relates to the earlier ones. A started load has only claimed its number.
 STARTED, ADDED, REPLACED, FULL = "started", "added", "replaced", "full"

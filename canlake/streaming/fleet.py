@@ -10,8 +10,8 @@ from canlake.functions.times import SECOND_US
 from canlake.operators.worklist import RAW, STAGES, with_file_name, without_markers
 from canlake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
 from canlake.sources.store import KeyedStore
-from canlake.sources.workspace import checkpoint
 from canlake.streaming.runner import Progress, start
+from canlake.workspace import checkpoint
 
 FILE_LEDGER = schema_of(
     file_name=STRING,

@@ -14,9 +14,9 @@ from canlake.operators.downsample import SIGNAL_KEYS, merge_tallies, reduce_tall
 from canlake.operators.points import COORDINATES, is_reported_coordinate, is_signal, usable_samples
 from canlake.schemas import BIGINT, DOUBLE, STRING, schema_of
 from canlake.sources.store import FileStore, KeyedStore, Store
-from canlake.sources.workspace import checkpoint
 from canlake.streaming.frames import first_seen
 from canlake.streaming.runner import Progress, start
+from canlake.workspace import checkpoint
 
 SECOND_KEYS = ("epoch_second", "file_name")
 

@@ -54,7 +54,7 @@ def recorded_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """Enough recordings to judge a model by."""
+    """Enough recordings to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

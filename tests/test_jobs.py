@@ -126,6 +126,19 @@ def test_a_log_that_is_purged_after_extraction_is_still_published(spark, lake, i
     assert lake.obsolete_folders() == [f"{lake.signals.path}/load_no=1"]
 
 
+def test_oddly_named_logs_are_read_and_unusable_ones_stop_no_other(spark, lake, tmp_path):
+    landing = tmp_path / "landing"
+    (landing / "folder.asc").mkdir(parents=True)
+    for name in ("binary.asc", ".binary.asc"):
+        (landing / name).write_bytes(bytes(range(256)) * 50)
+    for name in ("plain.asc", "_hidden.asc", "at 10:30.asc"):
+        (landing / name).write_text(f"{TICK}\r\n{SPEEDS[0]}\r\n")
+    stages.extract(lake, landing_listing(spark, [str(landing)], "grain", 2024), LogFiles())
+    expected = [(name, byte) for name in ("30.asc", "_hidden.asc", "plain.asc") for byte in (0, 8)]
+    assert rows_of(lake.frames.read(), "file_name", "b1") == expected
+    assert rows_of(lake.failures.read(), "file_name") == [(".binary.asc",), ("binary.asc",), ("folder.asc",)]
+
+
 def test_a_bad_rate_is_refused_before_anything_is_written(lake, inputs):
     with pytest.raises(ValueError):
         run_nightly(lake, inputs, 2024, rate=0.5)

@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from canlake import schemas, session
-from canlake.sources import listing, logs, store, tables, workspace
+from canlake import schemas, session, workspace
+from canlake.operators.values import distinct_values
+from canlake.sources import listing, logs, store, tables
 from canlake.sources.store import FileStore, KeyedStore, Store
 from tests.support import Stopped, rows_of, stop_in_load
 
@@ -122,9 +123,9 @@ def test_catalog_values_treat_quotes_as_text(spark, awkward_dir):
 
 def test_too_many_distinct_values_are_refused(rows):
     values = rows(("b", 1), ("a", 2), ("b", 3))
-    assert tables.distinct_values(values, "file_name", at_most=2) == ["a", "b"]
+    assert distinct_values(values, "file_name", at_most=2) == ["a", "b"]
     with pytest.raises(ValueError):
-        tables.distinct_values(values, "value", at_most=2)
+        distinct_values(values, "value", at_most=2)
 
 
 def test_a_folder_is_listed_one_level_deep_without_markers(spark, tmp_path):
