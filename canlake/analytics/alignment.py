@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from canlake.functions.numeric import GREATEST_BIGINT, floor_div, trunc_div
 from canlake.functions.times import SECOND_US, epoch_second
-from canlake.operators.points import COORDINATES, SERIES_KEYS, is_signal, position_fixes, signal_points
+from canlake.operators.points import COORDINATES, SERIES_KEYS, is_signal, position_fixes, signal_points, usable_samples
 from canlake.operators.series import BLOCK, Series
 
 FIX_SLOT_US = SECOND_US // 2
 WINDOWS_PER_BLOCK = 12
+SLIDING_LIMIT = 500
 
 
 def resample_to_seconds(samples: DataFrame, max_age_us: int = 3 * SECOND_US) -> DataFrame:
@@ -68,14 +69,48 @@ def geotag(samples: DataFrame, max_age_us: int = 2 * SECOND_US) -> DataFrame:
     return others.join(fixes, is_current, "left").drop("fix_file", "valid_until", "slot")
 
 
-def rolling_stats(samples: DataFrame, window_us: int = 5 * SECOND_US) -> DataFrame:
+def rolling_stats(samples: DataFrame, window_us: int = 5 * SECOND_US, sliding_limit: int = SLIDING_LIMIT) -> DataFrame:
     """Every point with count, mean and extremes of its signal's points less than `window_us` before it.
 
-    Each block of a series borrows one window's worth of points from the block before it.
+    Spark adds a sliding frame up anew for every row. That is fastest at usual rates, but if any span as long
+    as the window has more than `sliding_limit` samples, a method that takes linear time is used instead.
     """
+    spans = usable_samples(samples).groupBy(floor_div("ats", window_us), *SERIES_KEYS).count()
+    is_sparse = spans.where(F.col("count") > sliding_limit).isEmpty()
+    return (_roll_by_sliding if is_sparse else _roll_by_spans)(signal_points(samples), window_us)
+
+
+def _roll_by_sliding(points: DataFrame, window_us: int) -> DataFrame:
+    """Each block of a series borrows one window's worth of points from the block before it."""
     series = Series(SERIES_KEYS, block_width=WINDOWS_PER_BLOCK * window_us)
     window = series.within_block.orderBy(series.time_in_block).rangeBetween(1 - window_us, Window.currentRow)
     statistics = {"window_points": F.count, "mean_value": F.avg, "min_value": F.min, "max_value": F.max}
     columns = {name: statistic("value").over(window) for name, statistic in statistics.items()}
-    smoothed = series.apply_with_margin(signal_points(samples), lambda block: block.withColumns(columns), window_us)
-    return smoothed.drop(BLOCK)
+    return series.apply_with_margin(points, lambda block: block.withColumns(columns), window_us).drop(BLOCK)
+
+
+def _roll_by_spans(points: DataFrame, window_us: int) -> DataFrame:
+    """A window is the start of one span plus the end of the span before, so two running aggregates cover it."""
+    spans = points.withColumn("spans_ago", F.explode(F.lit([0, 1]))).withColumns(
+        {
+            "span": floor_div("ats", window_us) + F.col("spans_ago"),
+            "phase": F.pmod("ats", F.lit(window_us)),
+            "recent": F.expr("if(spans_ago = 0, value, NULL)"),
+            "older": F.expr("if(spans_ago = 1, value, NULL)"),
+        }
+    )
+    running = Window.partitionBy("span", *SERIES_KEYS).rowsBetween(Window.unboundedPreceding, 0)
+    for part, order in (("recent", F.asc("phase")), ("older", F.desc("phase"))):
+        window = running.orderBy(order, "spans_ago")
+        spans = spans.withColumns(
+            {f"{part}_{name}": F.expr(f"{name}({part})").over(window) for name in ("count", "sum", "min", "max")}
+        )
+    return spans.where(F.col("spans_ago") == 0).selectExpr(
+        *SERIES_KEYS,
+        "ats",
+        "value",
+        "recent_count + older_count AS window_points",
+        "(recent_sum + coalesce(older_sum, 0)) / (recent_count + older_count) AS mean_value",
+        "least(recent_min, older_min) AS min_value",
+        "greatest(recent_max, older_max) AS max_value",
+    )

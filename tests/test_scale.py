@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from canlake.analytics.alignment import rolling_stats
 from canlake.analytics.timing import message_gaps
 from canlake.operators.clock import extract_frames
 from canlake.operators.decode import decode_frames
@@ -89,6 +90,12 @@ def test_quantiles_across_value_ranges_are_exact(events):
     assert rows_of(describe_integers(spread, ["key"], "value", high=Fraction(7, 8))) == rows_of(expected)
 
 
+def test_rolling_statistics_are_the_same_by_the_method_for_crowded_windows(spark, awkward_dir):
+    smoothed = rolling_stats(read_table(spark, awkward_dir, "signal_values"), sliding_limit=0)
+    assert_matches_sql(smoothed, awkward_dir, defining_sql("rolling_signal_stats"))
+    assert "RangeFrame" not in plan_of(smoothed)
+
+
 def test_intervals_of_any_length_find_their_instants(spark):
     instants = [("k", at) for at in (-(2**63), -1, 0, 2**24 - 1, 2**24, 2**40, 2**62)]
     spans = [("k", *span) for span in [(0, 2**24), (-5, 2**35), (1, 2**50), (-(2**63), 2**63 - 1), (3, 3), (9, 1)]]
