@@ -10,7 +10,7 @@ from canlake.functions.times import SECOND_US
 from canlake.operators.worklist import RAW, STAGES, with_file_name, without_markers
 from canlake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
 from canlake.sources.store import KeyedStore
-from canlake.streaming.runner import Progress, start
+from canlake.streaming.runner import Progress, start, start_upserts
 from canlake.workspace import checkpoint
 
 FILE_LEDGER = schema_of(
@@ -42,7 +42,7 @@ def start_file_ledger(listing: DataFrame, ledger: KeyedStore, progress: Progress
         )
         .withColumn("furthest_stage", furthest)
     )
-    return _start_upserts(files, ledger, progress)
+    return start_upserts(files, ledger, progress)
 
 
 def start_machine_state(published: DataFrame, state: KeyedStore, progress: Progress) -> StreamingQuery:
@@ -53,7 +53,7 @@ def start_machine_state(published: DataFrame, state: KeyedStore, progress: Progr
         .agg(F.max(F.struct("utc_epoch", "metric_value", "file_name")).alias("latest"))
         .select("machine_vin", "metric_name", "latest.*")
     )
-    return _start_upserts(latest, state, progress)
+    return start_upserts(latest, state, progress)
 
 
 def start_sessions(
@@ -100,14 +100,3 @@ def _combine(pieces: DataFrame) -> DataFrame:
         )
         .drop("group")
     )
-
-
-def _start_upserts(aggregate: DataFrame, table: KeyedStore, progress: Progress) -> StreamingQuery:
-    def write(changed: DataFrame, token: str) -> None:
-        # Spark saves its state only while a batch is computed, so a batch that the table has seen is run too.
-        if table.has_finished(token):
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, token)
-
-    return start(aggregate, write, progress, "update")

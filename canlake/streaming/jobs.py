@@ -13,7 +13,7 @@ from canlake.sources.logs import stream_log_lines
 from canlake.sources.store import FileStore, KeyedStore, Store
 from canlake.sources.tables import stream_table
 from canlake.streaming import fleet, frames, signals
-from canlake.streaming.runner import Progress
+from canlake.streaming.runner import STATE_PARTITIONS, Progress
 
 
 @dataclass(frozen=True)
@@ -25,10 +25,16 @@ class StreamJob:
     process: Callable[..., StreamingQuery]
     result: Store
 
-    def start(self, landing: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Follow the files under `landing` from where the job last stopped; see `Progress` for `interval`."""
+    def start(
+        self,
+        landing: str,
+        interval: str | None = None,
+        files_per_batch: int | None = None,
+        state_partitions: int = STATE_PARTITIONS,
+    ) -> StreamingQuery:
+        """Follow the files under `landing` from where the job last stopped; `Progress` explains the options."""
         arrivals = self.read(landing, files_per_batch=files_per_batch)
-        return self.process(arrivals, progress=Progress(f"{self.folder}/progress", interval))
+        return self.process(arrivals, progress=Progress(f"{self.folder}/progress", interval, state_partitions))
 
 
 def extraction(spark: SparkSession, folder: str, line_end: str | None = None) -> StreamJob:

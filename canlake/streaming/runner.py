@@ -6,16 +6,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from canlake.sources.store import KeyedStore
+
+# Enough for some ten million keys, such as the files of a large lake.
+STATE_PARTITIONS = 16
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Progress:
     """Where a stream keeps its progress, and how often it looks for input.
 
     Without an `interval`, such as "1 minute", the stream works off what has arrived and then stops.
+    If Spark keeps state for the stream, that is split into at most `state_partitions`, each of which writes
+    files in every batch. Their number is fixed at the first start.
     """
 
     folder: str
     interval: str | None = None
+    state_partitions: int = STATE_PARTITIONS
 
 
 def start(
@@ -34,3 +44,23 @@ def start(
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
     return writer.option("checkpointLocation", progress.folder).start()
+
+
+def start_upserts(aggregate: DataFrame, table: KeyedStore, progress: Progress) -> StreamingQuery:
+    """Keep a streaming aggregate in Spark's state, and upsert the rows that each batch changes."""
+
+    def write(changed: DataFrame, token: str) -> None:
+        # Spark saves its state only while a batch is computed, so a batch that the table has seen is run too.
+        if table.has_finished(token):
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, token)
+
+    # State has no setting of its own for this, but a stream copies the session's settings as it starts.
+    settings = aggregate.sparkSession.conf
+    usual = settings.get(_PARTITIONS_SETTING)
+    settings.set(_PARTITIONS_SETTING, min(int(usual), progress.state_partitions))
+    try:
+        return start(aggregate, write, progress, "update")
+    finally:
+        settings.set(_PARTITIONS_SETTING, usual)

@@ -107,6 +107,14 @@ def test_an_old_recording_never_overwrites_a_newer_value(feed):
     assert rows_of(result) == [("V", "ground_speed", 7, 3.0, "f")]
 
 
+def test_state_has_its_own_number_of_partitions(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    pq.write_table(arrow_table(schemas.PUBLISHED, [metric(5, 1.0)]), tmp_path / "landing" / "0.parquet")
+    jobs.machine_state(spark, f"{tmp_path}/job").start(f"{tmp_path}/landing", state_partitions=2).awaitTermination()
+    assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_late_row_merges_two_sessions(feed):
     gap = fleet.SESSION_GAP_US
     deliveries = [
