@@ -7,6 +7,8 @@ import pytest
 
 from canlake import cli, schemas
 from canlake.operators.clock import extract_frames
+from canlake.operators.decode import decode_frames
+from canlake.operators.downsample import downsample_wide
 from canlake.operators.worklist import waiting_logs, with_file_name
 from canlake.plans import maintenance, nightly, stages
 from canlake.plans.lake import Lake, read_fleet
@@ -239,3 +241,25 @@ def test_the_command_line_runs_streams(spark, inputs, tmp_path):
     frames.write.parquet(f"{tmp_path}/sent")
     cli.main(["stream", "decoding", "--landing", f"{tmp_path}/sent", "--folder", f"{tmp_path}/next", "--data", inputs])
     assert jobs.decoding(spark, f"{tmp_path}/next", read_fleet(spark, inputs)).result.read().count() == 6
+
+
+def test_the_command_line_runs_maintenance_jobs(spark, lake, inputs, tmp_path, capsys):
+    def report_of(command, *arguments):
+        cli.main([command, "--lake", lake.root, "--output", f"{tmp_path}/{command}", *arguments])
+        return rows_of(spark.read.parquet(f"{tmp_path}/{command}"))
+
+    log = f"{inputs}/raw/{log_name(1)}"
+    lake.signals.append(read_table(spark, inputs, "signal_values"))
+    assert report_of("redeliver", "--logs", log) == [(log_name(1), "added")]
+    assert report_of("backfill", "--logs", log, "--data", inputs) == [(log_name(1), 4)]
+    assert report_of("status") == [(log_name(1), 5, 4, 0, 0, "downsample")]
+    assert report_of("rescale", "--data", inputs) == report_of("compact") == []
+    cli.main(["obsolete", "--lake", lake.root])
+    assert capsys.readouterr().out.split() == [f"{lake.signals.path}/load_no=1"]
+
+
+def test_the_steps_can_be_chained_without_stores(spark, inputs):
+    frames = extract_frames(read_log_lines(spark, [f"{inputs}/raw"]))
+    samples = decode_frames(frames, read_fleet(spark, inputs))
+    wide = downsample_wide(samples, rate=1, signals=["engine_speed", "fuel_rate"])
+    assert rows_of(wide.drop("time_stamp")) == [(log_name(1), 129.5, None), (log_name(1), 132.0, None)]
