@@ -1,6 +1,8 @@
 """Helpers for referring to columns."""
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +16,25 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any letter case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark cannot hash maps and variants, so these count by their text."""
+    columns = [(F.col(quoted(name)), "map<" in kind or "variant" in kind) for name, kind in rows.dtypes]
+    return F.xxhash64(*(column.cast("string") if unhashable else column for column, unhashable in columns))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, even if the body uses it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def fenced(column: Column) -> Column:
     """The same value, as the only output of a generator, for use in `withColumn`.
 

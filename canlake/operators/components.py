@@ -1,33 +1,37 @@
-"""Connected components of a graph whose nodes are integers."""
+"""Connected components of a graph."""
+
+import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canlake.operators.joins import join_lookup
-from canlake.workspace import checkpoint_measured
+from canlake.operators.joins import salted_join
+from canlake.workspace import checkpoint, checkpoint_measured
 
-# So many edges take 16 MB, and a task a fraction of a second.
-EDGES_PER_TASK = 1_000_000
+# So many edges take a few dozen megabytes, and a task about a second.
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For edges (`a`, `b`), each `node` with the least node of its `component`, that node itself excepted.
 
-    The graph is contracted by alternating large-star and small-star steps (Kiveris et al., 2014), whose
-    number grows with the logarithm of a component's size. Once it is measured to fit, one task finishes it.
+    Nodes may have any type that Spark can order. The graph is contracted by alternating large-star and small-star
+    steps (Kiveris et al., 2014), whose number grows with the logarithm of a component's size. Hubs are salted;
+    edges that are measured to fit one task take the same steps without any shuffle.
     """
     fingerprint = F.struct(F.count("*").alias("edges"), F.bit_xor(F.xxhash64("node", "component")))
-    links = _pointing_down(edges, "a", "b")
+    links, state = checkpoint_measured(_pointing_down(edges, "a", "b"), fingerprint)
     seen = None
-    while True:
-        links, state = checkpoint_measured(links, fingerprint)
-        if state == seen:
-            return links
-        if state["edges"] <= edges_per_task:
-            return links.groupBy().applyInPandas(_finish, links.schema)
-        links, seen = _small_star(_large_star(links)), state
+    while state["edges"] and state != seen:
+        tasks = math.ceil(state["edges"] / edges_per_task)
+        if tasks == 1:
+            links = _small_star(_large_star(links.coalesce(1), DataFrame.join), DataFrame.join).coalesce(1)
+        else:
+            links = _small_star(checkpoint(_large_star(links, salted_join)), salted_join)
+        seen = state
+        links, state = checkpoint_measured(links.distinct().coalesce(tasks), fingerprint)
+    return links
 
 
 def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -40,26 +44,20 @@ def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _finish(links: pd.DataFrame) -> pd.DataFrame:
-    nodes, ends = np.unique(links.to_numpy().ravel(), return_inverse=True)
-    labelled = pd.DataFrame({"node": nodes, "component": nodes[least_connected(len(nodes), ends[::2], ends[1::2])]})
-    return labelled[labelled["node"] != labelled["component"]]
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join) -> DataFrame:
     """Attach the larger neighbours of every node to the least node around it."""
     least = links.groupBy("node").agg(F.min("component").alias("least")).withColumnRenamed("node", "component")
-    attached = join_lookup(links, least, ["component"], "left")
+    attached = join(links, least, ["component"], "left")
     return attached.select("node", F.coalesce("least", "component").alias("component"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join) -> DataFrame:
     """Attach every node and its smaller neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("component").alias("least"))
-    neighbours = join_lookup(links, least, ["node"]).select("component", "least")
-    return _pointing_down(least.union(neighbours), "node", "least")
+    moved = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
+    return _pointing_down(join(links, least, ["node"]).select(moved.alias("a"), "least"), "a", "least")
 
 
 def _pointing_down(edges: DataFrame, a: str, b: str) -> DataFrame:
     proper = edges.where(F.col(a) != F.col(b))
-    return proper.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).distinct()
+    return proper.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from canlake.functions.columns import quoted
+from canlake.functions.columns import quoted, row_hash, unused_name
 from canlake.functions.numeric import add_up
-from canlake.workspace import checkpoint_measured
+from canlake.workspace import checkpoint_counted, checkpoint_measured
 
 BROADCAST_LIMIT_SETTING = "spark.canlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -26,9 +26,35 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type {how!r}")
     lookup, is_small = _measure(lookup)
-    joined = facts.join(F.broadcast(lookup), list(keys), how) if is_small else _salted(facts, lookup, keys, how)
-    added = [name for name in lookup.columns if name not in keys] if how in ("inner", "left") else []
-    return joined.select(*map(quoted, facts.columns + added))
+    if not is_small:
+        return salted_join(facts, lookup, keys, how)
+    return facts.join(F.broadcast(lookup), list(keys), how).select(_joined_columns(facts, lookup, keys, how))
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counted: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle join in which a key with n partitions' worth of facts is spread over n salts.
+
+    For a lookup that is known to be large. The keys of the facts are counted at once, in `counted` if that table
+    has the same keys and is cheaper to read.
+    """
+    keys, counted = list(keys), facts if counted is None else counted
+    salts, salt = (unused_name(name, facts, lookup) for name in ("_salts", "_salt"))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = max(counted.count() / partitions, 1)
+    shares = counted.groupBy(keys).agg(F.ceil(F.count("*") / fair_share).alias(salts))
+    # Fewer keys than partitions can exceed a fair share, which bounds this table.
+    hot_keys, hot_count = checkpoint_counted(shares.where(F.col(salts) > 1).repartition(1))
+    columns = _joined_columns(facts, lookup, keys, how)
+    if not hot_count:
+        return facts.join(lookup, keys, how).select(columns)
+    spread = F.coalesce(salts, F.lit(1))
+    # The salt comes from the row's content, so a retried task sends every row the same way again.
+    salted_facts = facts.join(F.broadcast(hot_keys), keys, "left").withColumn(salt, F.pmod(row_hash(facts), spread))
+    every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
+    salted_lookup = lookup.join(F.broadcast(hot_keys), keys, "left").withColumn(salt, every_salt)
+    return salted_facts.drop(salts).join(salted_lookup.drop(salts), [*keys, salt], how).select(columns)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -52,22 +78,6 @@ def _row_bytes(rows: DataFrame) -> Column:
     return add_up(sizes)
 
 
-def _salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join in which a key with n partitions' worth of facts is spread over n salts."""
-    keys = list(keys)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts, total = checkpoint_measured(facts.groupBy(keys).agg(F.count("*").alias("_rows")), F.sum("_rows"))
-    fair_share = max((total or 0) / partitions, 1)
-    # Fewer keys than partitions can exceed a fair share, which bounds this broadcast.
-    hot_keys = F.broadcast(
-        counts.where(F.col("_rows") > fair_share).select(
-            *keys, F.ceil(F.col("_rows") / fair_share).alias("_salts")
-        )
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    # The salt comes from the row's content, so a retried task sends every row the same way again.
-    fact_salt = F.pmod(F.xxhash64(*map(quoted, facts.columns)), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted_facts = facts.join(hot_keys, keys, "left").withColumn("_salt", fact_salt).drop("_salts")
-    salted_lookup = lookup.join(hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted_facts.join(salted_lookup.hint("shuffle_hash"), [*keys, "_salt"], how)
+def _joined_columns(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> list[str]:
+    added = [name for name in lookup.columns if name not in keys] if how in ("inner", "left") else []
+    return [quoted(name) for name in facts.columns + added]

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a small bookkeeping folder; none if it does not exist."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     if not system.exists(path):
         return []
     return [status.getPath().getName() for status in system.listStatus(path)]
@@ -13,10 +13,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, and fail if it exists already."""
-    system, path = _resolve(spark, file)
+    system, path = resolve(spark, file)
     system.create(path, False).close()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,12 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from canlake.sources.filesystem import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="canlake-")
     if not in_use:
@@ -28,8 +36,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder under the shared one that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """The path of a folder that nothing has used yet, in the current `scratch` or else in the shared folder."""
+    parent = _scratch_folder.get() or shared_folder(spark)
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[str]:
+    """Put the intermediate tables of a block into one new folder, and remove that folder when the block ends.
+
+    A result that is needed afterwards has to be written or checkpointed within the block.
+    """
+    folder = new_folder(spark, "scratch")
+    token = _scratch_folder.set(folder)
+    try:
+        yield folder
+    finally:
+        _scratch_folder.reset(token)
+        system, path = resolve(spark, folder)
+        system.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -39,10 +64,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Like `checkpoint` for results as large as the data: Parquet is smaller and can be read by column."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Like `checkpoint` for results as large as the data: Parquet is smaller and can be read by column.
+
+    The shuffle files that led to the table are freed as soon as it is written.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, label)
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
