@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canlake.llm import grammar_shards, line_dedup, near_duplicates, packing, quality, sharding, url_filters
+from canlake.llm import (
+    decontamination,
+    grammar_shards,
+    language_model,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    toxicity,
+    url_filters,
+)
 from canlake.llm.text import text_or_empty
 from canlake.llm.tokens import tokenizer_path
 from canlake.llm.url_filters import Rule
@@ -14,6 +25,8 @@ SEQUENCE_TOKENS = 1024
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 2
 SHARD_TOKENIZER, SHARD_END_ID = "word_bpe_49k.json", 1
 SHARDS = 40
+# The number of folds, and the one that is held out.
+SCORING_TEST_FOLD, TOXICITY_TEST_FOLD = (10, 0), (4, 2)
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -41,6 +54,15 @@ def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_similar_lines(_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a class bigram model that was learnt from nine tenths of them."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(*SCORING_TEST_FOLD)
+    model = language_model.train_class_model(docs.where(~held_out))
+    added = {"held_out": held_out, "train_tokens": F.lit(model.parameters.tokens).cast("long")}
+    scores = language_model.score_texts(docs, model).withColumns(added)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in a training sequence, with a checksum of its ids."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -49,6 +71,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS, documents=docs.count())
 
 
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which items."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(_documents(spark, data_dir).select("doc_id", "text"), items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one that stays."""
     return near_duplicates.near_duplicate_groups(_documents(spark, data_dir))
@@ -78,6 +113,18 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return grammar_shards.read_token_shards(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out from training."""
+    scores = toxicity.score_toxicity(_documents(spark, data_dir), corpus_toxicity_model(spark, data_dir))
+    return scores.select("doc_id", _in_fold(*TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+
+
+def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model learnt from three quarters of the labels; the others are left for measuring it."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(*TOXICITY_TEST_FOLD))
+    return toxicity.train_toxicity_model(_documents(spark, data_dir), labels)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict, by the rules or else by the reputation of its host.
 
@@ -97,4 +144,4 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(folds: int, fold: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
