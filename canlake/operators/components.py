@@ -1,16 +1,17 @@
 """Connected components of a graph."""
 
-import math
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canlake.operators.joins import salted_join
-from canlake.workspace import checkpoint, checkpoint_measured
+from canlake.workspace import checkpoint_measured, materialize
 
 # So many edges take a few dozen megabytes, and a task about a second.
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 250_000
+STEPS_PER_JOB = 2
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -24,13 +25,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     links, state = checkpoint_measured(_pointing_down(edges, "a", "b"), fingerprint)
     seen = None
     while state["edges"] and state != seen:
-        tasks = math.ceil(state["edges"] / edges_per_task)
-        if tasks == 1:
-            links = _small_star(_large_star(links.coalesce(1), DataFrame.join), DataFrame.join).coalesce(1)
+        if state["edges"] <= edges_per_task:
+            links = links.coalesce(1)
+            for _ in range(STEPS_PER_JOB):
+                links = _small_star(_large_star(links, _least_in_window), _least_in_window)
         else:
-            links = _small_star(checkpoint(_large_star(links, salted_join)), salted_join)
+            # A checkpoint would carry over Spark's estimate of the size, whose digits double with every self-join.
+            links = _small_star(materialize(_large_star(links, _least_by_join), "stars"), _least_by_join)
         seen = state
-        links, state = checkpoint_measured(links.distinct().coalesce(tasks), fingerprint)
+        links, state = checkpoint_measured(links.distinct(), fingerprint)
     return links
 
 
@@ -44,18 +47,26 @@ def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _large_star(links: DataFrame, join) -> DataFrame:
+def _large_star(links: DataFrame, with_least: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Attach the larger neighbours of every node to the least node around it."""
-    least = links.groupBy("node").agg(F.min("component").alias("least")).withColumnRenamed("node", "component")
-    attached = join(links, least, ["component"], "left")
-    return attached.select("node", F.coalesce("least", "component").alias("component"))
+    reverse = F.struct(F.col("component").alias("node"), F.col("node").alias("component"))
+    around = with_least(links.select(F.inline(F.array(F.struct("node", "component"), reverse))))
+    larger = around.where(F.col("component") > F.col("node"))
+    return larger.select(F.col("component").alias("node"), F.least("node", "least").alias("component"))
 
 
-def _small_star(links: DataFrame, join) -> DataFrame:
+def _small_star(links: DataFrame, with_least: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Attach every node and its smaller neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("component").alias("least"))
     moved = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
-    return _pointing_down(join(links, least, ["node"]).select(moved.alias("a"), "least"), "a", "least")
+    return with_least(links).select(moved.alias("node"), F.col("least").alias("component"))
+
+
+def _least_by_join(links: DataFrame) -> DataFrame:
+    return salted_join(links, links.groupBy("node").agg(F.min("component").alias("least")), ["node"])
+
+
+def _least_in_window(links: DataFrame) -> DataFrame:
+    return links.withColumn("least", F.min("component").over(Window.partitionBy("node")))
 
 
 def _pointing_down(edges: DataFrame, a: str, b: str) -> DataFrame:

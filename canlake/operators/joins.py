@@ -15,7 +15,10 @@ from canlake.functions.numeric import add_up
 from canlake.workspace import checkpoint_counted, checkpoint_measured
 
 BROADCAST_LIMIT_SETTING = "spark.canlake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 24 * 1024 * 1024
+
+# So many texts can be spelled out in the filter of a scan.
+MAX_PUSHED_VALUES = 5_000
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,6 +34,21 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(F.broadcast(lookup), list(keys), how).select(_joined_columns(facts, lookup, keys, how))
 
 
+def only_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
+    """The rows whose text in a column occurs in `listed`, as a filter by which the scan skips folders and row groups.
+
+    A longer list is joined instead, and only its range reaches the scan.
+    """
+    listed = listed.select(column).dropna().distinct()
+    values = listed.limit(MAX_PUSHED_VALUES + 1).toArrow()[column].to_pylist()
+    if len(values) > MAX_PUSHED_VALUES:
+        least, greatest = listed.agg(F.min(column), F.max(column)).first()
+        return join_lookup(rows.where(F.col(column).between(least, greatest)), listed, [column], "semi")
+    # One parsed expression is built far faster than thousands of literals, and hex needs no escaping.
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return rows.where(f"{quoted(column)} IN ({literals})" if values else F.lit(False))
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counted: DataFrame | None = None
 ) -> DataFrame:
