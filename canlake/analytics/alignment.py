@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from canlake.functions.numeric import GREATEST_BIGINT, floor_div, trunc_div
 from canlake.functions.times import SECOND_US, epoch_second
-from canlake.operators.points import COORDINATES, SERIES_KEYS, is_signal, position_fixes, signal_points, usable_samples
-from canlake.operators.series import BLOCK, Series
+from canlake.operators.points import COORDINATES, SERIES_KEYS, is_signal, position_fixes, signal_points
+from canlake.operators.series import Series
 
 FIX_SLOT_US = SECOND_US // 2
-WINDOWS_PER_BLOCK = 12
-SLIDING_LIMIT = 500
 
 
 def resample_to_seconds(samples: DataFrame, max_age_us: int = 3 * SECOND_US) -> DataFrame:
@@ -59,39 +57,23 @@ def geotag(samples: DataFrame, max_age_us: int = 2 * SECOND_US) -> DataFrame:
     others = samples.where(~is_signal(*COORDINATES).eqNullSafe(True)).select(
         "file_name", "ats", "common_signal_name", "value"
     )
-    # Untimed samples match nothing. An arbitrary slot keeps a whole file of them from meeting in one task.
-    slot = F.coalesce(floor_div("ats", FIX_SLOT_US), F.xxhash64("common_signal_name", "value"))
     is_current = [
         F.col("file_name") == F.col("fix_file"),
-        slot == F.col("slot"),
+        floor_div("ats", FIX_SLOT_US) == F.col("slot"),
         F.col("ats").between(F.col("fix_ats"), F.col("valid_until")),
     ]
-    return others.join(fixes, is_current, "left").drop("fix_file", "valid_until", "slot")
+    # Untimed samples match nothing. They go round the join, in which a whole file of them would meet in one task.
+    tagged = others.dropna(subset="ats").join(fixes, is_current, "left").drop("fix_file", "valid_until", "slot")
+    return tagged.unionByName(others.where(F.col("ats").isNull()), allowMissingColumns=True)
 
 
-def rolling_stats(samples: DataFrame, window_us: int = 5 * SECOND_US, sliding_limit: int = SLIDING_LIMIT) -> DataFrame:
+def rolling_stats(samples: DataFrame, window_us: int = 5 * SECOND_US) -> DataFrame:
     """Every point with count, mean and extremes of its signal's points less than `window_us` before it.
 
-    Spark adds a sliding frame up anew for every row. That is fastest at usual rates, but if any span as long
-    as the window has more than `sliding_limit` samples, a method that takes linear time is used instead.
+    Spark would add a sliding frame up anew for every row. But a window is the start of one span of its length plus
+    the end of the span before, so two running aggregates cover it in linear time.
     """
-    spans = usable_samples(samples).groupBy(floor_div("ats", window_us), *SERIES_KEYS).count()
-    is_sparse = spans.where(F.col("count") > sliding_limit).isEmpty()
-    return (_roll_by_sliding if is_sparse else _roll_by_spans)(signal_points(samples), window_us)
-
-
-def _roll_by_sliding(points: DataFrame, window_us: int) -> DataFrame:
-    """Each block of a series borrows one window's worth of points from the block before it."""
-    series = Series(SERIES_KEYS, block_width=WINDOWS_PER_BLOCK * window_us)
-    window = series.within_block.orderBy(series.time_in_block).rangeBetween(1 - window_us, Window.currentRow)
-    statistics = {"window_points": F.count, "mean_value": F.avg, "min_value": F.min, "max_value": F.max}
-    columns = {name: statistic("value").over(window) for name, statistic in statistics.items()}
-    return series.apply_with_margin(points, lambda block: block.withColumns(columns), window_us).drop(BLOCK)
-
-
-def _roll_by_spans(points: DataFrame, window_us: int) -> DataFrame:
-    """A window is the start of one span plus the end of the span before, so two running aggregates cover it."""
-    spans = points.withColumn("spans_ago", F.explode(F.lit([0, 1]))).withColumns(
+    spans = signal_points(samples).withColumn("spans_ago", F.explode(F.lit([0, 1]))).withColumns(
         {
             "span": floor_div("ats", window_us) + F.col("spans_ago"),
             "phase": F.pmod("ats", F.lit(window_us)),

@@ -9,9 +9,10 @@ from collections import Counter
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canlake.functions.columns import let
 from canlake.functions.numeric import floor_div
 from canlake.operators.points import is_signal, signal_points
 from canlake.operators.series import BLOCK_US
@@ -33,21 +34,20 @@ def rainflow_cycles(samples: DataFrame, signal: str = "hydraulic_pressure", band
             counted.append((residue, list(by_band), list(by_band.values())))
         return pd.DataFrame(counted, columns=["residue", "bands", "cycles"])
 
-    stretches = signal_points(samples.where(is_signal(signal))).selectExpr(
-        "file_name",
-        "ats AS place",
-        "array(value) AS residue",
-        "cast(array() AS array<double>) AS bands",
-        "cast(array() AS array<bigint>) AS cycles",
+    in_order = F.sort_array(F.collect_list(F.struct("ats", "value")))["value"]
+    minutes = signal_points(samples.where(is_signal(signal))).groupBy("file_name", floor_div("ats", BLOCK_US).alias("place"))
+    stretches = minutes.agg(let(in_order, _turning_points).alias("residue")).withColumns(
+        {"bands": F.array().cast("array<double>"), "cycles": F.array().cast("array<bigint>")}
     )
     parts = ("residue", "bands", "cycles")
-    for longer_stretch in (floor_div("place", BLOCK_US), floor_div("place", BLOCKS_PER_DAY), F.lit(0)):
+    stretches = stretches.select("file_name", "place", count_stretches(*parts).alias("counted"))
+    for longer_stretch in (floor_div("place", BLOCKS_PER_DAY), F.lit(0)):
         stretches = (
             stretches.groupBy("file_name", longer_stretch.alias("place"))
-            .agg(F.sort_array(F.collect_list(F.struct("place", *parts))).alias("parts"))
-            .withColumn("counted", count_stretches(*[F.flatten(f"parts.{part}") for part in parts]))
-            .select("file_name", "place", "counted.*")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "counted"))).alias("parts"))
+            .withColumn("counted", count_stretches(*[F.flatten(f"parts.counted.{part}") for part in parts]))
         )
+    stretches = stretches.select("file_name", "counted.*")
 
     full = F.zip_with("bands", "cycles", lambda band, count: F.struct(band.alias("band"), count.alias("closed")))
     half = F.transform(
@@ -79,3 +79,15 @@ def close_cycles(values: Iterable[float]) -> tuple[list[float], list[float]]:
             ranges.append(abs(b - c))
             del turns[-3:-1]
     return ranges, turns
+
+
+def _turning_points(values: Column) -> Column:
+    """The ends, peaks and valleys of an array, which are all that Python needs to see."""
+
+    def turns(steps: Column) -> Column:
+        def is_turn(value: Column, at: Column) -> Column:
+            return F.coalesce((F.get(steps, at - 1) < value) != (value < F.get(steps, at + 1)), F.lit(True))
+
+        return F.filter(steps, is_turn)
+
+    return let(F.filter(values, lambda value, at: ~value.eqNullSafe(F.get(values, at - 1))), turns)

@@ -1,31 +1,36 @@
-"""Thinning signals to the points that shape their curves, after Douglas and Peucker."""
+"""Thinning signals to the points that shape their curves, after Douglas and Peucker.
 
+A line between two kept points is split at the point farthest from it, until none is too far. A line that spans few
+enough points is finished within one task. A longer one is split by a Spark aggregation over its blocks of time.
+"""
+
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canlake.functions.numeric import trunc_div
 from canlake.operators.joins import join_lookup
 from canlake.operators.points import SERIES_KEYS, signal_points
 from canlake.operators.series import BLOCK, Series
-from canlake.workspace import materialize
+from canlake.workspace import checkpoint, checkpoint_measured, materialize
+
+POINTS_PER_PIECE = 100_000
 
-POINTS_PER_PIECE = 250_000
+# A repeating signal can give up a single cycle in each round. So after this many rounds a line that is still long is
+# split at the farthest point of each of its pieces, where that is too far.
+SINGLE_SPLIT_ROUNDS = 24
 
-# Splitting at the very farthest point would peel a repeating signal one cycle at a time, in quadratic time. So a
-# line over more points than this is split at the most central point that is nearly as far.
-LONG_LINE_POINTS = 1024
-NEARLY_AS_FAR = 0.8
+_LINE = [*SERIES_KEYS, "left", "right", "allowance"]
 
 
 def thin_signals(samples: DataFrame, tolerance: float = 0.05, points_per_piece: int = POINTS_PER_PIECE) -> DataFrame:
     """The points to keep so that lines between them miss no point by more than `tolerance` of its series' range.
 
-    A series is thinned whole up to about `points_per_piece` points. A longer one is cut into pieces of that
-    size, which run in parallel at the price of keeping their ends.
+    No task holds more than about twice `points_per_piece` points of a series.
     """
     series, points = Series(SERIES_KEYS), signal_points(samples)
     packed = points.groupBy(series.block.alias(BLOCK), *SERIES_KEYS).agg(
@@ -33,30 +38,62 @@ def thin_signals(samples: DataFrame, tolerance: float = 0.05, points_per_piece:
         F.count("*").alias("size"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-        F.min("ats").alias("first"),
-        F.max("ats").alias("last"),
     )
-    blocks = materialize(packed, "blocks")
-
-    so_far = series.across_blocks
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    value_range = F.max("high").over(whole) - F.min("low").over(whole)
-    placed = blocks.select(
-        BLOCK,
-        *SERIES_KEYS,
-        trunc_div(F.sum("size").over(so_far) - F.col("size"), points_per_piece).alias("piece"),
-        (tolerance * value_range).alias("allowance"),
-        F.when(value_range == 0, F.array(F.min("first").over(whole), F.max("last").over(whole))).alias("flat_ends"),
+    blocks = materialize(packed.withColumns({"first": F.array_min("points"), "last": F.array_max("points")}), "blocks")
+    piece = trunc_div(F.sum("size").over(series.across_blocks) - F.col("size"), points_per_piece)
+    summaries = checkpoint(blocks.drop("points").withColumn("piece", piece))
+    blocks = join_lookup(blocks, summaries.select(BLOCK, *SERIES_KEYS, "piece"), [BLOCK, *SERIES_KEYS])
+    lines = summaries.groupBy(*SERIES_KEYS).agg(
+        F.min(F.struct("first.*", "piece")).alias("left"),
+        F.max(F.struct("last.*", "piece")).alias("right"),
+        (tolerance * (F.max("high") - F.min("low"))).alias("allowance"),
+        F.lit(False).alias("fits"),
     )
-    ends_only = F.filter("points", lambda point: F.array_contains("flat_ends", point["ats"]))
-    candidates = F.when(F.col("flat_ends").isNull(), F.col("points")).otherwise(ends_only)
-    pieces = (
-        join_lookup(blocks, placed, [BLOCK, *SERIES_KEYS])
-        .groupBy(*SERIES_KEYS, "piece", "allowance")
-        .agg(F.sort_array(F.flatten(F.collect_list(candidates))).alias("points"))
-        .where(F.size("points") > 0)
+
+    is_long = ~F.col("fits") & (F.col("right.piece") - F.col("left.piece") > 1)
+    for done in itertools.count():
+        lines, long_lines = checkpoint_measured(lines, F.count_if(is_long))
+        if not long_lines:
+            break
+        lines = lines.where(~is_long).unionByName(_split(lines.where(is_long), blocks, done >= SINGLE_SPLIT_ROUNDS))
+
+    spanned = _with_points(lines.where(~F.col("fits")), blocks).groupBy(_LINE)
+    kept = spanned.agg(F.sort_array(F.flatten(F.collect_list("points"))).alias("points"))
+    kept = kept.mapInArrow(_thin_pieces, points.schema)
+    ends = lines.select(*SERIES_KEYS, F.inline(F.array("left", "right"))).drop("piece")
+    return kept.union(ends).distinct() if done else kept
+
+
+def _with_points(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each line with the `points` that it spans, ends included, block by block."""
+    pieces = lines.select(*_LINE, F.explode(F.sequence("left.piece", "right.piece")).alias("piece"))
+    spanned = F.filter("points", lambda point: point["ats"].between(F.col("left.ats"), F.col("right.ats")))
+    return join_lookup(blocks, pieces, [*SERIES_KEYS, "piece"]).select(*_LINE, "piece", spanned.alias("points"))
+
+
+def _split(lines: DataFrame, blocks: DataFrame, in_every_piece: bool) -> DataFrame:
+    """The parts of each line, or the line itself, marked that it `fits`, if no point is too far from it."""
+
+    def since_left(point: Column, name: str) -> Column:
+        return point[name] - F.col("left")[name]
+
+    point, right = F.struct("ats", "value", "piece"), F.col("right")
+    progress = since_left(point, "ats") / since_left(right, "ats")
+    miss = F.abs(since_left(point, "value") - since_left(right, "value") * progress)
+    cuts = (
+        _with_points(lines, blocks)
+        .select(*_LINE, "piece", F.inline("points"))
+        .where((miss > F.col("allowance")) & ~F.isnan(miss))
+        .groupBy(*_LINE, *["piece"] * in_every_piece)
+        .agg(F.min(F.struct(-miss, point.alias("point")))["point"].alias("cut"))
+        .groupBy(_LINE)
+        .agg(F.collect_list("cut").alias("cuts"))
     )
-    return pieces.mapInArrow(_thin_pieces, points.schema)
+    ends = F.sort_array(F.concat(F.array("left", "right"), F.coalesce("cuts", F.array())))
+    lefts, rights = (F.slice("ends", first, F.size("ends") - 1) for first in (1, 2))
+    parts = F.inline(F.arrays_zip(lefts.alias("left"), rights.alias("right")))
+    marked = lines.join(cuts, _LINE, "left").withColumns({"ends": ends, "fits": F.col("cuts").isNull()})
+    return marked.select(*SERIES_KEYS, parts, "allowance", "fits")
 
 
 def _thin_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,8 +125,10 @@ def _shaping_points(
         miss = np.abs(values[at] - values[a] - (values[b] - values[a]) * progress)
         worst = np.maximum.reduceat(miss, starts)
 
-        far_enough = np.where(inner > LONG_LINE_POINTS, np.clip(allowance, NEARLY_AS_FAR * worst, worst), worst)
-        off_centre = np.where(miss >= far_enough[line], np.abs(2 * at - a - b), len(times))
+        # Of equally far points the most central is taken, but never one in the middle of a straight run of them.
+        tied = np.concatenate([[False], miss >= worst[line], [False]])
+        is_corner = tied[1:-1] & ~(tied[:-2] & tied[2:] & (at > a + 1) & (at < b - 1))
+        off_centre = np.where(is_corner, np.abs(2 * at - a - b), len(times))
         farthest = np.minimum.reduceat(off_centre * len(times) + at, starts) % len(times)
         split = worst > allowance
         left, right = np.append(left[split], farthest[split]), np.append(farthest[split], right[split])

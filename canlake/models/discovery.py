@@ -39,16 +39,21 @@ _FIELD = ["pgn", "start_bit", "size_bits"]
 
 
 def discover_signals(frames: DataFrame, dictionary: DataFrame, min_steps: int = 8) -> DataFrame:
-    """One row per proposed field of an unknown message type that was repeated at least `min_steps` times.
+    """One row per proposed field of each unknown message type, and one without a field for a type that has none.
 
-    `kind` is counter, checksum, state or measurement. `steps`, `change_share` and the raw range show what the
+    `kind` is counter, checksum, state or measurement; constant for a type whose bits never vary; or undetermined for
+    a type that was repeated fewer than `min_steps` times. `steps`, `change_share` and the raw range show what the
     proposal rests on. Bits that never vary belong to no field, so a true field may be wider than proposed.
     """
     known = dictionary.select(_in_one_spelling("wire_pgn").alias("pgn"))
     candidates = frames.withColumn("pgn", _in_one_spelling("pgn")).where(~F.col("pgn").isin(*PROTOCOL_PGNS))
-    words = payload_steps(candidates.join(known, "pgn", "anti")).select("pgn", "word", "previous_word")
-    steps = materialize(words, "steps")
-    return _describe_fields(steps, _propose_fields(steps)).where(F.col("steps") >= min_steps)
+    unknown = candidates.join(known, "pgn", "anti")
+    steps = materialize(payload_steps(unknown).select("pgn", "word", "previous_word"), "steps")
+    types = steps.unionByName(unknown.select("pgn").distinct(), allowMissingColumns=True)
+    types = types.groupBy("pgn").agg(F.count("previous_word").alias("steps"))
+    fields = _describe_fields(steps, _propose_fields(steps))
+    kind = F.when(F.col("steps") < min_steps, "undetermined").otherwise(F.coalesce("kind", F.lit("constant")))
+    return types.join(fields.drop("steps"), "pgn", "left").withColumn("kind", kind).select(fields.columns)
 
 
 def _in_one_spelling(pgn: str) -> Column:

@@ -39,11 +39,6 @@ class Series:
         """The number of the block in which a row lies."""
         return floor_div(self.time, self.block_width)
 
-    @property
-    def time_in_block(self) -> Column:
-        """The time since the start of the row's `BLOCK`. Unlike the time itself, this is never close to overflow."""
-        return F.pmod(self.time, F.lit(self.block_width)) + (self.block - F.col(BLOCK)) * self.block_width
-
     @property
     def within_block(self) -> WindowSpec:
         """The rows of one block in order."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canlake.analytics import alignment, areas, correlation, events, quality, rainflow, thinning
 from canlake.operators import downsample, zones
+from canlake.operators.points import is_signal
 from canlake.operators.publish import published_metrics
 from canlake.operators.worklist import PARSED, absent_from, stage_entries
 from canlake.plans.lake import WIDE_SIGNALS
@@ -42,7 +43,9 @@ def conform_wide_table(
     spark: SparkSession, data_dir: str, rate: float = 1, signals: Sequence[str] = WIDE_SIGNALS
 ) -> DataFrame:
     """A wide table whose columns were found from the data, brought to a fixed list of signals."""
-    return downsample.with_signal_columns(downsample.downsample_wide(_samples(spark, data_dir), rate), signals)
+    samples = _samples(spark, data_dir)
+    found = downsample.signals_in(samples.where(is_signal(*signals)))
+    return downsample.with_signal_columns(downsample.downsample_wide(samples, rate, found), signals)
 
 
 def samples_as_metrics(spark: SparkSession, data_dir: str, data_year: int = 2024) -> DataFrame:

@@ -90,8 +90,8 @@ def test_quantiles_across_value_ranges_are_exact(events):
     assert rows_of(describe_integers(spread, ["key"], "value", high=Fraction(7, 8))) == rows_of(expected)
 
 
-def test_rolling_statistics_are_the_same_by_the_method_for_crowded_windows(spark, awkward_dir):
-    smoothed = rolling_stats(read_table(spark, awkward_dir, "signal_values"), sliding_limit=0)
+def test_rolling_statistics_take_linear_time_in_crowded_windows(spark, awkward_dir):
+    smoothed = rolling_stats(read_table(spark, awkward_dir, "signal_values"))
     assert_matches_sql(smoothed, awkward_dir, defining_sql("rolling_signal_stats"))
     assert "RangeFrame" not in plan_of(smoothed)
 

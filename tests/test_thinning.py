@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from canlake import schemas
 from canlake.analytics.thinning import thin_signals
@@ -39,7 +40,8 @@ def test_few_points_reproduce_every_curve(spark, data_dir):
     assert len(thinned) <= 1.02 * sum(map(points_kept_naively, series.values()))
 
 
-def test_series_that_are_cut_into_pieces_stay_faithful(spark, awkward_dir):
+def test_series_that_are_cut_into_pieces_stay_faithful(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("canlake.analytics.thinning.SINGLE_SPLIT_ROUNDS", 2)
     thinned = thin_signals(read_table(spark, awkward_dir, "signal_values"), points_per_piece=20)
     assert_faithful(rows_of(thinned), series_in(awkward_dir))
 
@@ -55,3 +57,18 @@ def test_a_long_repeating_signal_is_thinned_about_as_well_as_by_the_plain_rule(s
     thinned = rows_of(thin_signals(table(spark, schemas.SIGNALS, [sample("angle", *point) for point in points])))
     assert_faithful(thinned, {("a.asc", "angle"): points})
     assert len(thinned) <= 1.1 * points_kept_naively(points)
+
+
+@pytest.mark.parametrize("points_per_piece", [100_000, 2_000])
+def test_long_angular_signals_keep_about_as_few_points_as_by_the_plain_rule(spark, points_per_piece):
+    shapes = {"ramp": np.linspace(0, 1, 20_000)}
+    for cycles in (1, 4, 9):
+        phase = np.linspace(0, cycles, 20_000) % 1
+        triangle = np.abs(2 * phase - 1)
+        shapes |= {f"triangle {cycles}": triangle, f"sawtooth {cycles}": phase, f"trapezoid {cycles}": triangle.clip(0.3, 0.7)}
+    series = {("a.asc", name): list(zip(range(0, 2 * 10**9, 100_000), shape.tolist())) for name, shape in shapes.items()}
+    samples = table(spark, schemas.SIGNALS, [sample(name, *point) for (_, name), own in series.items() for point in own])
+    thinned = rows_of(thin_signals(samples, points_per_piece=points_per_piece))
+    assert_faithful(thinned, series)
+    for key, points in series.items():
+        assert sum(row[:2] == key for row in thinned) <= 1.25 * points_kept_naively(points), key
