@@ -3,6 +3,8 @@
 None of them depends on the session time zone.
 """
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def epoch_second(micros: Column | str) -> Column:
     return floor_div(micros, SECOND_US)
 
 
+def epoch_micros(instant: datetime) -> int:
+    """An instant in epoch microseconds. One without a zone is read as UTC."""
+    instant = instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+    return (instant - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+
+
 def utc_seconds(
     year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column
 ) -> Column:

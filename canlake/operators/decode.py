@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from canlake.functions.columns import fenced
 from canlake.functions.j1939 import destination_address
 from canlake.functions.payload import NO_COMMAND, bit_field, byte_field, packed_payload, scaled
-from canlake.operators.machines import with_bus_alias
+from canlake.operators.machines import name_buses, with_machine
 from canlake.schemas import SIGNALS
 
 # When a definition applies to a frame. Message type and program are the keys of one hash join; commands
@@ -61,11 +61,16 @@ def decode_aliased(
     )
 
 
-def decode_frames(frames: DataFrame, fleet: Fleet, true_width: bool = False, keep: Sequence[str] = ()) -> DataFrame:
-    """Signal samples of stored or streamed frames, each read by the rules of the machine that sent it."""
+def decode_frames(
+    frames: DataFrame, fleet: Fleet, true_width: bool = False, keep: Sequence[str] = (), files: DataFrame | None = None
+) -> DataFrame:
+    """Signal samples of stored or streamed frames, each read by the rules of the machine that sent it.
+
+    Given the `files` that the frames come from, each one's machine is looked up once rather than for every frame.
+    """
     # Much of the traffic is of types that no definition knows, and is dropped before any work is spent on it.
     known = frames.join(fleet.dictionary.select(F.col("wire_pgn").alias("pgn")), "pgn", "semi")
-    aliased = with_bus_alias(known, fleet.assignments, fleet.bus_aliases)
+    aliased = name_buses(with_machine(known, fleet.assignments, files), fleet.bus_aliases)
     return decode_aliased(aliased, fleet.dictionary, true_width, keep)
 
 

@@ -21,20 +21,23 @@ SIGNAL_KEYS = ("file_name", "common_signal_name", "downsample_mode")
 SIGNAL_METADATA = "signal"
 
 
-def with_sample_time(samples: DataFrame, rate: float) -> DataFrame:
+def first_times(samples: DataFrame) -> DataFrame:
+    """Every `file_name` with its earliest usable time, `first_ats`, which is null if it has none."""
+    return samples.groupBy("file_name").agg(F.min(F.when(_is_timed(), F.col("ats"))).alias("first_ats"))
+
+
+def with_sample_time(samples: DataFrame, rate: float, firsts: DataFrame | None = None) -> DataFrame:
     """Add `sample`, the start of the row's `rate` Hz bucket, and drop each file's first bucket.
 
     A recording starts somewhere within its first bucket, which is therefore incomplete. Rows without
-    a usable time are dropped as well.
+    a usable time are dropped as well. `firsts` are the samples' `first_times`, if they are known already.
     """
     if whole_rate(rate) > 10**SAMPLE_TIME.scale:
         warnings.warn(f"sample times have one decimal, so buckets at {rate} Hz are merged", stacklevel=2)
-    timed = samples.where((F.col("ats") > -SAMPLE_LIMIT_US) & (F.col("ats") < SAMPLE_LIMIT_US))
-    bucket = sample_time("ats", rate)
-    first_buckets = (
-        timed.groupBy("file_name").agg(F.min("ats").alias("ats")).select("file_name", bucket.alias("_first"))
-    )
-    bucketed = join_lookup(timed, first_buckets, ["file_name"]).withColumn("sample", bucket)
+    firsts = first_times(samples) if firsts is None else firsts
+    first_buckets = firsts.select("file_name", sample_time("first_ats", rate).alias("_first"))
+    bucketed = join_lookup(samples.where(_is_timed()), first_buckets, ["file_name"])
+    bucketed = bucketed.withColumn("sample", sample_time("ats", rate))
     return bucketed.where(F.col("sample") > F.col("_first")).drop("_first")
 
 
@@ -140,15 +143,21 @@ def with_signal_columns(wide: DataFrame, signals: Sequence[str]) -> DataFrame:
     return wide.select("time_stamp", "file_name", *cells)
 
 
-def downsample_wide(samples: DataFrame, rate: float, signals: Sequence[str] | None = None) -> DataFrame:
+def downsample_wide(
+    samples: DataFrame, rate: float, signals: Sequence[str] | None = None, firsts: DataFrame | None = None
+) -> DataFrame:
     """Signal samples as a wide table at `rate` Hz, with the given signals or else all that occur as columns."""
-    bucketed = with_sample_time(samples, rate)
+    bucketed = with_sample_time(samples, rate, firsts)
     if signals is None:
         signals = signals_in(bucketed.where(_is_reducible()))
     # One shuffle by file and bucket serves both the reduction and the pivot.
     return widen(reduce_tallies(tally_values(bucketed).repartition("file_name", "sample")), signals)
 
 
+def _is_timed() -> Column:
+    return (F.col("ats") > -SAMPLE_LIMIT_US) & (F.col("ats") < SAMPLE_LIMIT_US)
+
+
 def _has_mode(*modes: str) -> Column:
     return F.col("downsample_mode").isin(*modes)
 

@@ -6,10 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canlake.functions.names import first_stamp_of, logger_of
-from canlake.operators.worklist import absent_from
+from canlake.operators.worklist import RAW, absent_from, stage_entries
 
 EXTRACT, PARSE, DOWNSAMPLE, PUBLISH = FAILURE_TYPES = ("extract", "parse", "downsample", "publish")
 
+# What the ledger states where neither a listing nor the run knows better. None of its columns for these is ever null.
+UNKNOWN_ORIGIN = {"project_name": "unknown", "data_year": 0, "size": 0}
+
+
+def with_origin(files: DataFrame, listing: DataFrame | None) -> DataFrame:
+    """Add the `project_name`, `data_year` and `size` of each file's raw entry with the least path, else stand-ins."""
+    if listing is None:
+        return files.withColumns({name: F.lit(value) for name, value in UNKNOWN_ORIGIN.items()})
+    first_entry = F.min_by(F.struct(*UNKNOWN_ORIGIN), "path").alias("entry")
+    origins = stage_entries(listing, RAW).groupBy("file_name").agg(first_entry).select("file_name", "entry.*")
+    return files.join(origins, "file_name", "left").fillna(UNKNOWN_ORIGIN)
+
 
 def as_failures(entries: DataFrame, failure_type: str, ingest_ts: datetime | None = None) -> DataFrame:
     """One ledger row for each listing entry (`file_name`, `project_name`, `data_year`, `size`)."""

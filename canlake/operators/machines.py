@@ -1,7 +1,7 @@
 """Which machine recorded a log, and what that machine calls its buses.
 
-Logger and start are read from the file name on every row. That keeps these joins against small
-dimension tables only, so frames are not shuffled however many files there are, and streams work too.
+A job that knows its files reads logger and start from each name once. Otherwise they are read on every row, which
+keeps these joins against small dimension tables only, so that they need no extra pass and work on streams.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from canlake.functions.j1939 import default_bus_alias
 from canlake.functions.names import log_start_of, logger_of
+from canlake.operators.joins import join_lookup
 from canlake.schemas import PAYLOAD_BYTES
 
 ALIASED_FRAME_COLUMNS = [
@@ -48,14 +49,16 @@ def is_before_end(at: str, end: str) -> Column:
     return F.col(end).isNull() | (F.col(at) < F.col(end))
 
 
-def with_machine(files: DataFrame, assignments: DataFrame) -> DataFrame:
+def with_machine(rows: DataFrame, assignments: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Add `log_ts` and the assignment under which each row's file began.
 
     Rows without an assignment are dropped and overlapping assignments give a row each. Where both sides
-    have a column, such as `project_name`, the assignment's is kept.
+    have a column, such as `project_name`, the assignment's is kept. `files` may list the names that occur.
     """
-    named = with_logger_and_start(files.drop(*assignments.columns))
-    return join_valid_at(named, assignments).drop("mac")
+    rows = rows.drop(*assignments.columns)
+    if files is not None:
+        return join_lookup(rows, with_machine(files.select("file_name").distinct(), assignments), ["file_name"])
+    return join_valid_at(with_logger_and_start(rows), assignments).drop("mac")
 
 
 def assigned_only(files: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -43,9 +43,22 @@ def as_published(
 
 
 def published_metrics(
-    samples: DataFrame, assignments: DataFrame, rings: DataFrame, data_year: int, ingest_ts: datetime | None = None
+    samples: DataFrame,
+    assignments: DataFrame,
+    rings: DataFrame,
+    data_year: int,
+    ingest_ts: datetime | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
-    """The timed samples of whole files with machine details, UTC time and the file's local time."""
+    """The timed samples of whole files with machine details, UTC time and the file's local time.
+
+    Given the `files` that the samples come from, each one's machine is looked up once rather than for every sample.
+    """
     zones = file_time_zones(samples, rings).withColumn("known_tz", known_zone("tz"))
-    zoned = join_lookup(samples.where(F.col("ats").isNotNull()), zones, ["file_name"], "left")
-    return as_published(with_machine(zoned, assignments), data_year, ingest_ts, "known_tz")
+    timed = samples.where(F.col("ats").isNotNull())
+    if files is None:
+        located = with_machine(join_lookup(timed, zones, ["file_name"], "left"), assignments)
+    else:
+        details = with_machine(files.select("file_name").distinct(), assignments).join(zones, "file_name", "left")
+        located = join_lookup(timed, details, ["file_name"])
+    return as_published(located, data_year, ingest_ts, "known_tz")

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from canlake import schemas
 from canlake.operators.decode import Fleet
 from canlake.operators.downsample import wide_schema
+from canlake.sources.served import ServedStore
 from canlake.sources.store import FileStore, Store
 from canlake.sources.tables import read_table
 
@@ -38,6 +39,7 @@ class Lake:
 
     Frames are Parquet and the other stores `table_format`. A folder for each log makes single logs easy
     to pick up by hand; a fleet with millions of short logs is better served with `folder_per_log` off.
+    With `publish_as` (`database.table`), the published store is plain Parquet under that name in the catalog.
     """
 
     spark: SparkSession
@@ -45,6 +47,7 @@ class Lake:
     table_format: str = "parquet"
     wide_signals: Sequence[str] = WIDE_SIGNALS
     folder_per_log: bool = True
+    publish_as: str | None = None
 
     @cached_property
     def frames(self) -> FileStore:
@@ -66,6 +69,10 @@ class Lake:
     def published(self) -> FileStore:
         """Samples with machine details and local time."""
         folders = ["project_name", "data_year"]
+        if self.publish_as:
+            database, _, table = self.publish_as.rpartition(".")
+            path = f"{self.root}/served"
+            return ServedStore(self.spark, path, schemas.PUBLISHED, folders, database=database or "default", table=table)
         return FileStore(self.spark, f"{self.root}/published", schemas.PUBLISHED, folders, self.table_format)
 
     @cached_property

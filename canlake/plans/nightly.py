@@ -1,23 +1,16 @@
 """The scheduled run that takes new logs through all four stages."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canlake.functions.times import whole_rate
 from canlake.operators.failures import FAILURE_TYPES
 from canlake.operators.machines import assigned_only
-from canlake.operators.worklist import RAW, present_in, stage_entries, waiting_logs
+from canlake.operators.worklist import present_in, waiting_logs
 from canlake.plans import stages
 from canlake.plans.lake import Lake, read_fleet
-from canlake.sources.logs import MAX_PATHS_PER_SCAN, LogFiles, LogTable
-from canlake.sources.store import FileStore
+from canlake.sources.logs import LogFiles, LogTable
 from canlake.sources.tables import read_table
-from canlake.workspace import checkpoint, checkpoint_counted
-
-# An unlimited run extracts a longer backlog in several loads, each of which Spark can plan as one scan.
-LOGS_PER_LOAD = MAX_PATHS_PER_SCAN // 4
+from canlake.workspace import checkpoint
 
 
 def run_nightly(
@@ -33,23 +26,17 @@ def run_nightly(
     """Extract, decode, downsample and publish the waiting logs, and report what became of each.
 
     `data_dir` holds the fleet's tables, the zone outlines and, unless a `listing` is given, the file listing.
-    At most `batch_size` logs are extracted (0: all). Every later stage takes whatever the store before it
-    holds and its own does not, so a run also completes what an interrupted one left behind.
+    At most `batch_size` logs are extracted (0: all). Every later stage takes whatever has changed in the store
+    before it, so a run also completes what an interrupted one left behind, and carries redeliveries downstream.
     """
-    spark, rate = lake.spark, whole_rate(rate)
+    spark, rate = lake.spark, stages.wide_rate(lake, rate)
     listing = read_table(spark, data_dir, "file_listing") if listing is None else checkpoint(listing)
     rings = read_table(spark, data_dir, "tz_rings")
     fleet = read_fleet(spark, data_dir)
-    raw_entries = stage_entries(listing, RAW)
-    everything = stages.Intake(retry_failed=retry_failed)
 
-    selected, waiting = checkpoint_counted(assigned_only(waiting_logs(listing), fleet.assignments))
-    for share in _dealt_out(selected, 1 if batch_size > 0 else math.ceil(waiting / LOGS_PER_LOAD)):
-        stages.extract(lake, share, logs, intake=stages.Intake(batch_size, retry_failed))
-    stages.decode(lake, _entries_of(lake.frames, raw_entries), lake.frames, fleet, everything)
-    decoded = checkpoint(_entries_of(lake.signals, raw_entries))
-    stages.downsample(lake, decoded, lake.signals, rate, everything)
-    stages.publish(lake, decoded, lake.signals, fleet.assignments, rings, data_year, everything)
+    selected = checkpoint(assigned_only(waiting_logs(listing), fleet.assignments))
+    stages.extract(lake, selected, logs, intake=stages.Intake(batch_size, retry_failed))
+    stages.update_downstream(lake, fleet, rings, data_year, rate, listing, retry_failed)
     return present_in(file_outcomes(lake), selected)
 
 
@@ -67,14 +54,3 @@ def file_outcomes(lake: Lake) -> DataFrame:
     first_empty = F.coalesce(*[F.when(F.col(name) == 0, stage) for name, stage in zip(stores, FAILURE_TYPES)])
     totals = counts.fillna(0).groupBy("file_name").agg(*[F.sum(name).alias(name) for name in stores])
     return totals.withColumn("failure_type", first_empty)
-
-
-def _dealt_out(entries: DataFrame, shares: int) -> list[DataFrame]:
-    """All entries in about equal shares, with those of one name together."""
-    share = F.pmod(F.xxhash64("file_name"), F.lit(shares))
-    return [entries.where(share == number) for number in range(shares)]
-
-
-def _entries_of(store: FileStore, raw_entries: DataFrame) -> DataFrame:
-    """A store's files with what the listing knows of them. A file goes on even if its raw log has been purged."""
-    return store.files().select("file_name").join(raw_entries, "file_name", "left")

@@ -1,12 +1,15 @@
 """The four stages: extract, decode, downsample and publish.
 
 A stage is offered listing entries (`file_name`, `project_name`, `data_year`, `size`) and works on those
-whose file it has neither stored nor failed on before. It appends one load, records the files that gave
-no rows, and returns the load, or `None` if there was nothing to do. Running it again is always safe.
+whose file it has neither stored nor failed on before. It appends a load, records the files that gave
+no rows, and returns the load, or `None` if there was nothing to do. `update_downstream` instead runs the last three
+on whatever has changed in the lake's own stores. Running either again is always safe.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +19,28 @@ from canlake.operators import failures
 from canlake.operators.clock import Clock, extract_frames
 from canlake.operators.decode import Fleet, decode_frames
 from canlake.operators.downsample import downsample_wide
-from canlake.operators.joins import join_lookup
+from canlake.operators.joins import only_listed
 from canlake.operators.publish import published_metrics
-from canlake.operators.worklist import absent_from, first_batch, present_in
+from canlake.operators.worklist import absent_from, present_in
 from canlake.plans.lake import Lake
-from canlake.sources.logs import LogFiles, LogTable
+from canlake.sources.logs import MAX_PATHS_PER_SCAN, LogFiles, LogTable
 from canlake.sources.store import FileStore, Load
-from canlake.workspace import checkpoint_counted
+from canlake.workspace import checkpoint, checkpoint_counted
 
-# The raw value only breaks ties, so that a large file without times is still cut into many ranges.
-SIGNAL_ORDER = ("file_name", "ats", "common_signal_name", "raw_value")
+SIGNAL_ORDER = ("file_name", "ats", "common_signal_name")
+
+# A longer backlog is extracted in several loads, so that a stop loses the work of one at most.
+LOGS_PER_LOAD = MAX_PATHS_PER_SCAN // 2
+
+Producer = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Intake:
-    """How many file names a stage takes on at once (0 or less: all), and whether it retries failed ones."""
+    """How many file names a stage takes on at once (0 or less: all), and whether it retries failed ones.
+
+    Untried files come first, in name order, and then those whose last failure lies longest ago.
+    """
 
     batch_size: int = 0
     retry_failed: bool = False
@@ -39,12 +49,13 @@ class Intake:
 def extract(
     lake: Lake, entries: DataFrame, logs: LogFiles | LogTable, clock: Clock = Clock(), intake: Intake = Intake()
 ) -> Load | None:
-    """Parse the logs at the entries' `path` into frames on absolute time."""
-
-    def frames_of(pending: DataFrame) -> DataFrame:
-        return extract_frames(logs.lines_of(pending), clock)
-
-    return _run_stage(lake, lake.frames, failures.EXTRACT, entries, intake, frames_of)
+    """Parse the logs at the entries' `path` into frames on absolute time. Of several loads, the last is returned."""
+    pending, count = _pending(lake, lake.frames, failures.EXTRACT, entries, intake)
+    load, shares = None, math.ceil(count / LOGS_PER_LOAD)
+    for number in range(shares):
+        share = pending.where(F.pmod(F.xxhash64("file_name"), F.lit(shares)) == number)
+        load = _append(lake, lake.frames, failures.EXTRACT, share, extract_frames(logs.lines_of(share), clock))
+    return load
 
 
 def extract_backlog(
@@ -54,7 +65,7 @@ def extract_backlog(
 
     Progress lives only in the stores, so after a stop the same call continues with the unfinished batch.
     """
-    loads = []
+    entries, loads = checkpoint(entries), []
     while load := extract(lake, entries, logs, clock, Intake(batch_size)):
         loads.append(load)
     return loads
@@ -64,23 +75,19 @@ def decode(
     lake: Lake, entries: DataFrame, frames: FileStore | DataFrame, fleet: Fleet, intake: Intake = Intake()
 ) -> Load | None:
     """Decode the entries' frames into samples, stored in order so that scans can skip by file and time."""
-
-    def samples_of(pending: DataFrame) -> DataFrame:
-        return decode_frames(_rows_of(frames, pending), fleet).orderBy(*SIGNAL_ORDER)
-
-    return _run_stage(lake, lake.signals, failures.PARSE, entries, intake, samples_of)
+    return _run_stage(lake, lake.signals, failures.PARSE, entries, intake, partial(ordered_samples, frames, fleet))
 
 
 def downsample(
     lake: Lake, entries: DataFrame, samples: FileStore | DataFrame, rate: float = 1, intake: Intake = Intake()
 ) -> Load | None:
-    """Reduce the entries' samples to the lake's wide table at `rate` Hz."""
-    rate = whole_rate(rate)
+    """Reduce the entries' samples to the lake's wide table at `rate` Hz.
 
-    def wide_rows_of(pending: DataFrame) -> DataFrame:
-        return downsample_wide(_rows_of(samples, pending), rate, lake.wide_signals)
-
-    return _run_stage(lake, lake.wide, failures.DOWNSAMPLE, entries, intake, wide_rows_of)
+    Entries that come from `downsample.first_times` spare the pass that finds each file's first bucket.
+    """
+    rate = wide_rate(lake, rate)
+    produce = partial(_wide_rows, lake, samples, rate)
+    return _run_stage(lake, lake.wide, failures.DOWNSAMPLE, entries, intake, produce, rate=rate)
 
 
 def publish(
@@ -93,48 +100,119 @@ def publish(
     intake: Intake = Intake(),
 ) -> Load | None:
     """Publish the entries' samples with machine details, UTC time and local time."""
+    produce = partial(_metrics, samples, assignments, rings, data_year)
+    return _run_stage(lake, lake.published, failures.PUBLISH, entries, intake, produce)
+
+
+def update_downstream(
+    lake: Lake,
+    fleet: Fleet,
+    rings: DataFrame,
+    data_year: int,
+    rate: float = 1,
+    listing: DataFrame | None = None,
+    retry_failed: bool = False,
+) -> None:
+    """Bring the signal, wide and published stores up to date with the frame store.
+
+    Each store notes the last load of the store before it that it reflects. Files that were added, replaced or
+    removed there since are done again, whole and in one step; all others stay untouched.
+    """
+    rate = wide_rate(lake, rate)
+    follow = partial(_follow, lake, listing, retry_failed)
+    follow(lake.frames, lake.signals, failures.PARSE, partial(ordered_samples, lake.frames, fleet))
+    follow(lake.signals, lake.wide, failures.DOWNSAMPLE, partial(_wide_rows, lake, lake.signals, rate), rate=rate)
+    metrics = partial(_metrics, lake.signals, fleet.assignments, rings, data_year)
+    follow(lake.signals, lake.published, failures.PUBLISH, metrics)
+
+
+def ordered_samples(frames: FileStore | DataFrame, fleet: Fleet, files: DataFrame) -> DataFrame:
+    """The samples of some files in `SIGNAL_ORDER`.
+
+    Ranges are drawn on the frames, so they are decoded only once. A file without times is spread over several ranges,
+    each of which is in order.
+    """
+    untimed = F.when(F.col("ats").isNull(), F.xxhash64("pgn", "sa", "cmd3", "b4", "b5"))
+    ranged = _rows_of(frames, files).repartitionByRange("file_name", "ats", untimed)
+    return decode_frames(ranged, fleet, files=files).sortWithinPartitions(*SIGNAL_ORDER)
+
+
+def wide_rate(lake: Lake, rate: float) -> int:
+    """The rate as a whole number. One that differs from that of the rows in the wide store is refused."""
+    rate = whole_rate(rate)
+    stored = lake.wide.notes().get("rate", rate)
+    if stored != rate:
+        raise ValueError(f"the wide table has {stored} rows per second, so rows at {rate} cannot be added")
+    return rate
 
-    def metrics_of(pending: DataFrame) -> DataFrame:
-        return published_metrics(_rows_of(samples, pending), assignments, rings, data_year)
 
-    return _run_stage(lake, lake.published, failures.PUBLISH, entries, intake, metrics_of)
+def unlisted_entries(files: DataFrame, data_year: int | None = None, listing: DataFrame | None = None) -> DataFrame:
+    """Entries for files that are known from their rows. What a `listing` has of their raw logs is filled in."""
+    entries = failures.with_origin(files.distinct(), listing)
+    return entries if data_year is None else entries.withColumn("data_year", F.lit(data_year))
 
 
-def unlisted_entries(files: DataFrame, data_year: int | None = None) -> DataFrame:
-    """Entries for files that are known from their rows rather than a listing, so lack project and size."""
-    return files.distinct().withColumns(
-        {
-            "project_name": F.lit(None).cast("string"),
-            "data_year": F.lit(data_year).cast("int"),
-            "size": F.lit(None).cast("bigint"),
-        }
-    )
+def _wide_rows(lake: Lake, samples: FileStore | DataFrame, rate: int, files: DataFrame) -> DataFrame:
+    firsts = files if "first_ats" in files.columns else None
+    return downsample_wide(_rows_of(samples, files), rate, lake.wide_signals, firsts)
+
+
+def _metrics(
+    samples: FileStore | DataFrame, assignments: DataFrame, rings: DataFrame, data_year: int, files: DataFrame
+) -> DataFrame:
+    return published_metrics(_rows_of(samples, files), assignments, rings, data_year, files=files)
 
 
 def _run_stage(
-    lake: Lake,
-    target: FileStore,
-    failure_type: str,
-    entries: DataFrame,
-    intake: Intake,
-    produce: Callable[[DataFrame], DataFrame],
+    lake: Lake, target: FileStore, failure_type: str, entries: DataFrame, intake: Intake, produce: Producer, **notes
 ) -> Load | None:
-    settled = target.files().select("file_name")
-    if not intake.retry_failed:
-        settled = settled.union(lake.failures.read().where(F.col("failure_type") == failure_type).select("file_name"))
-    pending = absent_from(entries, settled)
+    pending, count = _pending(lake, target, failure_type, entries, intake)
+    return _append(lake, target, failure_type, pending, produce(pending), **notes) if count else None
+
+
+def _pending(
+    lake: Lake, target: FileStore, failure_type: str, entries: DataFrame, intake: Intake
+) -> tuple[DataFrame, int]:
+    failed = lake.failures.read().where(F.col("failure_type") == failure_type)
+    pending = absent_from(absent_from(entries, target.files()), None if intake.retry_failed else failed)
     if intake.batch_size > 0:
         # Entries that share a name form one log, so batches are cut between names.
-        pending = present_in(entries, first_batch(pending.select("file_name").distinct(), intake.batch_size))
-    pending, count = checkpoint_counted(pending)
-    if not count:
-        return None
-    load = target.append(produce(pending))
-    lake.failures.append(failures.as_failures(absent_from(pending, target.files(load)), failure_type))
+        attempts = failed.groupBy("file_name").agg(F.max("ingest_ts").alias("last_attempt"))
+        names = pending.select("file_name").distinct().join(attempts, "file_name", "left")
+        pending = present_in(entries, names.orderBy("last_attempt", "file_name").limit(intake.batch_size))
+    return checkpoint_counted(pending)
+
+
+def _append(lake: Lake, target: FileStore, failure_type: str, entries: DataFrame, rows: DataFrame, **notes) -> Load:
+    load = target.append(rows, **notes)
+    lake.failures.append(failures.as_failures(absent_from(entries, target.files(load)), failure_type))
     return load
 
 
+def _follow(
+    lake: Lake,
+    listing: DataFrame | None,
+    retry_failed: bool,
+    source: FileStore,
+    target: FileStore,
+    failure_type: str,
+    produce: Producer,
+    **notes,
+) -> None:
+    newest, reflected = source.last_load(), target.notes().get("source_load", 0)
+    if reflected < newest or retry_failed:
+        stale = source.changed_since(reflected)
+        if retry_failed:
+            stale = stale.union(absent_from(source.files().select("file_name"), target.files())).distinct()
+        stale = checkpoint(stale)
+        target.replace_files(produce(stale), cleared=stale, source_load=newest, **notes)
+    # The ledger keeps its own place, so a stop between the two writes loses no failure.
+    recorded = 0 if retry_failed else lake.failures.notes().get(failure_type, 0)
+    if recorded < newest:
+        lost = absent_from(present_in(source.changed_since(recorded), source.files()), target.files())
+        rows = failures.as_failures(failures.with_origin(lost, listing), failure_type)
+        lake.failures.append(rows, **{failure_type: newest})
+
+
 def _rows_of(source: FileStore | DataFrame, files: DataFrame) -> DataFrame:
-    if isinstance(source, FileStore):
-        return source.read_files(files)
-    return join_lookup(source, files.select("file_name"), ["file_name"], "semi")
+    return source.read_files(files) if isinstance(source, FileStore) else only_listed(source, files, "file_name")

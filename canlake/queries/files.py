@@ -1,13 +1,12 @@
 """Queries on the flow of files."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from canlake.analytics import file_audit
 from canlake.operators import worklist
 from canlake.operators.machines import with_logger_and_start, with_machine
-from canlake.sources.tables import catalog_values, read_table
+from canlake.schemas import PUBLISHED
+from canlake.sources.tables import catalog_values, read_table, register_table, table_name_for
 
 
 def file_names_from_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +46,13 @@ def select_files_to_process(
 
 
 def published_file_names(
-    spark: SparkSession, data_dir: str, project_name: str = "grain", data_year: int = 2024
+    spark: SparkSession, data_dir: str, project_name: str = "grain", data_year: int = 2024, column: str = "file_name"
 ) -> DataFrame:
     """The files that the published table, looked up in the catalog, holds for one project and year."""
-    table = f"published_metrics_{uuid.uuid4().hex}"
-    read_table(spark, data_dir, "published_metrics").createTempView(table)
-    return catalog_values(spark, table, project_name, data_year, "file_name")
+    folder = f"{data_dir}/published_metrics.parquet"
+    table = table_name_for("published_metrics", folder)
+    register_table(spark, table, folder, PUBLISHED)
+    return catalog_values(spark, table, project_name, data_year, column)
 
 
 def file_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:

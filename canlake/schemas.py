@@ -138,6 +138,10 @@ DICTIONARY = schema_of(
     downsample_mode=STRING,
 )
 
+DICTIONARY_HISTORY = T.StructType(
+    [*schema_of(revision_id=BIGINT, definition_id=BIGINT, changed_at=TIMESTAMP, is_deleted=BOOLEAN), *DICTIONARY]
+)
+
 ZONE_RINGS = schema_of(
     ring_id=BIGINT, tz=STRING, is_hole=BOOLEAN, points=T.ArrayType(schema_of(lon=DOUBLE, lat=DOUBLE))
 )
@@ -145,6 +149,7 @@ ZONE_RINGS = schema_of(
 TABLES = {
     "asc_lines": LOG_LINES,
     "can_frames": FRAMES,
+    "diagnostic_frames": FRAMES,
     "signal_values": SIGNALS,
     "published_metrics": PUBLISHED,
     "file_listing": LISTING,
@@ -153,5 +158,6 @@ TABLES = {
     "logger_assignments": ASSIGNMENTS,
     "bus_aliases": BUS_ALIASES,
     "signal_dictionary": DICTIONARY,
+    "dictionary_history": DICTIONARY_HISTORY,
     "tz_rings": ZONE_RINGS,
 }

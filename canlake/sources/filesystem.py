@@ -1,23 +1,94 @@
-"""The few file operations that stores need, on whichever file system Spark is configured for."""
+"""File operations on whichever file system Spark is configured for: through Hadoop for jobs, through Arrow in tasks."""
 
+import os
+import uuid
+from dataclasses import dataclass
+from urllib.parse import urlsplit
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a small bookkeeping folder; none if it does not exist."""
-    system, path = resolve(spark, folder)
-    if not system.exists(path):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(path)]
 
+@dataclass(frozen=True)
+class Locations:
+    """Opens paths inside tasks. A path without a scheme means what it means to Spark, not the executor's own disk."""
 
-def create_marker(spark: SparkSession, file: str) -> None:
-    """Create an empty file, and fail if it exists already."""
-    system, path = resolve(spark, file)
-    system.create(path, False).close()
+    working_folder: str
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Locations":
+        """The locations of a session, whose default file system may be HDFS or an object store."""
+        return cls(resolve(spark, ".")[0].getWorkingDirectory().toString())
+
+    def qualified(self, location: str) -> str:
+        """A path or Hadoop-style URI as `scheme://authority/path`."""
+        if location.startswith("file:"):
+            return "file://" + os.path.abspath(location.removeprefix("file:").removeprefix("//"))
+        if "://" in location and not location.startswith("/"):
+            return location
+        if not location.startswith("/"):
+            return self.qualified(f"{self.working_folder}/{location}")
+        default = urlsplit(self.working_folder)
+        return f"{default.scheme}://{default.netloc}{location}"
+
+    def open(self, location: str) -> tuple[fs.FileSystem, str]:
+        """The Arrow file system of a location, and the path within it."""
+        scheme, _, rest = self.qualified(location).partition("://")
+        if scheme == "file":
+            return fs.LocalFileSystem(), os.path.abspath(rest)
+        authority, _, path = rest.partition("/")
+        host = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+        if host not in _connections:
+            _connections[host] = fs.FileSystem.from_uri(host)
+        system, base = _connections[host]
+        return system, f"{base.rstrip('/')}/{path}"
 
 
 def resolve(spark: SparkSession, location: str):
     """Hadoop's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder."""
+    system, path = resolve(spark, location)
+    return system.exists(path)
+
+
+def read_small_file(spark: SparkSession, file: str) -> str:
+    """The whole text of a bookkeeping file."""
+    system, path = resolve(spark, file)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_small_file(spark: SparkSession, file: str, text: str) -> None:
+    """Create a bookkeeping file, which appears whole or not at all. Fail if it exists already."""
+    system, path = resolve(spark, file)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if system.exists(path) or not system.rename(draft, path):
+        raise FileExistsError(f"{file} was created by another writer")
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the part files under one folder to the same places under another. A repeated call moves the rest."""
+    system, folder = resolve(spark, source)
+    prefix, listing, files = system.makeQualified(folder).toString(), system.listFiles(folder, True), []
+    while listing.hasNext():
+        files.append(listing.next().getPath())
+    for file in files:
+        if file.getName().startswith("part-"):
+            _, moved = resolve(spark, target + file.toString().removeprefix(prefix))
+            if not (system.mkdirs(moved.getParent()) and system.rename(file, moved)):
+                raise OSError(f"could not move {file.toString()} to {target}")

@@ -1,5 +1,6 @@
-"""Listings of the folders in which logs and per-file outputs lie."""
+"""Listings of the folders in which logs and per-file outputs lie. The executors do the listing, and open no file."""
 
+import itertools
 import os
 from collections.abc import Iterator, Sequence
 
@@ -9,24 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canlake.operators.worklist import RAW, with_file_name, without_markers
+from canlake.sources.filesystem import Locations
+from canlake.workspace import checkpoint_measured
 
-_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+ENTRIES = "path string, size bigint"
+ENTRIES_PER_BATCH = 10_000
 
 
 def list_folders(folders: DataFrame, root: str = "") -> DataFrame:
     """`path`, `file_name` and `size` of the entries directly in each `folder`, without markers.
 
     Subfolders are listed with a closing slash and size 0, and a folder that does not exist is empty.
-    `root` is put in front of the folders and left out of the paths. The executors do the listing, and
-    no file is opened.
+    `root` is put in front of the folders and left out of the paths. Names leave a task in bounded batches. Where
+    each size takes a request of its own, as on mounted disks, those requests are spread over all tasks.
     """
+    locations = Locations.of(folders.sparkSession)
 
     def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                yield _list_folder(root, folder.rstrip("/"))
+        listed = (folder.rstrip("/") for batch in batches for folder in batch["folder"].to_pylist())
+        return _batches(
+            (f"{folder}/{name}", size) for folder in listed for name, size in _children(*locations.open(f"{root}{folder}/"))
+        )
 
-    entries = spread(folders, "folder").mapInArrow(entries_of, "path string, size bigint")
+    entries = with_sizes(spread(folders.select("folder"), "folder").distinct().mapInArrow(entries_of, ENTRIES), root)
     return without_markers(with_file_name(entries)).select("path", "file_name", "size")
 
 
@@ -35,6 +41,25 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return list_folders(_column_of(spark, "folder", [folder]))
 
 
+def files_under(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """`path` and `size` of the given files and of all files anywhere under the given folders, whatever their names."""
+    locations, given = Locations.of(spark), {}
+    for path in paths:
+        system, location = locations.open(path)
+        entry = system.get_file_info(location)
+        if entry.type == fs.FileType.NotFound:
+            raise FileNotFoundError(locations.qualified(path))
+        given[path if entry.is_file else path.rstrip("/") + "/"] = entry.size or 0
+    is_folder = F.col("path").endswith("/")
+    level, folders = spark.createDataFrame(pa.table(_batch(given.items()))), any(path.endswith("/") for path in given)
+    files = level.where(~is_folder)
+    while folders:
+        level = list_folders(level.where(is_folder).select(F.col("path").alias("folder"))).drop("file_name")
+        level, folders = checkpoint_measured(level, F.count_if(is_folder))
+        files = files.union(level.where(~is_folder))
+    return files
+
+
 def landing_listing(spark: SparkSession, folders: Sequence[str], project_name: str, data_year: int) -> DataFrame:
     """What lies in the folders to which a project's loggers upload, as raw entries of a file listing."""
     origin = {"stage": RAW, "project_name": project_name, "data_year": data_year}
@@ -43,15 +68,24 @@ def landing_listing(spark: SparkSession, folders: Sequence[str], project_name: s
 
 
 def existing_files(entries: DataFrame, root: str = "") -> DataFrame:
-    """The `path` of the entries that are files under `root` right now, as checked by the executors."""
+    """The `path` and present `size` of the entries that are files under `root` right now."""
+    return with_sizes(entries.select("path", F.lit(None).cast("bigint").alias("size")).distinct(), root)
+
 
-    def keep_existing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def with_sizes(entries: DataFrame, root: str = "") -> DataFrame:
+    """Look up each `size` that is null, and drop the entry if its `path` turns out to be no file."""
+    locations = Locations.of(entries.sparkSession)
+
+    def size_of(path: str) -> int | None:
+        system, location = locations.open(root + path)
+        return system.get_file_info(location).size
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            opened = (open_location(root + path) for path in batch["path"].to_pylist())
-            is_file = [system.get_file_info(location).is_file for system, location in opened]
-            yield batch.filter(pa.array(is_file, pa.bool_()))
+            known = zip(batch["path"].to_pylist(), batch["size"].to_pylist())
+            yield _batch([(path, size_of(path) if size is None else size) for path, size in known]).drop_null()
 
-    return spread(entries, "path").mapInArrow(keep_existing, "path string")
+    return spread(entries, "path").mapInArrow(complete, ENTRIES)
 
 
 def name_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -59,31 +93,27 @@ def name_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return with_file_name(_column_of(spark, "path", paths))
 
 
-def open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a path or Hadoop-style URI, and the path within it."""
-    scheme, separator, rest = location.partition("://")
-    if not separator or scheme == "file":
-        return fs.LocalFileSystem(), os.path.abspath(rest or location.removeprefix("file:"))
-    authority, _, path = rest.partition("/")
-    host = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-    if host not in _connections:
-        _connections[host] = fs.FileSystem.from_uri(host)
-    system, base = _connections[host]
-    return system, f"{base.rstrip('/')}/{path}"
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows dealt over all cores. They are few bytes, but each costs a request."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
+def _children(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    if not isinstance(system, fs.LocalFileSystem):
+        for entry in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield (entry.base_name, entry.size) if entry.is_file else (f"{entry.base_name}/", 0)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            yield from ((f"{entry.name}/", 0) if entry.is_dir() else (entry.name, None) for entry in entries)
 
 
-def spread(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct values of a column over all cores. They are few bytes, but each costs a request."""
-    return rows.select(column).repartition(rows.sparkSession.sparkContext.defaultParallelism, column).distinct()
+def _batches(entries: Iterator[tuple[str, int | None]]) -> Iterator[pa.RecordBatch]:
+    while some := list(itertools.islice(entries, ENTRIES_PER_BATCH)):
+        yield _batch(some)
 
 
-def _list_folder(root: str, folder: str) -> pa.RecordBatch:
-    system, location = open_location(f"{root}{folder}/")
-    paths, sizes = [], []
-    for entry in system.get_file_info(fs.FileSelector(location, allow_not_found=True)):
-        is_folder = entry.type == fs.FileType.Directory
-        paths.append(f"{folder}/{entry.base_name}{'/' if is_folder else ''}")
-        sizes.append(0 if is_folder else entry.size)
+def _batch(entries) -> pa.RecordBatch:
+    paths, sizes = [path for path, _ in entries], [size for _, size in entries]
     return pa.record_batch({"path": pa.array(paths, pa.string()), "size": pa.array(sizes, pa.int64())})
 
 

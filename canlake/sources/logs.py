@@ -1,70 +1,74 @@
 """Raw ASC logs as text files."""
 
-import io
-import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canlake.operators.joins import join_lookup
-from canlake.operators.values import distinct_values
+from canlake.operators.joins import only_listed
 from canlake.schemas import STRING, schema_of
-from canlake.sources.listing import existing_files, name_paths, open_location, spread
-from canlake.sources.tables import arrivals_reader, empty_table
+from canlake.sources.listing import existing_files, files_under
+from canlake.sources.tables import empty_table
+from canlake.sources.text_files import read_lines
+from canlake.workspace import checkpoint, checkpoint_measured
 
 TAGGED_LINES = schema_of(path=STRING, value=STRING)
 
-# Spark plans a scan from a list of paths held in memory, so a longer backlog has to be taken in several loads.
-MAX_PATHS_PER_SCAN = 1_000_000
+# Spark plans a scan from a list of paths held in memory. More files than this are planned by the executors instead.
+MAX_PATHS_PER_SCAN = 250_000
 
-# Spark skips a name that begins with `_` or `.`, and fails on one with a colon.
-_AWKWARD_NAME = re.compile(r"[_.]|.*:", re.DOTALL)
-_CHARACTERS_PER_BATCH = 1 << 20
+# Spark's text source skips a name that begins with `_` or `.`, and fails on a path with a colon.
+_AWKWARD_PATH = r"(?s)(\A|/)[_.][^/]*\z|/.*:"
 
 
 def read_log_lines(spark: SparkSession, paths: Sequence[str], line_end: str | None = None) -> DataFrame:
-    """The lines (`path`, `value`) of the given files or folders. Large files are split among tasks.
+    """The lines (`path`, `value`) of the given files and of all files under the given folders.
 
     Paths are taken literally, not as patterns. Lines end at LF, CR or CR LF unless `line_end` is given.
     """
-    if not paths:
-        return empty_table(spark, TAGGED_LINES)
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    return _tagged(spark.read.text(literal_paths, lineSep=line_end))
-
-
-def stream_log_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, line_end: str | None = None
-) -> DataFrame:
-    """The lines of all files that arrive anywhere under a folder. A file is never split across batches."""
-    return _tagged(arrivals_reader(spark, files_per_batch).text(folder, lineSep=line_end))
+    return LogFiles(line_end=line_end).lines_of(files_under(spark, paths))
 
 
 @dataclass(frozen=True)
 class LogFiles:
-    """Logs that are text files. `root` is put in front of the paths that a listing gives.
-
-    With `skip_missing`, a log that was purged since it was listed gives no lines instead of an error.
-    """
+    """Logs that are text files. `root` is put in front of the paths that a listing gives."""
 
     root: str = ""
     line_end: str | None = None
-    skip_missing: bool = True
 
     def lines_of(self, entries: DataFrame) -> DataFrame:
-        """The lines of the logs at the entries' `path`, each log read once."""
-        readable = existing_files(entries, self.root) if self.skip_missing else entries
-        paths = distinct_values(readable, "path", at_most=MAX_PATHS_PER_SCAN)
-        return self._read(entries.sparkSession, [self.root + path for path in paths])
-
-    def _read(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
-        awkward = {file for file in files if _AWKWARD_NAME.match(posixpath.basename(file))}
-        lines = read_log_lines(spark, [file for file in files if file not in awkward], self.line_end)
-        return lines.union(_read_with_arrow(spark, sorted(awkward), self.line_end)) if awkward else lines
+        """The lines of the logs at the entries' `path`, each log read once, however many and however named.
+
+        Large files are split among tasks. A log that was purged since it was listed gives no lines.
+        """
+        is_awkward = F.concat(F.lit(self.root), "path").rlike(_AWKWARD_PATH)
+        counts = F.struct(F.count_if(~is_awkward), F.count_if(is_awkward))
+        paths, (plain, awkward) = checkpoint_measured(entries.select("path").distinct(), counts)
+        if plain > MAX_PATHS_PER_SCAN:
+            return self._read_in_blocks(paths)
+        try:
+            lines = self._scan(paths.where(~is_awkward))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            lines = self._scan(existing_files(paths.where(~is_awkward), self.root))
+        return lines.union(self._read_in_blocks(paths.where(is_awkward))) if awkward else lines
+
+    def _scan(self, files: DataFrame) -> DataFrame:
+        paths = files.select("path").toArrow()["path"].to_pylist()
+        if not paths:
+            return empty_table(files.sparkSession, TAGGED_LINES)
+        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", self.root + path) for path in paths]
+        # Spark reports a URI. Its escapes are undone, but in a URI a plus sign does not stand for a blank.
+        uri = F.col("_metadata.file_path")
+        path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+        return files.sparkSession.read.text(literal_paths, lineSep=self.line_end).select(path.alias("path"), "value")
+
+    def _read_in_blocks(self, paths: DataFrame) -> DataFrame:
+        return read_lines(checkpoint(existing_files(paths, self.root)), self.root, self.line_end)
 
 
 @dataclass(frozen=True)
@@ -75,25 +79,4 @@ class LogTable:
 
     def lines_of(self, entries: DataFrame) -> DataFrame:
         """The lines of the logs at the entries' `path`, each log read once."""
-        return join_lookup(self.lines, entries.select("path"), ["path"], "semi")
-
-
-def _read_with_arrow(spark: SparkSession, files: Sequence[str], line_end: str | None) -> DataFrame:
-    """The lines of the rare files that Spark's text source cannot read. Each streams through a task, unsplit."""
-
-    def lines_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            system, location = open_location(path)
-            with io.TextIOWrapper(system.open_input_stream(location), "utf-8-sig", "replace", line_end) as text:
-                while lines := text.readlines(_CHARACTERS_PER_BATCH):
-                    values = [line.removesuffix(line_end or "\n") for line in lines]
-                    yield pa.record_batch({"path": [path] * len(values), "value": values})
-
-    return spread(name_paths(spark, files), "path").mapInArrow(lines_in, TAGGED_LINES)
-
-
-def _tagged(text: DataFrame) -> DataFrame:
-    # Spark reports a URI. Its escapes are undone, but in a URI a plus sign does not stand for a blank.
-    uri = F.col("_metadata.file_path")
-    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    return text.select(path.alias("path"), "value")
+        return only_listed(self.lines, entries, "path")

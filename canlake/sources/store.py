@@ -1,17 +1,19 @@
 """Tables that jobs add to, laid out so that a run can stop at any moment.
 
 Every write is a numbered load: an ordinary Spark output in a folder of its own, which counts only once
-a marker says that it is finished.
+a snapshot says that it is finished.
 
-    <path>/load_no=7/project_name=grain/data_year=2024/part-....parquet
-    <path>/_markers/7.added
+    <path>/_loads/load_no=7/project_name=grain/data_year=2024/part-....parquet
+    <path>/_snapshots/14.json
 
-So half-written output is never read, a replacement appears all at once, and nothing is ever deleted.
-Superseded and unfinished loads stay until the owner of the lake removes them; `obsolete_folders` names them.
+So half-written output is never read, a replacement appears all at once, and nothing is ever deleted. Superseded
+and unfinished loads stay until the owner of the lake removes them; `obsolete_folders` names them. The underscore
+keeps a plain Parquet reader from adding them all up; `served.ServedStore` is the store for such readers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,40 +21,49 @@ from pyspark.sql.types import StructField, StructType
 
 from canlake.functions.columns import quoted
 from canlake.functions.numeric import LEAST_BIGINT
-from canlake.operators.joins import join_lookup
-from canlake.schemas import BIGINT, INT, LOAD, STRING, schema_of
-from canlake.sources.filesystem import child_names, create_marker
+from canlake.operators.joins import join_lookup, only_listed
+from canlake.schemas import BIGINT, BOOLEAN, INT, LOAD, schema_of
+from canlake.sources.snapshots import Snapshots
 from canlake.sources.tables import empty_table, write_table
 from canlake.workspace import checkpoint_measured
 
-# How a finished load relates to the earlier ones. A started load has only claimed its number.
-STARTED, ADDED, REPLACED, FULL = "started", "added", "replaced", "full"
+# How a load relates to the earlier ones.
+ADDED, REPLACED, FULL = "added", "replaced", "full"
 
-# Formats that keep one log for the whole table. There the load is a partition column of that table.
+# Formats that keep one log for the whole table. There the load is a partition column of `<path>/table`.
 LOGGED_FORMATS = {"delta"}
 
-FILE_EXTENTS = schema_of(file_name=STRING, rows=BIGINT, earliest=BIGINT, latest=BIGINT)
+PART_COLUMNS = schema_of(rows=BIGINT, earliest=BIGINT, latest=BIGINT, **{LOAD: INT}, replaces=BOOLEAN)
+# So many index segments of one size are folded into one of the next size.
+INDEX_FAN_IN = 8
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Load:
-    """One finished write. `token` identifies the input of a write that may be attempted again."""
+    """One write, and what is recorded with it when it finishes."""
 
     number: int
-    kind: str
-    token: str = ""
+    kind: str = field(default=ADDED, compare=False)
+    token: str = field(default="", compare=False)
+    notes: Mapping = field(default_factory=dict, compare=False)
+    cleared: DataFrame | None = field(default=None, compare=False)
+    """Keys whose earlier rows go even if the load has none for them."""
+    adopted: str = field(default="", compare=False)
 
 
 @dataclass
 class Store:
-    """A table that is appended to or overwritten, one load at a time, by one writer at a time."""
+    """A table that is appended to or overwritten, one load at a time, by one writer at a time.
+
+    Text columns in `partition_by` must not be null. Further keyword arguments of a write are kept as `notes`.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
     table_format: str = "parquet"
-    _last_scan: tuple[list[Load], DataFrame] | None = field(default=None, init=False, repr=False, compare=False)
+    _last_scan: tuple[list[int], DataFrame] | None = field(default=None, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
@@ -60,186 +71,265 @@ class Store:
 
     def read_load(self, load: Load | None) -> DataFrame:
         """The rows of one load."""
-        return self._own_columns(self._scan([load] if load else []))
+        return self._own_columns(self._scan([load.number] if load else []))
 
-    def append(self, rows: DataFrame, token: str = "") -> Load:
-        """Add rows. If a load with the same non-empty `token` is finished already, nothing is written."""
-        return self._write(rows, ADDED, token)
+    def append(self, rows: DataFrame, token: str = "", **notes) -> Load:
+        """Add rows. A write that repeats the latest non-empty `token` is taken for a retry, and writes nothing."""
+        return self._write(rows, ADDED, token, notes)
 
-    def overwrite(self, rows: DataFrame, token: str = "") -> Load:
+    def overwrite(self, rows: DataFrame, token: str = "", **notes) -> Load:
         """Replace all rows. The new rows may be derived from the current ones."""
-        return self._write(rows, FULL, token)
+        return self._write(rows, FULL, token, notes)
+
+    def adopt(self, folder: str) -> Load:
+        """Count the data files anywhere under another program's folder as a load, once, without touching them."""
+        known = self._snapshots.latest().adopted
+        if folder in known:
+            return Load(known[folder])
+        load = Load(self._claim(), adopted=folder)
+        self.finish(load)
+        return load
 
-    def loads(self) -> list[Load]:
-        """The loads that make up the table, oldest first."""
-        finished = [load for load in self._markers() if load.kind != STARTED]
-        since = max((load.number for load in finished if load.kind == FULL), default=0)
-        return [load for load in finished if load.number >= since]
+    def loads(self) -> list[int]:
+        """The numbers of the loads that make up the table, oldest first."""
+        state = self._snapshots.latest()
+        return sorted(set(range(state.first, state.last + 1)).difference(state.abandoned))
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders of loads that were overwritten or abandoned, which the owner of the lake may remove."""
-        in_use = {load.number for load in self.loads()}
-        claimed = [load for load in self._markers() if load.kind == STARTED and load.number < max(in_use, default=0)]
-        return [_folder(self.path, load) for load in claimed if load.number not in in_use]
+    def last_load(self) -> int:
+        """The number of the latest finished load, or 0."""
+        return self._snapshots.latest().last
+
+    def notes(self) -> Mapping:
+        """What finished writes have noted, the later over the earlier."""
+        return self._snapshots.latest().notes
 
     def has_finished(self, token: str) -> bool:
-        """Whether a load with this token was ever finished."""
-        return any(load.token == token for load in self._markers())
+        """Whether the latest load that had a token had this one."""
+        return token in self._snapshots.latest().tokens
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of loads that were superseded or abandoned, which the owner of the lake may remove."""
+        spared = {*self._loads_in_use(), *self._snapshots.latest().adopted.values()}
+        return [self._folder(number) for number in range(1, self.last_load()) if number not in spared]
 
     def finish(self, load: Load) -> None:
         """Make a written load visible."""
-        self._mark(load)
-
-    def _write(self, rows: DataFrame, kind: str, token: str) -> Load:
-        markers = self._markers()
-        for load in markers:
-            if token and load.token == token:
-                return load
-        load = Load(markers[-1].number + 1 if markers else 1, kind, token)
-        self._mark(Load(load.number, STARTED))
-        rows = self._own_columns(rows).to(self.schema)
-        if self.table_format in LOGGED_FORMATS:
-            numbered = rows.withColumn(LOAD, F.lit(load.number))
-            write_table(numbered, self.path, [LOAD, *self.partition_by], "append", self.table_format)
-        else:
-            write_table(rows, _folder(self.path, load), list(self.partition_by), "errorifexists", self.table_format)
+        state = self._snapshots.latest()
+        first = load.number if load.kind == FULL or not state.last else state.first
+        self._snapshots.advance(
+            first=first,
+            last=load.number,
+            abandoned=[number for number in (*state.abandoned, *range(state.last + 1, load.number)) if number > first],
+            last_replacing=load.number if load.kind == REPLACED else state.last_replacing,
+            tokens={load.token: load.number} if load.token else state.tokens,
+            adopted=state.adopted | ({load.adopted: load.number} if load.adopted else {}),
+            notes=state.notes | load.notes,
+        )
+
+    @cached_property
+    def _snapshots(self) -> Snapshots:
+        return Snapshots(self.spark, f"{self.path}/_snapshots")
+
+    def _claim(self) -> int:
+        number = self._snapshots.latest().claimed + 1
+        self._snapshots.advance(claimed=number)
+        return number
+
+    def _write(self, rows: DataFrame, kind: str, token: str, notes: Mapping, cleared: DataFrame | None = None) -> Load:
+        if token and self.has_finished(token):
+            return Load(self._snapshots.latest().tokens[token])
+        load = Load(self._claim(), kind, token, notes, cleared)
+        self._write_rows(self._own_columns(rows).to(self.schema), load)
         self.finish(load)
         return load
 
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
+    def _write_rows(self, rows: DataFrame, load: Load) -> None:
+        if self.table_format in LOGGED_FORMATS:
+            numbered, mode = rows.withColumn(LOAD, F.lit(load.number)), "overwrite" if load.kind == FULL else "append"
+            write_table(numbered, f"{self.path}/table", [LOAD, *self.partition_by], mode, self.table_format)
+        else:
+            write_table(rows, self._folder(load.number), list(self.partition_by), "errorifexists", self.table_format)
+
+    def _scan(self, loads: list[int]) -> DataFrame:
         """The rows of some loads, each with its load number."""
         if loads and self.table_format in LOGGED_FORMATS:
-            table = self.spark.read.load(self.path, format=self.table_format)
-            return table.where(F.col(LOAD).isin([load.number for load in loads]))
+            return self.spark.read.load(f"{self.path}/table", format=self.table_format).where(F.col(LOAD).isin(loads))
         # Written loads never change, so their folders need not be listed again for the next step of a job.
-        if not self._last_scan or self._last_scan[0] != list(loads):
-            self._last_scan = list(loads), _scan_folders(self.spark, self.path, loads, self.schema, self.table_format)
+        if not self._last_scan or self._last_scan[0] != loads:
+            adopted = {number: folder for folder, number in self._snapshots.latest().adopted.items() if number in loads}
+            rows = self._scan_own([number for number in loads if number not in adopted])
+            for number, folder in adopted.items():
+                rows = rows.unionByName(self._scan_adopted(folder).withColumn(LOAD, F.lit(number)))
+            self._last_scan = loads, rows
         return self._last_scan[1]
 
+    def _scan_own(self, loads: list[int]) -> DataFrame:
+        numbered = StructType([*self.schema.fields, StructField(LOAD, INT)])
+        if not loads:
+            return empty_table(self.spark, numbered)
+        folders, base = list(map(self._folder, loads)), f"{self.path}/_loads"
+        rows = self.spark.read.load(folders, format=self.table_format, schema=numbered, basePath=base)
+        # Spark gives an empty text the folder of null.
+        return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
+
+    def _scan_adopted(self, folder: str) -> DataFrame:
+        return self.spark.read.load(folder, format=self.table_format, schema=self.schema, recursiveFileLookup=True)
+
+    def _loads_in_use(self) -> list[int]:
+        return self.loads()
+
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.schema.names))
 
-    def _markers(self) -> list[Load]:
-        parts = (name.split(".", 2) for name in child_names(self.spark, f"{self.path}/_markers"))
-        return sorted(Load(int(number), *rest) for number, *rest in parts)
-
-    def _mark(self, load: Load) -> None:
-        name = ".".join(filter(None, [str(load.number), load.kind, load.token]))
-        create_marker(self.spark, f"{self.path}/_markers/{name}")
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/_loads/{LOAD}={number}"
 
 
-@dataclass
-class FileStore(Store):
-    """A store whose rows belong to log files.
+@dataclass(kw_only=True)
+class KeyedStore(Store):
+    """A store whose rows can be replaced by key. An update writes only the keys that it changes.
 
-    Each load also records how many rows it holds of which `file_name` and, if the store has a `time` column,
-    from when to when. A job can therefore tell what the store holds, and which loads it has to open, without
-    scanning years of data.
+    An index has a part for each load and key: its rows and, if the store has a `time` column, from when to when.
+    Readers learn from it which loads to open and which rows to skip, without shuffling the table. The index is
+    folded like the digits of a counter, so a million loads have at most 49 segments.
     """
 
+    keys: Sequence[str]
     time: str | None = None
 
     def read(self) -> DataFrame:
-        loads = self.loads()
-        if all(load.kind != REPLACED for load in loads):
-            return self._own_columns(self._scan(loads))
-        return self._read_parts(self._parts(loads), loads)
+        state = self._snapshots.latest()
+        return self._read_parts(self._parts()) if state.last_replacing > state.first else super().read()
 
-    def read_files(self, files: DataFrame) -> DataFrame:
-        """The rows of the files named in `files`, read from just the loads that hold them."""
-        return self._read_wanted(files.select("file_name").distinct(), F.lit(True))
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose first key column has a value that `wanted` has, from just the loads that hold them."""
+        return self._read_wanted(wanted, F.lit(True))
 
     def read_overlapping(self, rows: DataFrame) -> DataFrame:
-        """Like `read_files`, without the loads whose stretch of a file lies wholly before or after that in `rows`.
+        """Like `read_keys`, without the loads whose stretches of time lie wholly before or after those in `rows`.
 
         So a stream that follows one long file does not read all of it again for every batch.
         """
         overlaps = F.expr("stored.earliest <= wanted.latest AND wanted.earliest <= stored.latest")
         return self._read_wanted(self._extents(rows), overlaps)
 
-    def files(self, load: Load | None = None) -> DataFrame:
-        """`file_name` and number of `rows` of the files in the store, or in one of its loads."""
-        if load:
-            return self._parts([load]).select("file_name", "rows")
-        return self._parts(self.loads()).groupBy("file_name").agg(F.sum("rows").alias("rows"))
+    def upsert(self, rows: DataFrame, token: str = "", cleared: DataFrame | None = None, **notes) -> Load:
+        """Add rows in place of everything that the store holds of their keys and of the keys in `cleared`."""
+        if not self._has_plain_readers:
+            return self._write(rows, REPLACED, token, notes, cleared)
+        changed = self._extents(rows, cleared)
+        if self._matching(self._live_parts().where("rows > 0"), changed, self.keys, "semi").isEmpty():
+            return self.append(rows, token, **notes)
+        others = self._matching(self.read(), changed, self.keys, "anti")
+        return self.overwrite(others.unionByName(self._own_columns(rows)), token, **notes)
+
+    def overwrite(self, rows: DataFrame, token: str = "", **notes) -> Load:
+        return self._write(rows, FULL, token, notes, cleared=self._parts())
 
-    def replace_files(self, rows: DataFrame, token: str = "") -> Load:
-        """Add rows in place of everything that the store holds of their files."""
-        return self._write(rows, REPLACED, token)
+    def stored_keys(self, load: Load | None = None) -> DataFrame:
+        """The keys that have rows in the store, or in one of its loads, with the number of `rows`."""
+        parts = self._parts(load.number - 1).where(F.col(LOAD) == load.number) if load else self._live_parts()
+        return parts.where("rows > 0").groupBy(*self.keys).agg(F.sum("rows").alias("rows"))
+
+    def changed_since(self, number: int) -> DataFrame:
+        """The keys whose rows were added to, replaced or removed after the load with this number."""
+        return self._parts(number).select(*self.keys).distinct()
 
     def finish(self, load: Load) -> None:
-        write_table(self._extents(self._scan([load])), _folder(f"{self.path}/_files", load), mode="errorifexists")
+        rows = self._scan_adopted(load.adopted) if load.adopted else self._scan([load.number])
+        marks = {LOAD: F.lit(load.number), "replaces": F.lit(load.kind == REPLACED)}
+        parts = self._extents(rows, load.cleared).withColumns(marks)
+        earlier = [] if load.kind == FULL else self.loads()
+        if folded := sorted(set(_segments(earlier)) - set(_segments([*earlier, load.number]))):
+            parts = parts.unionByName(self._read_segments(folded))
+            parts = parts.join(parts.withColumn("live", self._is_live()).where("live").select(LOAD).distinct(), LOAD)
+        write_table(parts.sortWithinPartitions(*self.keys), f"{self.path}/_index/{load.number}", mode="errorifexists")
         super().finish(load)
 
-    def _extents(self, rows: DataFrame) -> DataFrame:
-        """Each file's rows and stretch of time. Rows without a time count as the earliest possible."""
-        time = F.coalesce(self.time or F.lit(None), F.lit(LEAST_BIGINT))
-        return rows.groupBy("file_name").agg(
-            F.count("*").alias("rows"), F.min(time).alias("earliest"), F.max(time).alias("latest")
+    @property
+    def _has_plain_readers(self) -> bool:
+        """Whether others read the rows without the index, so that replacing some takes a rewrite."""
+        return self.table_format in LOGGED_FORMATS
+
+    def _extents(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+        """Each key's rows and stretch of time. Rows without a time count as the earliest possible."""
+        times = rows.select(*self.keys, F.coalesce(self.time or F.lit(None), F.lit(LEAST_BIGINT)).alias("_time"))
+        if cleared is not None:
+            times = times.unionByName(cleared.select(*self.keys), allowMissingColumns=True)
+        return times.groupBy(*self.keys).agg(
+            F.count("_time").alias("rows"), F.min("_time").alias("earliest"), F.max("_time").alias("latest")
         )
 
-    def _parts(self, loads: Sequence[Load]) -> DataFrame:
-        """The extents per file and load, without those that a later load replaced."""
-        parts = _scan_folders(self.spark, f"{self.path}/_files", loads, FILE_EXTENTS, "parquet")
-        replacing = [load.number for load in loads[1:] if load.kind == REPLACED]
-        if not replacing:
-            return parts
-        number = F.col(LOAD)
-        since = F.max(F.when(number.isin(replacing), number).otherwise(0)).over(Window.partitionBy("file_name"))
-        return parts.withColumn("_since", since).where(number >= F.col("_since")).drop("_since")
+    def _parts(self, after: int = 0) -> DataFrame:
+        segments = [number for number in _segments(self.loads()) if number > after]
+        return self._read_segments(segments).where(F.col(LOAD) > after)
 
-    def _read_wanted(self, wanted: DataFrame, condition: Column) -> DataFrame:
-        loads = self.loads()
-        matches = F.expr("stored.file_name = wanted.file_name") & condition
-        parts = self._parts(loads).alias("stored").join(wanted.alias("wanted"), matches, "semi")
-        if len(loads) > 1:
-            parts, needed = checkpoint_measured(parts, F.collect_set(LOAD))
-            loads = [load for load in loads if load.number in needed]
-        return self._read_parts(parts, loads)
-
-    def _read_parts(self, parts: DataFrame, loads: Sequence[Load]) -> DataFrame:
-        rows = self._scan(loads)
-        if loads:
-            rows = join_lookup(rows, parts.select("file_name", LOAD), ["file_name", LOAD], "semi")
-        return self._own_columns(rows)
+    def _read_segments(self, segments: list[int]) -> DataFrame:
+        schema = StructType([*(self.schema[key] for key in self.keys), *PART_COLUMNS])
+        folders = [f"{self.path}/_index/{number}" for number in segments]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
+    def _is_live(self) -> Column:
+        since = F.max(F.when(F.col("replaces"), F.col(LOAD)).otherwise(0)).over(Window.partitionBy(*self.keys))
+        return F.col(LOAD) >= since if self._snapshots.latest().last_replacing else F.lit(True)
 
-@dataclass(kw_only=True)
-class KeyedStore(Store):
-    """A store that is updated by key: the rows that a load has for a key replace all earlier ones.
-
-    An update writes only the changed keys and readers pick the latest. So that reads stay cheap, the
-    table is rewritten whole once it consists of `max_loads` loads.
-    """
+    def _live_parts(self) -> DataFrame:
+        return self._parts().withColumn("live", self._is_live()).where("live")
 
-    keys: Sequence[str]
-    max_loads: int = 64
+    def _loads_in_use(self) -> list[int]:
+        return self._live_parts().where("rows > 0").agg(F.collect_set(LOAD)).first()[0]
 
-    def read(self) -> DataFrame:
-        loads = self.loads()
-        rows = self._scan(loads)
-        if len(loads) > 1:
-            latest = F.max(LOAD).over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_latest", latest).where(F.col(LOAD) == F.col("_latest"))
+    def _read_wanted(self, wanted: DataFrame, condition: Column) -> DataFrame:
+        if not self.last_load():
+            return self.read()
+        matches = F.col(f"stored.{self.keys[0]}") == F.col(f"wanted.{self.keys[0]}")
+        return self._read_parts(self._parts(), wanted.alias("wanted"), matches & condition)
+
+    def _read_parts(self, parts: DataFrame, wanted: DataFrame | None = None, matches: Column | None = None) -> DataFrame:
+        parts = parts.withColumn("live", self._is_live()).where("rows > 0")
+        if wanted is not None:
+            parts = parts.alias("stored").join(wanted, matches, "semi")
+        summary = F.struct(F.collect_set(F.when(F.col("live"), F.col(LOAD))), F.count_if(~F.col("live")))
+        parts, (loads, superseded) = checkpoint_measured(parts, summary)
+        rows = self._scan(sorted(loads))
+        if wanted is not None:
+            rows = only_listed(rows, parts, self.keys[0])
+        if superseded:
+            rows = self._matching(rows, parts.where(~F.col("live")), [*self.keys, LOAD], "anti")
         return self._own_columns(rows)
 
-    def upsert(self, rows: DataFrame, token: str = "") -> Load:
-        """Insert new keys and replace the rows of known ones."""
-        load = self._write(rows, REPLACED, token)
-        if len(self.loads()) >= self.max_loads:
-            self.overwrite(self.read())
-        return load
+    @staticmethod
+    def _matching(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+        """A semi or anti join in which nulls are equal, as they are within a struct."""
+        key = F.struct(*columns).alias("_key")
+        return join_lookup(rows.select("*", key), others.select(key), ["_key"], how).drop("_key")
 
 
-def _folder(root: str, load: Load) -> str:
-    return f"{root}/{LOAD}={load.number}"
+@dataclass(kw_only=True)
+class FileStore(KeyedStore):
+    """A store whose rows belong to log files. A job can tell which files it holds without scanning years of data."""
 
+    keys: Sequence[str] = ("file_name",)
 
-def _scan_folders(
-    spark: SparkSession, root: str, loads: Sequence[Load], schema: StructType, table_format: str
-) -> DataFrame:
-    numbered = StructType([*schema.fields, StructField(LOAD, INT)])
-    if not loads:
-        return empty_table(spark, numbered)
-    folders = [_folder(root, load) for load in loads]
-    return spark.read.load(folders, format=table_format, schema=numbered, basePath=root)
+    def files(self, load: Load | None = None) -> DataFrame:
+        """`file_name` and number of `rows` of the files in the store, or in one of its loads."""
+        return self.stored_keys(load)
+
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """The rows of the files named in `files`."""
+        return self.read_keys(files)
+
+    def replace_files(self, rows: DataFrame, cleared: DataFrame | None = None, **notes) -> Load:
+        """Replace whole files at once. A file that is named in `cleared` and has no new rows is removed."""
+        return self.upsert(rows, cleared=cleared, **notes)
+
+
+def _segments(loads: list[int]) -> list[int]:
+    """The loads whose index folders cover all of these. The n-th covers the largest power of the fan-in in n."""
+    segments, count, span = [], len(loads), 1
+    while count:
+        while count % (span * INDEX_FAN_IN) == 0:
+            span *= INDEX_FAN_IN
+        segments.append(loads[count - 1])
+        count -= span
+    return segments

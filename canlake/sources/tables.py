@@ -1,13 +1,14 @@
 """Plain tables: folders in any Spark format, and tables in the catalog."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from canlake import schemas
+from canlake.sources.filesystem import resolve
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,15 +17,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere under a folder."""
-    return arrivals_reader(spark, files_per_batch).schema(schema).parquet(folder)
-
-
-def arrivals_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for the files that arrive anywhere under a folder, however old they are."""
+    """The rows of the Parquet files that arrive anywhere under a folder, however old they are."""
     # Spark would otherwise skip uploads whose modification time lies a week behind the newest.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -45,6 +41,23 @@ def write_table(
     return path
 
 
+def register_table(spark: SparkSession, name: str, folder: str, schema: StructType, partition_columns: int = 0) -> None:
+    """Give Parquet files a name in the catalog, or refresh it. The last columns of the schema may be their folders."""
+    if not spark.catalog.tableExists(name):
+        folders = f"PARTITIONED BY ({', '.join(schema.names[-partition_columns:])})" if partition_columns else ""
+        system, path = resolve(spark, folder)
+        location = system.makeQualified(path).toString().replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {folders} LOCATION '{location}'")
+    if partition_columns:
+        spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
+def table_name_for(stem: str, folder: str) -> str:
+    """A table name that belongs to one folder, so that registering the folder again finds it."""
+    return f"{stem}_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+
+
 def catalog_values(
     spark: SparkSession, table: str, project_name: str, data_year: int, column: str = "file_name"
 ) -> DataFrame:

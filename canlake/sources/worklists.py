@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from canlake.operators.joins import join_lookup
+from canlake.operators.joins import join_lookup, only_listed
+from canlake.workspace import checkpoint
 
 # What only matters when a decoding is checked, not when signals are analysed.
 RAW_COLUMNS = ("raw_value", "sa", "da", "net", "software_version")
@@ -10,10 +11,15 @@ RAW_COLUMNS = ("raw_value", "sa", "da", "net", "software_version")
 
 def frames_for_worklist(frames: DataFrame, worklist: DataFrame) -> DataFrame:
     """The frames of the listed files with the list's `software_program`, once for every row of the list."""
-    return join_lookup(frames, worklist.select("file_name", "software_program"), ["file_name"])
+    return _for_each_entry(frames, worklist.select("file_name", "software_program"))
 
 
 def signals_for_worklist(samples: DataFrame, worklist: DataFrame, keep_raw: bool = False) -> DataFrame:
     """The samples of the listed files, once for every row of the list, without `RAW_COLUMNS` by default."""
     wanted = samples if keep_raw else samples.drop(*RAW_COLUMNS)
-    return join_lookup(wanted, worklist.select("file_name"), ["file_name"])
+    return _for_each_entry(wanted, worklist.select("file_name"))
+
+
+def _for_each_entry(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    entries = checkpoint(entries)
+    return join_lookup(only_listed(rows, entries, "file_name"), entries, ["file_name"])

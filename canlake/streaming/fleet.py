@@ -68,8 +68,7 @@ def start_sessions(
     def write(batch: DataFrame, token: str) -> None:
         # No gap fits into a slot, so each collapses to one row before anything is ordered by machine.
         slots = checkpoint(_combine(batch.withColumn("group", floor_div("start_epoch", max_gap_us))))
-        stored = sessions.read().join(slots.select("machine_vin"), "machine_vin", "semi")
-        sessions.upsert(_merge_sessions(slots.unionByName(stored), max_gap_us), token)
+        sessions.upsert(_merge_sessions(slots.unionByName(sessions.read_keys(slots)), max_gap_us), token)
 
     instants = published.select(
         "machine_vin",

@@ -9,17 +9,49 @@ from pyspark.sql.streaming import StreamingQuery
 
 from canlake.operators.clock import Clock, extract_frames
 from canlake.operators.decode import Fleet, decode_frames
-from canlake.sources.store import FileStore, Store
+from canlake.schemas import STRING, schema_of
+from canlake.sources.listing import files_under
+from canlake.sources.logs import LogFiles
+from canlake.sources.store import FileStore, KeyedStore, Load, Store
+from canlake.sources.text_files import UNFINISHED_ENDING
 from canlake.streaming.runner import Progress, start
+from canlake.workspace import checkpoint_counted
 
+ARRIVALS = schema_of(path=STRING)
 
-def start_extraction(lines: DataFrame, frames: Store, progress: Progress, clock: Clock = Clock()) -> StreamingQuery:
-    """Append the frames of text logs as they arrive. Each path finds its clock offset on its own."""
 
-    def write(batch: DataFrame, token: str) -> None:
-        frames.append(extract_frames(batch, clock, per_path=True), token)
+def start_extraction(
+    landing: str,
+    arrivals: KeyedStore,
+    frames: Store,
+    progress: Progress,
+    logs: LogFiles = LogFiles(),
+    clock: Clock = Clock(),
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Append the frames of text logs as they arrive under a folder. Each path finds its clock offset on its own.
+
+    Spark's file source overlooks or fails on some names, so the stream only sets the pace. The executors list the
+    folder, and each batch of new paths is written to `arrivals` (`ARRIVALS` by path) before its frames are.
+    """
 
-    return start(lines, write, progress)
+    def extract_last_batch() -> None:
+        batch = Load(arrivals.last_load())
+        if batch.number and not frames.has_finished(str(batch.number)):
+            lines = logs.lines_of(arrivals.read_load(batch))
+            frames.append(extract_frames(lines, clock, per_path=True), str(batch.number))
+
+    def take_arrivals(tick: DataFrame, token: str) -> None:
+        extract_last_batch()
+        listed = files_under(arrivals.spark, [landing]).where(~F.col("path").endswith(UNFINISHED_ENDING))
+        new, count = checkpoint_counted(listed.join(arrivals.stored_keys(), "path", "anti"))
+        size = files_per_batch or max(count, 1)
+        for first in range(0, count, size):
+            arrivals.append(new.orderBy("path").offset(first).limit(size) if count > size else new)
+            extract_last_batch()
+
+    ticks = arrivals.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, take_arrivals, progress)
 
 
 def start_decoding(frames: DataFrame, fleet: Fleet, signals: Store, progress: Progress) -> StreamingQuery:

@@ -4,25 +4,25 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from canlake.operators.decode import Fleet
 from canlake.schemas import FRAMES, LISTING, PUBLISHED, SIGNALS
-from canlake.sources.logs import stream_log_lines
+from canlake.sources.logs import LogFiles
 from canlake.sources.store import FileStore, KeyedStore, Store
 from canlake.sources.tables import stream_table
 from canlake.streaming import fleet, frames, signals
-from canlake.streaming.runner import STATE_PARTITIONS, Progress
+from canlake.streaming.runner import Progress
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """How a job reads a landing folder, how it processes the rows, and the store that holds its `result`."""
+    """How a job follows a landing folder, and the store that holds its `result`."""
 
     folder: str
-    read: Callable[..., DataFrame]
-    process: Callable[..., StreamingQuery]
+    follow: Callable[..., StreamingQuery]
     result: Store
 
     def start(
@@ -30,32 +30,33 @@ class StreamJob:
         landing: str,
         interval: str | None = None,
         files_per_batch: int | None = None,
-        state_partitions: int = STATE_PARTITIONS,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Follow the files under `landing` from where the job last stopped; `Progress` explains the options."""
-        arrivals = self.read(landing, files_per_batch=files_per_batch)
-        return self.process(arrivals, progress=Progress(f"{self.folder}/progress", interval, state_partitions))
+        progress = Progress(f"{self.folder}/progress", interval, state_partitions)
+        return self.follow(landing, progress=progress, files_per_batch=files_per_batch)
 
 
 def extraction(spark: SparkSession, folder: str, line_end: str | None = None) -> StreamJob:
     """Text logs to frames on absolute time."""
     store = FileStore(spark, f"{folder}/frames", FRAMES)
-    process = partial(frames.start_extraction, frames=store)
-    return StreamJob(folder, partial(stream_log_lines, spark, line_end=line_end), process, store)
+    arrivals = KeyedStore(spark, f"{folder}/arrivals", frames.ARRIVALS, keys=["path"])
+    follow = partial(frames.start_extraction, arrivals=arrivals, frames=store, logs=LogFiles(line_end=line_end))
+    return StreamJob(folder, follow, store)
 
 
 def deduplication(spark: SparkSession, folder: str) -> StreamJob:
     """Frames to frames without repeats."""
     store = FileStore(spark, f"{folder}/frames", FRAMES, time="ats")
     process = partial(frames.start_deduplication, distinct_frames=store)
-    return StreamJob(folder, partial(stream_table, spark, schema=FRAMES), process, store)
+    return _table_job(folder, FRAMES, process, store)
 
 
 def decoding(spark: SparkSession, folder: str, tables: Fleet) -> StreamJob:
     """Frames to signal samples."""
     store = FileStore(spark, f"{folder}/signals", SIGNALS)
     process = partial(frames.start_decoding, fleet=tables, signals=store)
-    return StreamJob(folder, partial(stream_table, spark, schema=FRAMES), process, store)
+    return _table_job(folder, FRAMES, process, store)
 
 
 def downsampling(spark: SparkSession, folder: str) -> StreamJob:
@@ -63,7 +64,7 @@ def downsampling(spark: SparkSession, folder: str) -> StreamJob:
     tallies = FileStore(spark, f"{folder}/tallies", signals.TALLIES, time="epoch_second")
     seconds = KeyedStore(spark, f"{folder}/seconds", signals.SECOND_VALUES, keys=signals.SECOND_KEYS)
     process = partial(signals.start_downsampling, tallies=tallies, seconds=seconds)
-    return StreamJob(folder, partial(stream_table, spark, schema=SIGNALS), process, seconds)
+    return _table_job(folder, SIGNALS, process, seconds)
 
 
 def pairing(spark: SparkSession, folder: str) -> StreamJob:
@@ -71,25 +72,32 @@ def pairing(spark: SparkSession, folder: str) -> StreamJob:
     halves = FileStore(spark, f"{folder}/halves", signals.HALF_POSITIONS, time="ats")
     positions = Store(spark, f"{folder}/positions", signals.POSITIONS)
     process = partial(signals.start_pairing, halves=halves, positions=positions)
-    return StreamJob(folder, partial(stream_table, spark, schema=SIGNALS), process, positions)
+    return _table_job(folder, SIGNALS, process, positions)
 
 
 def file_ledger(spark: SparkSession, folder: str) -> StreamJob:
     """Listing entries to a ledger of how far each file has come."""
     ledger = KeyedStore(spark, f"{folder}/ledger", fleet.FILE_LEDGER, keys=["file_name"])
     process = partial(fleet.start_file_ledger, ledger=ledger)
-    return StreamJob(folder, partial(stream_table, spark, schema=LISTING), process, ledger)
+    return _table_job(folder, LISTING, process, ledger)
 
 
 def machine_state(spark: SparkSession, folder: str) -> StreamJob:
     """Published rows to each machine's latest value of every metric."""
     state = KeyedStore(spark, f"{folder}/state", fleet.MACHINE_STATE, keys=["machine_vin", "metric_name"])
     process = partial(fleet.start_machine_state, state=state)
-    return StreamJob(folder, partial(stream_table, spark, schema=PUBLISHED), process, state)
+    return _table_job(folder, PUBLISHED, process, state)
 
 
 def work_sessions(spark: SparkSession, folder: str) -> StreamJob:
     """Published rows to each machine's work sessions."""
     sessions = KeyedStore(spark, f"{folder}/sessions", fleet.SESSIONS, keys=["machine_vin"])
     process = partial(fleet.start_sessions, sessions=sessions)
-    return StreamJob(folder, partial(stream_table, spark, schema=PUBLISHED), process, sessions)
+    return _table_job(folder, PUBLISHED, process, sessions)
+
+
+def _table_job(folder: str, schema: StructType, process: Callable[..., StreamingQuery], result: Store) -> StreamJob:
+    def follow(landing: str, progress: Progress, files_per_batch: int | None) -> StreamingQuery:
+        return process(stream_table(result.spark, landing, schema, files_per_batch), progress=progress)
+
+    return StreamJob(folder, follow, result)

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from canlake.sources.store import KeyedStore
-
-# Enough for some ten million keys, such as the files of a large lake.
-STATE_PARTITIONS = 16
+from canlake.workspace import scratch
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -19,13 +17,13 @@ class Progress:
     """Where a stream keeps its progress, and how often it looks for input.
 
     Without an `interval`, such as "1 minute", the stream works off what has arrived and then stops.
-    If Spark keeps state for the stream, that is split into at most `state_partitions`, each of which writes
-    files in every batch. Their number is fixed at the first start.
+    If Spark keeps state for the stream, that is split into `state_partitions`, by default as many as a shuffle has.
+    Each of them writes files in every batch, and their number is fixed at the first start.
     """
 
     folder: str
     interval: str | None = None
-    state_partitions: int = STATE_PARTITIONS
+    state_partitions: int | None = None
 
 
 def start(
@@ -39,7 +37,8 @@ def start(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}-{number}")
+        with scratch(batch.sparkSession):
+            write(batch, f"{query_id}-{number}")
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
@@ -59,7 +58,7 @@ def start_upserts(aggregate: DataFrame, table: KeyedStore, progress: Progress) -
     # State has no setting of its own for this, but a stream copies the session's settings as it starts.
     settings = aggregate.sparkSession.conf
     usual = settings.get(_PARTITIONS_SETTING)
-    settings.set(_PARTITIONS_SETTING, min(int(usual), progress.state_partitions))
+    settings.set(_PARTITIONS_SETTING, progress.state_partitions or usual)
     try:
         return start(aggregate, write, progress, "update")
     finally:

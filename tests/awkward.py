@@ -14,6 +14,7 @@ from tests.support import MAC, SECOND, arrow_table, frame, log_name, sample, utc
 
 OTHER_MAC, BUSY_MAC = "02-00-00-00-00-02", "02-00-00-00-00-03"
 LOG_START = int(utc(2024, 5, 1, 10).timestamp())
+RESET_START = int(utc(1985, 12, 31, 23, 50).timestamp()) * SECOND
 ODD_VALUES = (None, math.nan, math.inf, -math.inf)
 
 NAMES = [
@@ -36,7 +37,7 @@ NAMES = [
     f"Logger{MAC}_2024-05-01_100000_2024-06-01_240000.asc",
     "bench-can.asc",
 ]
-PATH_PREFIXES = ("", "", "", "old%20", "a (2) ", "x+y[1]{z}*")
+PATH_PREFIXES = ("", "_at 10:30 ", ". ", "old%20", "a (2) ", "x+y[1]{z}*")
 SIGNALS = (
     "engine_speed engine_load fuel_rate ground_speed hydraulic_pressure coolant_temp gear pto_state gps_time".split()
 )
@@ -60,6 +61,8 @@ def write_awkward_tables(folder, seed=0, empty=False):
         "bus_aliases": _with_repeats(chance, _bus_aliases(chance)),
         "signal_dictionary": _with_repeats(chance, _definitions(chance)),
         "tz_rings": _rings(),
+        "diagnostic_frames": _with_repeats(chance, _fault_traffic(chance)),
+        "dictionary_history": _revisions(chance),
     }
     for name, schema in schemas.TABLES.items():
         pq.write_table(arrow_table(schema, [] if empty else records[name]), folder / f"{name}.parquet")
@@ -207,7 +210,7 @@ def _frames(chance):
                 columns[f"cmd{length}"] = "0x" + bytes(payload[:length]).hex().upper()
         return frame(_mostly(chance, ats, None, odds=0.02), payload, **columns)
 
-    for name, start in zip(NAMES[:10], [-130 * SECOND, 0, LOG_START * SECOND] * 4):
+    for name, start in zip(NAMES[:10], [-130 * SECOND, 0, RESET_START, LOG_START * SECOND, 0, RESET_START] * 2):
         for ats in _instants(chance, start, 120, [0, SECOND, SECOND, SECOND, 2 * SECOND, 9 * SECOND, 130 * SECOND]):
             bus = _mostly(chance, chance.choice("12"), "0", "27", "104", "105", "-1", "x", "99999999999")
             pgn = _mostly(chance, PGNS[0], *PGNS, odds=0.4)
@@ -224,6 +227,39 @@ def _frames(chance):
             yield any_frame(ats, payload, file_name=name, pgn=pgn)
 
 
+def _fault_traffic(chance):
+    def slot():
+        code = chance.choice([(0x84, 0x1C, 0), (0x84, 0x1C, 0), (0x84, 0x1C, 3), (1, 0, 0xE2), (0, 0, 0), (255, 255, 255)])
+        return [*code, chance.choice([1, 5, 127, 130, 255])]
+
+    for name in (*NAMES[:9], *NAMES[11:13]):
+        for start in (-70 * SECOND, (LOG_START - 30) * SECOND):
+            for ats in _instants(chance, start, 60, [0, 1, SECOND, SECOND, SECOND - 1, 5 * SECOND, 0, 20 * SECOND]):
+                sender = {"file_name": name, "net": chance.choice("112"), "sa": _mostly(chance, "0x00", "0x03")}
+                if chance.random() < 0.7:
+                    payload = [_mostly(chance, byte, None, 256, odds=0.01) for byte in [4, 255, *slot()]]
+                    yield frame(_mostly(chance, ats, None), payload, pgn=_mostly(chance, "0xFECA", "0xfeca"), **sender)
+                    continue
+                data, size = [4, 255, *slot(), *slot(), *slot()], chance.choice([1, 10, 13, 14])
+                yield frame(ats, [32, size, 0, 2, 255, _mostly(chance, 0xCA, 0xCB), 0xFE, 0], pgn="0xECFF", **sender)
+                for number in _mostly(chance, (1, 2), (1,)):
+                    yield frame(ats + number, [number, *data[7 * number - 7 : 7 * number]], pgn="0xEBFF", **sender)
+
+
+def _revisions(chance):
+    """Late edits concern only the logs that begin in one second, so that some files stay unaffected."""
+    saved = []
+    for definition_id, form in enumerate(_definitions(chance)):
+        is_narrow = definition_id % 4 == 0
+        form |= {"start_ts": LOG_START, "end_ts": LOG_START + 1} if is_narrow else {}
+        for _ in range(chance.randint(1, 4)):
+            day = chance.choice([utc(2024, 1, 1), utc(2024, 12, 1), *[utc(2024, 12, 2)] * is_narrow])
+            edit = {"start_bit": _mostly(chance, form["start_bit"], 8, odds=0.3), "is_deleted": chance.random() < 0.2}
+            saved.append(form | edit | {"definition_id": definition_id, "changed_at": day})
+    chance.shuffle(saved)
+    return [revision | {"revision_id": number} for number, revision in enumerate(saved)]
+
+
 def _samples(chance):
     steps = [0, 1, 249_999, 250_000, 250_000, 500_000, 500_000, SECOND, 2 * SECOND, 3 * SECOND, 5 * SECOND]
     levels = {"coolant_temp": [90, 102.9, 103, 104, 105, 105, 110], "gear": [1] * 8 + [2], "stuck": [0.1]}
@@ -255,7 +291,7 @@ def _published(chance):
             clock = datetime(1970, 1, 1) + timedelta(microseconds=epoch)
             raw = _mostly(chance, float(chance.choice([78, 80, 80, 82, 100])), 280.0, 5000.0, 1e6, 4e9)
             record = {
-                "project_name": ["grain", "Grain ", "o'rchard"][number % 3],
+                "project_name": ["grain", "Grain ", "o'rchard"][number % 3] if number < 7 else ["", "007"][number % 2],
                 "data_year": 2023 + number % 2,
                 "machine_vin": f"VIN{number // 7}",
                 "machine_model": _mostly(chance, "M", None),

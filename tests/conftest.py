@@ -49,13 +49,13 @@ def setting(spark):
 @pytest.fixture(scope="session")
 def recorded_dir():
     """Tables that look like a fleet's recordings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Enough recordings to measure a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _stored_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -78,3 +78,9 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Runs a test on both the realistic and the awkward tables."""
     return request.getfixturevalue(request.param)
+
+
+def _stored_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -1,13 +1,20 @@
+import json
+import random
+from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from canlake import schemas, session, workspace
+from canlake.operators import joins
 from canlake.operators.values import distinct_values
-from canlake.sources import listing, logs, store, tables
+from canlake.sources import listing, logs, snapshots, store, tables, text_files
+from canlake.sources.filesystem import Locations
+from canlake.sources.served import ServedStore
 from canlake.sources.store import FileStore, KeyedStore, Store
-from tests.support import Stopped, rows_of, stop_in_load
+from tests.support import Stopped, plan_of, rows_of, stop_in_load
 
 ROWS = schemas.schema_of(file_name=schemas.STRING, value=schemas.BIGINT)
 
@@ -36,7 +43,7 @@ def test_a_format_with_its_own_log_is_written_as_one_table(spark, tmp_path, rows
     table.append(rows(("a", 1)))
     table.overwrite(rows(("b", 2)))
     table.append(rows(("c", 3)))
-    assert rows_of(table.read()) == [("b", 2), ("c", 3)]
+    assert rows_of(table.read()) == rows_of(spark.read.orc(f"{tmp_path}/table"), *ROWS.names) == [("b", 2), ("c", 3)]
 
 
 @pytest.mark.parametrize("write", ["append", "overwrite", "replace_files"])
@@ -57,7 +64,7 @@ def test_a_load_becomes_obsolete_only_once_a_later_one_has_finished(spark, tmp_p
         table.overwrite(rows(("b", 2)))
     assert table.obsolete_folders() == []
     table.overwrite(rows(("b", 2)))
-    assert table.obsolete_folders() == [f"{tmp_path}/load_no=1", f"{tmp_path}/load_no=2"]
+    assert table.obsolete_folders() == [f"{tmp_path}/_loads/load_no={number}" for number in (1, 2)]
 
 
 def test_a_token_is_written_once(spark, tmp_path, rows):
@@ -98,13 +105,67 @@ def test_only_loads_with_an_overlapping_stretch_of_a_file_are_read(spark, tmp_pa
     assert rows_of(table.read_overlapping(rows(("a", 10)))) == rows_of(table.read_overlapping(rows())) == []
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_time(spark, tmp_path, rows):
-    table = KeyedStore(spark, str(tmp_path), ROWS, keys=["file_name"], max_loads=3)
+def test_upserts_replace_all_rows_of_a_key_and_leave_the_others_in_place(spark, tmp_path, rows):
+    table = KeyedStore(spark, str(tmp_path), ROWS, keys=["file_name"])
     table.upsert(rows(("a", 1), ("a", 2), (None, 3), ("b", 4)))
     table.upsert(rows(("a", 5), (None, 6)))
     assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 4)]
     table.upsert(rows(("b", 7)))
-    assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 7)] and len(table.loads()) == 1
+    assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 7)]
+    assert table.obsolete_folders() == [f"{tmp_path}/_loads/load_no=1"]
+    assert "Exchange hashpartitioning" not in plan_of(table.read(), "simple")
+
+
+def test_the_index_is_folded_and_still_knows_every_change(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "INDEX_FAN_IN", 2)
+    table, expected = FileStore(spark, str(tmp_path), ROWS), {}
+    for number, (name, removed) in enumerate(zip("abacdbefa", "xxxxcxxdx")):
+        table.replace_files(rows((name, number)), cleared=rows((removed, 0)))
+        expected = {key: value for key, value in (expected | {name: number}).items() if key != removed}
+    assert rows_of(table.read()) == sorted(expected.items())
+    assert rows_of(table.changed_since(6)) == [(name,) for name in "adefx"]
+    assert {file.split("/")[-2] for file in table.files().inputFiles()} == {"8", "9"}
+
+
+def test_a_store_with_a_long_history_is_opened_with_few_requests(spark, tmp_path, monkeypatch):
+    (tmp_path / "_snapshots").mkdir()
+    for number in range(1, 3_001):
+        (tmp_path / "_snapshots" / f"{number}.json").write_text(json.dumps({"last": number // 2}))
+    exists = mock.Mock(wraps=snapshots.exists)
+    monkeypatch.setattr(snapshots, "exists", exists)
+    loads = Store(spark, str(tmp_path), ROWS).loads()
+    assert len(loads) == 1_500 and exists.call_count < 25 and len(store._segments(loads)) < 20
+
+
+@pytest.mark.parametrize("limit", [1, 100])
+def test_a_list_of_names_reaches_the_scan(spark, tmp_path, rows, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_PUSHED_VALUES", limit)
+    path = tables.write_table(rows(("a'\\", 1), ("b", 2), ("ü", 3), (None, 4)), str(tmp_path / "plain"))
+    listed = joins.only_listed(spark.read.parquet(path), rows(("a'\\", 0), ("ü", 0), (None, 0)), "file_name")
+    assert rows_of(listed, "value") == [(1,), (3,)]
+    assert ("In(file_name" if limit > 1 else "GreaterThanOrEqual(file_name") in plan_of(listed)
+
+
+def test_plain_readers_of_a_served_store_see_exactly_its_current_rows(spark, tmp_path, rows):
+    def reopened():
+        return ServedStore(spark, f"{tmp_path}/it's", ROWS, ["file_name"], database="shelf", table="served")
+
+    def seen():
+        in_folder = rows_of(spark.read.parquet(reopened().current_folder()), *ROWS.names)
+        assert rows_of(spark.table("shelf.served")) == in_folder
+        return in_folder
+
+    reopened().append(rows(("", 1), ("007", 2)))
+    with stop_in_load(reopened().path), pytest.raises(Stopped):
+        reopened().append(rows(("007", 3)))
+    assert seen() == [("", 1), ("007", 2)]
+    with stop_in_load(reopened().path, once_visible=True), pytest.raises(Stopped):
+        reopened().append(rows(("007", 4), ("a/b c", 5)))
+    assert seen() == [("", 1), ("007", 2), ("007", 4), ("a/b c", 5)]
+    reopened().replace_files(rows(("007", 6)), cleared=rows(("a/b c", 0)))
+    reopened().replace_files(rows(("new", 7)))
+    assert seen() == [("", 1), ("007", 6), ("new", 7)]
+    assert "PartitionFilters" in plan_of(spark.table("shelf.served").where("file_name = 'new'"))
 
 
 @pytest.mark.parametrize("partition_by", [None, "file_name", ["file_name"]])
@@ -155,6 +216,51 @@ def test_log_paths_are_literal_and_lines_may_end_in_cr_lf(spark, tmp_path):
     assert named_lines == [("a+[1]*%20ü.asc", "one"), ("a+[1]*%20ü.asc", "two")]
 
 
+@pytest.mark.parametrize("paths_per_scan", [1, 100])
+def test_logs_of_any_name_and_number_are_read(spark, tmp_path, monkeypatch, paths_per_scan):
+    monkeypatch.setattr(logs, "MAX_PATHS_PER_SCAN", paths_per_scan)
+    (tmp_path / "_below").mkdir()
+    names = [".c.asc", "_b.asc", "_below/d.asc", "a.asc", "at 10:30.asc"]
+    for name in names:
+        (tmp_path / name).write_text(name)
+    assert rows_of(logs.read_log_lines(spark, [str(tmp_path)]), "value") == [(name,) for name in names]
+    with pytest.raises(FileNotFoundError):
+        logs.read_log_lines(spark, [f"{tmp_path}/absent"])
+
+
+@pytest.mark.parametrize("line_end", [None, "\n", "\r\n"])
+def test_blocks_of_a_file_give_each_line_once_and_in_its_place(spark, tmp_path, monkeypatch, line_end):
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", 7)
+    text = "".join(random.Random(1).choices(["a", "ü", "x" * 20, "\r", "\n", "\r\n"], k=300)) + "end"
+    (tmp_path / "log").write_bytes(text.encode())
+    lines = text_files.read_numbered_lines(listing.files_under(spark, [f"{tmp_path}/log"]), line_end=line_end)
+    expected = text.split(line_end) if line_end else text.splitlines()
+    assert rows_of(lines, "line_no", "value") == list(enumerate(expected, 1))
+
+
+def test_a_file_is_written_in_order_by_many_tasks(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = spark.range(5_000).selectExpr("if(id < 9, '_small', 'large.gz') AS path", "-id AS rank", "string(id) AS value")
+    sizes = text_files.write_lines(lines, ["rank"], f"{tmp_path}/out")
+    assert rows_of(sizes) == sorted((file.name, file.stat().st_size) for file in (tmp_path / "out").iterdir())
+    assert (tmp_path / "out" / "large.gz").read_text().split() == [str(line) for line in range(4_999, 8, -1)]
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark):
+    cluster = Locations("hdfs://names:8020/user/me")
+    assert cluster.qualified("/lake/raw/at 10:30") == "hdfs://names:8020/lake/raw/at 10:30"
+    assert cluster.qualified("logs") == "hdfs://names:8020/user/me/logs"
+    assert cluster.qualified("s3a://bucket/a") == "s3a://bucket/a"
+    assert cluster.qualified("file:/a") == Locations.of(spark).qualified("/a") == "file:///a"
+
+
+def test_a_scratch_folder_is_released_with_all_that_was_kept_in_it(spark):
+    with workspace.scratch(spark) as folder:
+        result = workspace.checkpoint(workspace.materialize(spark.range(3), "numbers"))
+        assert list(Path(folder).iterdir())
+    assert not Path(folder).exists() and result.count() == 3
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert workspace.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/x-")
 

@@ -46,6 +46,18 @@ def test_logs_of_one_name_are_aligned_each_on_its_own(feed):
     assert rows_of(result, "file_name", "ats") == [("b.asc", (start + after) * SECOND) for after in (0, 0, 7, 8)]
 
 
+def test_logs_of_any_name_are_streamed_in_bounded_batches(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name in ("a.asc", "_b.asc", ".c.asc", "at 10:30.asc", "d.asc._COPYING_"):
+        # A made-up log that consists of one clock tick.
+        (tmp_path / "landing" / name).write_text("1.0 1 18FEE61Cx Rx d 6 00 00 00 01 04 00")
+    job = jobs.extraction(spark, f"{tmp_path}/job")
+    for _ in range(2):
+        job.start(f"{tmp_path}/landing", files_per_batch=3).awaitTermination()
+    assert rows_of(job.result.read(), "file_name") == [(".c.asc",), ("30.asc",), ("_b.asc",), ("a.asc",)]
+    assert len(job.result.loads()) == 2
+
+
 def test_streamed_decoding_equals_batch_decoding(spark, feed, awkward_dir):
     records, tables = pq.read_table(f"{awkward_dir}/can_frames.parquet").to_pylist(), read_fleet(spark, awkward_dir)
     result = feed(jobs.decoding, schemas.FRAMES, [records[part::3] for part in range(3)], tables=tables)
