@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canlake.queries import files, fleet, frames, jobs, models, signals
+from canlake.queries import faults, files, fleet, frames, jobs, models, signals
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def named_queries() -> dict[str, Query]:
     """All queries by name."""
     return {
         name: function
-        for module in (files, frames, signals, fleet, jobs, models)
+        for module in (faults, files, frames, signals, fleet, jobs, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -3,6 +3,7 @@ WITH names AS (
     SELECT file_name FROM {{named_entries}}
     UNION SELECT file_name FROM {{named_lines}}
     UNION SELECT file_name FROM can_frames
+    UNION SELECT file_name FROM diagnostic_frames
     UNION SELECT file_name FROM signal_values
 ), stamped AS (
     SELECT file_name,

@@ -10,7 +10,8 @@ from canlake.models.anomalies import CORE_SIGNALS, anomalous_seconds
 from canlake.models.discovery import discover_signals
 from canlake.models.fuel import predict_fuel_rate
 from canlake.models.regimes import SIGNALS, operating_regimes
-from canlake.queries import models
+from canlake.models.fault_risk import risk_features
+from canlake.queries import faults, models
 from canlake.queries.definitions import defining_sql
 from canlake.sources.tables import read_table
 from tests.support import SECOND, assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, sample, table
@@ -157,6 +158,7 @@ def test_planted_fields_are_discovered(spark):
             ("0xD100", 16, 12, False, "measurement"),
             ("0xD100", 32, 16, True, "measurement"),
             ("0xD100", 56, 8, False, "checksum"),
+            ("0xD200", None, None, None, "undetermined"),
         ],
     )
 
@@ -169,3 +171,18 @@ def test_definitions_that_are_withheld_are_found_again(spark, large_dir):
     )
     defined = set(rows_of(main_fields, "wire_pgn", "start_bit", "is_signed"))
     assert len(defined & set(rows_of(found, "pgn", "start_bit", "is_signed"))) >= 0.9 * len(defined)
+
+
+def test_fault_risk_has_the_right_rows_and_ranks_held_out_onsets_first(spark, large_dir):
+    result = faults.forecast_fault_onsets(spark, large_dir)
+    assert_matches_sql(result.drop("risk"), large_dir, defining_sql("seconds_before_onsets"))
+    held_out = result.where("held_out").toPandas()
+    ranks, onsets = held_out.risk.rank()[held_out.onset_follows], held_out.onset_follows.sum()
+    assert held_out.risk.between(0, 1).all()
+    assert (ranks.mean() - (onsets + 1) / 2) / (len(held_out) - onsets) >= 0.95
+
+
+def test_fault_risk_features_never_look_ahead(spark):
+    records = [sample("coolant_temp", at * SECOND // 2, float(at * at % 17)) for at in range(1_180, 1_240)]
+    whole, cut_short = (rows_of(risk_features(table(spark, schemas.SIGNALS, some))) for some in (records, records[:30]))
+    assert whole[:15] == cut_short
