@@ -2,10 +2,12 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canlake.plans import maintenance
+from canlake.functions.times import epoch_micros
+from canlake.plans import export, maintenance, stages
 from canlake.plans.lake import WIDE_SIGNALS, Lake, read_fleet
 from canlake.plans.nightly import file_outcomes, run_nightly
 from canlake.queries import named_queries
@@ -14,6 +16,7 @@ from canlake.sources.listing import landing_listing
 from canlake.sources.logs import LogFiles, read_log_lines
 from canlake.sources.tables import read_table, write_table
 from canlake.streaming import jobs
+from canlake.workspace import scratch
 
 SHOWN_ROWS = 40
 
@@ -37,13 +40,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:30}{query.__doc__}")
         return
     spark = tuned(SparkSession.builder.appName(f"canlake {options.command}").getOrCreate())
-    report = options.run(spark, options)
-    if report is None:
-        return
-    if options.output:
-        write_table(report, options.output, mode="errorifexists")
-    else:
-        report.show(SHOWN_ROWS, truncate=False)
+    with scratch(spark):
+        report = options.run(spark, options)
+        if report is None:
+            return
+        if options.output:
+            write_table(report, options.output, mode="errorifexists")
+        else:
+            report.show(SHOWN_ROWS, truncate=False)
 
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -60,6 +64,13 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring the signal, wide and published stores up to date with the frame store."""
+    lake, rings = _lake(spark, options), read_table(spark, options.data, "tz_rings")
+    stages.update_downstream(lake, read_fleet(spark, options.data), rings, options.year, options.rate)
+    return file_outcomes(lake)
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Report what became of every file that was attempted."""
     return file_outcomes(_lake(spark, options))
@@ -77,6 +88,29 @@ def _redeliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return maintenance.replace_redelivered(read_log_lines(spark, options.logs), _lake(spark, options).frames)
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take over the frames that another program wrote, where they lie."""
+    frames = _lake(spark, options).frames
+    return frames.files(frames.adopt(options.frames))
+
+
+def _repair_clocks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Move the files whose clock fell back to 1985 to the time in their name."""
+    return maintenance.repair_reset_clocks(_lake(spark, options).frames)
+
+
+def _redecode(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Decode the files again that changes in the dictionary's history affect."""
+    lake, history = _lake(spark, options), read_table(spark, options.data, "dictionary_history")
+    decoded_at = epoch_micros(options.decoded_at) if options.decoded_at else None
+    return maintenance.redecode_changed(lake.frames, lake.signals, history, read_fleet(spark, options.data), decoded_at)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the stored frames as one ASC log per recording."""
+    return export.export_logs(_lake(spark, options).frames.read(), options.to, options.quarantine)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rewrite the published table without doubles."""
     return maintenance.compact_published(_lake(spark, options).published)
@@ -103,26 +137,30 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a landing folder with a streaming job."""
     tables = [read_fleet(spark, options.data)] if "data" in options else []
     job = options.job(spark, options.folder, *tables)
-    job.start(options.landing, options.interval, options.files_per_batch).awaitTermination()
+    job.start(options.landing, options.interval, options.files_per_batch, options.state_partitions).awaitTermination()
 
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
-    return Lake(spark, options.lake, options.format, options.wide_signals, not options.flat_frames)
+    return Lake(spark, options.lake, options.format, options.wide_signals, not options.flat_frames, options.publish_as)
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, lake, logs, report, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    data, lake, logs, output, report, stream = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder of the input tables")
     lake.add_argument("--lake", required=True, help="folder of the output stores")
     lake.add_argument("--format", default="parquet", help="format of the stores after the frames")
     lake.add_argument("--wide-signals", nargs="+", default=WIDE_SIGNALS, help="columns of the wide table")
     lake.add_argument("--flat-frames", action="store_true", help="store frames without a folder for each log")
+    lake.add_argument("--publish-as", metavar="DATABASE.TABLE", help="keep the published table under a catalog name")
+    output.add_argument("--year", type=int, required=True, help="data year to publish under")
+    output.add_argument("--rate", type=float, default=1, help="rows per second of the wide table")
     logs.add_argument("--logs", nargs="+", required=True, help="ASC files, or folders of them")
     report.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     stream.add_argument("--landing", required=True, help="folder in which the input files arrive")
     stream.add_argument("--folder", required=True, help="folder for the job's stores and progress")
     stream.add_argument("--interval", help="such as '1 minute'; without it the job stops once it has caught up")
     stream.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
+    stream.add_argument("--state-partitions", type=int, help="partitions of the state, fixed at the first start")
 
     parser = argparse.ArgumentParser(prog="canlake")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -133,19 +171,25 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    nightly = add_command("nightly", _nightly, data, lake, report)
-    nightly.add_argument("--year", type=int, required=True, help="data year to publish under")
-    nightly.add_argument("--rate", type=float, default=1, help="rows per second of the wide table")
+    nightly = add_command("nightly", _nightly, data, lake, output, report)
     nightly.add_argument("--batch-size", type=int, default=0, help="logs to extract; 0 for all")
     nightly.add_argument("--retry-failed", action="store_true", help="try the files in the failure ledger again")
-    nightly.add_argument("--project", default="", help="project to record failures from --landing under")
+    nightly.add_argument("--project", default="unknown", help="project to record failures from --landing under")
     origin = nightly.add_mutually_exclusive_group()
     origin.add_argument("--landing", nargs="+", help="folders of raw logs, listed in place of the listing table")
     origin.add_argument("--log-root", default="", help="what to put in front of the listing table's paths")
 
+    add_command("update", _update, data, lake, output, report)
     add_command("status", _status, lake, report)
     add_command("backfill", _backfill, data, lake, logs, report)
     add_command("redeliver", _redeliver, lake, logs, report)
+    add_command("adopt", _adopt, lake, report).add_argument("--frames", required=True, help="the other program's folder")
+    add_command("repair-clocks", _repair_clocks, lake, report)
+    redecode = add_command("redecode", _redecode, data, lake, report)
+    redecode.add_argument("--decoded-at", type=datetime.fromisoformat, help="the first time: when the store was decoded")
+    exporting = add_command("export", _export, lake, report)
+    exporting.add_argument("--to", required=True, help="folder for the logs")
+    exporting.add_argument("--quarantine", required=True, help="new folder for the frames that no line can state")
     add_command("compact", _compact, lake, report)
     add_command("rescale", _rescale, data, lake, report)
     add_command("obsolete", _obsolete, lake)

@@ -1,14 +1,23 @@
 """Jobs that are run by hand to rebuild or repair a store."""
 
+from dataclasses import replace
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canlake.functions.j1939 import is_whole_second
+from canlake.functions.names import last_stamp_of
 from canlake.functions.numeric import is_finite
 from canlake.functions.payload import scaled
+from canlake.functions.times import SECOND_US
 from canlake.operators.clock import Clock, extract_frames
 from canlake.operators.decode import Fleet, decode_frames
+from canlake.operators.joins import broadcast_if_small, join_lookup
+from canlake.operators.revisions import changed_forms, dictionary_at
+from canlake.plans.stages import ordered_samples
 from canlake.sources.store import FileStore, Store
-from canlake.workspace import checkpoint_counted
+from canlake.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 FILE_KEYS = ("project_name", "data_year", "file_name")
 METRIC_KEYS = ("project_name", "data_year", "metric_name")
@@ -17,6 +26,9 @@ SCALE_KEYS = ("software_program", "software_version", "metric_name")
 # A published value this close to its recomputed one is left alone.
 RESCALE_TOLERANCE = 0.000001
 
+# A machine's clock that has lost power starts again in 1985, from which J1939 counts years.
+RESET_YEAR_US = range(*(int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) * SECOND_US for year in (1985, 1986)))
+
 
 def backfill_signals(lines: DataFrame, fleet: Fleet, signals: Store, clock: Clock = Clock()) -> None:
     """Rebuild the signal store from raw text in one pass, without storing the frames in between."""
@@ -34,6 +46,51 @@ def replace_redelivered(lines: DataFrame, frames: FileStore, clock: Clock = Cloc
     return before.join(frames.files(load), "file_name", "full").select("file_name", outcome.alias("outcome"))
 
 
+def repair_reset_clocks(frames: FileStore, clock: Clock = Clock()) -> DataFrame:
+    """Move the files whose clock fell back to 1985 to the time in their name; give each `outcome` and `shift_us`.
+
+    A file is anchored at its first tick, or else its first frame. The outcome is repaired, kept, or unrepairable if
+    the name states no later time. Payloads stay as they are, and a second run finds nothing to repair.
+    """
+    first_tick = F.min(F.when(clock.sent_frame() & is_whole_second(), F.col("ats")))
+    anchors = frames.read().groupBy("file_name").agg(F.coalesce(first_tick, F.min("ats")).alias("anchor"))
+    stamp, is_reset = last_stamp_of("file_name") * SECOND_US, F.col("anchor").between(RESET_YEAR_US[0], RESET_YEAR_US[-1])
+    is_repairable = is_reset & (stamp >= RESET_YEAR_US.stop)
+    outcomes = anchors.select(
+        "file_name",
+        F.when(is_repairable, "repaired").when(is_reset, "unrepairable").otherwise("kept").alias("outcome"),
+        F.when(is_repairable, stamp - F.col("anchor")).otherwise(0).alias("shift_us"),
+    )
+    outcomes, any_repairable = checkpoint_measured(outcomes, F.count_if(F.col("shift_us") != 0))
+    if any_repairable:
+        shifts = outcomes.where(F.col("shift_us") != 0)
+        shifted = join_lookup(frames.read_files(shifts), shifts, ["file_name"])
+        frames.replace_files(shifted.withColumn("ats", F.try_add("ats", "shift_us")))
+    return outcomes
+
+
+def redecode_changed(
+    frames: FileStore | DataFrame, signals: FileStore, history: DataFrame, fleet: Fleet, decoded_at: int | None = None
+) -> DataFrame:
+    """Decode the files again that a change of definitions affects, and return their names.
+
+    `history` takes the place of the fleet's dictionary. The store notes the last change that it reflects; until it
+    has, `decoded_at` must give the epoch microsecond of the dictionary with which it was decoded.
+    """
+    decoded_at = signals.notes().get("dictionary_at", decoded_at)
+    if decoded_at is None:
+        raise ValueError("the signal store does not say with which dictionary it was decoded; state that time")
+    latest = history.agg(F.greatest(F.max(F.unix_micros("changed_at")), F.lit(decoded_at))).first()[0]
+    current = broadcast_if_small(dictionary_at(history, latest))
+    changed = broadcast_if_small(changed_forms(dictionary_at(history, decoded_at), dictionary_at(history, latest)))
+    stored = frames.read() if isinstance(frames, FileStore) else frames
+    affected = checkpoint(decode_frames(stored, replace(fleet, dictionary=changed)).select("file_name").distinct())
+    if signals.notes().get("dictionary_at") != latest:
+        samples = ordered_samples(frames, replace(fleet, dictionary=current), affected)
+        signals.replace_files(samples, cleared=affected, dictionary_at=latest)
+    return affected
+
+
 def frame_checksums(frames: DataFrame) -> DataFrame:
     """Row count, time range and sum of payload bytes per file, to compare two copies of a frame store."""
     byte_sum = F.expr(" + ".join(f"coalesce(bigint(b{number}), 0)" for number in range(1, 9)))

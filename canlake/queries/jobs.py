@@ -1,14 +1,23 @@
 """Batch jobs as dry runs: each writes to a fresh lake in the shared folder and reports from there."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from canlake.functions.times import SECOND_US, epoch_micros
 from canlake.operators import failures, worklist
 from canlake.operators.clock import log_clock_offsets
-from canlake.plans import maintenance, stages
+from canlake.operators.decode import Fleet, decode_frames
+from canlake.operators.downsample import first_times
+from canlake.operators.joins import broadcast_if_small, join_lookup
+from canlake.operators.revisions import dictionary_at
+from canlake.plans import export, maintenance, stages
 from canlake.plans.lake import WIDE_SIGNALS, Lake, read_fleet
 from canlake.sources.tables import read_table
+from canlake.sources.text_files import read_numbered_lines
 from canlake.workspace import new_folder
 
 
@@ -25,7 +34,7 @@ def downsample_wide_job(
 ) -> DataFrame:
     """Reduce all samples to one row per file and second, and return the wide table."""
     lake, samples = _fresh_lake(spark, wide_signals=signals), read_table(spark, data_dir, "signal_values")
-    stages.downsample(lake, stages.unlisted_entries(samples.select("file_name")), samples, rate)
+    stages.downsample(lake, stages.unlisted_entries(first_times(samples)), samples, rate)
     return lake.wide.read()
 
 
@@ -33,7 +42,7 @@ def publish_tall_job(spark: SparkSession, data_dir: str, data_year: int = 2024)
     """Publish the files that a copy of the published table lacks, and return the appended rows."""
     lake, samples = _lake_with_published(spark, data_dir), read_table(spark, data_dir, "signal_values")
     assignments, rings = read_table(spark, data_dir, "logger_assignments"), read_table(spark, data_dir, "tz_rings")
-    entries = stages.unlisted_entries(samples.select("file_name"), data_year)
+    entries = stages.unlisted_entries(samples.select("file_name"), data_year, read_table(spark, data_dir, "file_listing"))
     return lake.published.read_load(stages.publish(lake, entries, samples, assignments, rings, data_year))
 
 
@@ -59,8 +68,7 @@ def raw_logs_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all log text as a new delivery to a copy of the frame store, and summarise each stored file."""
-    frames = _fresh_lake(spark, folder_per_log=False).frames
-    frames.append(read_table(spark, data_dir, "can_frames"))
+    frames = _lake_with_frames(spark, data_dir).frames
     outcomes = maintenance.replace_redelivered(read_table(spark, data_dir, "asc_lines"), frames)
     return outcomes.join(maintenance.frame_checksums(frames.read()), "file_name")
 
@@ -76,10 +84,62 @@ def rescale_published_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.rescale_published(published, read_table(spark, data_dir, "signal_dictionary"))
 
 
+def repair_reset_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the 1985 files in a copy of the frame store to the time in their name, and summarise each file."""
+    frames = _lake_with_frames(spark, data_dir).frames
+    return maintenance.repair_reset_clocks(frames).join(maintenance.frame_checksums(frames.read()), "file_name")
+
+
+def redecode_changed_definitions(
+    spark: SparkSession, data_dir: str, decoded_at: datetime = datetime(2024, 12, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Bring a signal store that an older dictionary filled up to date, and return it with the redone files marked."""
+    frames, history = read_table(spark, data_dir, "can_frames"), read_table(spark, data_dir, "dictionary_history")
+    old = broadcast_if_small(dictionary_at(history, epoch_micros(decoded_at)))
+    fleet = Fleet(read_table(spark, data_dir, "logger_assignments"), read_table(spark, data_dir, "bus_aliases"), old)
+    signals = _fresh_lake(spark).signals
+    signals.append(decode_frames(frames, fleet))
+    redone = maintenance.redecode_changed(frames, signals, history, fleet, epoch_micros(decoded_at))
+    return join_lookup(signals.read(), redone.withColumn("redecoded", F.lit(True)), ["file_name"], "left").fillna(False)
+
+
+def carry_redelivery_downstream(spark: SparkSession, data_dir: str, data_year: int = 2024) -> DataFrame:
+    """Fill a lake from the stored frames, deliver all log text again, and count each file's rows in every store."""
+    lake, fleet = _lake_with_frames(spark, data_dir), read_fleet(spark, data_dir)
+    rings = read_table(spark, data_dir, "tz_rings")
+    stages.update_downstream(lake, fleet, rings, data_year)
+    outcomes = maintenance.replace_redelivered(read_table(spark, data_dir, "asc_lines"), lake.frames)
+    stages.update_downstream(lake, fleet, rings, data_year)
+
+    times = {"frames": "ats", "signals": "ats", "wide": f"bigint(time_stamp * {SECOND_US})", "published": "utc_epoch"}
+    stored = [
+        getattr(lake, name).read().select("file_name", F.lit(name).alias("store_name"), F.expr(time).alias("time"))
+        for name, time in times.items()
+    ]
+    extents = reduce(lambda some, more: some.union(more), stored).groupBy("file_name", "store_name")
+    extents = extents.agg(F.count("*").alias("stored_rows"), F.min("time").alias("first_us"), F.max("time").alias("last_us"))
+    expected = outcomes.select("file_name", F.explode(F.lit(list(times))).alias("store_name"), "outcome")
+    return expected.join(extents, ["file_name", "store_name"], "left").fillna({"stored_rows": 0})
+
+
+def export_frames_as_asc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored frames as one text log per recording, and return the frame lines as they are read back."""
+    folder = new_folder(spark, "export")
+    logs = export.export_logs(read_table(spark, data_dir, "can_frames"), f"{folder}/logs", f"{folder}/quarantine")
+    lines = read_numbered_lines(logs, f"{folder}/logs/").where(F.col("line_no") > len(export.HEADER))
+    return join_lookup(lines, logs, ["path"]).select("file_name", "line_no", "value")
+
+
 def _fresh_lake(spark: SparkSession, **layout) -> Lake:
     return Lake(spark, new_folder(spark, "lake"), **layout)
 
 
+def _lake_with_frames(spark: SparkSession, data_dir: str) -> Lake:
+    lake = _fresh_lake(spark, folder_per_log=False)
+    lake.frames.append(read_table(spark, data_dir, "can_frames"))
+    return lake
+
+
 def _lake_with_published(spark: SparkSession, data_dir: str) -> Lake:
     lake = _fresh_lake(spark)
     lake.published.append(read_table(spark, data_dir, "published_metrics"))

@@ -6,18 +6,32 @@ import pyarrow.parquet as pq
 import pytest
 
 from canlake import cli, schemas
+from canlake.functions.times import epoch_micros
 from canlake.operators.clock import extract_frames
 from canlake.operators.decode import decode_frames
 from canlake.operators.downsample import downsample_wide
 from canlake.operators.worklist import waiting_logs, with_file_name
-from canlake.plans import maintenance, nightly, stages
+from canlake.plans import maintenance, stages
 from canlake.plans.lake import Lake, read_fleet
 from canlake.plans.nightly import file_outcomes, run_nightly
 from canlake.sources.listing import landing_listing
 from canlake.sources.logs import LogFiles, LogTable, read_log_lines
 from canlake.sources.tables import read_table
 from canlake.streaming import jobs
-from tests.support import MAC, Stopped, arrow_table, log_name, rows_of, stop_in_load, utc
+from tests.support import (
+    MAC,
+    SECOND,
+    Stopped,
+    arrow_table,
+    frame,
+    log_name,
+    plan_of,
+    rows_of,
+    sample,
+    stop_in_load,
+    table,
+    utc,
+)
 
 TICK = "0.5 1 18FEE61Cx Rx d 8 00 00 0A 05 04 27 FF FF"
 IMPOSSIBLE_TICK = "0.5 1 18FEE61Cx Rx d 8 00 00 0A 0D 04 27 FF FF"
@@ -95,8 +109,8 @@ def test_a_nightly_run_fills_all_stores_and_a_second_one_writes_nothing(lake, in
     ]
     origins = rows_of(lake.failures.read(), "project_name", "data_year", "mac_address", "file_size")
     assert set(origins) == {("grain", 2023, MAC, 77)}
-    assert list(Path(lake.frames.path).glob(f"*/file_name={log_name(1)}"))
-    assert list(Path(lake.published.path).glob("*/project_name=grain/data_year=2024"))
+    assert list(Path(lake.frames.path).glob(f"_loads/*/file_name={log_name(1)}"))
+    assert list(Path(lake.published.path).glob("_loads/*/project_name=grain/data_year=2024"))
 
     written = files_under(lake.root)
     assert rows_of(run_nightly(lake, inputs, 2024)) == OUTCOMES
@@ -111,7 +125,7 @@ def test_nightly_batches_get_past_failed_files_and_a_stop(lake, inputs):
 
 
 def test_a_long_backlog_is_extracted_whole_in_several_loads(lake, inputs, monkeypatch):
-    monkeypatch.setattr(nightly, "LOGS_PER_LOAD", 3)
+    monkeypatch.setattr(stages, "LOGS_PER_LOAD", 3)
     assert rows_of(run_nightly(lake, inputs, 2024)) == OUTCOMES
     assert len(lake.frames.loads()) == 2
 
@@ -125,7 +139,7 @@ def test_a_log_that_is_purged_after_extraction_is_still_published(spark, lake, i
     Path(inputs, "raw", log_name(1)).unlink()
     run()
     assert rows_of(file_outcomes(lake)) == [outcome for outcome in OUTCOMES if outcome[0] != PURGED]
-    assert lake.obsolete_folders() == [f"{lake.signals.path}/load_no=1"]
+    assert lake.obsolete_folders() == [f"{lake.signals.path}/_loads/load_no=1"]
 
 
 def test_oddly_named_logs_are_read_and_unusable_ones_stop_no_other(spark, lake, tmp_path):
@@ -179,7 +193,7 @@ def test_samples_are_stored_in_order_across_part_files(spark, lake, recorded_dir
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     frames = read_table(spark, recorded_dir, "can_frames").dropna(subset="ats")
     stages.decode(lake, stages.unlisted_entries(frames.select("file_name")), frames, read_fleet(spark, recorded_dir))
-    parts = sorted(Path(lake.signals.path).glob("load_no=*/*.parquet"))
+    parts = sorted(Path(lake.signals.path).glob("_loads/load_no=*/*.parquet"))
     stored = [(row["file_name"], row["ats"]) for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
     assert len(parts) > 1 and stored == sorted(stored)
 
@@ -205,6 +219,82 @@ def test_a_redelivery_replaces_only_the_logs_that_give_frames(spark, lake, input
     assert rows_of(lake.frames.read()) == stored
 
 
+def test_after_a_redelivery_all_stores_equal_a_fresh_run(spark, lake, inputs, tmp_path):
+    def contents(lake):
+        return [rows_of(store.read().drop("ingest_ts")) for store in (lake.frames, lake.signals, lake.wide, lake.published)]
+
+    run_nightly(lake, inputs, 2024)
+    kept = lake.published.read().where(f"file_name = '{log_name(4)}'").collect()
+    delivery = {log_name(1): [TICK], log_name(3): [TICK, *SPEEDS]}
+    for name, lines in delivery.items():
+        Path(inputs, "raw", name).write_text("\n".join(lines))
+    maintenance.replace_redelivered(read_log_lines(spark, [f"{inputs}/raw/{name}" for name in delivery]), lake.frames)
+    with stop_in_load(lake.wide.path), pytest.raises(Stopped):
+        run_nightly(lake, inputs, 2024)
+    fresh = Lake(spark, str(tmp_path / "fresh"))
+    assert rows_of(run_nightly(lake, inputs, 2024)) == rows_of(run_nightly(fresh, inputs, 2024))
+    assert contents(lake) == contents(fresh)
+    assert lake.published.read().where(f"file_name = '{log_name(4)}'").collect() == kept
+    with pytest.raises(ValueError, match="1 rows per second"):
+        run_nightly(lake, inputs, 2024, rate=2)
+
+
+def test_retries_never_keep_untried_logs_waiting(spark, lake, inputs):
+    entries = waiting_logs(read_table(spark, inputs, "file_listing"))
+    stages.extract(lake, entries, LogFiles(), intake=stages.Intake(2))
+    load = stages.extract(lake, entries, LogFiles(), intake=stages.Intake(1, retry_failed=True))
+    assert rows_of(lake.frames.files(load)) == [(log_name(3), 1)]
+
+
+def test_failures_take_their_origin_from_the_first_raw_entry_and_are_never_null(spark, lake, inputs):
+    entry = {"stage": "raw", "data_year": 2020}
+    listed = [{"path": "/b/a.asc", "project_name": "second", "size": 2}, {"path": "/a/a.asc", "project_name": "first", "size": 1}]
+    listing = table(spark, schemas.LISTING, [entry | each for each in listed])
+    samples = table(spark, schemas.SIGNALS, [sample("gear", 1, 1.0, file_name=name) for name in ("a.asc", "b.asc")])
+    entries = stages.unlisted_entries(samples.select("file_name"), 2024, listing)
+    stages.publish(lake, entries, samples, read_fleet(spark, inputs).assignments, read_table(spark, inputs, "tz_rings"), 2024)
+    stages.downsample(lake, stages.unlisted_entries(samples.select("file_name")), samples)
+    assert rows_of(lake.failures.read(), "failure_type", "project_name", "data_year", "file_size") == [
+        *[("downsample", "unknown", 0, 0)] * 2,
+        ("publish", "first", 2024, 1),
+        ("publish", "unknown", 2024, 0),
+    ]
+
+
+def test_decoding_reads_one_folder_for_one_file_and_decodes_once(spark, lake, inputs):
+    lake.frames.append(extract_frames(read_log_lines(spark, [f"{inputs}/raw"])))
+    for file in Path(lake.frames.path).glob("_loads/*/*/*.parquet"):
+        if log_name(4) not in str(file):
+            file.write_text("damaged on purpose, to show that it is not opened")
+    worklist = spark.createDataFrame([(log_name(4),)], "file_name string")
+    samples = stages.ordered_samples(lake.frames, read_fleet(spark, inputs), worklist)
+    assert rows_of(samples, "raw_value") == [(264,)]
+    plan = plan_of(stages.ordered_samples(lake.frames, read_fleet(spark, inputs), worklist), "simple")
+    assert plan.index("AS raw_value") < plan.index("rangepartitioning")
+
+
+def test_reset_clocks_are_repaired_once(spark, lake):
+    reset, named = (int(instant.timestamp()) * SECOND for instant in (utc(1985, 1, 1), utc(2024, 5, 1, 10)))
+    times = {log_name(1): [None, reset, reset + 5], log_name(2): [named + 7], "undated.asc": [reset]}
+    lake.frames.append(table(spark, schemas.FRAMES, [frame(ats, file_name=name) for name in times for ats in times[name]]))
+    assert rows_of(maintenance.repair_reset_clocks(lake.frames), "outcome") == [("kept",), ("repaired",), ("unrepairable",)]
+    assert [ats for _, ats in rows_of(lake.frames.read(), "file_name", "ats")] == [None, named, named + 5, named + 7, reset]
+    written = files_under(lake.root)
+    assert maintenance.repair_reset_clocks(lake.frames).where("outcome = 'repaired'").isEmpty()
+    assert files_under(lake.root) == written
+
+
+def test_a_deleted_definition_takes_its_samples_along_once(spark, lake, inputs):
+    fleet, frames = read_fleet(spark, inputs), extract_frames(read_log_lines(spark, [f"{inputs}/raw"]))
+    form = fleet.dictionary.first().asDict() | {"definition_id": 1}
+    revisions = [form | {"revision_id": day, "changed_at": utc(2024, 1, day), "is_deleted": day > 1} for day in (1, 3)]
+    history = table(spark, schemas.DICTIONARY_HISTORY, revisions)
+    lake.signals.append(decode_frames(frames, fleet))
+    for affected in (3, 0):
+        redone = maintenance.redecode_changed(frames, lake.signals, history, fleet, epoch_micros(utc(2024, 1, 2)))
+        assert redone.count() == affected and lake.signals.read().isEmpty() and lake.signals.last_load() == 2
+
+
 def test_compaction_survives_a_stop_and_then_finds_nothing_more(published):
     rows_at_first = published.read().count()
     with stop_in_load(published.path), pytest.raises(Stopped):
@@ -255,7 +345,26 @@ def test_the_command_line_runs_maintenance_jobs(spark, lake, inputs, tmp_path, c
     assert report_of("status") == [(log_name(1), 5, 4, 0, 0, "downsample")]
     assert report_of("rescale", "--data", inputs) == report_of("compact") == []
     cli.main(["obsolete", "--lake", lake.root])
-    assert capsys.readouterr().out.split() == [f"{lake.signals.path}/load_no=1"]
+    assert capsys.readouterr().out.split() == [f"{lake.signals.path}/_loads/load_no=1"]
+
+
+def test_the_command_line_takes_over_a_foreign_store(spark, lake, inputs, tmp_path):
+    def report_of(command, *arguments):
+        cli.main([command, "--lake", lake.root, "--output", f"{tmp_path}/{command}", *arguments])
+        return rows_of(spark.read.parquet(f"{tmp_path}/{command}"))
+
+    theirs, frames = f"{tmp_path}/theirs", extract_frames(read_log_lines(spark, [f"{inputs}/raw/{log_name(1)}"]))
+    frames.withColumn("filename", frames["file_name"]).write.partitionBy("filename").parquet(theirs)
+    untouched = files_under(theirs)
+    assert report_of("adopt", "--frames", theirs) == [(log_name(1), 5)]
+    assert lake.frames.adopt(theirs).number == 1
+    assert report_of("repair-clocks") == [(log_name(1), "kept", 0)]
+    assert report_of("update", "--data", inputs, "--year", "2024", "--publish-as", "fleet.live") == OUTCOMES[:1]
+    assert spark.table("fleet.live").count() == 4
+    assert report_of("redecode", "--data", inputs, "--decoded-at", "2024-12-01") == []
+    assert len(report_of("export", "--to", f"{tmp_path}/logs", "--quarantine", f"{tmp_path}/refused")) == 1
+    assert rows_of(extract_frames(read_log_lines(spark, [f"{tmp_path}/logs"]))) == rows_of(frames)
+    assert files_under(theirs) == untouched
 
 
 def test_the_steps_can_be_chained_without_stores(spark, inputs):
