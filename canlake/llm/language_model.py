@@ -26,8 +26,8 @@ from canlake.workspace import materialize, scratch
 # Unit 0 is the end of a text, the next ones are the endings of rare words, and the frequent words follow.
 END, ENDINGS, ENDING_BYTES = 0, 2048, 3
 FIRST_WORD_UNIT = 1 + ENDINGS
-# What is added to every count in the unigram baseline.
-BASE_SMOOTHING = 0.1
+# What is added to the count of every word in the unigram baseline, and of every unit in its class.
+BASE_SMOOTHING, UNIT_SMOOTHING = 0.1, 0.1
 # What each rare word gives up of its count to the unseen words with its ending.
 DISCOUNT = 0.6
 BIGRAMS_PER_FLUSH = 4_000_000
@@ -111,9 +111,9 @@ def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()
         class_of = exchange_classes(neighbours, initial, settings.classes, settings.sweeps)
         pairs = class_pairs(neighbours, class_of, settings.classes)
 
-    class_counts = np.bincount(class_of, unit_counts + 1, settings.classes)
-    unseen = 1 + DISCOUNT * unit_types
-    emitted = np.where(_is_ending(np.arange(len(unit_counts))), unseen, unit_counts + 1)
+    class_counts = np.bincount(class_of, unit_counts + UNIT_SMOOTHING, settings.classes)
+    unseen = UNIT_SMOOTHING + DISCOUNT * unit_types
+    emitted = np.where(_is_ending(np.arange(len(unit_counts))), unseen, unit_counts + UNIT_SMOOTHING)
     parameters = Parameters(
         lexicon,
         class_of,

@@ -146,11 +146,12 @@ def _correlation(level: str, parent: str) -> Column:
     pages, parent_pages = F.col(f"{level}_pages"), F.col(f"{parent}_pages")
     share, parent_share = F.col(f"{level}_bad") / pages, F.col(f"{parent}_bad") / parent_pages
     noise = parent_share * (1 - parent_share) * (1 - pages / parent_pages) * parent_pages / (parent_pages - 1)
+    # A group counts by its pairs of pages, but levels off so that one huge group cannot decide alone.
+    weight = F.col("host_pages") / (pages + DEFAULT_STRENGTH) ** 2 * (pages - 1)
 
     def total(term: Column) -> Column:
-        return F.sum(F.when((pages > 0) & (pages < parent_pages), F.col("host_pages") / pages * term))
+        return F.sum(F.when((pages > 1) & (pages < parent_pages), weight * term))
 
-    # Dividing by the pages keeps one huge group from deciding alone.
     return F.try_divide(total((share - parent_share) ** 2 - noise / pages), total(noise * (1 - 1 / pages)))
 
 
