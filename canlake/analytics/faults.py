@@ -111,8 +111,8 @@ def fault_rates(episodes: DataFrame, frames: DataFrame, assignments: DataFrame)
     """
     seconds = frames.dropna(subset="ats").groupBy("file_name")
     seconds = seconds.agg(F.count_distinct(epoch_second("ats")).alias("seconds"))
-    recordings = with_machine(seconds, assignments)
-    recordings = checkpoint(recordings.select("file_name", "seconds", "machine_vin", F.struct(*BUILD_KEYS).alias("build")).distinct())
+    recordings = with_machine(seconds, assignments).withColumn("build", F.struct(*BUILD_KEYS))
+    recordings = checkpoint(recordings.select("file_name", "seconds", "machine_vin", "build").distinct())
     builds = recordings.groupBy("build").agg(
         F.count_distinct("machine_vin").alias("machines"), F.sum("seconds").alias("logged_seconds")
     )
@@ -133,4 +133,6 @@ def _code(slot: Column) -> Column:
     low, middle, mixed, last = (byte_of(slot, at) for at in (3, 2, 1, 0))
     spn = low + F.shiftleft(middle, 8) + F.shiftleft(F.shiftright(mixed, 5), 16)
     fields = {"spn": spn, "fmi": mixed % 32, "count": last % 128}
-    return F.when(~spn.isin(*NO_CODE_SPNS), F.struct(*(value.cast("int").alias(name) for name, value in fields.items())))
+    return F.when(
+        ~spn.isin(*NO_CODE_SPNS), F.struct(*(value.cast("int").alias(name) for name, value in fields.items()))
+    )

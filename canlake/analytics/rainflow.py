@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canlake.functions.columns import let
+from canlake.functions.columns import fenced, let
 from canlake.functions.numeric import floor_div
 from canlake.operators.points import is_signal, signal_points
 from canlake.operators.series import BLOCK_US
@@ -35,8 +35,9 @@ def rainflow_cycles(samples: DataFrame, signal: str = "hydraulic_pressure", band
         return pd.DataFrame(counted, columns=["residue", "bands", "cycles"])
 
     in_order = F.sort_array(F.collect_list(F.struct("ats", "value")))["value"]
-    minutes = signal_points(samples.where(is_signal(signal))).groupBy("file_name", floor_div("ats", BLOCK_US).alias("place"))
-    stretches = minutes.agg(let(in_order, _turning_points).alias("residue")).withColumns(
+    points = signal_points(samples.where(is_signal(signal)))
+    minutes = points.groupBy("file_name", floor_div("ats", BLOCK_US).alias("place")).agg(in_order.alias("values"))
+    stretches = minutes.withColumn("residue", fenced(let(F.col("values"), _turning_points))).withColumns(
         {"bands": F.array().cast("array<double>"), "cycles": F.array().cast("array<bigint>")}
     )
     parts = ("residue", "bands", "cycles")

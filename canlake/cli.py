@@ -183,10 +183,14 @@ def _parser() -> argparse.ArgumentParser:
     add_command("status", _status, lake, report)
     add_command("backfill", _backfill, data, lake, logs, report)
     add_command("redeliver", _redeliver, lake, logs, report)
-    add_command("adopt", _adopt, lake, report).add_argument("--frames", required=True, help="the other program's folder")
+    add_command("adopt", _adopt, lake, report).add_argument(
+        "--frames", required=True, help="the other program's folder"
+    )
     add_command("repair-clocks", _repair_clocks, lake, report)
     redecode = add_command("redecode", _redecode, data, lake, report)
-    redecode.add_argument("--decoded-at", type=datetime.fromisoformat, help="the first time: when the store was decoded")
+    redecode.add_argument(
+        "--decoded-at", type=datetime.fromisoformat, help="the first time: when the store was decoded"
+    )
     exporting = add_command("export", _export, lake, report)
     exporting.add_argument("--to", required=True, help="folder for the logs")
     exporting.add_argument("--quarantine", required=True, help="new folder for the frames that no line can state")

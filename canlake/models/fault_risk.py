@@ -38,7 +38,9 @@ def forecast_onsets(
     is the mean outcome in the leaves of a random forest; it is null if no file is left to learn from.
     """
     onset = epoch_second("active_ats")
-    warned = episodes.select("file_name", F.explode(F.sequence(onset - horizon_seconds, onset - 1)).alias("epoch_second"))
+    warned = episodes.select(
+        "file_name", F.explode(F.sequence(onset - horizon_seconds, onset - 1)).alias("epoch_second")
+    )
     features = risk_features(only_listed(samples, monitored, "file_name"), signals)
     labelled = join_lookup(features, warned.distinct().withColumn("onset_follows", F.lit(True)), _SECOND, "left")
     labelled = labelled.fillna(False).withColumn("held_out", log_start_of("file_name") % hold_out_every == 0)
@@ -48,7 +50,9 @@ def forecast_onsets(
         forest = RandomForestRegressor(
             predictionCol="risk", numTrees=24, maxDepth=7, maxBins=128, minInstancesPerNode=8, seed=0
         ).setFeatureSubsetStrategy("0.5")
-        training = rows.where(~F.col("held_out")).select("features", F.col("onset_follows").cast("double").alias("label"))
+        training = rows.where(~F.col("held_out")).select(
+            "features", F.col("onset_follows").cast("double").alias("label")
+        )
         scored = forest.fit(training).transform(rows)
     else:
         scored = labelled.withColumn("risk", F.lit(None).cast("double"))

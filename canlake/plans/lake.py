@@ -72,7 +72,9 @@ class Lake:
         if self.publish_as:
             database, _, table = self.publish_as.rpartition(".")
             path = f"{self.root}/served"
-            return ServedStore(self.spark, path, schemas.PUBLISHED, folders, database=database or "default", table=table)
+            return ServedStore(
+                self.spark, path, schemas.PUBLISHED, folders, database=database or "default", table=table
+            )
         return FileStore(self.spark, f"{self.root}/published", schemas.PUBLISHED, folders, self.table_format)
 
     @cached_property

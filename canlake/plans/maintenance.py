@@ -54,7 +54,8 @@ def repair_reset_clocks(frames: FileStore, clock: Clock = Clock()) -> DataFrame:
     """
     first_tick = F.min(F.when(clock.sent_frame() & is_whole_second(), F.col("ats")))
     anchors = frames.read().groupBy("file_name").agg(F.coalesce(first_tick, F.min("ats")).alias("anchor"))
-    stamp, is_reset = last_stamp_of("file_name") * SECOND_US, F.col("anchor").between(RESET_YEAR_US[0], RESET_YEAR_US[-1])
+    stamp = last_stamp_of("file_name") * SECOND_US
+    is_reset = F.col("anchor").between(RESET_YEAR_US[0], RESET_YEAR_US[-1])
     is_repairable = is_reset & (stamp >= RESET_YEAR_US.stop)
     outcomes = anchors.select(
         "file_name",

@@ -42,7 +42,9 @@ def publish_tall_job(spark: SparkSession, data_dir: str, data_year: int = 2024)
     """Publish the files that a copy of the published table lacks, and return the appended rows."""
     lake, samples = _lake_with_published(spark, data_dir), read_table(spark, data_dir, "signal_values")
     assignments, rings = read_table(spark, data_dir, "logger_assignments"), read_table(spark, data_dir, "tz_rings")
-    entries = stages.unlisted_entries(samples.select("file_name"), data_year, read_table(spark, data_dir, "file_listing"))
+    entries = stages.unlisted_entries(
+        samples.select("file_name"), data_year, read_table(spark, data_dir, "file_listing")
+    )
     return lake.published.read_load(stages.publish(lake, entries, samples, assignments, rings, data_year))
 
 
@@ -117,7 +119,9 @@ def carry_redelivery_downstream(spark: SparkSession, data_dir: str, data_year: i
         for name, time in times.items()
     ]
     extents = reduce(lambda some, more: some.union(more), stored).groupBy("file_name", "store_name")
-    extents = extents.agg(F.count("*").alias("stored_rows"), F.min("time").alias("first_us"), F.max("time").alias("last_us"))
+    extents = extents.agg(
+        F.count("*").alias("stored_rows"), F.min("time").alias("first_us"), F.max("time").alias("last_us")
+    )
     expected = outcomes.select("file_name", F.explode(F.lit(list(times))).alias("store_name"), "outcome")
     return expected.join(extents, ["file_name", "store_name"], "left").fillna({"stored_rows": 0})
 

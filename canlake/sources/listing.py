@@ -27,10 +27,8 @@ def list_folders(folders: DataFrame, root: str = "") -> DataFrame:
     locations = Locations.of(folders.sparkSession)
 
     def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = (folder.rstrip("/") for batch in batches for folder in batch["folder"].to_pylist())
-        return _batches(
-            (f"{folder}/{name}", size) for folder in listed for name, size in _children(*locations.open(f"{root}{folder}/"))
-        )
+        for folder in (folder.rstrip("/") + "/" for batch in batches for folder in batch["folder"].to_pylist()):
+            yield from _batches((folder + name, size) for name, size in _children(*locations.open(root + folder)))
 
     entries = with_sizes(spread(folders.select("folder"), "folder").distinct().mapInArrow(entries_of, ENTRIES), root)
     return without_markers(with_file_name(entries)).select("path", "file_name", "size")

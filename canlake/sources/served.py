@@ -81,7 +81,8 @@ class ServedStore(FileStore):
         register_table(self.spark, backing, self._folder(base), StructType([*self.schema, *copies]), len(copies))
         shown = {name: quoted(name) for name in self.schema.names}
         for name, copy in zip(self.partition_by, copies):
-            shown[name] = f"coalesce({copy.name}, '') AS {name}" if copy.dataType == STRING else f"{copy.name} AS {name}"
+            value = f"coalesce({copy.name}, '')" if copy.dataType == STRING else copy.name
+            shown[name] = f"{value} AS {name}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(shown.values())} FROM {backing}")
         self._served = self.last_load()
 

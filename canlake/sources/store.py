@@ -285,7 +285,9 @@ class KeyedStore(Store):
         matches = F.col(f"stored.{self.keys[0]}") == F.col(f"wanted.{self.keys[0]}")
         return self._read_parts(self._parts(), wanted.alias("wanted"), matches & condition)
 
-    def _read_parts(self, parts: DataFrame, wanted: DataFrame | None = None, matches: Column | None = None) -> DataFrame:
+    def _read_parts(
+        self, parts: DataFrame, wanted: DataFrame | None = None, matches: Column | None = None
+    ) -> DataFrame:
         parts = parts.withColumn("live", self._is_live()).where("rows > 0")
         if wanted is not None:
             parts = parts.alias("stored").join(wanted, matches, "semi")

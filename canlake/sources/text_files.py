@@ -24,7 +24,7 @@ _SEARCH_BYTES = 1 << 12
 
 
 def read_lines(files: DataFrame, root: str = "", line_end: str | None = None) -> DataFrame:
-    """The lines (`path`, `value`) of files (`path`, `size`). Tasks fetch blocks of whole lines, and Spark splits them."""
+    """The lines (`path`, `value`) of files (`path`, `size`). Tasks fetch blocks of whole lines for Spark to split."""
     return _blocks(files, root, line_end).select("path", F.explode(_lines(line_end)).alias("value"))
 
 

@@ -229,7 +229,9 @@ def _frames(chance):
 
 def _fault_traffic(chance):
     def slot():
-        code = chance.choice([(0x84, 0x1C, 0), (0x84, 0x1C, 0), (0x84, 0x1C, 3), (1, 0, 0xE2), (0, 0, 0), (255, 255, 255)])
+        code = chance.choice(
+            [(0x84, 0x1C, 0), (0x84, 0x1C, 0), (0x84, 0x1C, 3), (1, 0, 0xE2), (0, 0, 0), (255, 255, 255)]
+        )
         return [*code, chance.choice([1, 5, 127, 130, 255])]
 
     for name in (*NAMES[:9], *NAMES[11:13]):

@@ -221,7 +221,9 @@ def test_a_redelivery_replaces_only_the_logs_that_give_frames(spark, lake, input
 
 def test_after_a_redelivery_all_stores_equal_a_fresh_run(spark, lake, inputs, tmp_path):
     def contents(lake):
-        return [rows_of(store.read().drop("ingest_ts")) for store in (lake.frames, lake.signals, lake.wide, lake.published)]
+        return [
+            rows_of(store.read().drop("ingest_ts")) for store in (lake.frames, lake.signals, lake.wide, lake.published)
+        ]
 
     run_nightly(lake, inputs, 2024)
     kept = lake.published.read().where(f"file_name = '{log_name(4)}'").collect()
@@ -248,11 +250,16 @@ def test_retries_never_keep_untried_logs_waiting(spark, lake, inputs):
 
 def test_failures_take_their_origin_from_the_first_raw_entry_and_are_never_null(spark, lake, inputs):
     entry = {"stage": "raw", "data_year": 2020}
-    listed = [{"path": "/b/a.asc", "project_name": "second", "size": 2}, {"path": "/a/a.asc", "project_name": "first", "size": 1}]
+    listed = [
+        {"path": "/b/a.asc", "project_name": "second", "size": 2},
+        {"path": "/a/a.asc", "project_name": "first", "size": 1},
+    ]
     listing = table(spark, schemas.LISTING, [entry | each for each in listed])
     samples = table(spark, schemas.SIGNALS, [sample("gear", 1, 1.0, file_name=name) for name in ("a.asc", "b.asc")])
     entries = stages.unlisted_entries(samples.select("file_name"), 2024, listing)
-    stages.publish(lake, entries, samples, read_fleet(spark, inputs).assignments, read_table(spark, inputs, "tz_rings"), 2024)
+    stages.publish(
+        lake, entries, samples, read_fleet(spark, inputs).assignments, read_table(spark, inputs, "tz_rings"), 2024
+    )
     stages.downsample(lake, stages.unlisted_entries(samples.select("file_name")), samples)
     assert rows_of(lake.failures.read(), "failure_type", "project_name", "data_year", "file_size") == [
         *[("downsample", "unknown", 0, 0)] * 2,
@@ -276,9 +283,15 @@ def test_decoding_reads_one_folder_for_one_file_and_decodes_once(spark, lake, in
 def test_reset_clocks_are_repaired_once(spark, lake):
     reset, named = (int(instant.timestamp()) * SECOND for instant in (utc(1985, 1, 1), utc(2024, 5, 1, 10)))
     times = {log_name(1): [None, reset, reset + 5], log_name(2): [named + 7], "undated.asc": [reset]}
-    lake.frames.append(table(spark, schemas.FRAMES, [frame(ats, file_name=name) for name in times for ats in times[name]]))
-    assert rows_of(maintenance.repair_reset_clocks(lake.frames), "outcome") == [("kept",), ("repaired",), ("unrepairable",)]
-    assert [ats for _, ats in rows_of(lake.frames.read(), "file_name", "ats")] == [None, named, named + 5, named + 7, reset]
+    lake.frames.append(
+        table(spark, schemas.FRAMES, [frame(ats, file_name=name) for name in times for ats in times[name]])
+    )
+    assert rows_of(
+        maintenance.repair_reset_clocks(lake.frames), "outcome"
+    ) == [("kept",), ("repaired",), ("unrepairable",)]
+    assert [
+        ats for _, ats in rows_of(lake.frames.read(), "file_name", "ats")
+    ] == [None, named, named + 5, named + 7, reset]
     written = files_under(lake.root)
     assert maintenance.repair_reset_clocks(lake.frames).where("outcome = 'repaired'").isEmpty()
     assert files_under(lake.root) == written

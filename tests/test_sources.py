@@ -240,7 +240,9 @@ def test_blocks_of_a_file_give_each_line_once_and_in_its_place(spark, tmp_path,
 
 def test_a_file_is_written_in_order_by_many_tasks(spark, tmp_path, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    lines = spark.range(5_000).selectExpr("if(id < 9, '_small', 'large.gz') AS path", "-id AS rank", "string(id) AS value")
+    lines = spark.range(5_000).selectExpr(
+        "if(id < 9, '_small', 'large.gz') AS path", "-id AS rank", "string(id) AS value"
+    )
     sizes = text_files.write_lines(lines, ["rank"], f"{tmp_path}/out")
     assert rows_of(sizes) == sorted((file.name, file.stat().st_size) for file in (tmp_path / "out").iterdir())
     assert (tmp_path / "out" / "large.gz").read_text().split() == [str(line) for line in range(4_999, 8, -1)]

@@ -65,9 +65,15 @@ def test_long_angular_signals_keep_about_as_few_points_as_by_the_plain_rule(spar
     for cycles in (1, 4, 9):
         phase = np.linspace(0, cycles, 20_000) % 1
         triangle = np.abs(2 * phase - 1)
-        shapes |= {f"triangle {cycles}": triangle, f"sawtooth {cycles}": phase, f"trapezoid {cycles}": triangle.clip(0.3, 0.7)}
-    series = {("a.asc", name): list(zip(range(0, 2 * 10**9, 100_000), shape.tolist())) for name, shape in shapes.items()}
-    samples = table(spark, schemas.SIGNALS, [sample(name, *point) for (_, name), own in series.items() for point in own])
+        shapes |= {
+            f"triangle {cycles}": triangle, f"sawtooth {cycles}": phase, f"trapezoid {cycles}": triangle.clip(0.3, 0.7)
+        }
+    series = {
+        ("a.asc", name): list(zip(range(0, 2 * 10**9, 100_000), shape.tolist())) for name, shape in shapes.items()
+    }
+    samples = table(
+        spark, schemas.SIGNALS, [sample(name, *point) for (_, name), own in series.items() for point in own]
+    )
     thinned = rows_of(thin_signals(samples, points_per_piece=points_per_piece))
     assert_faithful(thinned, series)
     for key, points in series.items():
