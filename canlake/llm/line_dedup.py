@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from canlake.functions.columns import fenced, let, quoted, unused_name
 from canlake.llm.linking import Comparison, similar_groups
-from canlake.operators.joins import join_lookup, salted_join
+from canlake.operators.joins import join_lookup
 from canlake.workspace import checkpoint, materialize, scratch
 
 # Control characters and the punctuation of ASCII, Latin-1 and the General Punctuation block.
@@ -23,6 +23,10 @@ PUNCTUATION += r" -⁯"
 PUNCTUATION_OR_NUMBER = rf"[0123456789{PUNCTUATION}](?:(?<![0-9])|(?<![\p{{L}}0-9].)[0-9]*+(?!\p{{L}}))"
 # Together these two hashes stand for a normalised line.
 CONTENT = ["simhash", "digest"]
+# The lowest bit of each of the four counters in a sum of votes, and the words of full weight that a counter can hold.
+LANES = 0x0001_0001_0001_0001
+FULL_WEIGHT_WORDS = 128
+PIECE_CHARS = 200
 
 
 @dataclass(frozen=True)
@@ -58,9 +62,19 @@ class LineSimilarity:
         ignored = PUNCTUATION_OR_NUMBER if self.ignore_numbers else f"[{PUNCTUATION}]"
         return F.array_remove(F.split(F.regexp_replace(F.lower(line), ignored, " "), " "), "")
 
-    def max_edits(self, length_a: Column, length_b: Column) -> Column:
-        """The greatest edit distance at which lines of these lengths are similar."""
-        return F.floor(F.greatest(length_a, length_b).cast("long") * (100 - self.min_percent) / 100).cast("int")
+    def within_edits(self, a: Column, b: Column) -> Column:
+        """Whether two normalised lines are similar enough.
+
+        Their edit distance takes quadratic time. Editing word by word, or piece by piece, takes linear time and never
+        fewer edits, so these are tried first.
+        """
+        length = F.greatest(F.length(a), F.length(b)).cast("long")
+        limit = F.floor(length * (100 - self.min_percent) / 100).cast("int")
+        by_word = _edits_in_pairs(F.split(a, " "), F.split(b, " "))
+        pieces = F.ceil(length / PIECE_CHARS)
+        by_piece = _edits_in_pairs(_equal_pieces(a, pieces), _equal_pieces(b, pieces))
+        whole = F.call_function("levenshtein", a, b, limit)
+        return (by_word <= limit) | ((pieces > 2) & (by_piece <= limit)) | (whole >= 0)
 
 
 def remove_similar_lines(
@@ -96,7 +110,7 @@ def repeated_lines(
     """Each line (id, `line_no` from 0) that repeats another, with the occurrence that stays (`kept_id`, `kept_line_no`).
 
     Lines end at a line feed. In each connected group of similar lines, the earliest line of the least id stays. Lines
-    without a letter, null texts and rows without an id take no part. Rows equal in id and text are one document;
+    without a word, null texts and rows without an id take no part. Rows equal in id and text are one document;
     different texts under one id are ordered by their hash.
     """
     with scratch(docs.sparkSession):
@@ -108,7 +122,7 @@ def repeated_lines(
 def line_fingerprints(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The `simhash` of each line (id, `line_no`) that has a letter."""
+    """The `simhash` of each line (id, `line_no`) that has a word."""
     lines = _fingerprints(_texts(docs, id_col, text_col), similarity)
     return lines.select(F.col("id.doc_id").alias(id_col), "id.line_no", "simhash")
 
@@ -131,62 +145,71 @@ def _repeats(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(F.lit(mask))) for mask in similarity.key_masks()]
     items = lines.where(F.col("id") == F.col("first"))
-    items = items.select("id", F.array(*keys).alias("buckets"), F.struct("simhash", "length").alias("sketch"))
-
-    def plausible(a: Column, b: Column) -> Column:
-        near = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= similarity.max_bits
-        return near & (F.abs(a["length"] - b["length"]) <= similarity.max_edits(a["length"], b["length"]))
-
-    groups = similar_groups(items, Comparison(plausible, lambda pairs: _confirmed(pairs, texts, similarity)))
+    items = items.select("id", F.array(*keys).alias("buckets"), F.col("simhash").alias("sketch"))
+    comparison = Comparison(
+        plausible=lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= similarity.max_bits,
+        contents=lambda wanted: _normal_lines(texts, wanted, similarity),
+        similar=similarity.within_edits,
+    )
+    groups = similar_groups(items, comparison)
     grouped = join_lookup(lines.select("id", "first"), groups.toDF("first", "least"), ["first"], "left")
     return grouped.select("id", F.coalesce("least", "first").alias("kept")).where(F.col("id") != F.col("kept"))
 
 
 def _fingerprints(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The `id`, `simhash`, `digest` and `length` of each normalised line that has a letter.
+    """The `id`, `simhash` and `digest` of each normalised line that has a word.
 
-    Every distinct word votes on each bit with its length, so short and common words count least. Votes are summed
-    by an aggregation, which Spark compiles, rather than by a lambda, which it interprets. The words of a line are
-    folded in the task that read them, two bits to a sum.
+    Every distinct word votes on each bit with its squared length, so short and common words count least. Votes are
+    summed by an aggregation, which Spark compiles, rather than by a lambda, which it interprets. The words of a line
+    are folded in the task that read them, four bits to a sum.
     """
     place = ["doc_id", "version", "line_no"]
     lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\p{L}"))
-    lines = lines.select(*place, fenced(similarity.words(F.col("line"))).alias("words"))
-    lines = lines.select(*place, "words", fenced(F.concat_ws(" ", "words")).alias("normal"))
-    # Spark finds distinct numbers far faster than distinct strings. The lowest byte of a code is the word's weight.
-    codes = F.expr("transform(words, word -> shiftleft(xxhash64(word), 8) | least(octet_length(word), 255)) AS codes")
-    lines = lines.select(*place, codes, F.xxhash64("normal").alias("digest"), F.length("normal").alias("length"))
-    keys = [*place, "digest", "length"]
-    words = lines.select(*keys, F.explode(F.array_distinct("codes")).alias("code"))
-    votes = words.select(*keys, F.xxhash64("code").alias("hash"), F.col("code").bitwiseAND(255).alias("weight"))
-    sums = [F.expr(f"sum((hash >>> {bit} & {2**32 + 1}) * weight) AS votes_{bit}") for bit in range(32)]
-    tallies = votes.groupBy(keys).agg(F.sum("weight").alias("total"), *sums)
-    majorities = f"IF(2 * (pair & {2**32 - 1}) > total, 1L, 0L) | IF(2 * (pair >>> 32) > total, {2**32}L, 0L)"
-    pairs = ", ".join(f"votes_{bit}" for bit in reversed(range(32)))
-    simhash = f"aggregate(array({pairs}), 0L, (bits, pair) -> bits << 1 | {majorities})"
-    return tallies.select(F.struct(*place).alias("id"), F.expr(simhash).alias("simhash"), "digest", "length")
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose lines are within the edit distance. Only these lines are read back from their documents."""
-    places = pairs.select(F.inline(F.array("a", "b")))
-    wanted = places.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("wanted"))
-    found = join_lookup(texts, wanted, ["doc_id", "version"]).withColumn("text", fenced(F.split("text", "\n")))
-    picked = F.transform("wanted", lambda at: F.struct(at.alias("line_no"), F.col("text")[at].alias("line")))
+
+    def code(word: Column) -> Column:
+        """Spark finds distinct numbers far faster than distinct strings. The lowest bits hold the word's length."""
+        return F.shiftleft(F.xxhash64(word), 4).bitwiseOR(F.least(F.octet_length(word), F.lit(15)))
+
+    codes = F.transform(similarity.words(F.col("line")), code)
+    lines = lines.select(*place, codes.alias("codes"))
+    lines = lines.select(*place, F.xxhash64("codes").alias("digest"), fenced(F.array_distinct("codes")).alias("codes"))
+    # The weights of a long line are scaled, and rounded by lot, so that their sum still fits into 15 bits.
+    scale = F.floor(2**32 * FULL_WEIGHT_WORDS / F.greatest(F.size("codes"), F.lit(FULL_WEIGHT_WORDS)))
+    words = lines.withColumn("scale", scale).select(*place, "digest", "scale", F.explode("codes").alias("code"))
+    weight = F.expr("((code & 15) * (code & 15) * scale + (code >>> 32)) >>> 32")
+    votes = words.withColumns({"hash": F.xxhash64("code"), "weight": weight})
+    sums = [F.expr(f"sum((hash >>> {bit} & {LANES}) * weight) AS votes_{bit}") for bit in range(16)]
+    tallies = votes.groupBy(*place, "digest").agg((F.shiftright(F.sum("weight"), 1) * LANES).alias("halves"), *sums)
+    # Taking a lane's votes from half the total borrows from its top bit if they are the majority.
+    guards = LANES << 15 & 2**63 - 1
+    majorities = [f"((((halves | {guards}) - votes_{bit}) ^ {guards}) >>> 15 & {LANES}) << {bit}" for bit in range(16)]
+    return tallies.select(F.struct(*place).alias("id"), F.expr(" | ".join(majorities)).alias("simhash"), "digest")
+
+
+def _normal_lines(texts: DataFrame, wanted: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Some lines, read back from their documents and normalised."""
+    numbers = wanted.select("id.*").groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("numbers"))
+    found = join_lookup(texts, numbers, ["doc_id", "version"]).withColumn("text", fenced(F.split("text", "\n")))
+    picked = F.transform("numbers", lambda at: F.struct(at.alias("line_no"), F.col("text")[at].alias("line")))
     lines = found.select("doc_id", "version", F.inline(picked))
-    normal = F.concat_ws(" ", similarity.words(F.col("line"))).alias("line")
-    lines = materialize(lines.select(F.struct("doc_id", "version", "line_no").alias("id"), normal), "candidates")
-    half = salted_join(pairs, lines.toDF("a", "line_a"), ["a"])
-    whole = salted_join(half, lines.toDF("b", "line_b"), ["b"], counted=pairs)
-    limit = similarity.max_edits(F.length("line_a"), F.length("line_b"))
-    return whole.where(_within_edits(F.col("line_a"), F.col("line_b"), limit))
-
-
-def _within_edits(a: Column, b: Column, limit: Column) -> Column:
-    """Whether the edit distance is at most `limit`. The cost grows with the limit, so lower ones are tried first."""
-    low, middle, full = (F.call_function("levenshtein", a, b, F.shiftright(limit, bits)) >= 0 for bits in (6, 3, 0))
-    return low | middle | full
+    normal = F.concat_ws(" ", similarity.words(F.col("line")))
+    return lines.select(F.struct("doc_id", "version", "line_no").alias("id"), normal.alias("content"))
+
+
+def _equal_pieces(line: Column, pieces: Column) -> Column:
+    def border(number: Column) -> Column:
+        return F.floor(number.cast("long") * F.length(line) / pieces)
+
+    def piece(number: Column) -> Column:
+        return F.substr(line, border(number) + 1, border(number + 1) - border(number))
+
+    return F.transform(F.sequence(F.lit(0), pieces - 1), piece)
+
+
+def _edits_in_pairs(some: Column, others: Column) -> Column:
+    """The edits that turn each text into its partner. One without a partner goes, together with a separator."""
+    edits = F.zip_with(some, others, lambda a, b: F.coalesce(F.levenshtein(a, b), F.length(F.coalesce(a, b)) + 1))
+    return F.aggregate(edits, F.lit(0), lambda total, more: total + more)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canlake.operators.components import connected_components
-from canlake.operators.joins import join_lookup
-from canlake.workspace import checkpoint_counted, checkpoint_measured
+from canlake.operators.joins import join_lookup, salted_join
+from canlake.workspace import checkpoint_counted, checkpoint_measured, materialize
 
-# Another round of leaders is worth its shuffles only while a member has more than so many partners left.
-PAIRS_PER_MEMBER = 64
+# Another round of leaders is worth its shuffles only while a member has more than so many partners left, and while
+# so many rounds have halved the open pairs.
+PAIRS_PER_MEMBER = 128
+PATIENCE = 2
 # Members on either side of a tile, the unit in which a large bucket's remaining pairs are dealt to tasks.
 TILE_SIDE = 128
-ROWS_PER_TASK = 100_000
+PAIRS_PER_TASK = 100_000
 
 
 class Comparison(NamedTuple):
@@ -29,8 +31,10 @@ class Comparison(NamedTuple):
 
     plausible: Callable[[Column, Column], Column]
     """A cheap condition on the sketches of two items."""
-    confirm: Callable[[DataFrame], DataFrame]
-    """Those of the plausible pairs (`a`, `b`) that really are similar."""
+    contents: Callable[[DataFrame], DataFrame]
+    """The `id` and `content` of the items whose `id` a table lists."""
+    similar: Callable[[Column, Column], Column]
+    """The exact condition on the contents of two items."""
 
 
 def similar_groups(items: DataFrame, comparison: Comparison, known: DataFrame | None = None) -> DataFrame:
@@ -39,47 +43,50 @@ def similar_groups(items: DataFrame, comparison: Comparison, known: DataFrame |
     `items` is a stored table of `id` (of any ordered type), `buckets` (an array of keys) and `sketch`. Two items are
     linked if they share a bucket and pass the comparison. `known` holds links (`a`, `b`) that need no comparison.
     """
-    entries = items.select(F.explode("buckets").alias("bucket"), "id")
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    members = _kept(join_lookup(entries, shared, ["bucket"], "semi"))
-    sketches = _kept(join_lookup(items.select("id", "sketch"), members.select("id").distinct(), ["id"], "semi"))
-
-    members, groups, open_pairs = members.withColumn("group", F.col("id")), known, math.inf
+    entries = items.select(F.explode("buckets").alias("bucket"), "id", "sketch")
+    members = materialize(join_lookup(entries, _promising_buckets(entries, comparison), ["bucket"], "semi"), "members")
+    members, groups, history = members.withColumn("group", F.col("id")), known, [math.inf] * PATIENCE
     while True:
-        leaders = members.groupBy("bucket").agg(F.min(F.struct("id", "group")).alias("leader"))
+        leaders = members.groupBy("bucket").agg(F.min(F.struct("id", "group", "sketch")).alias("leader"))
         followers = join_lookup(members, leaders, ["bucket"]).where(F.col("id") != F.col("leader.id"))
-        groups = _merged(groups, comparison.confirm(_plausible_with_leader(followers, sketches, comparison)))
+        groups = _merged(groups, _plausible_with_leader(followers, comparison), comparison)
         members = _regrouped(followers, groups)
-        before, (mixed, (member_count, open_pairs)) = open_pairs, _mixed_buckets(members)
+        mixed, (member_count, open_pairs) = _mixed_buckets(members)
         if not member_count:
             return groups
-        members = _kept(join_lookup(members, mixed, ["bucket"]))
-        if open_pairs <= PAIRS_PER_MEMBER * member_count or open_pairs > 0.9 * before:
-            pairs = _plausible_across_groups(members, sketches, comparison)
-            return groups if pairs.isEmpty() else _merged(groups, comparison.confirm(pairs))
+        members = materialize(join_lookup(members, mixed, ["bucket"]), "members")
+        if open_pairs <= PAIRS_PER_MEMBER * member_count or 2 * open_pairs > history[-PATIENCE]:
+            pairs = _plausible_across_groups(members, comparison)
+            return groups if pairs.isEmpty() else _merged(groups, pairs, comparison)
+        history.append(open_pairs)
 
 
-def _kept(rows: DataFrame) -> DataFrame:
-    """Checkpoint narrow rows, and read them with no more tasks than their number calls for."""
-    rows, count = checkpoint_counted(rows)
-    return rows.coalesce(max(math.ceil(count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism))
+def _promising_buckets(entries: DataFrame, comparison: Comparison) -> DataFrame:
+    """The buckets with several members. Where a sketch is one number, a bucket of two is judged in the same pass."""
+    promising = F.count("*") > 1
+    if dict(entries.dtypes)["sketch"] == "bigint":
+        promising &= (F.count("*") > 2) | comparison.plausible(F.min("sketch"), F.max("sketch"))
+    return entries.groupBy("bucket").agg(promising.alias("promising")).where("promising").select("bucket")
 
 
-def _plausible_with_leader(followers: DataFrame, sketches: DataFrame, comparison: Comparison) -> DataFrame:
-    apart = followers.where(F.col("group") != F.col("leader.group"))
-    pairs = _kept(apart.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct())
-    for end in "ab":
-        pairs = join_lookup(pairs, sketches.toDF(end, f"sketch_{end}"), [end])
-    return _kept(pairs.where(comparison.plausible(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b"))
+def _plausible_with_leader(followers: DataFrame, comparison: Comparison) -> DataFrame:
+    apart = F.col("group") != F.col("leader.group")
+    pairs = followers.where(apart & comparison.plausible(F.col("leader.sketch"), F.col("sketch")))
+    return _distinct_pairs(pairs, "leader.id", "id")
 
 
-def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
-    links = links.select("a", "b")
+def _merged(groups: DataFrame | None, pairs: DataFrame, comparison: Comparison) -> DataFrame:
+    """The groups after linking those of the pairs (`a`, `b`) whose contents are similar."""
+    contents = materialize(comparison.contents(pairs.select(F.explode(F.array("a", "b")).alias("id"))), "candidates")
+    compared = pairs
+    for end in "ab":
+        compared = salted_join(compared, contents.toDF(end, f"content_{end}"), [end], counted=pairs)
+    links = compared.where(comparison.similar(F.col("content_a"), F.col("content_b"))).select("a", "b")
     return connected_components(links if groups is None else links.union(groups))
 
 
 def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
-    labelled = join_lookup(members.select("bucket", "id"), groups.toDF("id", "group"), ["id"], "left")
+    labelled = join_lookup(members.select("bucket", "id", "sketch"), groups.toDF("id", "group"), ["id"], "left")
     return labelled.withColumn("group", F.coalesce("group", "id"))
 
 
@@ -92,9 +99,9 @@ def _mixed_buckets(members: DataFrame) -> tuple[DataFrame, tuple[int | None, flo
     return checkpoint_measured(mixed, F.struct(F.sum("size"), F.sum(F.col("size").cast("double") * F.col("outsiders"))))
 
 
-def _plausible_across_groups(members: DataFrame, sketches: DataFrame, comparison: Comparison) -> DataFrame:
+def _plausible_across_groups(members: DataFrame, comparison: Comparison) -> DataFrame:
     """Pair the members outside a bucket's largest group with the members of its other groups, tile by tile."""
-    members = join_lookup(members, sketches, ["id"]).withColumn("inside", F.col("group") == F.col("largest"))
+    members = members.withColumn("inside", F.col("group") == F.col("largest"))
     rows, columns = F.ceil(F.col("outsiders") / TILE_SIDE), F.ceil(F.col("size") / TILE_SIDE)
 
     def own(tiles: Column) -> Column:
@@ -110,4 +117,11 @@ def _plausible_across_groups(members: DataFrame, sketches: DataFrame, comparison
     once = F.col("y.inside") | (F.col("x.group") < F.col("y.group"))
     pairs = left.join(right, ["bucket", "row", "column"])
     pairs = pairs.where(once & comparison.plausible(F.col("x.sketch"), F.col("y.sketch")))
-    return _kept(pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    return _distinct_pairs(pairs, "x.id", "y.id")
+
+
+def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Checkpointed pairs, to be read by no more tasks than their number calls for."""
+    ordered = rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    pairs, count = checkpoint_counted(ordered.distinct())
+    return pairs.coalesce(1 + count // PAIRS_PER_TASK)

@@ -18,7 +18,7 @@ from canlake.functions.columns import quoted
 from canlake.functions.numeric import add_up
 from canlake.llm.linking import Comparison, similar_groups
 from canlake.llm.text import bounds_of, ranges, scramble, split_words, text_or_empty, text_udf
-from canlake.operators.joins import join_lookup, salted_join
+from canlake.operators.joins import join_lookup
 from canlake.workspace import checkpoint, materialize, scratch
 
 # A pair at the threshold lies this many standard deviations inside the limit on sketch distance.
@@ -85,7 +85,8 @@ def near_duplicate_groups(
         limit = minhash.max_sketch_distance()
         comparison = Comparison(
             plausible=lambda a, b: minhash.sketch_distance(a, b) <= limit,
-            confirm=lambda pairs: _confirmed(pairs, texts, minhash),
+            contents=lambda wanted: join_lookup(texts, wanted.distinct(), ["id"], "semi"),
+            similar=text_udf(lambda a, b: _are_similar(a, b, minhash), "boolean"),
         )
         groups = similar_groups(items, comparison, copies).toDF("id", "component")
         component = F.coalesce("component", "id")
@@ -126,16 +127,6 @@ def _distinct_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(~is_copy), marked.where(is_copy).select(F.col("first").alias("a"), F.col("id").alias("b"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full sets are similar. Texts are shuffled rather than sets, as they are smaller."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = materialize(join_lookup(texts, involved, ["id"], "semi"), "candidates")
-    half = salted_join(pairs, texts.toDF("a", "text_a"), ["a"])
-    whole = salted_join(half, texts.toDF("b", "text_b"), ["b"], counted=pairs)
-    is_similar = text_udf(lambda a, b: _are_similar(a, b, minhash), "boolean")
-    return whole.where(is_similar("text_a", "text_b"))
-
-
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text as ascending 64-bit hashes, and the bounds between the texts."""
     words = split_words(texts)
