@@ -44,19 +44,23 @@ def similar_groups(items: DataFrame, comparison: Comparison, known: DataFrame |
     linked if they share a bucket and pass the comparison. `known` holds links (`a`, `b`) that need no comparison.
     """
     entries = items.select(F.explode("buckets").alias("bucket"), "id", "sketch")
-    members = materialize(join_lookup(entries, _promising_buckets(entries, comparison), ["bucket"], "semi"), "members")
+    members = join_lookup(entries.drop("sketch"), _promising_buckets(entries, comparison), ["bucket"], "semi")
+    members = materialize(members, "members")
+    sketches = join_lookup(items.select("id", "sketch"), members.select("id").distinct(), ["id"], "semi")
+    sketches = materialize(sketches, "sketches")
+
     members, groups, history = members.withColumn("group", F.col("id")), known, [math.inf] * PATIENCE
     while True:
-        leaders = members.groupBy("bucket").agg(F.min(F.struct("id", "group", "sketch")).alias("leader"))
+        leaders = members.groupBy("bucket").agg(F.min(F.struct("id", "group")).alias("leader"))
         followers = join_lookup(members, leaders, ["bucket"]).where(F.col("id") != F.col("leader.id"))
-        groups = _merged(groups, _plausible_with_leader(followers, comparison), comparison)
+        groups = _merged(groups, _plausible_with_leader(followers, sketches, comparison), comparison)
         members = _regrouped(followers, groups)
         mixed, (member_count, open_pairs) = _mixed_buckets(members)
         if not member_count:
             return groups
         members = materialize(join_lookup(members, mixed, ["bucket"]), "members")
         if open_pairs <= PAIRS_PER_MEMBER * member_count or 2 * open_pairs > history[-PATIENCE]:
-            pairs = _plausible_across_groups(members, comparison)
+            pairs = _plausible_across_groups(members, sketches, comparison)
             return groups if pairs.isEmpty() else _merged(groups, pairs, comparison)
         history.append(open_pairs)
 
@@ -69,24 +73,29 @@ def _promising_buckets(entries: DataFrame, comparison: Comparison) -> DataFrame:
     return entries.groupBy("bucket").agg(promising.alias("promising")).where("promising").select("bucket")
 
 
-def _plausible_with_leader(followers: DataFrame, comparison: Comparison) -> DataFrame:
-    apart = F.col("group") != F.col("leader.group")
-    pairs = followers.where(apart & comparison.plausible(F.col("leader.sketch"), F.col("sketch")))
-    return _distinct_pairs(pairs, "leader.id", "id")
+def _plausible_with_leader(followers: DataFrame, sketches: DataFrame, comparison: Comparison) -> DataFrame:
+    apart = followers.where(F.col("group") != F.col("leader.group"))
+    pairs = _kept(apart.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct())
+    return _kept(_passing(pairs, sketches, comparison.plausible))
+
+
+def _passing(pairs: DataFrame, values: DataFrame, condition: Callable[[Column, Column], Column]) -> DataFrame:
+    """The pairs whose two values, from a table of ids and values, meet a condition. A leader's id can be a hot key."""
+    joined = pairs
+    for end in "ab":
+        joined = salted_join(joined, values.toDF(end, f"value_{end}"), [end], counted=pairs)
+    return joined.where(condition(F.col("value_a"), F.col("value_b"))).select("a", "b")
 
 
 def _merged(groups: DataFrame | None, pairs: DataFrame, comparison: Comparison) -> DataFrame:
     """The groups after linking those of the pairs (`a`, `b`) whose contents are similar."""
     contents = materialize(comparison.contents(pairs.select(F.explode(F.array("a", "b")).alias("id"))), "candidates")
-    compared = pairs
-    for end in "ab":
-        compared = salted_join(compared, contents.toDF(end, f"content_{end}"), [end], counted=pairs)
-    links = compared.where(comparison.similar(F.col("content_a"), F.col("content_b"))).select("a", "b")
+    links = _passing(pairs, contents, comparison.similar)
     return connected_components(links if groups is None else links.union(groups))
 
 
 def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
-    labelled = join_lookup(members.select("bucket", "id", "sketch"), groups.toDF("id", "group"), ["id"], "left")
+    labelled = join_lookup(members.select("bucket", "id"), groups.toDF("id", "group"), ["id"], "left")
     return labelled.withColumn("group", F.coalesce("group", "id"))
 
 
@@ -99,9 +108,9 @@ def _mixed_buckets(members: DataFrame) -> tuple[DataFrame, tuple[int | None, flo
     return checkpoint_measured(mixed, F.struct(F.sum("size"), F.sum(F.col("size").cast("double") * F.col("outsiders"))))
 
 
-def _plausible_across_groups(members: DataFrame, comparison: Comparison) -> DataFrame:
+def _plausible_across_groups(members: DataFrame, sketches: DataFrame, comparison: Comparison) -> DataFrame:
     """Pair the members outside a bucket's largest group with the members of its other groups, tile by tile."""
-    members = members.withColumn("inside", F.col("group") == F.col("largest"))
+    members = join_lookup(members, sketches, ["id"]).withColumn("inside", F.col("group") == F.col("largest"))
     rows, columns = F.ceil(F.col("outsiders") / TILE_SIDE), F.ceil(F.col("size") / TILE_SIDE)
 
     def own(tiles: Column) -> Column:
@@ -117,11 +126,10 @@ def _plausible_across_groups(members: DataFrame, comparison: Comparison) -> Data
     once = F.col("y.inside") | (F.col("x.group") < F.col("y.group"))
     pairs = left.join(right, ["bucket", "row", "column"])
     pairs = pairs.where(once & comparison.plausible(F.col("x.sketch"), F.col("y.sketch")))
-    return _distinct_pairs(pairs, "x.id", "y.id")
+    return _kept(pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
-def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+def _kept(pairs: DataFrame) -> DataFrame:
     """Checkpointed pairs, to be read by no more tasks than their number calls for."""
-    ordered = rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    pairs, count = checkpoint_counted(ordered.distinct())
+    pairs, count = checkpoint_counted(pairs)
     return pairs.coalesce(1 + count // PAIRS_PER_TASK)

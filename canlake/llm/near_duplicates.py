@@ -3,6 +3,10 @@
 An odd sketch (Mitzenmacher, Pagh and Pham, 2014) flips one bit for each MinHash sample. Samples that two documents
 share cancel in the XOR of their sketches, so all of its bits are spent on the difference: the more similar the
 documents, the more precise the estimate. 128 bytes stand in for 512 samples of four bytes each.
+
+To lose no link, the estimate needs a margin, which lets the many pairs just below the threshold pass. So the whole
+set is folded in the same way. Its XOR never has more bits than the sets have differences (Sandes et al., 2020), which
+rules most of those pairs out with certainty before any text is fetched.
 """
 
 import math
@@ -61,6 +65,12 @@ class MinHash:
         """The population count of the XOR of two sketches."""
         return add_up(F.bit_count(a[word].bitwiseXOR(b[word])) for word in range(self.sketch_bits // 64))
 
+    def may_be_linked(self, a: Column, b: Column) -> Column:
+        """The test of a candidate pair on two structs of `sketch`, `set_sketch` and `n_shingles`."""
+        samples, shingles = (self.sketch_distance(a[name], b[name]) for name in ("sketch", "set_sketch"))
+        allowed = (100 - self.min_percent) * (a["n_shingles"] + b["n_shingles"])
+        return (samples <= self.max_sketch_distance()) & ((100 + self.min_percent) * shingles <= allowed)
+
     def estimated_similarity(self, a: Column, b: Column) -> Column:
         """The Jaccard similarity that two sketches suggest; 0 where they look unrelated."""
         even = 1 - 2 * self.sketch_distance(a, b) / self.sketch_bits
@@ -82,9 +92,9 @@ def near_duplicate_groups(
         signed = materialize(signatures(texts, minhash, "id"), "signatures")
         linkable = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
         items, copies = _distinct_sets(linkable)
-        limit = minhash.max_sketch_distance()
+        items = items.withColumn("sketch", F.struct("sketch", "set_sketch", "n_shingles"))
         comparison = Comparison(
-            plausible=lambda a, b: minhash.sketch_distance(a, b) <= limit,
+            plausible=minhash.may_be_linked,
             contents=lambda wanted: join_lookup(texts, wanted.distinct(), ["id"], "semi"),
             similar=text_udf(lambda a, b: _are_similar(a, b, minhash), "boolean"),
         )
@@ -111,8 +121,11 @@ def drop_near_duplicates(
 def signatures(
     docs: DataFrame, minhash: MinHash = MinHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """For each row its `id`, `n_shingles`, a 128-bit digest of its set, its band keys and its odd `sketch`."""
-    kind = "n_shingles long, digest_high long, digest_low long, buckets array<long>, sketch array<long>"
+    """For each row its `id`, `n_shingles`, a 128-bit digest of its set, its band keys, `sketch` and `set_sketch`."""
+    kind = (
+        "n_shingles long, digest_high long, digest_low long, "
+        "buckets array<long>, sketch array<long>, set_sketch array<long>"
+    )
     sign = text_udf(lambda texts: _sign(texts, minhash), kind)
     signed = docs.select(F.col(quoted(id_col)).alias("id"), sign(text_or_empty(text_col)).alias("signature"))
     return signed.select("id", "signature.*")
@@ -158,10 +171,6 @@ def _sign(texts: pa.Array, minhash: MinHash) -> pa.Array:
     samples[sizes > 0] = _least_hashes(shingles, bounds[:-1][sizes > 0], minhash.samples)
     samples = scramble(samples | np.arange(minhash.samples, dtype=np.uint64) << np.uint64(32))
     banded = samples[:, : minhash.bands * minhash.band_samples].reshape(-1, minhash.bands, minhash.band_samples)
-    cells = (samples % np.uint64(minhash.sketch_bits)).astype(np.int64)
-    cells += np.arange(len(texts))[:, None] * minhash.sketch_bits
-    parities = np.zeros(len(texts) * minhash.sketch_bits, np.uint8)
-    np.add.at(parities, cells.ravel(), np.uint8(1))
 
     def digest(values: np.ndarray) -> np.ndarray:
         return np.diff(bounds_of(values.view(np.int64))[bounds])
@@ -169,12 +178,19 @@ def _sign(texts: pa.Array, minhash: MinHash) -> pa.Array:
     def lists(values: np.ndarray, width: int) -> pa.Array:
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * width, values.view(np.int64))
 
+    def odd_sketches(hashes: np.ndarray, counts: np.ndarray | int) -> pa.Array:
+        cells = np.repeat(np.arange(len(texts)) * minhash.sketch_bits, counts)
+        parities = np.zeros(len(texts) * minhash.sketch_bits, np.uint8)
+        np.add.at(parities, cells + (hashes % np.uint64(minhash.sketch_bits)).astype(np.int64), np.uint8(1))
+        return lists(np.packbits(parities & 1), minhash.sketch_bits // 64)
+
     columns = {
         "n_shingles": sizes,
         "digest_high": digest(shingles),
         "digest_low": digest(scramble(shingles)),
         "buckets": lists(banded.sum(axis=2).ravel(), minhash.bands),
-        "sketch": lists(np.packbits(parities & 1), minhash.sketch_bits // 64),
+        "sketch": odd_sketches(samples.ravel(), minhash.samples),
+        "set_sketch": odd_sketches(shingles, sizes),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
