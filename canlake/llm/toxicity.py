@@ -1,8 +1,8 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
 One insult makes a text toxic however long it is, so the score is a noisy OR (Pearl, 1988) over a learnt lexicon:
-each term that occurs is an independent chance of toxicity, and a small leak stands for causes that no term explains.
-Terms are words and their stems. Scoring never shuffles.
+every distinct word, itself and through its stems, is an independent chance of toxicity, and a small leak stands for
+causes that no term explains. Scoring never shuffles.
 """
 
 import math
@@ -25,12 +25,15 @@ from canlake.workspace import materialize, scratch
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 200_000
 MAX_TERMS = 20_000
-STEM_BYTES = 5
-# A term is considered only if at least this share of the texts with it are toxic.
+STEM_BYTES = (4, 6)
+# A term is considered only if at least this share of its uses are in toxic texts.
 MIN_TERM_PRECISION = 0.5
-# Each term forfeits so many of the toxic texts that it explains, and is charged so many clean ones. This drives to
-# zero the terms that merely accompany an insult, as all words of a much-copied toxic text do.
-TERM_DISCOUNT, CLEAN_PRIOR = 0.5, 2.0
+# Each term is charged so many clean texts. One with evidence of its own is credited toxic texts, less its clean uses,
+# and any other forfeits some. That drives to zero the terms that merely accompany an insult, as all words of a
+# much-copied toxic text do.
+CLEAN_PRIOR, TOXIC_PRIOR, DISCOUNT = 2.0, 2.0, 0.5
+# Own evidence is a term's share of the different toxic texts with it: at least so much in all, and so much per text.
+MIN_OWN_TEXTS, MIN_OWN_SHARE = 1.0, 0.08
 FITTING_ROUNDS = 200
 
 
@@ -73,10 +76,10 @@ def train_toxicity_model(
         examples = restore_texts(join_lookup(texts, labels, ["id"]), characters)
         examples = materialize(examples.select("toxic", F.col("restored_text").alias("text")), "examples")
         rows, toxic_rows = examples.agg(F.count("*"), F.count_if("toxic")).first()
-        candidates = _candidate_terms(examples, rows, toxic_rows)
+        candidates = _without_idle_stems(_candidate_terms(examples, rows, toxic_rows))
         terms = candidates["term"].combine_chunks()
         found = examples.where("toxic").select(_terms_udf(terms)("text").alias("terms")).toArrow()["terms"]
-    chances, leak = _fit_noisy_or(found.combine_chunks(), candidates["texts"].to_numpy(), rows)
+    chances, leak = _fit_noisy_or(found.combine_chunks(), candidates["uses"].to_numpy(), rows)
     return ToxicityModel(characters, terms.filter(pa.array(chances > 0)), chances[chances > 0], leak)
 
 
@@ -93,7 +96,9 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
+) -> DataFrame:
     """The rows, unchanged, whose score stays below the threshold."""
     rows = docs.select(F.struct("*").alias("row"), F.col(quoted(text_col)).alias("text"))
     return score_toxicity(rows, model, threshold).where(F.col("predicted") == 0).select("row.*")
@@ -107,22 +112,24 @@ def restore_texts(docs: DataFrame, characters: CharacterModel, text_col: str = "
 
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms; for each word the number of its text; and in two rows the numbers of its own terms."""
+    """The distinct terms, and a text and a term for each use. A whole word ends in a full stop, a stem does not."""
     words = split_words(texts, alphanumeric)
-    dash, nothing = pa.scalar(b"-"), pa.scalar(b"")
-    stems = pc.binary_join_element_wise(pc.binary_slice(words.vocabulary, 0, STEM_BYTES), dash, nothing)
-    stems = pc.if_else(pc.greater(pc.binary_length(words.vocabulary), STEM_BYTES), stems, words.vocabulary)
-    coded = pa.concat_arrays([words.vocabulary, stems]).dictionary_encode()
-    return coded.dictionary, owners_of(words.bounds), coded.indices.to_numpy().reshape(2, -1)[:, words.codes]
+    pairs = np.sort(owners_of(words.bounds) << 32 | words.codes)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    closed = pc.binary_join_element_wise(words.vocabulary, pa.scalar(b"."), pa.scalar(b""))
+    coded = pa.concat_arrays([closed, *(pc.binary_slice(closed, 0, size) for size in STEM_BYTES)]).dictionary_encode()
+    codes = coded.indices.to_numpy().reshape(1 + len(STEM_BYTES), -1).T[pairs & 0xFFFFFFFF]
+    # A stem of a short word is that word again.
+    is_own = codes != codes[:, :1]
+    is_own[:, 0] = True
+    return coded.dictionary, np.repeat(pairs >> 32, is_own.sum(axis=1)), codes[is_own]
 
 
 def _occurrences(texts: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a term of the lexicon in it, in the order of the texts."""
+    """A text and a term of the lexicon for each distinct word that has one, in the order of the texts."""
     terms, owners, codes = _terms(texts)
     places = pc.index_in(terms, lexicon).fill_null(-1).to_numpy()[codes]
-    rows, words = np.nonzero(places >= 0)
-    pairs = np.unique(owners[words] << 32 | places[rows, words])
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    return owners[places >= 0], places[places >= 0]
 
 
 def _terms_udf(lexicon: pa.Array):
@@ -135,36 +142,48 @@ def _terms_udf(lexicon: pa.Array):
 
 
 def _candidate_terms(examples: DataFrame, rows: int, toxic_rows: int) -> pa.Table:
-    """The terms that are more frequent in toxic texts than chance explains, with the number of `texts` of each."""
+    """The terms that are more frequent in toxic texts than chance explains, with the number of `uses` of each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_runs(batches):
             terms, owners, codes = _terms(batch["text"])
-            pairs = np.sort((owners << 32 | codes).ravel())
-            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-            found, is_toxic = pairs & 0xFFFFFFFF, batch["toxic"].to_numpy(zero_copy_only=False)[pairs >> 32]
-            texts, toxic = (np.bincount(some, minlength=len(terms)) for some in (found, found[is_toxic]))
-            yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})
-
-    counts = examples.mapInArrow(count, "term binary, texts long, toxic long")
-    counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    texts, toxic, usual = F.col("texts"), F.col("toxic"), (toxic_rows + 0.5) / (rows + 1)
+            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+            uses, toxic = (np.bincount(some, minlength=len(terms)) for some in (codes, codes[is_toxic]))
+            yield pa.record_batch({"term": terms, "uses": uses, "toxic": toxic})
+
+    counts = examples.mapInArrow(count, "term binary, uses long, toxic long")
+    counts = counts.groupBy("term").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+    uses, toxic, usual = F.col("uses"), F.col("toxic"), (toxic_rows + 0.5) / (rows + 1)
     surprise = sum(
-        F.coalesce(part * F.log(part / texts / expected), F.lit(0.0))
-        for part, expected in [(toxic, usual), (texts - toxic, 1 - usual)]
+        F.coalesce(part * F.log(part / uses / expected), F.lit(0.0))
+        for part, expected in [(toxic, usual), (uses - toxic, 1 - usual)]
     )
     # The more texts, the more terms could look toxic by chance.
-    telling = (surprise >= math.log(100 * rows + 1)) & (toxic >= max(MIN_TERM_PRECISION, usual) * texts)
+    telling = (surprise >= math.log(100 * rows + 1)) & (toxic >= max(MIN_TERM_PRECISION, usual) * uses)
     return counts.where(telling).orderBy(F.desc(surprise), "term").limit(MAX_TERMS).toArrow()
 
 
-def _fit_noisy_or(toxic_texts: pa.ListArray, texts_with_term: np.ndarray, rows: int) -> tuple[np.ndarray, float]:
+def _without_idle_stems(candidates: pa.Table) -> pa.Table:
+    """A stem that was seen in hardly more than one longer term is no evidence against other words that begin so."""
+    uses = dict(zip(candidates["term"].to_pylist(), candidates["uses"].to_pylist()))
+    stems = ((term[:size], count) for term, count in uses.items() for size in STEM_BYTES if size < len(term))
+    idle = {stem for stem, count in stems if count >= 0.9 * uses.get(stem, 0)}
+    return candidates.filter(pa.array([term not in idle for term in uses], pa.bool_()))
+
+
+def _fit_noisy_or(toxic_texts: pa.ListArray, uses: np.ndarray, rows: int) -> tuple[np.ndarray, float]:
     """Expectation maximisation. Clean texts enter only through the counts, as nothing in them is to be explained."""
     owners, terms = pc.list_parent_indices(toxic_texts).to_numpy(), toxic_texts.flatten().to_numpy()
-    chances, leak = np.full(len(texts_with_term), 0.5), 0.01
+    own = np.zeros(len(uses))
+    for present in {frozenset(text) for text in toxic_texts.to_pylist() if text}:
+        own[list(present)] += 1 / len(present)
+    clean_uses = uses - np.bincount(terms, minlength=len(uses))
+    credit = np.maximum(TOXIC_PRIOR - clean_uses, -DISCOUNT)
+    prior = np.where(own > np.maximum(MIN_OWN_TEXTS, MIN_OWN_SHARE * uses), credit, -DISCOUNT)
+    chances, leak = np.full(len(uses), 0.5), 0.01
     for _ in range(FITTING_ROUNDS):
         toxic = 1 - (1 - leak) * np.exp(np.bincount(owners, np.log1p(-chances[terms]), len(toxic_texts)))
         explained = chances * np.bincount(terms, 1 / toxic[owners], len(chances))
-        chances = np.maximum(explained - TERM_DISCOUNT, 0) / (texts_with_term + CLEAN_PRIOR)
+        chances = np.maximum(explained + prior, 0) / (uses + prior + CLEAN_PRIOR)
         leak = (leak * np.sum(1 / toxic) + 0.01) / (rows + CLEAN_PRIOR)
     return chances, float(leak)

@@ -77,7 +77,7 @@ def test_texts_are_restored_independently_and_stay_valid(texts):
 
 def test_disguised_insults_are_caught_though_training_saw_only_plain_ones(spark, model):
     toxic = [f"{prose(1_000, 30)} {disguise} {prose(1_001, 30)}" for disguise in DISGUISES]
-    clean = [*ODD_TEXTS, f"{prose(0, 5)} copied", prose(1_002, 50_000)]
+    clean = [*ODD_TEXTS, "an idiom worth a stupor", f"{prose(0, 5)} copied", prose(1_002, 50_000)]
     scored = score_toxicity(documents(spark, [*toxic, f"{clean[-1]} f00l", *clean]), model)
     assert [row[1] for row in rows_of(scored, "doc_id", "predicted")] == [1] * (len(toxic) + 1) + [0] * len(clean)
     assert scored.where("score BETWEEN 0 AND 1").count() == scored.count()
