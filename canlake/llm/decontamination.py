@@ -210,7 +210,8 @@ def _scanner(automaton: Broadcast):
         for doc, ids in item_ids.items():
             own = slice(bounds[doc], bounds[doc + 1])
             firsts, ends = np.flatnonzero(np.diff(is_hit[own], prepend=False, append=False)).reshape(-1, 2).T
-            gaps = zip([text_bounds[doc], *words.ends[own][ends - 1]], [*words.starts[own][firsts], text_bounds[doc + 1]])
+            cut_from, cut_to = words.starts[own][firsts], words.ends[own][ends - 1]
+            gaps = zip([text_bounds[doc], *cut_to], [*cut_from, text_bounds[doc + 1]])
             rows[doc] |= {
                 "n_hit": (ends - firsts).sum(),
                 "spans": [{"first": first, "end": end} for first, end in zip(firsts, ends)],

@@ -72,7 +72,8 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text_
     kept = ~failed & (100 * lines["lost_chars"] <= rules.max_lost_percent * lines["line_chars"])
     added = ["report.base.*", "report.lines.*", failed.alias("base_failed"), kept.alias("kept")]
     replaced = judged.select(added).columns
-    return judged.select(*(judged["row"][name].alias(name) for name in docs.columns if name.lower() not in replaced), *added)
+    carried = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in replaced]
+    return judged.select(*carried, *added)
 
 
 def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
@@ -154,7 +155,10 @@ def _words(text: Column) -> Column:
 
 
 def _occurrences(text: Column, marks: tuple[str, ...]) -> Column:
-    marked = reduce(lambda done, mark: F.replace(done, F.lit(mark), F.lit("\n" * (len(mark) - 1))), marks, text)
+    """Each occurrence is replaced by a filler that is one byte shorter."""
+    marked = text
+    for mark in marks:
+        marked = F.replace(marked, F.lit(mark), F.lit("\n" * (len(mark.encode()) - 1)))
     return F.octet_length(text) - F.octet_length(marked)
 
 

@@ -60,7 +60,9 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_model.train_class_model(docs.where(~held_out))
     added = {"held_out": held_out, "train_tokens": F.lit(model.parameters.tokens).cast("long")}
     scores = language_model.score_texts(docs, model).withColumns(added)
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
