@@ -18,7 +18,7 @@ from canlake.workspace import checkpoint, materialize, scratch
 
 # Control characters and the punctuation of ASCII, Latin-1 and the General Punctuation block.
 PUNCTUATION = "".join(rf"\x{code:02X}" for code in range(0xC0) if not chr(code).isalnum() and code != 0x20)
-PUNCTUATION += r" -⁯"
+PUNCTUATION += r"\x{2000}-\x{206F}"
 # A punctuation mark, or digits that make up a whole word. Starting with one class keeps the scan fast.
 PUNCTUATION_OR_NUMBER = rf"[0123456789{PUNCTUATION}](?:(?<![0-9])|(?<![\p{{L}}0-9].)[0-9]*+(?!\p{{L}}))"
 # Together these two hashes stand for a normalised line.
@@ -26,7 +26,8 @@ CONTENT = ["simhash", "digest"]
 # The lowest bit of each of the four counters in a sum of votes, and the words of full weight that a counter can hold.
 LANES = 0x0001_0001_0001_0001
 FULL_WEIGHT_WORDS = 128
-PIECE_CHARS = 200
+# Two words of this length seldom recur in a line. A piece of more characters than that counts as rewritten.
+ANCHOR_BYTES, PIECE_CHARS = 14, 400
 
 
 @dataclass(frozen=True)
@@ -65,16 +66,12 @@ class LineSimilarity:
     def within_edits(self, a: Column, b: Column) -> Column:
         """Whether two normalised lines are similar enough.
 
-        Their edit distance takes quadratic time. Editing word by word, or piece by piece, takes linear time and never
-        fewer edits, so these are tried first.
+        Their edit distance takes quadratic time. Editing them piece by piece is far faster and never takes fewer
+        edits, so that is tried first.
         """
         length = F.greatest(F.length(a), F.length(b)).cast("long")
         limit = F.floor(length * (100 - self.min_percent) / 100).cast("int")
-        by_word = _edits_in_pairs(F.split(a, " "), F.split(b, " "))
-        pieces = F.ceil(length / PIECE_CHARS)
-        by_piece = _edits_in_pairs(_equal_pieces(a, pieces), _equal_pieces(b, pieces))
-        whole = F.call_function("levenshtein", a, b, limit)
-        return (by_word <= limit) | ((pieces > 2) & (by_piece <= limit)) | (whole >= 0)
+        return (_edits_by_piece(a, b) <= limit) | (F.call_function("levenshtein", a, b, limit) >= 0)
 
 
 def remove_similar_lines(
@@ -107,7 +104,7 @@ def remove_similar_lines(
 def repeated_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Each line (id, `line_no` from 0) that repeats another, with the occurrence that stays (`kept_id`, `kept_line_no`).
+    """Each line (id, `line_no` from 0) that repeats another, and the one that stays (`kept_id`, `kept_line_no`).
 
     Lines end at a line feed. In each connected group of similar lines, the earliest line of the least id stays. Lines
     without a word, null texts and rows without an id take no part. Rows equal in id and text are one document;
@@ -196,20 +193,34 @@ def _normal_lines(texts: DataFrame, wanted: DataFrame, similarity: LineSimilarit
     return lines.select(F.struct("doc_id", "version", "line_no").alias("id"), normal.alias("content"))
 
 
-def _equal_pieces(line: Column, pieces: Column) -> Column:
-    def border(number: Column) -> Column:
-        return F.floor(number.cast("long") * F.length(line) / pieces)
+def _edits_by_piece(a: Column, b: Column) -> Column:
+    """Cut two lines before each long pair of words that both have, and add up the edit distances of the pieces."""
 
-    def piece(number: Column) -> Column:
-        return F.substr(line, border(number) + 1, border(number + 1) - border(number))
+    def with_anchors(words: Column) -> Column:
+        def anchored(word: Column, following: Column) -> Column:
+            is_long = F.octet_length(word) + F.octet_length(following) >= ANCHOR_BYTES
+            return F.struct(word.alias("text"), F.when(is_long, F.xxhash64(word, following)).alias("anchor"))
 
-    return F.transform(F.sequence(F.lit(0), pieces - 1), piece)
+        return F.zip_with(words, F.slice(words, 2, F.size(words)), anchored)
 
+    def pieces(words: Column, shared: Column) -> Column:
+        def marked(word: Column) -> Column:
+            is_cut = word["anchor"].isNotNull() & F.array_contains(shared, word["anchor"])
+            return F.when(is_cut, F.concat(F.lit("\n"), word["text"])).otherwise(word["text"])
 
-def _edits_in_pairs(some: Column, others: Column) -> Column:
-    """The edits that turn each text into its partner. One without a partner goes, together with a separator."""
-    edits = F.zip_with(some, others, lambda a, b: F.coalesce(F.levenshtein(a, b), F.length(F.coalesce(a, b)) + 1))
-    return F.aggregate(edits, F.lit(0), lambda total, more: total + more)
+        return F.split(F.concat_ws(" ", F.transform(words, marked)), "\n")
+
+    def edits(one: Column, other: Column) -> Column:
+        longest = F.greatest(F.length(one), F.length(other))
+        is_short = one.isNotNull() & other.isNotNull() & (longest <= PIECE_CHARS)
+        return F.when(one == other, 0).when(is_short, F.levenshtein(one, other)).otherwise(longest)
+
+    def total(lines: Column) -> Column:
+        shared = F.array_intersect(lines[0]["anchor"], lines[1]["anchor"])
+        each = let(shared, lambda anchors: F.zip_with(pieces(lines[0], anchors), pieces(lines[1], anchors), edits))
+        return F.aggregate(each, F.lit(0), lambda done, more: done + more)
+
+    return let(F.transform(F.array(F.split(a, " "), F.split(b, " ")), with_anchors), total)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
