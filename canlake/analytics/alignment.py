@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from canlake.functions.numeric import GREATEST_BIGINT, floor_div, trunc_div
 from canlake.functions.times import SECOND_US, epoch_second
 from canlake.operators.points import COORDINATES, SERIES_KEYS, is_signal, position_fixes, signal_points
-from canlake.operators.series import Series
+from canlake.operators.series import BLOCK, Series
 
 FIX_SLOT_US = SECOND_US // 2
 
@@ -75,14 +75,14 @@ def rolling_stats(samples: DataFrame, window_us: int = 5 * SECOND_US) -> DataFra
     """
     spans = signal_points(samples).withColumn("spans_ago", F.explode(F.lit([0, 1]))).withColumns(
         {
-            "span": floor_div("ats", window_us) + F.col("spans_ago"),
-            "phase": F.pmod("ats", F.lit(window_us)),
+            BLOCK: floor_div("ats", window_us) + F.col("spans_ago"),
             "recent": F.expr("if(spans_ago = 0, value, NULL)"),
             "older": F.expr("if(spans_ago = 1, value, NULL)"),
         }
     )
-    running = Window.partitionBy("span", *SERIES_KEYS).rowsBetween(Window.unboundedPreceding, 0)
-    for part, order in (("recent", F.asc("phase")), ("older", F.desc("phase"))):
+    phase = F.pmod("ats", F.lit(window_us))
+    running = Window.partitionBy(BLOCK, *SERIES_KEYS).rowsBetween(Window.unboundedPreceding, 0)
+    for part, order in (("recent", phase.asc()), ("older", phase.desc())):
         window = running.orderBy(order, "spans_ago")
         spans = spans.withColumns(
             {f"{part}_{name}": F.expr(f"{name}({part})").over(window) for name in ("count", "sum", "min", "max")}

@@ -4,14 +4,14 @@ Dimension tables need none of this: Spark knows their size on disk and broadcast
 own threshold. The size of a derived lookup, such as one row per log file, has to be measured.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from canlake.functions.columns import quoted, row_hash, unused_name
-from canlake.functions.numeric import add_up
+from canlake.functions.numeric import add_up, all_of
 from canlake.workspace import checkpoint_counted, checkpoint_measured
 
 BROADCAST_LIMIT_SETTING = "spark.canlake.broadcastLimitBytes"
@@ -35,18 +35,23 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def only_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
-    """The rows whose text in a column occurs in `listed`, as a filter by which the scan skips folders and row groups.
+    """The rows whose text in a column occurs in `listed`."""
+    return listed_filter(listed, column)(rows)
 
-    A longer list is joined instead, and only its range reaches the scan.
+
+def listed_filter(listed: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the listed texts of a column, by a filter that lets a scan skip folders and row groups.
+
+    A long list is joined instead, and only its range reaches the scan.
     """
     listed = listed.select(column).dropna().distinct()
-    values = listed.limit(MAX_PUSHED_VALUES + 1).toArrow()[column].to_pylist()
+    values = [row[0] for row in listed.take(MAX_PUSHED_VALUES + 1)]
     if len(values) > MAX_PUSHED_VALUES:
-        least, greatest = listed.agg(F.min(column), F.max(column)).first()
-        return join_lookup(rows.where(F.col(column).between(least, greatest)), listed, [column], "semi")
+        in_range = F.col(column).between(*listed.agg(F.min(column), F.max(column)).first())
+        return lambda rows: join_lookup(rows.where(in_range), listed, [column], "semi")
     # One parsed expression is built far faster than thousands of literals, and hex needs no escaping.
     literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
-    return rows.where(f"{quoted(column)} IN ({literals})" if values else F.lit(False))
+    return lambda rows: rows.where(f"{quoted(column)} IN ({literals})" if values else F.lit(False))
 
 
 def salted_join(
@@ -67,11 +72,12 @@ def salted_join(
     columns = _joined_columns(facts, lookup, keys, how)
     if not hot_count:
         return facts.join(lookup, keys, how).select(columns)
-    spread = F.coalesce(salts, F.lit(1))
+    # A null key matches nothing, so its facts may go anywhere.
+    spread = F.coalesce(salts, F.when(all_of(F.col(key).isNotNull() for key in keys), 1), F.lit(partitions))
     # The salt comes from the row's content, so a retried task sends every row the same way again.
     salted_facts = facts.join(F.broadcast(hot_keys), keys, "left").withColumn(salt, F.pmod(row_hash(facts), spread))
     every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
-    salted_lookup = lookup.join(F.broadcast(hot_keys), keys, "left").withColumn(salt, every_salt)
+    salted_lookup = lookup.dropna(subset=keys).join(F.broadcast(hot_keys), keys, "left").withColumn(salt, every_salt)
     return salted_facts.drop(salts).join(salted_lookup.drop(salts), [*keys, salt], how).select(columns)
 
 

@@ -21,7 +21,8 @@ TAGGED_LINES = schema_of(path=STRING, value=STRING)
 MAX_PATHS_PER_SCAN = 250_000
 
 # Spark's text source skips a name that begins with `_` or `.`, and fails on a path with a colon.
-_AWKWARD_PATH = r"(?s)(\A|/)[_.][^/]*\z|/.*:"
+_AWKWARD_PATH = r"(\A|/)[_.][^/]*\z|:"
+_SCHEME_AND_HOST = r"\A\w+:(//[^/]*)?(?=/)"
 
 
 def read_log_lines(spark: SparkSession, paths: Sequence[str], line_end: str | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ class LogFiles:
 
         Large files are split among tasks. A log that was purged since it was listed gives no lines.
         """
-        is_awkward = F.concat(F.lit(self.root), "path").rlike(_AWKWARD_PATH)
+        is_awkward = F.regexp_replace(F.concat(F.lit(self.root), "path"), _SCHEME_AND_HOST, "").rlike(_AWKWARD_PATH)
         counts = F.struct(F.count_if(~is_awkward), F.count_if(is_awkward))
         paths, (plain, awkward) = checkpoint_measured(entries.select("path").distinct(), counts)
         if plain > MAX_PATHS_PER_SCAN:

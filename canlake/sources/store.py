@@ -11,17 +11,17 @@ and unfinished loads stay until the owner of the lake removes them; `obsolete_fo
 keeps a plain Parquet reader from adding them all up; `served.ServedStore` is the store for such readers.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from canlake.functions.columns import quoted
 from canlake.functions.numeric import LEAST_BIGINT
-from canlake.operators.joins import join_lookup, only_listed
+from canlake.operators.joins import join_lookup, listed_filter
 from canlake.schemas import BIGINT, BOOLEAN, INT, LOAD, schema_of
 from canlake.sources.snapshots import Snapshots
 from canlake.sources.tables import empty_table, write_table
@@ -199,19 +199,18 @@ class KeyedStore(Store):
 
     def read(self) -> DataFrame:
         state = self._snapshots.latest()
-        return self._read_parts(self._parts()) if state.last_replacing > state.first else super().read()
+        return self._read_parts(self._marked(self._parts())) if state.last_replacing > state.first else super().read()
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The rows whose first key column has a value that `wanted` has, from just the loads that hold them."""
-        return self._read_wanted(wanted, F.lit(True))
+        return self._read_wanted(wanted, by_time=False)
 
     def read_overlapping(self, rows: DataFrame) -> DataFrame:
         """Like `read_keys`, without the loads whose stretches of time lie wholly before or after those in `rows`.
 
         So a stream that follows one long file does not read all of it again for every batch.
         """
-        overlaps = F.expr("stored.earliest <= wanted.latest AND wanted.earliest <= stored.latest")
-        return self._read_wanted(self._extents(rows), overlaps)
+        return self._read_wanted(rows, by_time=True)
 
     def upsert(self, rows: DataFrame, token: str = "", cleared: DataFrame | None = None, **notes) -> Load:
         """Add rows in place of everything that the store holds of their keys and of the keys in `cleared`."""
@@ -242,7 +241,7 @@ class KeyedStore(Store):
         earlier = [] if load.kind == FULL else self.loads()
         if folded := sorted(set(_segments(earlier)) - set(_segments([*earlier, load.number]))):
             parts = parts.unionByName(self._read_segments(folded))
-            parts = parts.join(parts.withColumn("live", self._is_live()).where("live").select(LOAD).distinct(), LOAD)
+            parts = parts.join(self._marked(parts).where("live").select(LOAD).distinct(), LOAD)
         write_table(parts.sortWithinPartitions(*self.keys), f"{self.path}/_index/{load.number}", mode="errorifexists")
         super().finish(load)
 
@@ -269,33 +268,32 @@ class KeyedStore(Store):
         folders = [f"{self.path}/_index/{number}" for number in segments]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
-    def _is_live(self) -> Column:
+    def _marked(self, parts: DataFrame) -> DataFrame:
+        """Add whether each part is `live`, that is, not replaced by a later one."""
         since = F.max(F.when(F.col("replaces"), F.col(LOAD)).otherwise(0)).over(Window.partitionBy(*self.keys))
-        return F.col(LOAD) >= since if self._snapshots.latest().last_replacing else F.lit(True)
+        any_replaced = self._snapshots.latest().last_replacing
+        return parts.withColumn("live", F.col(LOAD) >= since if any_replaced else F.lit(True))
 
     def _live_parts(self) -> DataFrame:
-        return self._parts().withColumn("live", self._is_live()).where("live")
+        return self._marked(self._parts()).where("live")
 
     def _loads_in_use(self) -> list[int]:
         return self._live_parts().where("rows > 0").agg(F.collect_set(LOAD)).first()[0]
 
-    def _read_wanted(self, wanted: DataFrame, condition: Column) -> DataFrame:
+    def _read_wanted(self, wanted: DataFrame, by_time: bool) -> DataFrame:
         if not self.last_load():
             return self.read()
-        matches = F.col(f"stored.{self.keys[0]}") == F.col(f"wanted.{self.keys[0]}")
-        return self._read_parts(self._parts(), wanted.alias("wanted"), matches & condition)
-
-    def _read_parts(
-        self, parts: DataFrame, wanted: DataFrame | None = None, matches: Column | None = None
-    ) -> DataFrame:
-        parts = parts.withColumn("live", self._is_live()).where("rows > 0")
-        if wanted is not None:
-            parts = parts.alias("stored").join(wanted, matches, "semi")
+        only_wanted, key = listed_filter(wanted, self.keys[0]), self.keys[0]
+        parts = self._marked(only_wanted(self._parts()))
+        if by_time:
+            overlaps = F.expr(f"old.{key} = new.{key} AND old.earliest <= new.latest AND new.earliest <= old.latest")
+            parts = parts.alias("old").join(self._extents(wanted).alias("new"), overlaps, "semi")
+        return self._read_parts(parts, only_wanted)
+
+    def _read_parts(self, parts: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         summary = F.struct(F.collect_set(F.when(F.col("live"), F.col(LOAD))), F.count_if(~F.col("live")))
-        parts, (loads, superseded) = checkpoint_measured(parts, summary)
-        rows = self._scan(sorted(loads))
-        if wanted is not None:
-            rows = only_listed(rows, parts, self.keys[0])
+        parts, (loads, superseded) = checkpoint_measured(parts.where("rows > 0"), summary)
+        rows = narrow(self._scan(sorted(loads)))
         if superseded:
             rows = self._matching(rows, parts.where(~F.col("live")), [*self.keys, LOAD], "anti")
         return self._own_columns(rows)
