@@ -5,13 +5,15 @@ longest run that ends there and occurs in an item. The corpus is never shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canlake.functions.columns import quoted, unused_name
@@ -191,33 +193,45 @@ def decontaminate(
     return kept.select(F.col("row").withField(quoted(text_col), F.col("clean_text")).alias("row")).select("row.*")
 
 
-def _scanner(automaton: Broadcast):
+def _scanner(automaton: Broadcast) -> Callable[..., Column]:
     def scan(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> pa.Array:
-        words = split_words(texts, alphanumeric)
-        is_hit = np.zeros(len(words.codes), bool)
-        item_ids = {doc: set(ids) for doc, ids in enumerate(earlier_items.tolist()) if ids}
-        for doc in item_ids:
-            for span in earlier_spans[doc].as_py():
-                is_hit[words.bounds[doc] + span["first"] : words.bounds[doc] + span["end"]] = True
-        doc, bounds = 0, words.bounds.tolist()
-        for first, end, ids in automaton.value.matches(words):
-            while end > bounds[doc + 1]:
-                doc += 1
-            is_hit[first:end] = True
-            item_ids.setdefault(doc, set()).update(ids)
-        rows = [{"n_words": count, "n_hit": 0, "spans": [], "item_ids": []} for count in np.diff(bounds).tolist()]
-        data, text_bounds = byte_layout(texts)
-        for doc, ids in item_ids.items():
-            own = slice(bounds[doc], bounds[doc + 1])
-            firsts, ends = np.flatnonzero(np.diff(is_hit[own], prepend=False, append=False)).reshape(-1, 2).T
-            cut_from, cut_to = words.starts[own][firsts], words.ends[own][ends - 1]
-            gaps = zip([text_bounds[doc], *cut_to], [*cut_from, text_bounds[doc + 1]])
-            rows[doc] |= {
-                "n_hit": (ends - firsts).sum(),
-                "spans": [{"first": first, "end": end} for first, end in zip(firsts, ends)],
-                "item_ids": sorted(ids),
-                "clean_text": b"".join(data[start:stop] for start, stop in gaps).decode(errors="replace"),
-            }
+        earlier = {doc: (earlier_spans[doc].as_py(), ids) for doc, ids in enumerate(earlier_items.tolist()) if ids}
+        rows = _findings(automaton.value, texts, earlier)
+        # A cut can join two harmless halves into a new match.
+        changed = [row for row in rows if row["n_hit"]]
+        while changed:
+            rescanned = _findings(automaton.value, pa.array([row["clean_text"] for row in changed]), {})
+            for row, again in zip(changed, rescanned):
+                row["clean_text"] = again.get("clean_text", row["clean_text"])
+            changed = [row for row, again in zip(changed, rescanned) if again["n_hit"]]
         return pa.array(rows, FINDINGS)
 
     return text_udf(scan, FINDINGS_TYPE)
+
+
+def _findings(automaton: SuffixAutomaton, texts: pa.Array, earlier: dict[int, tuple[list, list]]) -> list[dict]:
+    """The `FINDINGS` of each text, united with its earlier spans and items. Only a hit text gets a `clean_text`."""
+    words = split_words(texts, alphanumeric)
+    is_hit, bounds, item_ids = np.zeros(len(words.codes), bool), words.bounds.tolist(), defaultdict(set)
+    for doc, (spans, ids) in earlier.items():
+        item_ids[doc].update(ids)
+        for span in spans:
+            is_hit[bounds[doc] + span["first"] : bounds[doc] + span["end"]] = True
+    for first, end, ids in automaton.matches(words):
+        item_ids[bisect_left(bounds, end) - 1].update(ids)
+        is_hit[first:end] = True
+
+    rows = [{"n_words": count, "n_hit": 0, "spans": [], "item_ids": []} for count in np.diff(bounds).tolist()]
+    data, text_bounds = byte_layout(texts)
+    for doc, ids in item_ids.items():
+        own = slice(bounds[doc], bounds[doc + 1])
+        firsts, ends = np.flatnonzero(np.diff(is_hit[own], prepend=False, append=False)).reshape(-1, 2).T
+        cut_from, cut_to = words.starts[own][firsts], words.ends[own][ends - 1]
+        gaps = zip([text_bounds[doc], *cut_to], [*cut_from, text_bounds[doc + 1]])
+        rows[doc] |= {
+            "n_hit": (ends - firsts).sum(),
+            "spans": [{"first": first, "end": end} for first, end in zip(firsts, ends)],
+            "item_ids": sorted(ids),
+            "clean_text": b"".join(data[start:stop] for start, stop in gaps).decode(errors="replace"),
+        }
+    return rows

@@ -88,6 +88,11 @@ def test_spans_are_cut_and_documents_full_of_them_go(spark):
     ]
 
 
+def test_a_match_that_a_cut_creates_is_cut_too(spark):
+    found = find_contamination(documents(spark, ["x a b a b c d c d y"]), benchmark(spark, [(1, "a b c d")]))
+    assert rows_of(found, "n_hit", "clean_text") == [(4, "x  y")]
+
+
 def test_empty_tables_and_no_shuffle(spark, recorded_dir):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     found = find_contamination(queries.read_corpus_table(spark, recorded_dir, "documents"), benchmark(spark, []))
