@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canlake.llm.text import batch_runs, between, byte_layout, not_blank, text_or_empty
+from canlake.llm.text import between, byte_layout, map_runs, not_blank, text_or_empty
 
 # The letters that a character may stand for in leetspeak.
 LOOKALIKES = {
@@ -37,7 +37,7 @@ BOUNDARY, OTHER_LETTER, SYMBOL_BITS = 0, 27, 5
 SYMBOLS = 1 << SYMBOL_BITS
 ORDER = 4
 CONTEXTS = SYMBOLS ** (ORDER - 1)
-REMEMBERED_STRETCHES = 100_000
+REMEMBERED_STRETCHES, REMEMBERED_BYTES = 100_000, 64
 
 _SYMBOL_OF = np.zeros(256, np.uint8)
 _SYMBOL_OF[ord("a") : ord("z") + 1], _SYMBOL_OF[0x80:] = np.arange(1, 27), OTHER_LETTER
@@ -67,7 +67,8 @@ class CharacterModel:
         for text, (done, last) in enumerate(zip((edges + 1).tolist(), edges[1:].tolist())):
             parts = []
             for start, end in stretches[firsts[text] : firsts[text + 1]]:
-                parts += content[done:start], self._remembered(content[start:end])
+                decode = self._remembered if end - start <= REMEMBERED_BYTES else self.decode
+                parts += content[done:start], decode(content[start:end])
                 done = end
             restored.append(b"".join([*parts, content[done:last]]))
         return pa.array(restored, pa.binary()).view(pa.string())
@@ -113,11 +114,11 @@ def train_character_model(docs: DataFrame, text_col: str = "text") -> CharacterM
     """Count the character n-grams of all texts. The alphabet bounds their number at about a million."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = sum((count_ngrams(batch["text"]) for batch in batch_runs(batches)), np.zeros(1, np.int64))
+        counts = sum((count_ngrams(batch["text"]) for batch in batches), np.zeros(1, np.int64))
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"ngram": seen, "count": counts[seen]})
 
-    partial = docs.select(text_or_empty(text_col).alias("text")).mapInArrow(count, "ngram long, count long")
+    partial = map_runs(docs.select(text_or_empty(text_col).alias("text")), count, "ngram long, count long")
     totals = partial.groupBy("ngram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(SYMBOLS**ORDER)
     counts[totals["ngram"].to_numpy()] = totals["count"].to_numpy()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canlake.functions.columns import quoted
-from canlake.llm.text import batch_runs, binary_array, bounds_of, scramble, text_or_empty
+from canlake.llm.text import binary_array, bounds_of, map_runs, scramble, text_or_empty
 from canlake.llm.tokens import shared_encoder
 
 # A shard ends with the run of documents that brings it to this many ids.
@@ -142,7 +142,7 @@ def write_token_shards(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size, written = [], 0, 0
-        for batch in batch_runs(batches):
+        for batch in batches:
             ids, bounds = encoder.value.encode(batch["text"])
             first = 0
             while first < batch.num_rows:
@@ -162,7 +162,7 @@ def write_token_shards(
         f"part long, start_in_part long, n_tokens long, first_id {kind}, last_id {kind}, doc_ids array<{kind}>, "
         "doc_tokens array<long>, terminals long, width long, rules binary, expansions binary, symbols binary"
     )
-    shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compress, schema)
+    shards = map_runs(texts.repartitionByRange(*order).sortWithinPartitions(*order), compress, schema)
     shards.write.options(**PARQUET_OPTIONS).parquet(folder)
 
 

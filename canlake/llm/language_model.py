@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from canlake.functions.columns import quoted
 from canlake.llm.broadcasts import share
-from canlake.llm.text import Words, batch_runs, byte_layout, owners_of, scramble, split_words, text_or_empty, text_udf
+from canlake.llm.text import Words, byte_layout, map_runs, owners_of, scramble, split_words, text_or_empty, text_udf
 from canlake.llm.word_classes import NEIGHBOURS_SCHEMA, BigramCounts, class_pairs, exchange_classes, merge_neighbours
 from canlake.operators.joins import salted_join
 from canlake.workspace import materialize, scratch
@@ -30,7 +30,7 @@ FIRST_WORD_UNIT = 1 + ENDINGS
 BASE_SMOOTHING, UNIT_SMOOTHING = 0.1, 0.1
 # What each rare word gives up of its count to the unseen words with its ending.
 DISCOUNT = 0.6
-BIGRAMS_PER_FLUSH = 4_000_000
+BIGRAMS_PER_FLUSH = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def train_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()
     is empty.
     """
     spark, texts = docs.sparkSession, docs.select(text_or_empty(text_col).alias("text"))
-    counts = texts.mapInArrow(_count_words, "word binary, ending long, count long").groupBy("word", "ending")
+    counts = map_runs(texts, _count_words, "word binary, ending long, count long").groupBy("word", "ending")
     vocabulary = materialize(counts.agg(F.sum("count").alias("count")), "vocabulary")
     lexicon = _lexicon(vocabulary, settings)
     unit_counts, unit_types = _unit_counts(vocabulary, lexicon)
@@ -152,7 +152,8 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
         F.log10((count - DISCOUNT) / F.col("unseen")).alias("score"),
     )
     found = salted_join(scored.select("row", F.explode("rare").alias("word")), tail, ["word"])
-    parts = scored.drop("rare").unionByName(found.withColumn("n_known", F.lit(1)).drop("word"), allowMissingColumns=True)
+    found = found.withColumn("n_known", F.lit(1)).drop("word")
+    parts = scored.drop("rare").unionByName(found, allowMissingColumns=True)
     sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
     totals = parts.groupBy("row").agg(F.max("id").alias("id"), *sums).drop("row").withColumnRenamed("id", id_col)
     return totals.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -171,7 +172,7 @@ def _is_ending(units: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batch_runs(batches):
+    for batch in batches:
         words = split_words(batch["text"])
         counts = np.bincount(words.codes, minlength=len(words.vocabulary))
         yield pa.record_batch({"word": words.vocabulary, "ending": _endings(words.vocabulary), "count": counts})
@@ -208,7 +209,7 @@ def _count_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bigrams = BigramCounts()
-        for batch in batch_runs(batches):
+        for batch in batches:
             words = split_words(batch["text"])
             units = np.insert(shared.value.look_up(words)[0][words.codes], words.bounds, END)
             bigrams.add(units[:-1], units[1:])
@@ -216,7 +217,7 @@ def _count_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
                 yield from bigrams.flush()
         yield from bigrams.flush()
 
-    return texts.mapInArrow(count, NEIGHBOURS_SCHEMA)
+    return map_runs(texts, count, NEIGHBOURS_SCHEMA)
 
 
 def _witten_bell(pairs: np.ndarray, fallback: np.ndarray) -> np.ndarray:

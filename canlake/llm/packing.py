@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from canlake.functions.columns import quoted, unused_name
-from canlake.llm.text import batch_runs, binary_array, bounds_of, owners_of, text_or_empty
+from canlake.llm.text import binary_array, bounds_of, map_runs, owners_of, text_or_empty
 from canlake.llm.tokens import shared_encoder
 
 ID_BYTES = 4
@@ -93,7 +93,7 @@ def token_pieces(
     encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_runs(batches):
+        for batch in batches:
             ids, bounds = encoder.value.encode(batch["text"])
             totals = np.diff(bounds)
             firsts = bounds_of(-(-totals // capacity))
@@ -113,7 +113,7 @@ def token_pieces(
 
     texts = docs.select(F.col(quoted(id_col)).alias("id"), text_or_empty(text_col).alias("text"))
     schema = f"id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
-    return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    return map_runs(texts, cut, schema).withColumnRenamed("id", id_col)
 
 
 def pack_pieces(
@@ -133,7 +133,7 @@ def pack_pieces(
     documents = pieces.where(F.col("piece") == 0).count() if documents is None else documents
     waves = max(math.ceil(documents / max(DOCUMENTS_PER_WAVE_AND_BIN * open_bins, 1)), 1)
     waves_per_lane = WAVES_PER_LANE * math.ceil(OPEN_BINS / open_bins)
-    wave, lane = F.pmod(F.xxhash64(quoted(id_col), "piece"), F.lit(waves)), unused_name("lane", pieces)
+    wave, lane = F.pmod(F.xxhash64(quoted(id_col), "piece", "length"), F.lit(waves)), unused_name("lane", pieces)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None

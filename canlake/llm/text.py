@@ -1,18 +1,19 @@
 """Texts and words as NumPy arrays, for the operators that work on Arrow batches inside tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canlake.functions.columns import quoted
 
 # Working arrays take about twenty times the size of a text, so a task takes its batches in runs of this many bytes.
 RUN_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(name: str) -> Column:
@@ -29,19 +30,35 @@ def text_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..
     def evaluate(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(column[run] for column in columns)) for run in runs(columns[0])])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(evaluate, return_type).asNondeterministic()
 
 
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of about `run_bytes` plus its last text."""
+    """Consecutive ranges of whole texts, each of about `run_bytes` plus its last text.
+
+    After the last, Arrow returns its free memory, which an idle worker would otherwise keep from the JVM.
+    """
     _, bounds = byte_layout(texts)
     cuts = [0, *(np.flatnonzero(np.diff(bounds[:-1] // run_bytes)) + 1).tolist(), len(texts)]
-    return (slice(first, end) for first, end in zip(cuts, cuts[1:]))
+    yield from (slice(first, end) for first, end in zip(cuts, cuts[1:]))
+    pa.default_memory_pool().release_unused()
+
+
+def map_runs(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """`mapInArrow` that hands a task's rows to the function in `runs` of their column `text`."""
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch[run] for batch in batches if batch.num_rows for run in runs(batch["text"]))
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(evaluate, schema)
 
 
-def batch_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of a task in `runs` of their column `text`."""
-    return (batch[run] for batch in batches if batch.num_rows for run in runs(batch["text"]))
+def _limit_batches(spark: SparkSession) -> None:
+    """A batch is held several times over on its way to Python, and Spark's default lets one of texts grow to 64 MB."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, RUN_BYTES)
 
 
 def byte_layout(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from canlake.functions.columns import quoted
 from canlake.llm.broadcasts import share
 from canlake.llm.deobfuscation import CharacterModel, train_character_model
-from canlake.llm.text import alphanumeric, batch_runs, owners_of, split_words, text_or_empty, text_udf
+from canlake.llm.text import alphanumeric, map_runs, owners_of, split_words, text_or_empty, text_udf
 from canlake.operators.joins import join_lookup
 from canlake.workspace import materialize, scratch
 
@@ -145,13 +145,13 @@ def _candidate_terms(examples: DataFrame, rows: int, toxic_rows: int) -> pa.Tabl
     """The terms that are more frequent in toxic texts than chance explains, with the number of `uses` of each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_runs(batches):
+        for batch in batches:
             terms, owners, codes = _terms(batch["text"])
             is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
             uses, toxic = (np.bincount(some, minlength=len(terms)) for some in (codes, codes[is_toxic]))
             yield pa.record_batch({"term": terms, "uses": uses, "toxic": toxic})
 
-    counts = examples.mapInArrow(count, "term binary, uses long, toxic long")
+    counts = map_runs(examples, count, "term binary, uses long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
     uses, toxic, usual = F.col("uses"), F.col("toxic"), (toxic_rows + 0.5) / (rows + 1)
     surprise = sum(
