@@ -28,6 +28,7 @@ LANES = 0x0001_0001_0001_0001
 FULL_WEIGHT_WORDS = 128
 # Two words of this length seldom recur in a line. A piece of more characters than that counts as rewritten.
 ANCHOR_BYTES, PIECE_CHARS = 14, 400
+STRETCH_CHARS, MAX_ANCHORED_CHARS = 5_000, 200_000
 
 
 @dataclass(frozen=True)
@@ -66,12 +67,16 @@ class LineSimilarity:
     def within_edits(self, a: Column, b: Column) -> Column:
         """Whether two normalised lines are similar enough.
 
-        Their edit distance takes quadratic time. Editing them piece by piece is far faster and never takes fewer
-        edits, so that is tried first.
+        Editing them word by word, or piece by piece between shared words, is fast and never takes fewer edits than
+        their distance, so these are tried first. The distance takes quadratic time, so very long lines are edited in
+        equal stretches, which can likewise only overstate it.
         """
         length = F.greatest(F.length(a), F.length(b)).cast("long")
         limit = F.floor(length * (100 - self.min_percent) / 100).cast("int")
-        return (_edits_by_piece(a, b) <= limit) | (F.call_function("levenshtein", a, b, limit) >= 0)
+        by_word = _edits_by_word(a, b) <= limit
+        by_piece = (length <= MAX_ANCHORED_CHARS) & (_edits_by_piece(a, b) <= limit)
+        by_character = _edits_to_spare(a, b, limit, F.ceil(length / STRETCH_CHARS)) >= 0
+        return F.when(F.abs(F.length(a) - F.length(b)) <= limit, by_word | by_piece | by_character).otherwise(False)
 
 
 def remove_similar_lines(
@@ -193,6 +198,15 @@ def _normal_lines(texts: DataFrame, wanted: DataFrame, similarity: LineSimilarit
     return lines.select(F.struct("doc_id", "version", "line_no").alias("id"), normal.alias("content"))
 
 
+def _edits_by_word(a: Column, b: Column) -> Column:
+    """The characters that it takes to rewrite every word, with its space, in which two lines differ."""
+
+    def edits(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+
+    return F.aggregate(F.zip_with(F.split(a, " "), F.split(b, " "), edits), F.lit(0), lambda done, more: done + more)
+
+
 def _edits_by_piece(a: Column, b: Column) -> Column:
     """Cut two lines before each long pair of words that both have, and add up the edit distances of the pieces."""
 
@@ -223,6 +237,20 @@ def _edits_by_piece(a: Column, b: Column) -> Column:
     return let(F.transform(F.array(F.split(a, " "), F.split(b, " ")), with_anchors), total)
 
 
+def _edits_to_spare(a: Column, b: Column, limit: Column, stretches: Column) -> Column:
+    """What is left of a limit after editing each stretch of one line into that of the other, or -1."""
+
+    def stretch(line: Column, number: Column) -> Column:
+        start, end = (F.floor(border * F.length(line) / stretches) for border in (number - 1, number))
+        return F.substr(line, start + 1, end - start)
+
+    def spend(left: Column, number: Column) -> Column:
+        edits = F.call_function("levenshtein", stretch(a, number), stretch(b, number), left)
+        return F.when(left >= 0, let(edits, lambda spent: F.when(spent >= 0, left - spent).otherwise(-1))).otherwise(-1)
+
+    return F.aggregate(F.sequence(F.lit(1), stretches), limit, spend)
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

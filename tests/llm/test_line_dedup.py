@@ -61,6 +61,16 @@ def test_fingerprints_a_few_bits_apart_share_a_key(blocks, key_blocks):
         assert not all(sum(1 << bit for bit in bits) & mask for mask in masks)
 
 
+def test_the_edit_test_is_exact_on_ordinary_lines_and_ends_on_huge_ones(spark):
+    pairs = [(prose(seed, 30), edited(prose(seed, 30 - seed % 4), seed, seed % 12)) for seed in range(60)]
+    expected = [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in pairs]
+    huge = prose(1, 8_000)
+    pairs += [(huge, "new start " + edited(huge, 1, 50)), (huge, " ".join(reversed(huge.split())))]
+    lines = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "n int, a string, b string")
+    found = rows_of(lines, "n", LineSimilarity().within_edits(lines["a"], lines["b"]))
+    assert [similar for _, similar in found] == [*expected, True, False] and 10 < sum(expected) < 50
+
+
 def test_groups_match_brute_force(spark, nothing_is_broadcast):
     variants = [edited(prose(seed % 6, 16), seed, seed % 3) for seed in range(72)]
     same_words_in_other_order = [" ".join(reversed(line.split())) for line in variants[:12]]
