@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canlake.functions.columns import fenced, let, quoted, unused_name
-from canlake.llm.linking import Comparison, similar_groups
+from canlake.llm.linking import Comparison, distinct_rows, similar_groups
 from canlake.operators.joins import join_lookup
 from canlake.workspace import checkpoint, materialize, scratch
 
@@ -134,7 +134,8 @@ def _document_key(id_col: str, text_col: str) -> list[Column]:
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(*_document_key(id_col, text_col), F.col(quoted(text_col)).alias("text")).dropna()
+    texts = docs.select(*_document_key(id_col, text_col), F.col(quoted(text_col)).alias("text"))
+    return distinct_rows(texts, "doc_id").dropna()
 
 
 def _repeats(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:

@@ -17,9 +17,9 @@ from canlake.operators.components import connected_components
 from canlake.operators.joins import join_lookup, salted_join
 from canlake.workspace import checkpoint_counted, checkpoint_measured, materialize
 
-# Another round of leaders is worth its shuffles only while a member has more than so many partners left, and while
-# so many rounds have halved the open pairs.
+# Another round of leaders is worth its shuffles only while a member has more than so many partners left.
 PAIRS_PER_MEMBER = 128
+# Leaders are given up once so many rounds together have not halved the open pairs.
 PATIENCE = 2
 # Members on either side of a tile, the unit in which a large bucket's remaining pairs are dealt to tasks.
 TILE_SIDE = 128
@@ -65,6 +65,15 @@ def similar_groups(items: DataFrame, comparison: Comparison, known: DataFrame |
         history.append(open_pairs)
 
 
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Like `distinct`, but only the rows whose key occurs more than once are shuffled, which usually are none."""
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    if repeated.isEmpty():
+        return rows
+    once = materialize(join_lookup(rows, repeated, [key], "semi").distinct(), "repeated")
+    return join_lookup(rows, repeated, [key], "anti").unionByName(once)
+
+
 def _promising_buckets(entries: DataFrame, comparison: Comparison) -> DataFrame:
     """The buckets with several members. Where a sketch is one number, a bucket of two is judged in the same pass."""
     promising = F.count("*") > 1

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from canlake.functions.columns import quoted
 from canlake.functions.numeric import add_up
-from canlake.llm.linking import Comparison, similar_groups
+from canlake.llm.linking import Comparison, distinct_rows, similar_groups
 from canlake.llm.text import bounds_of, ranges, scramble, split_words, text_or_empty, text_udf
 from canlake.operators.joins import join_lookup
 from canlake.workspace import checkpoint, materialize, scratch
@@ -91,7 +91,8 @@ def near_duplicate_groups(
     with scratch(docs.sparkSession):
         signed = materialize(signatures(texts, minhash, "id"), "signatures")
         linkable = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-        items, copies = _distinct_sets(linkable)
+        items, copies = _distinct_sets(distinct_rows(linkable, "id"))
+        texts = distinct_rows(texts, "id")
         items = items.withColumn("sketch", F.struct("sketch", "set_sketch", "n_shingles"))
         comparison = Comparison(
             plausible=minhash.may_be_linked,

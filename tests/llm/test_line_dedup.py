@@ -89,8 +89,7 @@ def test_the_first_occurrence_stays_and_odd_rows_have_defined_results(spark):
         (3, "Second thought", "", 1, 1),
         (4, None, None, 0, 0),
         (5, "", "", 1, 0),
-        (6, "Stored twice", "Stored twice", 1, 0),
-        (6, "Stored twice", "Stored twice", 1, 0),
+        *[(6, "Stored repeatedly", "Stored repeatedly", 1, 0)] * 1_000,
         (None, "Second thought", "Second thought", 1, 0),
         (7, long, long, 1, 0),
         (8, edited(long, 1, 1) + "\nIts own end", "Its own end", 2, 1),
