@@ -6,6 +6,7 @@ the class that raises it most, each judged by the task that holds its bigrams.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from canlake.llm.text import bounds_of
 NEIGHBOURS_SCHEMA = "word int, neighbours array<int>, counts array<long>"
 # Words that move at the same time do not see each other's moves, so only every third moves in a round.
 ROUNDS_PER_SWEEP = 3
-# Cells of class pairs that are evaluated in one NumPy call.
+# Cells of class pairs, and neighbours, that one NumPy call works on. These bound the memory of a task.
 CELLS_PER_STEP = 1 << 18
+NEIGHBOURS_PER_STEP = 1 << 18
 
 
 class BigramCounts:
@@ -59,7 +61,7 @@ def merge_neighbours(partial: DataFrame, words: int) -> DataFrame:
             counts, totals[seen] = totals[seen], 0
             return np.full(len(seen), current), seen.astype(np.int32), counts
 
-        for batch in batches:
+        for batch in _in_steps(batches):
             bounds, done = bounds_of(pc.list_value_length(batch["counts"]).to_numpy()), []
             neighbours, counts = (batch[name].flatten().to_numpy() for name in ("neighbours", "counts"))
             distinct, firsts = np.unique(batch["word"].to_numpy(), return_index=True)
@@ -91,7 +93,7 @@ def class_pairs(neighbours: DataFrame, assignment: np.ndarray, classes: int) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros((classes, classes))
-        for batch in batches:
+        for batch in _in_steps(batches):
             np.add.at(pairs, assignment[batch["word"].to_numpy()], _contexts(batch, assignment, classes)[0])
         cells = np.flatnonzero(pairs)
         yield pa.record_batch({"cell": cells, "count": pairs.ravel()[cells]})
@@ -113,7 +115,8 @@ def best_classes(
     after, before, loops = after - home * loops[:, None], before - home * loops[:, None], loops[:, None]
     diagonal = pairs.diagonal() - home * (after + before + loops)
     gains = _gain(diagonal, after + before + loops) - _gain(diagonal, after) - _gain(diagonal, before)
-    gains -= _gain(pairs.sum(axis=1) - home * as_first, as_first) + _gain(pairs.sum(axis=0) - home * as_second, as_second)
+    gains -= _gain(pairs.sum(axis=1) - home * as_first, as_first)
+    gains -= _gain(pairs.sum(axis=0) - home * as_second, as_second)
     # Only the classes that a word has among its neighbours add anything, and most words have few.
     for matrix, near, far in [(pairs.T, after, before), (pairs, before, after)]:
         word, other = np.nonzero(near)
@@ -137,7 +140,7 @@ def _moves(neighbours: DataFrame, assignment: np.ndarray, pairs: np.ndarray) ->
     step = max(CELLS_PER_STEP // pairs.size, 1)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(first, step) for whole in batches for first in range(0, whole.num_rows, step)):
+        for batch in _in_steps(batches, step):
             current = assignment[batch["word"].to_numpy()]
             targets = best_classes(pairs, current, *_contexts(batch, assignment, len(pairs)))
             yield pa.record_batch({"word": batch["word"], "target": targets}).filter(targets != current)
@@ -145,6 +148,14 @@ def _moves(neighbours: DataFrame, assignment: np.ndarray, pairs: np.ndarray) ->
     return neighbours.mapInArrow(choose, "word int, target long").toArrow()
 
 
+def _in_steps(batches: Iterator[pa.RecordBatch], max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = pc.list_value_length(batch["counts"]).to_numpy()
+        step = bounds_of(sizes)[:-1] // NEIGHBOURS_PER_STEP + np.arange(len(sizes)) // max_rows
+        firsts = np.flatnonzero(np.diff(step, prepend=-1)).tolist()
+        yield from (batch[first:end] for first, end in pairwise([*firsts, len(sizes)]))
+
+
 def _contexts(batch: pa.RecordBatch, assignment: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word of a batch: its successors by class, its predecessors by class, and its pairs with itself."""
     neighbours, counts = (batch[name].flatten().to_numpy() for name in ("neighbours", "counts"))
