@@ -2,6 +2,7 @@
 
 import os
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +17,8 @@ from canlake.llm.text import between, binary_array, bounds_of, byte_layout, rang
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A worker forgets the fragments that it has encoded when they and their ids take this many bytes.
-MEMORY_BYTES = 96 << 20
-FRAGMENTS_PER_CALL = 4096
+MEMORY_BYTES = 64 << 20
+FRAGMENTS_PER_CALL = 96
 # A text with every kind of cut. A tokenizer that encodes its fragments differently from the whole gets whole texts.
 PROBE = "It's one, two.Three  \n\nfour\n é ñ\tcinq... (6.5%), a-b,c \n end. "
 
@@ -73,12 +74,12 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         coded = binary_array(data, cuts).dictionary_encode()
-        entries, codes = self._entries_of(coded.dictionary), coded.indices.to_numpy()
+        entries, codes = self._entries_of(coded.dictionary, cut), coded.indices.to_numpy()
         firsts = self._bounds[entries]
         lengths = (self._bounds[entries + 1] - firsts)[codes]
         return self._ids[ranges(firsts[codes], lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
-    def _entries_of(self, fragments: pa.Array) -> np.ndarray:
+    def _entries_of(self, fragments: pa.Array, may_join: bool) -> np.ndarray:
         """The places of distinct fragments in the memory, to which new ones are added."""
         if self._fragments.nbytes + self._ids.nbytes + self._bounds.nbytes > MEMORY_BYTES:
             self._forget()
@@ -87,11 +88,16 @@ class Encoder:
         new = np.flatnonzero(entries[:-1] < 0)
         entries[new] = len(self._fragments) + np.arange(len(new))
         unseen, ids, lengths = fragments.take(new), [self._ids], [np.zeros(0, np.int64)]
-        for first in range(0, len(unseen), FRAGMENTS_PER_CALL):
-            some = [fragment.decode(errors="replace") for fragment in unseen.slice(first, FRAGMENTS_PER_CALL).tolist()]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        # The tokenizer is fastest on sentences, so fragments are joined wherever the joint is a safe cut again.
+        data, bounds = byte_layout(unseen)
+        is_joined = _safe_cuts(data)[bounds] & (np.arange(len(bounds)) % FRAGMENTS_PER_CALL > 0) & may_join
+        decoded = [fragment.decode(errors="replace") for fragment in unseen.to_numpy(zero_copy_only=False)]
+        for first, end in pairwise(np.flatnonzero(~is_joined).tolist()):
+            encoding = self._tokenizer.encode("".join(decoded[first:end]), add_special_tokens=False)
+            joints = np.cumsum([0, *map(len, decoded[first : end - 1])])
+            owners = np.searchsorted(joints, [start for start, _ in encoding.offsets], "right") - 1
             ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+            lengths.append(np.bincount(owners, minlength=end - first))
         self._fragments, self._ids = pa.concat_arrays([self._fragments, unseen]), np.concatenate(ids)
         self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(np.concatenate(lengths))])
         return entries[:-1]
