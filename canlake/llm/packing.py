@@ -1,7 +1,8 @@
 """Packing documents into training sequences by bounded-space online best-fit (Csirik and Johnson, 2001).
 
-Pieces are dealt by hash into lanes of equal size, and each lane is packed as a stream with a fixed number of open
-sequences. So memory is constant, no group of rows can overload a task, and a retried task repeats its result.
+Pieces are dealt by a hash of all their columns into lanes of equal size, and each lane is packed as a stream with a
+fixed number of open sequences. So memory is constant, neither a frequent id nor a much-copied text can fill a lane,
+and a retried task repeats its result. Only pieces that are equal in every column always share a lane.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from canlake.functions.columns import quoted, unused_name
+from canlake.functions.columns import quoted, row_hash, unused_name
 from canlake.llm.text import binary_array, bounds_of, map_runs, owners_of, text_or_empty
 from canlake.llm.tokens import shared_encoder
 
@@ -74,7 +75,7 @@ def pack_documents(
 ) -> DataFrame:
     """The `token_pieces` of all documents, each with its place from `pack_pieces`."""
     pieces = token_pieces(docs, tokenizer_file, capacity, end_id, id_col, text_col)
-    return pack_pieces(pieces, capacity, open_bins, docs.count(), id_col)
+    return pack_pieces(pieces, capacity, open_bins, docs.count())
 
 
 def token_pieces(
@@ -117,13 +118,9 @@ def token_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = 1024,
-    open_bins: int = OPEN_BINS,
-    documents: int | None = None,
-    id_col: str = "doc_id",
+    pieces: DataFrame, capacity: int = 1024, open_bins: int = OPEN_BINS, documents: int | None = None
 ) -> DataFrame:
-    """Every piece (id, `piece`, `length`) with all its columns, plus a `sequence_id` and a gapless `offset` there.
+    """Every piece (`piece`, `length`) with all its columns, plus a `sequence_id` and a gapless `offset` there.
 
     `documents` sizes the lanes; pass it to save a count of the pieces. Columns named like the new ones are replaced.
     """
@@ -133,7 +130,8 @@ def pack_pieces(
     documents = pieces.where(F.col("piece") == 0).count() if documents is None else documents
     waves = max(math.ceil(documents / max(DOCUMENTS_PER_WAVE_AND_BIN * open_bins, 1)), 1)
     waves_per_lane = WAVES_PER_LANE * math.ceil(OPEN_BINS / open_bins)
-    wave, lane = F.pmod(F.xxhash64(quoted(id_col), "piece", "length"), F.lit(waves)), unused_name("lane", pieces)
+    lot, lane = unused_name("lot", pieces), unused_name("lane", pieces)
+    wave = F.pmod(lot, F.lit(waves))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
@@ -148,8 +146,8 @@ def pack_pieces(
             placed = batch.drop_columns(lane).append_column("sequence_id", pa.array(sequences))
             yield placed.append_column("offset", pa.array(offsets))
 
-    dealt = pieces.withColumn(lane, F.floor(wave / waves_per_lane)).repartition(lane)
-    queued = dealt.sortWithinPartitions(lane, wave, F.desc("length"), quoted(id_col), "piece")
+    dealt = pieces.withColumn(lot, row_hash(pieces)).withColumn(lane, F.floor(wave / waves_per_lane)).repartition(lane)
+    queued = dealt.sortWithinPartitions(lane, wave, F.desc("length"), lot).drop(lot)
     added = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     return queued.mapInArrow(pack, StructType([*pieces.schema, *added]))
 

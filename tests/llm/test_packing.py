@@ -1,6 +1,6 @@
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -80,5 +80,15 @@ def test_many_lanes_pack_tightly_and_alike_under_any_partitioning(spark):
     assert sum(filled.values()) > 0.995 * 1024 * len(filled)
 
 
+def test_pieces_under_one_id_are_dealt_evenly_and_packed_tightly(spark):
+    pieces = spark.range(60_000).selectExpr(
+        "7L AS doc_id", "0 AS piece", "array(124, 324, 700, 900)[int(id % 4)] AS length", "binary(string(id)) AS ids"
+    )
+    places = rows_of(pack_pieces(pieces), "sequence_id", "offset", "length")
+    filled, lanes = filled_sequences(places, 1024), Counter(sequence >> 32 for sequence, _, _ in places)
+    assert max(lanes.values()) < 13_000
+    assert sum(filled.values()) > 0.98 * 1024 * len(filled)
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), tokenizer_path(TOKENIZER)).collect() == []
