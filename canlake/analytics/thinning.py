@@ -21,7 +21,7 @@ from canlake.workspace import checkpoint, checkpoint_measured, materialize
 POINTS_PER_PIECE = 100_000
 
 # A repeating signal can give up a single cycle in each round. So after this many rounds a line that is still long is
-# split at the farthest point of each of its pieces, where that is too far.
+# also split where each of its pieces would be on its own. A piece that is straight enough gets no point.
 SINGLE_SPLIT_ROUNDS = 24
 
 _LINE = [*SERIES_KEYS, "left", "right", "allowance"]
@@ -43,11 +43,10 @@ def thin_signals(samples: DataFrame, tolerance: float = 0.05, points_per_piece:
     piece = trunc_div(F.sum("size").over(series.across_blocks) - F.col("size"), points_per_piece)
     summaries = checkpoint(blocks.drop("points").withColumn("piece", piece))
     blocks = join_lookup(blocks, summaries.select(BLOCK, *SERIES_KEYS, "piece"), [BLOCK, *SERIES_KEYS])
+    outermost = F.min(F.struct("first.*", "piece")).alias("left"), F.max(F.struct("last.*", "piece")).alias("right")
+    chords = summaries.groupBy(*SERIES_KEYS, "piece").agg(*outermost)
     lines = summaries.groupBy(*SERIES_KEYS).agg(
-        F.min(F.struct("first.*", "piece")).alias("left"),
-        F.max(F.struct("last.*", "piece")).alias("right"),
-        (tolerance * (F.max("high") - F.min("low"))).alias("allowance"),
-        F.lit(False).alias("fits"),
+        *outermost, (tolerance * (F.max("high") - F.min("low"))).alias("allowance"), F.lit(False).alias("fits")
     )
 
     is_long = ~F.col("fits") & (F.col("right.piece") - F.col("left.piece") > 1)
@@ -55,7 +54,11 @@ def thin_signals(samples: DataFrame, tolerance: float = 0.05, points_per_piece:
         lines, long_lines = checkpoint_measured(lines, F.count_if(is_long))
         if not long_lines:
             break
-        lines = lines.where(~is_long).unionByName(_split(lines.where(is_long), blocks, done >= SINGLE_SPLIT_ROUNDS))
+        cuts = _farthest(lines.where(is_long), blocks)
+        if done == SINGLE_SPLIT_ROUNDS:
+            cuts = checkpoint(cuts)
+            cuts = cuts.unionByName(_corners(cuts, chords, blocks))
+        lines = lines.where(~is_long).unionByName(_split(lines.where(is_long), cuts))
 
     spanned = _with_points(lines.where(~F.col("fits")), blocks).groupBy(_LINE)
     kept = spanned.agg(F.sort_array(F.flatten(F.collect_list("points"))).alias("points"))
@@ -71,8 +74,8 @@ def _with_points(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     return join_lookup(blocks, pieces, [*SERIES_KEYS, "piece"]).select(*_LINE, "piece", spanned.alias("points"))
 
 
-def _split(lines: DataFrame, blocks: DataFrame, in_every_piece: bool) -> DataFrame:
-    """The parts of each line, or the line itself, marked that it `fits`, if no point is too far from it."""
+def _farthest(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines from which a point is too far, each with the farthest one as its `cut`."""
 
     def since_left(point: Column, name: str) -> Column:
         return point[name] - F.col("left")[name]
@@ -80,15 +83,26 @@ def _split(lines: DataFrame, blocks: DataFrame, in_every_piece: bool) -> DataFra
     point, right = F.struct("ats", "value", "piece"), F.col("right")
     progress = since_left(point, "ats") / since_left(right, "ats")
     miss = F.abs(since_left(point, "value") - since_left(right, "value") * progress)
-    cuts = (
+    return (
         _with_points(lines, blocks)
         .select(*_LINE, "piece", F.inline("points"))
         .where((miss > F.col("allowance")) & ~F.isnan(miss))
-        .groupBy(*_LINE, *["piece"] * in_every_piece)
-        .agg(F.min(F.struct(-miss, point.alias("point")))["point"].alias("cut"))
         .groupBy(_LINE)
-        .agg(F.collect_list("cut").alias("cuts"))
+        .agg(F.min(F.struct(-miss, point.alias("point")))["point"].alias("cut"))
     )
+
+
+def _corners(lines: DataFrame, chords: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For each line, the `cut` of every piece inside it that strays too far from its own chord."""
+    keys, inside = [*SERIES_KEYS, "piece"], F.sequence(F.col("left.piece") + 1, F.col("right.piece") - 1)
+    pieces = lines.select(*_LINE, F.explode(inside).alias("piece"))
+    cuts = _farthest(pieces.select(*keys, "allowance").join(chords, keys), blocks)
+    return pieces.join(cuts.select(*SERIES_KEYS, "cut.piece", "cut"), keys).drop("piece")
+
+
+def _split(lines: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The parts of each line between its cuts, or the line itself, marked that it `fits`, if it has none."""
+    cuts = cuts.groupBy(_LINE).agg(F.collect_set("cut").alias("cuts"))
     ends = F.sort_array(F.concat(F.array("left", "right"), F.coalesce("cuts", F.array())))
     lefts, rights = (F.slice("ends", first, F.size("ends") - 1) for first in (1, 2))
     parts = F.inline(F.arrays_zip(lefts.alias("left"), rights.alias("right")))

@@ -78,3 +78,13 @@ def test_long_angular_signals_keep_about_as_few_points_as_by_the_plain_rule(spar
     assert_faithful(thinned, series)
     for key, points in series.items():
         assert sum(row[:2] == key for row in thinned) <= 1.25 * points_kept_naively(points), key
+
+
+def test_a_line_that_stays_long_is_cut_at_its_corners_only(spark, monkeypatch):
+    monkeypatch.setattr("canlake.analytics.thinning.SINGLE_SPLIT_ROUNDS", 1)
+    triangle = np.abs(2 * (np.linspace(0, 4, 20_000) % 1) - 1)
+    points = list(zip(range(0, 2 * 10**9, 100_000), triangle.tolist()))
+    samples = table(spark, schemas.SIGNALS, [sample("angle", *point) for point in points])
+    thinned = rows_of(thin_signals(samples, points_per_piece=600))
+    assert_faithful(thinned, {("a.asc", "angle"): points})
+    assert len(thinned) <= points_kept_naively(points)
