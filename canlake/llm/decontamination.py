@@ -164,18 +164,15 @@ def find_contamination(
     without regard to the case of A to Z. A null text has no words and stays null. An item without words matches
     nothing, a null item id reads as empty, and repeated ids count once. Columns named like the new ones are replaced.
 
-    The items are measured and dealt into blocks of about `block_bytes`; the corpus is read once for each block.
+    A cut can join two harmless halves into a new match. Such matches are cut from `clean_text` too, but not counted.
+
+    The items are measured and dealt into blocks of about `block_bytes`, on which no result depends. The corpus is
+    read once for each block.
     """
-    items = items.select(text_or_empty("item_id").alias("item_id"), text_or_empty("text").alias("text"))
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id") + 1)).first()[0]
-    blocks, found = math.ceil((size or 1) / block_bytes), unused_name("found", docs)
-    docs = docs.withColumn(found, F.lit(None).cast(FINDINGS_TYPE))
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
-        automaton = SuffixAutomaton(some["item_id"].to_pylist(), some["text"].combine_chunks(), limits)
-        docs = materialize(docs, "scanned") if block else docs
-        scan = _scanner(share(docs.sparkSession, automaton))
-        docs = docs.withColumn(found, scan(text_or_empty(text_col), F.col(found)["spans"], F.col(found)["item_ids"]))
+    automata, found = _automata(items, limits, block_bytes), unused_name("found", docs)
+    docs = _scanned(docs, text_or_empty(text_col), found, automata)
+    if len(automata) > 1:
+        docs = _cut_across_blocks(docs, found, automata)
     added = {field.name: F.col(found)[field.name] for field in FINDINGS}
     return docs.withColumns(added | {"clean_text": F.coalesce(added["clean_text"], quoted(text_col))}).drop(found)
 
@@ -193,12 +190,48 @@ def decontaminate(
     return kept.select(F.col("row").withField(quoted(text_col), F.col("clean_text")).alias("row")).select("row.*")
 
 
-def _scanner(automaton: Broadcast) -> Callable[..., Column]:
+def _automata(items: DataFrame, limits: MatchLimits, block_bytes: int) -> list[Broadcast]:
+    items = items.select(text_or_empty("item_id").alias("item_id"), text_or_empty("text").alias("text"))
+    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id") + 1)).first()[0]
+    blocks = math.ceil((size or 1) / block_bytes)
+
+    def automaton(block: int) -> SuffixAutomaton:
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
+        return SuffixAutomaton(some["item_id"].to_pylist(), some["text"].combine_chunks(), limits)
+
+    return [share(items.sparkSession, automaton(block)) for block in range(blocks)]
+
+
+def _scanned(docs: DataFrame, text: Column, found: str, automata: list[Broadcast]) -> DataFrame:
+    """The rows with a text's `FINDINGS` in the column `found`. A worker holds one automaton at a time."""
+    docs = docs.withColumn(found, F.lit(None).cast(FINDINGS_TYPE))
+    for block, automaton in enumerate(automata):
+        docs = materialize(docs, "scanned") if block else docs
+        scan = _scanner(automaton, has_all_items=len(automata) == 1)
+        docs = docs.withColumn(found, scan(text, F.col(found)["spans"], F.col(found)["item_ids"]))
+    return docs
+
+
+def _cut_across_blocks(docs: DataFrame, found: str, automata: list[Broadcast]) -> DataFrame:
+    """Take the texts that were cut through all blocks again, until none of them changes."""
+    again, clean_text = unused_name("again", docs), F.col(found)["clean_text"]
+    is_cut = F.col(again)["n_hit"] > 0
+    recut = F.col(found).withField("clean_text", F.coalesce(F.col(again)["clean_text"], clean_text))
+    rows = materialize(docs, "scanned").withColumn(again, F.col(found))
+    settled = rows.where(~is_cut)
+    while not rows.where(is_cut).isEmpty():
+        rows = materialize(_scanned(rows.where(is_cut), clean_text, again, automata).withColumn(found, recut), "recut")
+        settled = settled.union(rows.where(~is_cut))
+    return settled.drop(again)
+
+
+def _scanner(automaton: Broadcast, has_all_items: bool) -> Callable[..., Column]:
+    """A scan for one block. If that has all items, it also cuts the matches that its cuts create."""
+
     def scan(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> pa.Array:
         earlier = {doc: (earlier_spans[doc].as_py(), ids) for doc, ids in enumerate(earlier_items.tolist()) if ids}
         rows = _findings(automaton.value, texts, earlier)
-        # A cut can join two harmless halves into a new match.
-        changed = [row for row in rows if row["n_hit"]]
+        changed = [row for row in rows if has_all_items and row["n_hit"]]
         while changed:
             rescanned = _findings(automaton.value, pa.array([row["clean_text"] for row in changed]), {})
             for row, again in zip(changed, rescanned):

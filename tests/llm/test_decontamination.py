@@ -93,6 +93,15 @@ def test_a_match_that_a_cut_creates_is_cut_too(spark):
     assert rows_of(found, "n_hit", "clean_text") == [(4, "x  y")]
 
 
+def test_a_cut_for_one_block_of_items_leaves_no_match_of_another(spark):
+    items = benchmark(spark, list(enumerate(["a b", "c d", "e f"])))
+    docs = with_extras(documents(spark, ["x a c e f d b y", "x e c a b d f y", "x y", None]), "found", "again")
+    expected = [(0, 2, "x  y", "extra"), (1, 2, "x  y", "extra"), (2, 0, "x y", "extra"), (3, 0, None, "extra")]
+    for block_bytes in (1 << 20, 5):
+        found = find_contamination(docs, items, block_bytes=block_bytes)
+        assert rows_of(found, "doc_id", "n_hit", "clean_text", "again") == expected
+
+
 def test_empty_tables_and_no_shuffle(spark, recorded_dir):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     found = find_contamination(queries.read_corpus_table(spark, recorded_dir, "documents"), benchmark(spark, []))
