@@ -68,15 +68,16 @@ class LineSimilarity:
         """Whether two normalised lines are similar enough.
 
         Editing them word by word, or piece by piece between shared words, is fast and never takes fewer edits than
-        their distance, so these are tried first. The distance takes quadratic time, so very long lines are edited in
-        equal stretches, which can likewise only overstate it.
+        their distance. Nor does editing long lines in equal stretches. So these can only accept a pair early, and any
+        other pair is decided by the distance itself, whatever its length.
         """
         length = F.greatest(F.length(a), F.length(b)).cast("long")
         limit = F.floor(length * (100 - self.min_percent) / 100).cast("int")
         by_word = _edits_by_word(a, b) <= limit
         by_piece = (length <= MAX_ANCHORED_CHARS) & (_edits_by_piece(a, b) <= limit)
-        by_character = _edits_to_spare(a, b, limit, F.ceil(length / STRETCH_CHARS)) >= 0
-        return F.when(F.abs(F.length(a) - F.length(b)) <= limit, by_word | by_piece | by_character).otherwise(False)
+        by_stretch = (length > STRETCH_CHARS) & (_edits_to_spare(a, b, limit, F.ceil(length / STRETCH_CHARS)) >= 0)
+        gap = F.abs(F.length(a) - F.length(b))
+        return F.when(gap <= limit, by_word | by_piece | by_stretch | _is_within(a, b, gap, limit)).otherwise(False)
 
 
 def remove_similar_lines(
@@ -252,6 +253,12 @@ def _edits_to_spare(a: Column, b: Column, limit: Column, stretches: Column) -> C
     return F.aggregate(F.sequence(F.lit(1), stretches), limit, spend)
 
 
+def _is_within(a: Column, b: Column, least: Column, limit: Column) -> Column:
+    """Whether the edit distance, known to be `least` or more, is within a limit. Lower limits are faster to try."""
+    limits = F.array_distinct(F.array(*(least + F.shiftright(limit - least, bits) for bits in (6, 3, 0))))
+    return F.exists(limits, lambda tried: F.call_function("levenshtein", a, b, tried) >= 0)
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

@@ -71,6 +71,14 @@ def test_the_edit_test_is_exact_on_ordinary_lines_and_ends_on_huge_ones(spark):
     assert [similar for _, similar in found] == [*expected, True, False] and 10 < sum(expected) < 50
 
 
+def test_the_edit_test_is_exact_on_long_lines_that_lost_their_start(spark):
+    line = (prose(1, 150) + " " + prose(2, 600) + " " + prose(1, 1_200))[:12_000]
+    cuts = [(cut, line, line[cut:]) for cut in (1_500, 2_400, 2_401)]
+    lines = spark.createDataFrame(cuts, "cut int, a string, b string")
+    found = rows_of(lines, "cut", LineSimilarity().within_edits(lines["a"], lines["b"]))
+    assert found == [(1_500, True), (2_400, True), (2_401, False)]
+
+
 def test_groups_match_brute_force(spark, nothing_is_broadcast):
     variants = [edited(prose(seed % 6, 16), seed, seed % 3) for seed in range(72)]
     same_words_in_other_order = [" ".join(reversed(line.split())) for line in variants[:12]]
