@@ -2,10 +2,13 @@
 
 Each normalised line gets a 64-bit SimHash (Charikar, 2002), which is cut into blocks. Fingerprints that differ in
 few bits must agree on whole blocks, so an equi-join on combinations of blocks finds them (Manku et al., 2007).
+Most similar lines differ in more bits than that. They are found by bands of a MinHash (Broder, 1997) of their
+character shingles, and the shortest by what is left of them after deletions.
 Candidates are verified by edit distance, and of each connected group only the first occurrence stays.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -29,23 +32,31 @@ FULL_WEIGHT_WORDS = 128
 # Two words of this length seldom recur in a line. A piece of more characters than that counts as rewritten.
 ANCHOR_BYTES, PIECE_CHARS = 14, 400
 STRETCH_CHARS, MAX_ANCHORED_CHARS = 5_000, 200_000
+# Lines of up to so many characters have too few shingles, and are also keyed by deleting one or two characters.
+SHORT_CHARS = 14
+# The characters of a shingle, by the length from which it serves the longer line of a pair. Unrelated lines share the
+# more short shingles, the longer they are.
+SHINGLE_CHARS = {1: 3, 35: 4, 50: 6, 400: 7, 3_000: 9}
+# The samples of a MinHash form a cube of side 4. Along each of its three axes lie 16 bands of four samples.
+SAMPLES = 64
+AXES = [[range(at, at + 4 * step, step) for at in range(SAMPLES) if at // step % 4 == 0] for step in (1, 4, 16)]
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines count as the same.
 
-    They are candidates if their fingerprints agree on `key_blocks` of `blocks` whole blocks and differ in at most
-    `max_bits`. That includes every pair within `blocks - key_blocks` bits. A join key has 64 * key_blocks / blocks
-    bits, and should not be much shorter than log2 of the number of distinct lines: beyond a few billion lines take
-    3 of 6 blocks, and beyond a hundred billion 4 of 7.
+    Edit distance alone decides on a candidate pair. Lines are candidates if they share a band of their MinHash or a
+    remainder after deletions, or if their fingerprints agree on `key_blocks` of `blocks` whole blocks, as all within
+    `blocks - key_blocks` bits do. A key of blocks has 64 * key_blocks / blocks bits, and should not be much shorter
+    than log2 of the number of distinct lines: beyond a few billion lines take 3 of 6 blocks, and beyond a hundred
+    billion 4 of 7.
     """
 
     min_percent: int = 80
     """The least edit similarity: 1 - Levenshtein distance / length of the longer line."""
     blocks: int = 5
     key_blocks: int = 2
-    max_bits: int = 12
     ignore_numbers: bool = True
     """Leave out words that are numbers, so that dates and counters do not tell lines apart."""
 
@@ -64,6 +75,10 @@ class LineSimilarity:
         ignored = PUNCTUATION_OR_NUMBER if self.ignore_numbers else f"[{PUNCTUATION}]"
         return F.array_remove(F.split(F.regexp_replace(F.lower(line), ignored, " "), " "), "")
 
+    def allowed_edits(self, length: Column) -> Column:
+        """The greatest distance of two similar lines, from the length of the longer one."""
+        return F.floor(length.cast("long") * (100 - self.min_percent) / 100).cast("int")
+
     def within_edits(self, a: Column, b: Column) -> Column:
         """Whether two normalised lines are similar enough.
 
@@ -72,7 +87,7 @@ class LineSimilarity:
         other pair is decided by the distance itself, whatever its length.
         """
         length = F.greatest(F.length(a), F.length(b)).cast("long")
-        limit = F.floor(length * (100 - self.min_percent) / 100).cast("int")
+        limit = self.allowed_edits(length)
         by_word = _edits_by_word(a, b) <= limit
         by_piece = (length <= MAX_ANCHORED_CHARS) & (_edits_by_piece(a, b) <= limit)
         by_stretch = (length > STRETCH_CHARS) & (_edits_to_spare(a, b, limit, F.ceil(length / STRETCH_CHARS)) >= 0)
@@ -147,11 +162,9 @@ def _repeats(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     lines = join_lookup(lines, copied.groupBy(CONTENT).agg(F.min("id").alias("first")), CONTENT, "left")
     lines = lines.withColumn("first", F.coalesce("first", "id"))
 
-    keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(F.lit(mask))) for mask in similarity.key_masks()]
-    items = lines.where(F.col("id") == F.col("first"))
-    items = items.select("id", F.array(*keys).alias("buckets"), F.col("simhash").alias("sketch"))
+    items = _with_shared_keys(lines.where(F.col("id") == F.col("first")), texts, similarity)
     comparison = Comparison(
-        plausible=lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= similarity.max_bits,
+        plausible=lambda a, b: F.abs(a - b) <= similarity.allowed_edits(F.greatest(a, b)),
         contents=lambda wanted: _normal_lines(texts, wanted, similarity),
         similar=similarity.within_edits,
     )
@@ -160,6 +173,68 @@ def _repeats(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return grouped.select("id", F.coalesce("least", "first").alias("kept")).where(F.col("id") != F.col("kept"))
 
 
+def _with_shared_keys(lines: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `id` of each line that shares keys with another, those keys as `buckets`, and its length as `sketch`."""
+    signed = materialize(lines.select("id", "simhash").join(_minhashes(texts, similarity), "id"), "minhashes")
+    blocks = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(F.lit(mask))) for mask in similarity.key_masks()]
+    families = [F.when(F.col("is_main"), F.concat(F.array(*blocks), _deletion_keys(F.col("short"), similarity)))]
+    for bands in AXES:
+        samples = (f"{band.start}, {band.step}, " + ", ".join(f"minhash[{at}]" for at in band) for band in bands)
+        families.append(F.array(*(F.expr(f"xxhash64(width, {listed})") for listed in samples)))
+
+    # Most keys belong to one line. Dropping those family by family keeps only a part of all keys on disk at a time.
+    def shared(keys: Column) -> DataFrame:
+        entries = signed.select("id", F.col("length").cast("long").alias("sketch"), F.explode(keys).alias("bucket"))
+        repeated = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+        return materialize(join_lookup(entries, repeated, ["bucket"], "semi"), "keys")
+
+    entries = reduce(DataFrame.union, map(shared, families))
+    return materialize(entries.groupBy("id", "sketch").agg(F.collect_list("bucket").alias("buckets")), "items")
+
+
+def _deletion_keys(line: Column, similarity: LineSimilarity) -> Column:
+    """Hashes of a line without up to two characters, one of which similar lines within two edits share.
+
+    A null line has none.
+    """
+
+    def shortened(lines: Column) -> Column:
+        def by_one(text: Column) -> Column:
+            return F.transform(F.sequence(F.lit(1), F.length(text)), lambda at: F.overlay(text, F.lit(""), at, 1))
+
+        return F.array_union(lines, F.flatten(F.transform(lines, by_one)))
+
+    edits, whole = similarity.allowed_edits(F.length(line)), F.array(line)
+    rests = F.when(edits == 0, whole).when(edits == 1, shortened(whole)).when(edits > 1, shortened(shortened(whole)))
+    return F.coalesce(F.transform(rests, lambda rest: F.xxhash64(rest)), F.array())
+
+
+def _minhashes(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `id` and `length` of each normalised line, its text if it is `short`, and a `minhash` per shingle `width`.
+
+    A line is shingled in the width for its own length, which `is_main`, and in that of any longer line that could be
+    similar to it. So the lines of a similar pair always have a width in common.
+    """
+    place, length = ["doc_id", "version", "line_no"], F.col("length")
+    lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.withColumn("line", fenced(F.concat_ws(" ", similarity.words(F.col("line")))))
+    widths = []
+    for (start, width), end in zip(SHINGLE_CHARS.items(), [*list(SHINGLE_CHARS)[1:], 2**31]):
+        serves = (length.cast("long") * 100 >= start * similarity.min_percent) & (length < end)
+        widths.append(F.when(serves, F.struct(F.lit(width).alias("width"), (length >= start).alias("is_main"))))
+    lines = lines.withColumn("length", fenced(F.length("line")))
+    lines = lines.select("*", F.inline(F.array_compact(F.array(*widths))))
+    # With two bytes to a character, a shingle is cut out without counting the characters before it.
+    margin = F.repeat(F.lit(" "), F.col("width") - 1)
+    lines = lines.withColumn("units", fenced(F.encode(F.concat(margin, "line", margin), "UTF-16BE")))
+    lines = lines.withColumn("short", F.when(length <= SHORT_CHARS, F.col("line")))
+    shingles = lines.withColumn("at", F.expr("explode(sequence(1, length(units) - 2 * width + 1, 2))"))
+    shingles = shingles.withColumn("code", F.expr("hash(substring(units, at, 2 * width))"))
+    samples = [f"smallint(min(hash(code ^ {sample})) & {2**15 - 1})" for sample in range(SAMPLES)]
+    traits, minhash = ["length", "short", "width", "is_main"], F.expr(f"array({', '.join(samples)}) AS minhash")
+    return shingles.groupBy(*place, *traits).agg(minhash).select(F.struct(*place).alias("id"), *traits, "minhash")
+
+
 def _fingerprints(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `id`, `simhash` and `digest` of each normalised line that has a word.
 

@@ -35,12 +35,8 @@ def edit_distance(a, b):
 
 def brute_force(texts, similarity):
     lines = {(doc, at): line for doc, text in enumerate(texts) for at, line in enumerate(text.split("\n"))}
-    hashes = {place: simhash(line) for place, line in lines.items()}
 
     def linked(a, b):
-        differing = hashes[a] ^ hashes[b]
-        if differing.bit_count() > similarity.max_bits or all(differing & mask for mask in similarity.key_masks()):
-            return False
         x, y = (" ".join(normal_words(lines[place])) for place in (a, b))
         return 100 * edit_distance(x, y) <= (100 - similarity.min_percent) * max(len(x), len(y))
 
@@ -89,6 +85,15 @@ def test_groups_match_brute_force(spark, nothing_is_broadcast):
     assert len(expected) > len(lines) - len(set(lines))
 
 
+def test_near_copies_of_any_length_are_found(spark):
+    pairs = [("house", "mouse"), ("cart", "chart"), ("gold medal", "bold metal"), ("größere tür", "größte tür")]
+    for seed, words in enumerate([7, 8, 16, 30, 55, 100, 420] * 6):
+        pairs.append((prose(seed, words), edited(prose(seed, words), seed, max(words // 8, 1))))
+    pairs += [(prose(chars, 600)[: chars + 2], prose(chars, 600)[: chars * 9 // 10]) for chars in (50, 400, 3_000)]
+    found = rows_of(repeated_lines(documents(spark, ["\n".join(lines) for lines in zip(*pairs)])))
+    assert found == [(1, at, 0, at) for at in range(len(pairs))]
+
+
 def test_the_first_occurrence_stays_and_odd_rows_have_defined_results(spark):
     long = prose(1, 3_000)
     rows = [
