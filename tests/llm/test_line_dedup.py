@@ -3,8 +3,9 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from canlake.llm import queries
+from canlake.llm import line_dedup, queries
 from canlake.llm.line_dedup import LineSimilarity, line_fingerprints, remove_similar_lines, repeated_lines
 from tests.llm.support import documents, edited, least_connected, prose, runs_python, with_extras
 from tests.support import plan_of, rows_of
@@ -75,6 +76,15 @@ def test_the_edit_test_is_exact_on_long_lines_that_lost_their_start(spark):
     assert found == [(1_500, True), (2_400, True), (2_401, False)]
 
 
+def test_ordinary_lines_are_never_compared_without_a_limit(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_edits_by_piece", lambda a, b: F.raise_error(a).cast("int"))
+    line = prose(1, 40)
+    others = [edited(line, 1, 2), "new start " + line, " ".join(reversed(line.split()))]
+    lines = spark.createDataFrame([(at, line, other) for at, other in enumerate(others)], "n int, a string, b string")
+    found = rows_of(lines, "n", LineSimilarity().within_edits(lines["a"], lines["b"]))
+    assert found == [(0, True), (1, True), (2, False)]
+
+
 def test_groups_match_brute_force(spark, nothing_is_broadcast):
     variants = [edited(prose(seed % 6, 16), seed, seed % 3) for seed in range(72)]
     same_words_in_other_order = [" ".join(reversed(line.split())) for line in variants[:12]]
