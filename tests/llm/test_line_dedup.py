@@ -1,5 +1,6 @@
 import re
 from itertools import combinations
+from unittest import mock
 
 import pytest
 import xxhash
@@ -95,6 +96,16 @@ def test_groups_match_brute_force(spark, nothing_is_broadcast):
     assert len(expected) > len(lines) - len(set(lines))
 
 
+def test_minhashes_are_not_shuffled_and_keys_carry_only_a_number(spark):
+    texts = [edited(prose(1, 30), seed, 1) for seed in range(12)]
+    with mock.patch.object(line_dedup, "materialize", wraps=line_dedup.materialize) as stored:
+        found = rows_of(repeated_lines(documents(spark, texts)))
+    tables = {label: rows for (rows, label), _ in stored.call_args_list}
+    shuffled_columns = re.findall(r"Exchange\nInput \[(\d+)\]", plan_of(tables["minhashes"]))
+    assert found == [(doc, 0, 0, 0) for doc in range(1, 12)]
+    assert max(map(int, shuffled_columns)) < 8 and dict(tables["keys"].dtypes)["id"] == "bigint"
+
+
 def test_near_copies_of_any_length_are_found(spark):
     pairs = [("house", "mouse"), ("cart", "chart"), ("gold medal", "bold metal"), ("größere tür", "größte tür")]
     for seed, words in enumerate([7, 8, 16, 30, 55, 100, 420] * 6):
