@@ -16,9 +16,11 @@ from canlake.functions.numeric import trunc_div
 from canlake.operators.joins import join_lookup
 from canlake.operators.points import SERIES_KEYS, signal_points
 from canlake.operators.series import BLOCK, Series
-from canlake.workspace import checkpoint, checkpoint_measured, materialize
+from canlake.workspace import checkpoint, checkpoint_counted, materialize
 
 POINTS_PER_PIECE = 100_000
+# Within a task, a line over more points than this is split faster on its own than side by side with others.
+SIDE_BY_SIDE_POINTS = 256
 
 # A repeating signal can give up a single cycle in each round. So after this many rounds a line that is still long is
 # also split where each of its pieces would be on its own. A piece that is straight enough gets no point.
@@ -32,7 +34,7 @@ def thin_signals(samples: DataFrame, tolerance: float = 0.05, points_per_piece:
 
     No task holds more than about twice `points_per_piece` points of a series.
     """
-    series, points = Series(SERIES_KEYS), signal_points(samples)
+    series, points = Series(SERIES_KEYS), signal_points(samples.dropna(subset="file_name"))
     packed = points.groupBy(series.block.alias(BLOCK), *SERIES_KEYS).agg(
         F.collect_list(F.struct("ats", "value")).alias("points"),
         F.count("*").alias("size"),
@@ -40,32 +42,42 @@ def thin_signals(samples: DataFrame, tolerance: float = 0.05, points_per_piece:
         F.max("value").alias("high"),
     )
     blocks = materialize(packed.withColumns({"first": F.array_min("points"), "last": F.array_max("points")}), "blocks")
+    last_piece = trunc_div(F.sum("size") - F.max_by("size", BLOCK), points_per_piece).alias("piece")
+    long, any_long = checkpoint_counted(blocks.groupBy(*SERIES_KEYS).agg(last_piece).where("piece > 1").drop("piece"))
+    allowance = (tolerance * (F.max("high") - F.min("low"))).alias("allowance")
+    in_order = F.sort_array(F.flatten(F.collect_list("points"))).alias("points")
+    short = join_lookup(blocks, long, SERIES_KEYS, "anti").groupBy(*SERIES_KEYS).agg(allowance, in_order)
+    kept = short.mapInArrow(_thin_pieces, points.schema)
+    if not any_long:
+        return kept
+
+    blocks, block_keys = join_lookup(blocks, long, SERIES_KEYS, "semi"), [BLOCK, *SERIES_KEYS]
     piece = trunc_div(F.sum("size").over(series.across_blocks) - F.col("size"), points_per_piece)
     summaries = checkpoint(blocks.drop("points").withColumn("piece", piece))
-    blocks = join_lookup(blocks, summaries.select(BLOCK, *SERIES_KEYS, "piece"), [BLOCK, *SERIES_KEYS])
+    blocks = materialize(join_lookup(blocks, summaries.select(*block_keys, "piece"), block_keys), "pieces")
+    lines = _lines_within_two_pieces(blocks, summaries, allowance)
+    spanned = _with_points(lines.where(~F.col("fits")), blocks).groupBy(_LINE).agg(in_order)
+    ends = lines.select(*SERIES_KEYS, F.inline(F.array("left", "right"))).drop("piece")
+    return kept.union(spanned.mapInArrow(_thin_pieces, points.schema).union(ends).distinct())
+
+
+def _lines_within_two_pieces(blocks: DataFrame, summaries: DataFrame, allowance: Column) -> DataFrame:
+    """Split the line over each series, round by round, until every part `fits` or is short enough for a task."""
     outermost = F.min(F.struct("first.*", "piece")).alias("left"), F.max(F.struct("last.*", "piece")).alias("right")
     chords = summaries.groupBy(*SERIES_KEYS, "piece").agg(*outermost)
-    lines = summaries.groupBy(*SERIES_KEYS).agg(
-        *outermost, (tolerance * (F.max("high") - F.min("low"))).alias("allowance"), F.lit(False).alias("fits")
-    )
-
+    lines = summaries.groupBy(*SERIES_KEYS).agg(*outermost, allowance, F.lit(False).alias("fits"))
     is_long = ~F.col("fits") & (F.col("right.piece") - F.col("left.piece") > 1)
     for done in itertools.count():
-        lines, long_lines = checkpoint_measured(lines, F.count_if(is_long))
-        if not long_lines:
-            break
+        # A checkpoint would carry over Spark's estimate of the size, whose digits double with every round.
+        lines = materialize(lines.hint("rebalance"), "lines")
+        if lines.where(is_long).isEmpty():
+            return lines
         cuts = _farthest(lines.where(is_long), blocks)
         if done == SINGLE_SPLIT_ROUNDS:
             cuts = checkpoint(cuts)
             cuts = cuts.unionByName(_corners(cuts, chords, blocks))
         lines = lines.where(~is_long).unionByName(_split(lines.where(is_long), cuts))
 
-    spanned = _with_points(lines.where(~F.col("fits")), blocks).groupBy(_LINE)
-    kept = spanned.agg(F.sort_array(F.flatten(F.collect_list("points"))).alias("points"))
-    kept = kept.mapInArrow(_thin_pieces, points.schema)
-    ends = lines.select(*SERIES_KEYS, F.inline(F.array("left", "right"))).drop("piece")
-    return kept.union(ends).distinct() if done else kept
-
 
 def _with_points(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each line with the `points` that it spans, ends included, block by block."""
@@ -115,11 +127,32 @@ def _thin_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = batch["points"].value_lengths().to_numpy()
         times, values = (column.to_numpy() for column in batch["points"].flatten().flatten())
         lasts = np.cumsum(lengths) - 1
-        kept = _shaping_points(times, values, lasts - lengths + 1, lasts, batch["allowance"].to_numpy())
+        lines = _short_lines(times, values, list(zip(lasts - lengths + 1, lasts, batch["allowance"].to_numpy())))
+        kept = _shaping_points(times, values, *map(np.array, zip(*lines)))
         owners = batch.select(list(SERIES_KEYS)).take(np.searchsorted(lasts, kept))
         yield owners.append_column("ats", pa.array(times[kept])).append_column("value", pa.array(values[kept]))
 
 
+def _short_lines(
+    times: np.ndarray, values: np.ndarray, lines: list[tuple[int, int, float]]
+) -> Iterator[tuple[int, int, float]]:
+    """Split lines (left, right, allowance) one by one, by the rule of `_shaping_points`, until they are short."""
+    while lines:
+        a, b, allowance = line = lines.pop()
+        if b - a <= SIDE_BY_SIDE_POINTS:
+            yield line
+            continue
+        progress = (times[a + 1 : b] - times[a]) / (times[b] - times[a])
+        miss = np.abs(values[a + 1 : b] - values[a] - (values[b] - values[a]) * progress)
+        if (worst := miss.max()) > allowance:
+            tied = a + 1 + np.flatnonzero(miss >= worst)
+            corners = np.delete(tied, 1 + np.flatnonzero(tied[2:] - tied[:-2] == 2))
+            farthest = corners[np.abs(2 * corners - a - b).argmin()]
+            lines += [(a, farthest, allowance), (farthest, b, allowance)]
+        else:
+            yield from [(a, a, allowance), (b, b, allowance)]
+
+
 def _shaping_points(
     times: np.ndarray, values: np.ndarray, left: np.ndarray, right: np.ndarray, allowance: np.ndarray
 ) -> np.ndarray:

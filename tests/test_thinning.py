@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from canlake import schemas
+from canlake.analytics import thinning
 from canlake.analytics.thinning import thin_signals
 from canlake.queries import signals
 from canlake.sources.tables import read_table
@@ -88,3 +89,20 @@ def test_a_line_that_stays_long_is_cut_at_its_corners_only(spark, monkeypatch):
     thinned = rows_of(thin_signals(samples, points_per_piece=600))
     assert_faithful(thinned, {("a.asc", "angle"): points})
     assert len(thinned) <= points_kept_naively(points)
+
+
+def test_the_estimated_size_does_not_grow_with_the_rounds(spark):
+    points = [(at * 60 * SECOND, (-1.1) ** at) for at in range(9)]
+    samples = table(spark, schemas.SIGNALS, [sample("angle", *point) for point in points] + [sample("gear", 0, 1.0)])
+    thinned = thin_signals(samples, points_per_piece=1)
+    assert_faithful(rows_of(thinned), {("a.asc", "angle"): points, ("a.asc", "gear"): [(0, 1.0)]})
+    assert len(str(thinned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 15
+
+
+def test_lines_split_one_by_one_keep_the_same_points_as_side_by_side():
+    times, chance = np.arange(4_000), np.random.default_rng(3)
+    for values in (times // 7 % 2 * 1.0, np.sin(times / 40), chance.normal(size=4_000).cumsum(), np.ones(4_000)):
+        whole = [(0, 3_999, 0.05 * np.ptp(values))]
+        short = list(thinning._short_lines(times, values, whole.copy()))
+        kept = [thinning._shaping_points(times, values, *map(np.array, zip(*lines))) for lines in (whole, short)]
+        assert np.array_equal(*kept) and max(b - a for a, b, _ in short) <= thinning.SIDE_BY_SIDE_POINTS
