@@ -7,9 +7,10 @@ from canlake.analytics.transport import SENDER_KEYS, multi_packet_messages
 from canlake.functions.numeric import all_of, floor_div
 from canlake.functions.payload import big_endian, byte_of
 from canlake.functions.times import SECOND_US, epoch_second
-from canlake.operators.joins import join_lookup
+from canlake.operators.joins import likely_matches
 from canlake.operators.machines import with_machine
-from canlake.operators.points import usable_samples
+from canlake.operators.partitions import fold_in_tasks
+from canlake.operators.points import SERIES_KEYS, usable_samples
 from canlake.operators.series import Series
 from canlake.schemas import PAYLOAD_BYTES
 from canlake.workspace import checkpoint, materialize
@@ -20,6 +21,8 @@ NO_CODE_SPNS = (0, 524287)
 # A report is two lamp bytes, then four bytes for each code. This count means that occurrences are not counted.
 LAMP_BYTES, CODE_BYTES = 2, 4
 NOT_COUNTED = 127
+# Wider cells of time copy fewer samples into the next cell, but pair each with more episodes that are too far away.
+LEADS_PER_CELL = 4
 
 CODE_KEYS = (*SENDER_KEYS, "spn", "fmi")
 EPISODE_KEYS = (*CODE_KEYS, "active_ats")
@@ -80,20 +83,24 @@ def fault_episodes(frames: DataFrame) -> DataFrame:
 def freeze_frames(episodes: DataFrame, samples: DataFrame, lead_us: int = 5 * SECOND_US) -> DataFrame:
     """Every signal's latest value and its extremes in the `lead_us` up to the start of each episode.
 
-    Samples meet episodes in cells of time, so only those near an onset are aggregated. An episode without any keeps
-    one row of nulls.
+    Samples meet episodes in cells of time. Those at the end of a cell also go to the next, so every lead-up lies in
+    one task, and its pairs of sample and episode are never shuffled. An episode without any keeps one row of nulls.
     """
-    episodes = checkpoint(episodes.select(*EPISODE_KEYS))
-    own_cell = floor_div("active_ats", lead_us)
-    cells = episodes.withColumn("cell", F.explode(F.array(own_cell - 1, own_cell)))
-    points = usable_samples(samples).select("file_name", "common_signal_name", "ats", "value")
-    age = F.col("active_ats") - F.col("ats")
+    episodes, keys, width = checkpoint(episodes.select(*EPISODE_KEYS)), ["file_name", "cell"], LEADS_PER_CELL * lead_us
+    onsets = episodes.withColumn("cell", floor_div("active_ats", width))
+    own_cell, is_at_end = floor_div("ats", width), F.pmod("ats", F.lit(width)) > width - lead_us
+    cells = F.explode(F.sequence(own_cell, own_cell + is_at_end.cast("int"))).alias("cell")
+    near = likely_matches(usable_samples(samples).select(*SERIES_KEYS, "ats", "value", cells), onsets, keys)
+
+    def points(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES_KEYS, "cell", "ats").agg(F.max("value").alias("value"))
+
     lead_ups = (
-        join_lookup(points.withColumn("cell", floor_div("ats", lead_us)), cells, ["file_name", "cell"])
-        .where(age.between(0, lead_us - 1))
-        .groupBy(*EPISODE_KEYS, "common_signal_name", age.alias("age_us"))
-        .agg(F.max("value").alias("value"))
-        .groupBy(*EPISODE_KEYS, "common_signal_name")
+        fold_in_tasks(near, keys, points)
+        .join(onsets.hint("shuffle_hash"), keys)
+        .withColumn("age_us", F.col("active_ats") - F.col("ats"))
+        .where(F.col("age_us").between(0, lead_us - 1))
+        .groupBy(*EPISODE_KEYS, "cell", "common_signal_name")
         .agg(
             F.min_by("value", "age_us").alias("onset_value"),
             F.min("age_us").alias("age_us"),
@@ -101,7 +108,7 @@ def freeze_frames(episodes: DataFrame, samples: DataFrame, lead_us: int = 5 * SE
             F.max("value").alias("max_value"),
         )
     )
-    return episodes.join(lead_ups, list(EPISODE_KEYS), "left")
+    return episodes.join(lead_ups.drop("cell"), list(EPISODE_KEYS), "left")
 
 
 def fault_rates(episodes: DataFrame, frames: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -8,19 +8,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from canlake import schemas
 from canlake.analytics.alignment import rolling_stats
+from canlake.analytics.faults import EPISODE_KEYS, freeze_frames
 from canlake.analytics.timing import message_gaps
 from canlake.operators.clock import extract_frames
 from canlake.operators.decode import decode_frames
 from canlake.operators.intervals import join_containing
 from canlake.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
+from canlake.operators.partitions import fold_in_tasks
 from canlake.operators.quantiles import describe_integers
 from canlake.operators.series import BLOCK, Series
 from canlake.plans.lake import read_fleet
 from canlake.queries import named_queries
 from canlake.queries.definitions import defining_sql
 from canlake.sources.tables import read_table
-from tests.support import assert_matches_sql, plan_of, rows_of
+from tests.support import assert_matches_sql, plan_of, rows_of, sample, table
 
 QUERIES = named_queries()
 SERIES = Series(["key"], ties=["tie"], block_width=10)
@@ -55,6 +58,11 @@ def nothing_is_small(setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("canlake.operators.partitions.ROWS_PER_TASK", 100)
+
+
 def test_previous_rows_cross_empty_blocks(events):
     expected = events.withColumn("before", F.lag("value").over(whole_series()))
     assert rows_of(SERIES.with_previous(events), *events.columns, "previous.value") == rows_of(expected)
@@ -179,3 +187,28 @@ def test_signal_filters_and_columns_reach_the_scan(spark, recorded_dir):
     plan = plan_of(QUERIES["state_episodes"](spark, recorded_dir))
     assert "In(common_signal_name, [gear,pto_state,torque_mode])" in plan
     assert "struct<file_name:string,ats:bigint,common_signal_name:string,value:double>" in plan
+
+
+def test_samples_are_not_shuffled_once_for_each_episode_that_they_precede(spark):
+    onsets = range(-50, 100)
+    points = {ats: float(ats * 7 % 11) for ats in range(-45, 85, 2)}
+    episodes = spark.createDataFrame([("a.asc", "1", "0x00", 1, 0, at) for at in onsets], list(EPISODE_KEYS))
+    records = [sample("load", ats, value - less) for ats, value in points.items() for less in (0, 20)]
+    frozen = freeze_frames(episodes, table(spark, schemas.SIGNALS, records), lead_us=10)
+
+    def expected(onset):
+        ages = [age for age in range(10) if onset - age in points]
+        values = [points[onset - age] for age in ages]
+        return (onset, values[0], ages[0], min(values), max(values)) if ages else (onset, None, None, None, None)
+
+    assert not re.search(r"hashpartitioning\([^)]*common_signal_name", plan_of(frozen))
+    found = rows_of(frozen, "active_ats", "onset_value", "age_us", "min_value", "max_value")
+    assert found == list(map(expected, onsets))
+
+
+@pytest.mark.parametrize("keys, shuffles", [(500, 1), (2, 2)])
+def test_only_crowded_keys_are_folded_before_they_are_dealt_to_tasks(spark, small_tasks, keys, shuffles):
+    rows = spark.range(1_000).selectExpr(f"id % {keys} AS key", "id % 3 AS kind")
+    folded = fold_in_tasks(rows, ["key"], lambda some: some.groupBy("key", "kind").count())
+    assert plan_of(folded).count("hashpartitioning") == shuffles and folded.rdd.getNumPartitions() == 10
+    assert rows_of(folded) == rows_of(rows.groupBy("key", "kind").count())
