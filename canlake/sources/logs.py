@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from canlake.operators.joins import only_listed
 from canlake.schemas import STRING, schema_of
+from canlake.sources.folders import listing_in_few_tasks
 from canlake.sources.listing import existing_files, files_under
 from canlake.sources.tables import empty_table
 from canlake.sources.text_files import read_lines
@@ -66,7 +67,9 @@ class LogFiles:
         # Spark reports a URI. Its escapes are undone, but in a URI a plus sign does not stand for a blank.
         uri = F.col("_metadata.file_path")
         path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-        return files.sparkSession.read.text(literal_paths, lineSep=self.line_end).select(path.alias("path"), "value")
+        with listing_in_few_tasks(files.sparkSession):
+            lines = files.sparkSession.read.text(literal_paths, lineSep=self.line_end)
+        return lines.select(path.alias("path"), "value")
 
     def _read_in_blocks(self, paths: DataFrame) -> DataFrame:
         return read_lines(checkpoint(existing_files(paths, self.root)), self.root, self.line_end)

@@ -23,6 +23,7 @@ from canlake.functions.columns import quoted
 from canlake.functions.numeric import LEAST_BIGINT
 from canlake.operators.joins import join_lookup, listed_filter
 from canlake.schemas import BIGINT, BOOLEAN, INT, LOAD, schema_of
+from canlake.sources.folders import listing_in_few_tasks, write_folders
 from canlake.sources.snapshots import Snapshots
 from canlake.sources.tables import empty_table, write_table
 from canlake.workspace import checkpoint_measured
@@ -147,6 +148,8 @@ class Store:
         if self.table_format in LOGGED_FORMATS:
             numbered, mode = rows.withColumn(LOAD, F.lit(load.number)), "overwrite" if load.kind == FULL else "append"
             write_table(numbered, f"{self.path}/table", [LOAD, *self.partition_by], mode, self.table_format)
+        elif self.table_format == "parquet" and list(self.partition_by) == ["file_name"]:
+            write_folders(rows, self._folder(load.number), "file_name")
         else:
             write_table(rows, self._folder(load.number), list(self.partition_by), "errorifexists", self.table_format)
 
@@ -168,7 +171,8 @@ class Store:
         if not loads:
             return empty_table(self.spark, numbered)
         folders, base = list(map(self._folder, loads)), f"{self.path}/_loads"
-        rows = self.spark.read.load(folders, format=self.table_format, schema=numbered, basePath=base)
+        with listing_in_few_tasks(self.spark):
+            rows = self.spark.read.load(folders, format=self.table_format, schema=numbered, basePath=base)
         # Spark gives an empty text the folder of null.
         return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
 
