@@ -137,7 +137,8 @@ def scale_corrections(dictionary: DataFrame) -> DataFrame:
 def rescale_published(published: FileStore, dictionary: DataFrame) -> DataFrame:
     """Recompute the published values that disagree with the dictionary's scale, and count them per metric.
 
-    A first pass over a few columns finds the files with such values, and only those are written again.
+    A first pass over a few columns finds the files with such values, and only those are written again. A store that
+    can only be rewritten whole is read once for that.
     """
     value, target = F.col("metric_value"), scaled("metric_value_raw", "factor", "offset")
     is_right = F.coalesce(is_finite(value) & (F.abs(value - target) <= RESCALE_TOLERANCE), F.lit(False))
@@ -148,9 +149,11 @@ def rescale_published(published: FileStore, dictionary: DataFrame) -> DataFrame:
 
     stale = with_scale(published.read()).where(is_stale)
     updated, any_stale = checkpoint_counted(stale.groupBy(*METRIC_KEYS, "file_name").count())
-    if any_stale:
-        affected = with_scale(published.read_files(updated))
-        published.replace_files(affected.withColumn("metric_value", F.when(is_stale, target).otherwise(value)))
+    corrected = F.when(is_stale & F.col("file_name").isNotNull(), target).otherwise(value)
+    if any_stale and published.has_plain_readers:
+        published.overwrite(with_scale(published.read()).withColumn("metric_value", corrected))
+    elif any_stale:
+        published.replace_files(with_scale(published.read_files(updated)).withColumn("metric_value", corrected))
 
     stored = published.read().select(*METRIC_KEYS, "metric_value", F.lit(0).alias("count"))
     return (

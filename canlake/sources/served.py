@@ -59,7 +59,7 @@ class ServedStore(FileStore):
         self._serve()
 
     @property
-    def _has_plain_readers(self) -> bool:
+    def has_plain_readers(self) -> bool:
         return True
 
     def _loads_in_use(self) -> list[int]:

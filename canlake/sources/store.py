@@ -218,7 +218,7 @@ class KeyedStore(Store):
 
     def upsert(self, rows: DataFrame, token: str = "", cleared: DataFrame | None = None, **notes) -> Load:
         """Add rows in place of everything that the store holds of their keys and of the keys in `cleared`."""
-        if not self._has_plain_readers:
+        if not self.has_plain_readers:
             return self._write(rows, REPLACED, token, notes, cleared)
         changed = self._extents(rows, cleared)
         if self._matching(self._live_parts().where("rows > 0"), changed, self.keys, "semi").isEmpty():
@@ -250,7 +250,7 @@ class KeyedStore(Store):
         super().finish(load)
 
     @property
-    def _has_plain_readers(self) -> bool:
+    def has_plain_readers(self) -> bool:
         """Whether others read the rows without the index, so that replacing some takes a rewrite."""
         return self.table_format in LOGGED_FORMATS
 

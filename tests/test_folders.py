@@ -2,15 +2,18 @@
 
 import uuid
 from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from canlake import schemas
 from canlake.plans.lake import Lake
+from canlake.plans.maintenance import rescale_published
 from canlake.sources.folders import LISTING_TASKS_PER_CORE, LISTING_TASKS_SETTING, write_folders
 from canlake.sources.logs import read_log_lines
-from tests.support import frame, rows_of, table
+from canlake.sources.tables import OPEN_FOLDERS_SETTING, write_table
+from tests.support import frame, plan_of, rows_of, table
 
 
 @contextmanager
@@ -54,3 +57,26 @@ def test_logs_and_their_frames_are_listed_in_fewer_tasks_than_there_are_logs(spa
         frames.append(table(spark, schemas.FRAMES, [frame(0, file_name=name) for name in many_names]))
         assert read_log_lines(spark, [f"{tmp_path}/logs"]).count() == frames.read().count() == len(many_names)
     assert max(tasks) < len(many_names) and spark.conf.get(LISTING_TASKS_SETTING, None) is None
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "16"), ("0", "0")])
+def test_a_write_keeps_folders_open_unless_the_application_says_otherwise(spark, setting, chosen, used):
+    if chosen:
+        setting(OPEN_FOLDERS_SETTING, chosen)
+    rows, seen = mock.Mock(sparkSession=spark), []
+    rows.write.save = lambda path, **options: seen.append(spark.conf.get(OPEN_FOLDERS_SETTING))
+    write_table(rows, "table", ["project_name"])
+    assert seen == [used] and spark.conf.get(OPEN_FOLDERS_SETTING, None) == chosen
+
+
+def test_a_served_table_is_rescaled_in_one_scan(spark, tmp_path):
+    program = {"software_program": "p", "software_version": "1"}
+    metric = {**program, "project_name": "grain", "data_year": 2024, "metric_name": "load", "metric_value_raw": 2.0}
+    records = [{**metric, "file_name": name, "metric_value": value} for name, value in [("a", 2.0), ("b", 6.0)]]
+    scale = {**program, "common_signal_name": "load", "scale_factor": 3.0, "scale_offset": 0.0}
+    published = Lake(spark, str(tmp_path), publish_as="rescaled_in_one_scan").published
+    published.append(table(spark, schemas.PUBLISHED, records))
+    with mock.patch("canlake.sources.served.write_table", wraps=write_table) as written:
+        rescale_published(published, table(spark, schemas.TABLES["signal_dictionary"], [scale]))
+    assert plan_of(written.call_args.args[0], "simple").count("FileScan") == 1
+    assert rows_of(published.read(), "file_name", "metric_value") == [("a", 6.0), ("b", 6.0)]
