@@ -65,6 +65,7 @@ class Store:
     partition_by: Sequence[str] = ()
     table_format: str = "parquet"
     _last_scan: tuple[list[int], DataFrame] | None = field(default=None, init=False, repr=False, compare=False)
+    _adopted_scans: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
@@ -177,7 +178,11 @@ class Store:
         return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
 
     def _scan_adopted(self, folder: str) -> DataFrame:
-        return self.spark.read.load(folder, format=self.table_format, schema=self.schema, recursiveFileLookup=True)
+        if folder not in self._adopted_scans:
+            with listing_in_few_tasks(self.spark):
+                rows = self.spark.read.load(folder, self.table_format, self.schema, recursiveFileLookup=True)
+            self._adopted_scans[folder] = rows
+        return self._adopted_scans[folder]
 
     def _loads_in_use(self) -> list[int]:
         return self.loads()

@@ -80,3 +80,15 @@ def test_a_served_table_is_rescaled_in_one_scan(spark, tmp_path):
         rescale_published(published, table(spark, schemas.TABLES["signal_dictionary"], [scale]))
     assert plan_of(written.call_args.args[0], "simple").count("FileScan") == 1
     assert rows_of(published.read(), "file_name", "metric_value") == [("a", 6.0), ("b", 6.0)]
+
+
+def test_an_adopted_store_is_listed_once_and_in_few_tasks(spark, tmp_path, many_names):
+    theirs, frames, reader = f"{tmp_path}/theirs", Lake(spark, f"{tmp_path}/lake").frames, type(spark.read)
+    stored = table(spark, schemas.FRAMES, [frame(0, file_name=name) for name in many_names])
+    write_folders(stored.withColumn("filename", stored["file_name"]), theirs, "filename")
+    with mock.patch.object(reader, "load", autospec=True, side_effect=reader.load) as load:
+        with tasks_by_stage(spark) as tasks:
+            frames.adopt(theirs)
+            frames.append(table(spark, schemas.FRAMES, [frame(0, file_name="new.asc")]))
+            assert rows_of(frames.read(), "file_name") == [(name,) for name in sorted([*many_names, "new.asc"])]
+    assert [call.args[1] for call in load.call_args_list].count(theirs) == 1 and max(tasks) < len(many_names)
