@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canlake.functions.columns import row_hash
 from canlake.functions.j1939 import is_whole_second
 from canlake.functions.names import last_stamp_of
 from canlake.functions.numeric import is_finite
@@ -14,6 +15,7 @@ from canlake.functions.times import SECOND_US
 from canlake.operators.clock import Clock, extract_frames
 from canlake.operators.decode import Fleet, decode_frames
 from canlake.operators.joins import broadcast_if_small, join_lookup
+from canlake.operators.partitions import tasks_for
 from canlake.operators.revisions import changed_forms, dictionary_at
 from canlake.plans.stages import ordered_samples
 from canlake.sources.store import FileStore, Store
@@ -106,11 +108,14 @@ def frame_checksums(frames: DataFrame) -> DataFrame:
 def compact_published(published: Store) -> DataFrame:
     """Rewrite the published table without doubles, and count each file's rows before and after.
 
-    Doubles are equal in all but `ingest_ts`; the latest of them stays.
+    Doubles are equal in all but `ingest_ts`; the latest of them stays. Each task takes a bounded range of the rows,
+    in which a hash of the content keeps doubles together and spreads the other rows of one instant.
     """
     before = published.read()
     content = [name for name in before.columns if name != "ingest_ts"]
-    single = before.groupBy(content).agg(F.max("ingest_ts").alias("ingest_ts"))
+    hashed = before.withColumn("_content", row_hash(before.select(content)))
+    ranges = hashed.repartitionByRange(tasks_for(published.spark, before.count()), *FILE_KEYS, "utc_epoch", "_content")
+    single = ranges.groupBy(*content, "_content").agg(F.max("ingest_ts").alias("ingest_ts")).drop("_content")
     published.overwrite(single.sortWithinPartitions(*FILE_KEYS, "utc_epoch"))
 
     counted_before = before.groupBy(*FILE_KEYS).agg(F.count("*").alias("rows_before"))

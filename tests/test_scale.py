@@ -19,11 +19,12 @@ from canlake.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from canlake.operators.partitions import fold_in_tasks
 from canlake.operators.quantiles import describe_integers
 from canlake.operators.series import BLOCK, Series
-from canlake.plans.lake import read_fleet
+from canlake.plans.lake import Lake, read_fleet
+from canlake.plans.maintenance import compact_published
 from canlake.queries import named_queries
 from canlake.queries.definitions import defining_sql
 from canlake.sources.tables import read_table
-from tests.support import assert_matches_sql, plan_of, rows_of, sample, table
+from tests.support import assert_matches_sql, plan_of, rows_of, sample, table, utc
 
 QUERIES = named_queries()
 SERIES = Series(["key"], ties=["tie"], block_width=10)
@@ -212,3 +213,13 @@ def test_only_crowded_keys_are_folded_before_they_are_dealt_to_tasks(spark, smal
     folded = fold_in_tasks(rows, ["key"], lambda some: some.groupBy("key", "kind").count())
     assert plan_of(folded).count("hashpartitioning") == shuffles and folded.rdd.getNumPartitions() == 10
     assert rows_of(folded) == rows_of(rows.groupBy("key", "kind").count())
+
+
+def test_compaction_takes_bounded_ranges_even_of_one_instant(spark, small_tasks, tmp_path):
+    place = {"project_name": "grain", "data_year": 2024, "file_name": "a.asc", "utc_epoch": 0}
+    values = [None, float("nan"), -0.0, *map(float, range(498))]
+    records = [{**place, "metric_value": value, "ingest_ts": utc(2024, 1, day)} for day in (1, 2) for value in values]
+    published = Lake(spark, str(tmp_path)).published
+    published.append(table(spark, schemas.PUBLISHED, records))
+    assert rows_of(compact_published(published)) == [("grain", 2024, "a.asc", 1_002, 500, utc(2024, 1, 2))]
+    assert max(count for _, count in published.read().groupBy(F.input_file_name()).count().collect()) < 100
