@@ -2,15 +2,17 @@
 
 import warnings
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from canlake.functions.columns import quoted
-from canlake.functions.times import SAMPLE_LIMIT_US, sample_time, whole_rate
-from canlake.operators.joins import join_lookup
-from canlake.operators.quantiles import holds_median, with_ranks
+from canlake.functions.columns import quoted, unused_name
+from canlake.functions.times import SAMPLE_LIMIT_US, epoch_second, sample_time, whole_rate
+from canlake.operators.joins import broadcast_if_small, join_lookup
+from canlake.operators.partitions import fold_in_tasks
+from canlake.operators.quantiles import holds_quantile, with_ranks
 from canlake.operators.values import distinct_values
 from canlake.schemas import DOUBLE, LOAD, SAMPLE_TIME, STRING
 
@@ -32,11 +34,7 @@ def with_sample_time(samples: DataFrame, rate: float, firsts: DataFrame | None =
     A recording starts somewhere within its first bucket, which is therefore incomplete. Rows without
     a usable time are dropped as well. `firsts` are the samples' `first_times`, if they are known already.
     """
-    if whole_rate(rate) > 10**SAMPLE_TIME.scale:
-        warnings.warn(f"sample times have one decimal, so buckets at {rate} Hz are merged", stacklevel=2)
-    firsts = first_times(samples) if firsts is None else firsts
-    first_buckets = firsts.select("file_name", sample_time("first_ats", rate).alias("_first"))
-    bucketed = join_lookup(samples.where(_is_timed()), first_buckets, ["file_name"])
+    bucketed = join_lookup(samples.where(_is_timed()), _first_buckets(samples, rate, firsts), ["file_name"])
     bucketed = bucketed.withColumn("sample", sample_time("ats", rate))
     return bucketed.where(F.col("sample") > F.col("_first")).drop("_first")
 
@@ -69,9 +67,15 @@ def reduce_tallies(tallies: DataFrame, bucket: str = "sample") -> DataFrame:
     One sort serves all modes: a median takes the middle of its tallies and every other mode the last.
     """
     counted = tallies.withColumn("frequency", F.when(_has_mode("mode"), F.col("weight")))
-    ranked = with_ranks(counted, [bucket, *SIGNAL_KEYS], ["frequency", "ats", "value"])
-    chosen = F.when(_has_mode("median"), holds_median()).otherwise(F.col("last_rank") == F.col("total"))
-    return ranked.where(chosen).groupBy(*SIGNAL_KEYS, bucket).agg(F.avg("value").alias("value"))
+    keys, order = [bucket, *SIGNAL_KEYS], ["frequency", "ats", "value"]
+    following = F.lead("value").over(Window.partitionBy(*keys).orderBy(*order))
+    ranked = with_ranks(counted, keys, order).withColumn("following", following)
+    rank, total = F.col("last_rank"), F.col("total")
+    chosen = F.when(_has_mode("median"), holds_quantile(Fraction(1, 2))).otherwise(rank == total)
+    # Adding zero turns -0.0 into 0.0.
+    own = F.col("value") + 0.0
+    value = F.when(_has_mode("median") & (2 * rank == total), (own + F.col("following")) / 2).otherwise(own)
+    return ranked.where(chosen).select(*SIGNAL_KEYS, bucket, value.alias("value"))
 
 
 def reduce_by_mode(samples: DataFrame, bucket: str = "sample") -> DataFrame:
@@ -147,11 +151,29 @@ def downsample_wide(
     samples: DataFrame, rate: float, signals: Sequence[str] | None = None, firsts: DataFrame | None = None
 ) -> DataFrame:
     """Signal samples as a wide table at `rate` Hz, with the given signals or else all that occur as columns."""
-    bucketed = with_sample_time(samples, rate, firsts)
+    first_buckets = broadcast_if_small(_first_buckets(samples, rate, firsts))
+
+    def after_first_bucket(rows: DataFrame) -> DataFrame:
+        file, first = (unused_name(name, rows) for name in ("_file", "_first"))
+        is_later = (F.col("file_name") == F.col(file)) & (F.col("time_stamp") > F.col(first))
+        return rows.join(first_buckets.toDF(file, first), is_later, "semi")
+
+    usable = samples.where(_is_timed() & _is_reducible()).select(*SIGNAL_KEYS, "ats", "value")
     if signals is None:
-        signals = signals_in(bucketed.where(_is_reducible()))
-    # One shuffle by file and bucket serves both the reduction and the pivot.
-    return widen(reduce_tallies(tally_values(bucketed).repartition("file_name", "sample")), signals)
+        last_bucket = sample_time(F.max("ats"), rate).alias("time_stamp")
+        signals = signals_in(after_first_bucket(usable.groupBy("file_name", "common_signal_name").agg(last_bucket)))
+    seconds = samples.where(_is_timed()).select("file_name", epoch_second("ats").alias("sample"))
+    bucketed = usable.withColumn("sample", sample_time("ats", rate))
+    # One shuffle by file and bucket serves the tallies, their reduction and the pivot.
+    tallies = fold_in_tasks(bucketed, ["file_name", "sample"], tally_values, counted=seconds)
+    return after_first_bucket(widen(reduce_tallies(tallies), signals))
+
+
+def _first_buckets(samples: DataFrame, rate: float, firsts: DataFrame | None) -> DataFrame:
+    if whole_rate(rate) > 10**SAMPLE_TIME.scale:
+        warnings.warn(f"sample times have one decimal, so buckets at {rate} Hz are merged", stacklevel=3)
+    firsts = first_times(samples) if firsts is None else firsts
+    return firsts.select("file_name", sample_time("first_ats", rate).alias("_first"))
 
 
 def _is_timed() -> Column:

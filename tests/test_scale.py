@@ -14,6 +14,7 @@ from canlake.analytics.faults import EPISODE_KEYS, freeze_frames
 from canlake.analytics.timing import message_gaps
 from canlake.operators.clock import extract_frames
 from canlake.operators.decode import decode_frames
+from canlake.operators.downsample import downsample_wide
 from canlake.operators.intervals import join_containing
 from canlake.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from canlake.operators.partitions import fold_in_tasks
@@ -24,7 +25,7 @@ from canlake.plans.maintenance import compact_published
 from canlake.queries import named_queries
 from canlake.queries.definitions import defining_sql
 from canlake.sources.tables import read_table
-from tests.support import assert_matches_sql, plan_of, rows_of, sample, table, utc
+from tests.support import SECOND, assert_matches_sql, plan_of, rows_of, sample, table, utc
 
 QUERIES = named_queries()
 SERIES = Series(["key"], ties=["tie"], block_width=10)
@@ -223,3 +224,10 @@ def test_compaction_takes_bounded_ranges_even_of_one_instant(spark, small_tasks,
     published.append(table(spark, schemas.PUBLISHED, records))
     assert rows_of(compact_published(published)) == [("grain", 2024, "a.asc", 1_002, 500, utc(2024, 1, 2))]
     assert max(count for _, count in published.read().groupBy(F.input_file_name()).count().collect()) < 100
+
+
+def test_a_wide_table_is_made_in_tasks_of_bounded_size(spark, small_tasks):
+    records = [sample("load", at * SECOND // 2, float(at), downsample_mode="median") for at in range(2_000)]
+    wide = downsample_wide(table(spark, schemas.SIGNALS, [*records, sample("only_at_start", 0, 1.0)]), 1)
+    assert rows_of(wide) == [(second, "a.asc", 2 * second + 0.5) for second in range(1, 1_000)]
+    assert max(count for _, count in wide.groupBy(F.spark_partition_id()).count().collect()) < 100
