@@ -162,6 +162,8 @@ def downsample_wide(
     if signals is None:
         last_bucket = sample_time(F.max("ats"), rate).alias("time_stamp")
         signals = signals_in(after_first_bucket(usable.groupBy("file_name", "common_signal_name").agg(last_bucket)))
+    else:
+        usable = _with_others_merged(usable, signals)
     seconds = samples.where(_is_timed()).select("file_name", epoch_second("ats").alias("sample"))
     bucketed = usable.withColumn("sample", sample_time("ats", rate))
     # One shuffle by file and bucket serves the tallies, their reduction and the pivot.
@@ -169,6 +171,14 @@ def downsample_wide(
     return after_first_bucket(widen(reduce_tallies(tallies), signals))
 
 
+def _with_others_merged(samples: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """Signals without a column only show that their bucket has a row, which one nameless signal can do for all."""
+    has_column = F.col("common_signal_name").isin(list(signals))
+    kept = {name: F.when(has_column, F.col(name)) for name in ("common_signal_name", "value")}
+    mode = F.when(has_column, F.col("downsample_mode")).otherwise("timestamp")
+    return samples.withColumns({**kept, "downsample_mode": mode})
+
+
 def _first_buckets(samples: DataFrame, rate: float, firsts: DataFrame | None) -> DataFrame:
     if whole_rate(rate) > 10**SAMPLE_TIME.scale:
         warnings.warn(f"sample times have one decimal, so buckets at {rate} Hz are merged", stacklevel=3)

@@ -3,6 +3,7 @@
 import random
 import re
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
@@ -14,7 +15,7 @@ from canlake.analytics.faults import EPISODE_KEYS, freeze_frames
 from canlake.analytics.timing import message_gaps
 from canlake.operators.clock import extract_frames
 from canlake.operators.decode import decode_frames
-from canlake.operators.downsample import downsample_wide
+from canlake.operators.downsample import downsample_wide, reduce_tallies
 from canlake.operators.intervals import join_containing
 from canlake.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from canlake.operators.partitions import fold_in_tasks
@@ -231,3 +232,11 @@ def test_a_wide_table_is_made_in_tasks_of_bounded_size(spark, small_tasks):
     wide = downsample_wide(table(spark, schemas.SIGNALS, [*records, sample("only_at_start", 0, 1.0)]), 1)
     assert rows_of(wide) == [(second, "a.asc", 2 * second + 0.5) for second in range(1, 1_000)]
     assert max(count for _, count in wide.groupBy(F.spark_partition_id()).count().collect()) < 100
+
+
+def test_signals_without_a_column_keep_their_rows_but_are_not_ranked(spark):
+    others = [sample(f"other {at % 5}", at * SECOND // 20, float(at), downsample_mode="median") for at in range(60)]
+    samples = table(spark, schemas.SIGNALS, [*others, sample("load", SECOND, 7.0), sample("empty", 3 * SECOND, None)])
+    with mock.patch("canlake.operators.downsample.reduce_tallies", wraps=reduce_tallies) as reduced:
+        assert rows_of(downsample_wide(samples, 1, ["load"])) == [(1, "a.asc", 7.0), (2, "a.asc", None)]
+    assert reduced.call_args.args[0].count() <= 4
