@@ -1,5 +1,6 @@
 import re
 from itertools import combinations
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -106,6 +107,27 @@ def test_minhashes_are_not_shuffled_and_keys_carry_only_a_number(spark):
     assert max(map(int, shuffled_columns)) < 8 and dict(tables["keys"].dtypes)["id"] == "bigint"
 
 
+def test_shuffle_files_do_not_pile_up(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for folder in disk.localDirsString() for file in Path(folder).rglob("shuffle_*.data")}
+
+    docs, before = documents(spark, [edited(prose(1, 30), seed, 1) for seed in range(4)]), shuffle_files()
+    repeats = repeated_lines(docs)
+    assert shuffle_files() <= before
+    assert rows_of(repeats) == [(doc, 0, 0, 0) for doc in range(1, 4)]
+
+
+def test_all_shared_keys_are_kept_and_a_crowded_one_is_dealt_out(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    signed, number = spark.range(20_000).withColumn("length", F.lit(9)), F.col("id")
+    of_all, of_two, of_one = F.lit(-1), F.shiftright(number, 1), number + 10**6
+    shared = line_dedup._shared_keys(signed, F.array(of_all, of_two, of_one))
+    assert rows_of(shared) == [(line, 9, key) for line in range(20_000) for key in (-1, line // 2)]
+    assert shared.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+
+
 def test_near_copies_of_any_length_are_found(spark):
     pairs = [("house", "mouse"), ("cart", "chart"), ("gold medal", "bold metal"), ("größere tür", "größte tür")]
     for seed, words in enumerate([7, 8, 16, 30, 55, 100, 420] * 6):
