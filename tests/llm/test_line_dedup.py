@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import combinations
 from pathlib import Path
@@ -87,6 +88,34 @@ def test_ordinary_lines_are_never_compared_without_a_limit(spark, monkeypatch):
     assert found == [(0, True), (1, True), (2, False)]
 
 
+def test_clear_cases_are_decided_without_the_distance(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_is_within", lambda a, *_: F.raise_error(a).cast("boolean"))
+    pairs = []
+    for words in (60, 150, 400):
+        line, other = prose(1, words), prose(2, 2 * words)
+        same_start = (line[:100] + other)[: len(line)]
+        pairs += [(line, other[: len(line)], False), (line, same_start, False)]
+        pairs += [(line, edited(line, 1, 3), True), (line, "new start " + line, True)]
+    lines = spark.createDataFrame([(at, a, b) for at, (a, b, _) in enumerate(pairs)], "n int, a string, b string")
+    found = rows_of(lines, "n", LineSimilarity().within_edits(lines["a"], lines["b"]))
+    assert found == [(at, similar) for at, (*_, similar) in enumerate(pairs)]
+
+
+def test_missing_snippets_never_outnumber_the_edits(spark):
+    """The lines are made up, with random edits or with one edit in every snippet, which makes the bound tight."""
+    draw, letters, pairs = random.Random(1), "abcdefghijklmnopqrstuvwxyz é日𝒳?", []
+    for number in range(600):
+        line = "".join(draw.choices(letters, k=draw.randint(1, 90)))
+        other, cut = list(line), draw.randint(0, len(line) // 4)
+        for at in range(len(line) - 1, -1, -draw.randint(3, 9)):
+            other[at] = draw.choice(["", "#", other[at] + draw.choice(letters)]) if number % 2 else "#"
+        pairs += [(line, "".join(other)), (line, line[cut:] + "#" * draw.randint(0, cut))]
+    distances = [(a, b, edit_distance(a, b)) for a, b in pairs]
+    lines = spark.createDataFrame([*distances, *((b, a, d) for a, b, d in distances)], "a string, b string, d int")
+    exceeds = [line_dedup._lacks_snippets(lines["a"], lines["b"], lines["d"] - less) for less in (0, 1)]
+    assert lines.where(exceeds[0]).isEmpty() and lines.where((lines["d"] > 0) & exceeds[1]).count() > 100
+
+
 def test_groups_match_brute_force(spark, nothing_is_broadcast):
     variants = [edited(prose(seed % 6, 16), seed, seed % 3) for seed in range(72)]
     same_words_in_other_order = [" ".join(reversed(line.split())) for line in variants[:12]]
