@@ -1,6 +1,7 @@
 """Splitting and tokenising batches gives what the plain tools give text by text."""
 
 import re
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -66,6 +67,26 @@ def test_a_full_memory_is_dropped_without_changing_ids(monkeypatch):
     assert len(encoder._fragments) < 200
 
 
+def test_frequent_fragments_outlast_a_full_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 2_000)
+    encoder = encoder_for(NAMES[0])
+    for text in [*["so common"] * 10, *(prose(seed, 50) for seed in range(10))]:
+        assert encoded(encoder, [text]) == [plain_ids(NAMES[0], text, 2)]
+    assert b" common" in encoder._fragments.to_pylist()
+
+
+def test_encoding_a_large_batch_takes_little_working_memory():
+    encoder, text = encoder_for(NAMES[0]), prose(1, 500)
+    texts, (ids,) = pa.array([text] * 3_000), encoded(encoder, [text])
+    tracemalloc.start()
+    try:
+        count = sum(len(encoder.encode(texts[run])[0]) for run in runs(texts))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert count == len(ids) * len(texts) and peak < 24 << 20
+
+
 def test_a_tokenizer_that_looks_across_cuts_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokens.tokenizer_path(NAMES[0]))
     tokenizer.normalizer = normalizers.Prepend("_")
