@@ -116,6 +116,28 @@ def test_missing_snippets_never_outnumber_the_edits(spark):
     assert lines.where(exceeds[0]).isEmpty() and lines.where((lines["d"] > 0) & exceeds[1]).count() > 100
 
 
+def test_near_copies_with_shifted_words_are_accepted_by_their_gaps_alone(spark, monkeypatch):
+    for slower in ("_lacks_snippets", "_is_within"):
+        monkeypatch.setattr(line_dedup, slower, lambda a, *_: F.raise_error(a).cast("boolean"))
+    pairs = [(prose(1, words), "new start " + edited(prose(1, words), 1, words // 25)) for words in (30, 200, 20_000)]
+    lines = spark.createDataFrame(pairs, "a string, b string")
+    assert rows_of(lines, LineSimilarity().within_edits(lines["a"], lines["b"])) == [(True,)] * len(pairs)
+
+
+def test_mending_gaps_never_takes_fewer_edits_than_the_distance(spark):
+    """The lines are made up, of characters with one to four bytes, or of so few that chunks recur."""
+    draw, pairs = random.Random(1), []
+    for letters in ("abcdefghij é日𝒳", "aaaaaaaaaaaé") * 200:
+        line = "".join(draw.choices(letters, k=draw.randint(1, 120)))
+        other = list(line)
+        for at in draw.choices(range(len(line)), k=draw.randint(0, 6)):
+            other[at] = "".join(draw.choices(letters, k=draw.randint(0, 3)))
+        pairs.append((line, "".join(other), edit_distance(line, "".join(other))))
+    lines = spark.createDataFrame([*pairs, *((b, a, d) for a, b, d in pairs)], "a string, b string, d int")
+    within = [line_dedup._gaps_are_within(lines["a"], lines["b"], lines["d"] - less) for less in (0, 1)]
+    assert lines.where(within[1]).isEmpty() and lines.where(within[0]).count() > 400
+
+
 def test_groups_match_brute_force(spark, nothing_is_broadcast):
     variants = [edited(prose(seed % 6, 16), seed, seed % 3) for seed in range(72)]
     same_words_in_other_order = [" ".join(reversed(line.split())) for line in variants[:12]]
