@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from canlake.llm import queries
+from canlake.llm import grammar_shards, queries
 from canlake.llm.grammar_shards import Grammar, re_pair, read_token_shards, write_token_shards
 from canlake.llm.tokens import tokenizer_path
 from tests.llm.support import ODD_TEXTS, documents, plain_ids, prose, unpacked, with_extras
@@ -45,6 +45,13 @@ def test_one_pair_to_a_pass_is_the_original_algorithm(ids):
     assert ids == grammar.symbols.tolist() and max(Counter(pairwise(ids)).values(), default=0) < 2
 
 
+@settings(deadline=None)
+@given(pairs=SEQUENCES, min_count=st.integers(0, 9))
+def test_repeated_pairs_are_counted_exactly(pairs, min_count):
+    values, counts = grammar_shards._repeated(np.array(pairs, "<u4"), min_count)
+    assert list(zip(values, counts)) == sorted(item for item in Counter(pairs).items() if item[1] >= min_count)
+
+
 def test_runs_and_copies_shrink_to_little():
     for ids in (np.full(100_000, 7), np.tile(np.arange(1_000), 100)):
         grammar = re_pair(ids)

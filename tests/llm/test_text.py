@@ -3,13 +3,14 @@
 import re
 import tracemalloc
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from canlake.llm import tokens
 from canlake.llm.text import alphanumeric, not_blank, runs, split_words
@@ -59,6 +60,40 @@ def test_fragments_give_the_ids_of_whole_texts(name):
     assert encoder._may_cut
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_plain_words_go_straight_to_the_model(name):
+    encoder, text = encoder_for(name), " Größe ΟΔΟΣ Москва " + prose(1, 500)[:-1]
+    encoded(encoder, ["warm up"])
+    encoder._tokenizer = mock.Mock(wraps=encoder._tokenizer)
+    assert encoded(encoder, [text]) == [plain_ids(name, text, 2)]
+    encoder._tokenizer.encode.assert_not_called()
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_every_two_byte_character_keeps_its_ids_anywhere_in_a_word(name):
+    texts = ["x {0} {0}{0}s\n{0}e A{0} e{0}t\nΣ{0}, {0}Σ.".format(chr(code)) for code in range(0x800)]
+    assert encoded(encoder_for(name), texts) == [plain_ids(name, text, 2) for text in texts]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: tokenizer.add_tokens(["olou"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("colour", "color")),
+        lambda tokenizer: setattr(
+            tokenizer,
+            "pre_tokenizer",
+            pre_tokenizers.Sequence([pre_tokenizers.Split("olou", "isolated"), tokenizer.pre_tokenizer]),
+        ),
+    ],
+)
+def test_a_tokenizer_that_looks_into_words_keeps_all_its_steps(change):
+    tokenizer, text = Tokenizer.from_file(tokens.tokenizer_path(NAMES[0])), "a colourful word"
+    change(tokenizer)
+    (ids,) = encoded(tokens.Encoder(tokenizer.to_str(), end_id=2), [text])
+    assert ids == [*tokenizer.encode(text).ids, 2] != plain_ids(NAMES[0], text, 2)
+
+
 def test_a_full_memory_is_dropped_without_changing_ids(monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 2_000)
     encoder = encoder_for(NAMES[0])
