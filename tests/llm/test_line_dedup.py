@@ -158,6 +158,13 @@ def test_minhashes_are_not_shuffled_and_keys_carry_only_a_number(spark):
     assert max(map(int, shuffled_columns)) < 8 and dict(tables["keys"].dtypes)["id"] == "bigint"
 
 
+def test_generated_code_of_minhashes_is_short_enough_to_be_compiled(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    texts = line_dedup._texts(documents(spark, [prose(1, 30)]), "doc_id", "text")
+    signed = line_dedup._minhashes(texts, line_dedup._fingerprints(texts, LineSimilarity()), LineSimilarity())
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(signed, "codegen")))) < 8000
+
+
 def test_shuffle_files_do_not_pile_up(spark):
     disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
 
