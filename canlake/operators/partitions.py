serve_published_table: hold less in each compaction task

Symptom: Compacting the published table kept every wide row three times in a task, and the tasks that read the table were sized by compressed bytes, so both sides of the shuffle can spill on a large table.
Evidence: On 0.06 GB the compaction stage peaked at 386 MB in a task, with two hash aggregates and a sort after the shuffle; no other stage passed 136 MB.
Fix: One sort now finds the doubles and orders the output. The scan gets as many tasks as the shuffle, and the served table is written in row groups small enough to split that way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2708 -> 2444 s, shuffle 2.94 -> 2.95 GB, spill 2.52 -> 0.00 GB, read 6.09 -> 6.58 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 1342 -> 272 MB; at 6 GB of input CPU 13014 -> 12709 s, shuffle 29.70 -> 29.77 GB, spill 15.52 -> 0.00 GB, read 40.48 -> 43.32 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 1342 -> 604 MB; with hot keys, at 1 GB of input CPU 2345 -> 2606 s, shuffle 3.11 -> 3.12 GB, spill 2.73 -> 0.00 GB, read 6.49 -> 6.89 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 1342 -> 272 MB.

@@ -6,10 +6,16 @@ makes more of them than the session's shuffle partitions.
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canlake.workspace import default_setting
+
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+ROW_GROUP_SETTING = "parquet.block.row.count.limit"
+
 ROWS_PER_TASK = 250_000
 # Fewer rows than this are not worth a core of their own.
 ROWS_PER_CORE = 10_000
@@ -20,6 +26,19 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / ROWS_PER_TASK), min(spark.sparkContext.defaultParallelism, 1 + rows // ROWS_PER_CORE))
 
 
+def scanning_in_tasks(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Within this block a scan is split into about so many tasks at least, as far as its row groups allow.
+
+    A task that feeds a shuffle of more than 200 partitions holds all the rows that it has read.
+    """
+    return default_setting(spark, SCAN_TASKS_SETTING, tasks)
+
+
+def bounded_row_groups(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Parquet is written in row groups of `ROWS_PER_TASK` rows at most. No scan can split one."""
+    return default_setting(spark, ROW_GROUP_SETTING, ROWS_PER_TASK)
+
+
 def fold_in_tasks(
     rows: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame], counted: DataFrame | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canlake.functions.columns import row_hash
@@ -15,7 +15,7 @@ from canlake.functions.times import SECOND_US
 from canlake.operators.clock import Clock, extract_frames
 from canlake.operators.decode import Fleet, decode_frames
 from canlake.operators.joins import broadcast_if_small, join_lookup
-from canlake.operators.partitions import tasks_for
+from canlake.operators.partitions import scanning_in_tasks, tasks_for
 from canlake.operators.revisions import changed_forms, dictionary_at
 from canlake.plans.stages import ordered_samples
 from canlake.sources.store import FileStore, Store
@@ -109,14 +109,20 @@ def compact_published(published: Store) -> DataFrame:
     """Rewrite the published table without doubles, and count each file's rows before and after.
 
     Doubles are equal in all but `ingest_ts`; the latest of them stays. Each task takes a bounded range of the rows,
-    in which a hash of the content keeps doubles together and spreads the other rows of one instant.
+    in which a hash of the content keeps doubles together and spreads the other rows of one instant. One sort both
+    finds the doubles and orders the rows by file and time, so a task holds each row only once.
     """
     before = published.read()
+    tasks = tasks_for(published.spark, before.count())
     content = [name for name in before.columns if name != "ingest_ts"]
-    hashed = before.withColumn("_content", row_hash(before.select(content)))
-    ranges = hashed.repartitionByRange(tasks_for(published.spark, before.count()), *FILE_KEYS, "utc_epoch", "_content")
-    single = ranges.groupBy(*content, "_content").agg(F.max("ingest_ts").alias("ingest_ts")).drop("_content")
-    published.overwrite(single.sortWithinPartitions(*FILE_KEYS, "utc_epoch"))
+    place = [*FILE_KEYS, "utc_epoch", "_content"]
+    ranges = before.withColumn("_content", row_hash(before.select(content))).repartitionByRange(tasks, *place)
+    doubles = Window.partitionBy(*place, *(name for name in content if name not in place)).orderBy(F.desc("ingest_ts"))
+    single = ranges.withColumn("_copy", F.row_number().over(doubles)).where(F.col("_copy") == 1)
+    # Doubles may differ in the sign of a zero. Adding zero turns -0.0 into 0.0, whichever of them stays.
+    single = single.withColumns({name: F.col(name) + 0.0 for name, kind in before.dtypes if kind == "double"})
+    with scanning_in_tasks(published.spark, tasks):
+        published.overwrite(single.select(before.columns).sortWithinPartitions(*FILE_KEYS, "utc_epoch"))
 
     counted_before = before.groupBy(*FILE_KEYS).agg(F.count("*").alias("rows_before"))
     counted_after = (

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from canlake.functions.columns import quoted
 from canlake.operators.joins import only_listed
+from canlake.operators.partitions import bounded_row_groups
 from canlake.schemas import STRING
 from canlake.sources.filesystem import move_data_files
 from canlake.sources.store import FileStore, Load
@@ -67,7 +68,8 @@ class ServedStore(FileStore):
 
     def _write_rows(self, rows: DataFrame, load: Load) -> None:
         copies = {f"by_{name}": F.col(name) for name in self.partition_by}
-        write_table(rows.withColumns(copies), self._folder(load.number), list(copies), "errorifexists")
+        with bounded_row_groups(self.spark):
+            write_table(rows.withColumns(copies), self._folder(load.number), list(copies), "errorifexists")
 
     def _serve(self) -> None:
         """Bring the folder and the catalog up to the latest finished load. Every step can be repeated."""

@@ -3,8 +3,10 @@
 import random
 import re
 from fractions import Fraction
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from canlake.plans.maintenance import compact_published
 from canlake.queries import named_queries
 from canlake.queries.definitions import defining_sql
 from canlake.sources.tables import read_table
-from tests.support import SECOND, assert_matches_sql, plan_of, rows_of, sample, table, utc
+from tests.support import SECOND, assert_matches_sql, plan_of, rows_of, sample, table, tuples, utc
 
 QUERIES = named_queries()
 SERIES = Series(["key"], ties=["tie"], block_width=10)
@@ -227,6 +229,51 @@ def test_compaction_takes_bounded_ranges_even_of_one_instant(spark, small_tasks,
     assert max(count for _, count in published.read().groupBy(F.input_file_name()).count().collect()) < 100
 
 
+def test_compaction_holds_its_rows_in_one_sort_only(spark, awkward_dir, tmp_path):
+    published = Lake(spark, str(tmp_path), publish_as="sorted_once").published
+    published.append(read_table(spark, awkward_dir, "published_metrics"))
+    with mock.patch.object(published, "overwrite", wraps=published.overwrite) as overwrite:
+        compact_published(published)
+    plan = plan_of(overwrite.call_args.args[0], "simple")
+    assert plan.count("Sort [") == plan.count("Exchange") == 1 and "Aggregate" not in plan
+    for part in Path(published.current_folder()).rglob("*.parquet"):
+        stored = tuples(pq.ParquetFile(part).read(["file_name", "utc_epoch"]))
+        assert stored == sorted(stored)
+
+
+def test_compaction_takes_nulls_nans_and_zeros_for_equal(spark, tmp_path):
+    early, late, nan = utc(2024, 1, 1), utc(2024, 1, 2), float("nan")
+    rows = [
+        *[(None, None, stamp) for stamp in (None, early, early)],
+        *[("", nan, None)] * 2,
+        *[("a.asc", 0.0, early), ("a.asc", -0.0, late), ("a.asc", 1.0, early), ("A.asc", 1.0, late)],
+    ]
+    columns, published = ("file_name", "metric_value", "ingest_ts"), Lake(spark, str(tmp_path)).published
+    published.append(table(spark, schemas.PUBLISHED, [dict(zip(columns, row)) for row in rows]))
+    compact_published(published)
+    assert [(name, str(value), stamp) for name, value, stamp in rows_of(published.read(), *columns)] == [
+        (None, "None", early),
+        ("", "nan", None),
+        ("A.asc", "1.0", late),
+        ("a.asc", "0.0", late),
+        ("a.asc", "1.0", early),
+    ]
+
+
+def test_compaction_reads_one_large_served_file_in_bounded_tasks(spark, small_tasks, setting, tmp_path):
+    setting("spark.sql.files.openCostInBytes", "1")
+    records = [{"project_name": "grain", "data_year": 2024, "utc_epoch": at} for at in range(5_000)]
+    published, task_rows = Lake(spark, str(tmp_path), publish_as="one_file").published, []
+    published.append(table(spark, schemas.PUBLISHED, records).coalesce(1))
+
+    def count_by_task(_):
+        task_rows.extend(count for _, count in published.read().groupBy(F.spark_partition_id()).count().collect())
+
+    with mock.patch.object(published, "overwrite", count_by_task):
+        compact_published(published)
+    assert sum(task_rows) == 5_000 and max(task_rows) <= 300
+
+
 def test_a_wide_table_is_made_in_tasks_of_bounded_size(spark, small_tasks):
     records = [sample("load", at * SECOND // 2, float(at), downsample_mode="median") for at in range(2_000)]
     wide = downsample_wide(table(spark, schemas.SIGNALS, [*records, sample("only_at_start", 0, 1.0)]), 1)
