@@ -15,6 +15,7 @@ from canlake.operators.partitions import fold_in_tasks
 from canlake.operators.quantiles import holds_quantile, with_ranks
 from canlake.operators.values import distinct_values
 from canlake.schemas import DOUBLE, LOAD, SAMPLE_TIME, STRING
+from canlake.workspace import checkpoint_measured
 
 MODES = ("max", "median", "mode", "first", "last", "timestamp")
 SIGNAL_KEYS = ("file_name", "common_signal_name", "downsample_mode")
@@ -23,9 +24,9 @@ SIGNAL_KEYS = ("file_name", "common_signal_name", "downsample_mode")
 SIGNAL_METADATA = "signal"
 
 
-def first_times(samples: DataFrame) -> DataFrame:
-    """Every `file_name` with its earliest usable time, `first_ats`, which is null if it has none."""
-    return samples.groupBy("file_name").agg(F.min(F.when(_is_timed(), F.col("ats"))).alias("first_ats"))
+def first_times(samples: DataFrame, *aggregates: Column) -> DataFrame:
+    """Every `file_name` with its earliest usable time, `first_ats` (null if it has none), and further aggregates."""
+    return samples.groupBy("file_name").agg(F.min(F.when(_is_timed(), F.col("ats"))).alias("first_ats"), *aggregates)
 
 
 def with_sample_time(samples: DataFrame, rate: float, firsts: DataFrame | None = None) -> DataFrame:
@@ -151,7 +152,8 @@ def downsample_wide(
     samples: DataFrame, rate: float, signals: Sequence[str] | None = None, firsts: DataFrame | None = None
 ) -> DataFrame:
     """Signal samples as a wide table at `rate` Hz, with the given signals or else all that occur as columns."""
-    first_buckets = broadcast_if_small(_first_buckets(samples, rate, firsts))
+    files, sizes = _first_times_and_sizes(samples)
+    first_buckets = broadcast_if_small(_first_buckets(samples, rate, files if firsts is None else firsts))
 
     def after_first_bucket(rows: DataFrame) -> DataFrame:
         file, first = (unused_name(name, rows) for name in ("_file", "_first"))
@@ -164,13 +166,20 @@ def downsample_wide(
         signals = signals_in(after_first_bucket(usable.groupBy("file_name", "common_signal_name").agg(last_bucket)))
     else:
         usable = _with_others_merged(usable, signals)
-    seconds = samples.where(_is_timed()).select("file_name", epoch_second("ats").alias("sample"))
     bucketed = usable.withColumn("sample", sample_time("ats", rate))
     # One shuffle by file and bucket serves the tallies, their reduction and the pivot.
-    tallies = fold_in_tasks(bucketed, ["file_name", "sample"], tally_values, counted=seconds)
+    tallies = fold_in_tasks(bucketed, ["file_name", "sample"], tally_values, sizes)
     return after_first_bucket(widen(reduce_tallies(tallies), signals))
 
 
+def _first_times_and_sizes(samples: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+    """From one pass over the timed samples: their `first_times`, their number, and the most in a second of a file."""
+    by_second = samples.where(_is_timed()).groupBy("file_name", epoch_second("ats"))
+    seconds = by_second.agg(F.min("ats").alias("ats"), F.count("*").alias("rows"))
+    files = first_times(seconds, F.sum("rows").alias("total"), F.max("rows").alias("largest"))
+    return checkpoint_measured(files, F.struct(F.sum("total"), F.max("largest")))
+
+
 def _with_others_merged(samples: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Signals without a column only show that their bucket has a row, which one nameless signal can do for all."""
     has_column = F.col("common_signal_name").isin(list(signals))

@@ -9,7 +9,7 @@ on whatever has changed in the lake's own stores. Running either again is always
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,30 @@ class Intake:
     retry_failed: bool = False
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What has changed in a store since one of its loads. It is looked up once for all the stages that follow."""
+
+    store: FileStore
+    since: int
+    retried: DataFrame | None = None
+    """Further files that are to be done again."""
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """The names of the files that were added, replaced or removed."""
+        changed = self.store.changed_since(self.since)
+        return checkpoint(changed if self.retried is None else changed.union(self.retried).distinct())
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The current rows of those files."""
+        return self.store.read_files(self.files, self.since if self.retried is None else None)
+
+
+Source = FileStore | Changes | DataFrame
+
+
 def extract(
     lake: Lake, entries: DataFrame, logs: LogFiles | LogTable, clock: Clock = Clock(), intake: Intake = Intake()
 ) -> Load | None:
@@ -119,14 +143,14 @@ def update_downstream(
     removed there since are done again, whole and in one step; all others stay untouched.
     """
     rate = wide_rate(lake, rate)
-    follow = partial(_follow, lake, listing, retry_failed)
-    follow(lake.frames, lake.signals, failures.PARSE, partial(ordered_samples, lake.frames, fleet))
-    follow(lake.signals, lake.wide, failures.DOWNSAMPLE, partial(_wide_rows, lake, lake.signals, rate), rate=rate)
-    metrics = partial(_metrics, lake.signals, fleet.assignments, rings, data_year)
+    follow = partial(_follow, lake, listing, retry_failed, looked_up={})
+    follow(lake.frames, lake.signals, failures.PARSE, partial(ordered_samples, fleet=fleet))
+    follow(lake.signals, lake.wide, failures.DOWNSAMPLE, partial(_wide_rows, lake, rate=rate), rate=rate)
+    metrics = partial(_metrics, assignments=fleet.assignments, rings=rings, data_year=data_year)
     follow(lake.signals, lake.published, failures.PUBLISH, metrics)
 
 
-def ordered_samples(frames: FileStore | DataFrame, fleet: Fleet, files: DataFrame) -> DataFrame:
+def ordered_samples(frames: Source, fleet: Fleet, files: DataFrame) -> DataFrame:
     """The samples of some files in `SIGNAL_ORDER`.
 
     Ranges are drawn on the frames, so they are decoded only once. A file without times is spread over several ranges,
@@ -152,14 +176,12 @@ def unlisted_entries(files: DataFrame, data_year: int | None = None, listing: Da
     return entries if data_year is None else entries.withColumn("data_year", F.lit(data_year))
 
 
-def _wide_rows(lake: Lake, samples: FileStore | DataFrame, rate: int, files: DataFrame) -> DataFrame:
+def _wide_rows(lake: Lake, samples: Source, rate: int, files: DataFrame) -> DataFrame:
     firsts = files if "first_ats" in files.columns else None
     return downsample_wide(_rows_of(samples, files), rate, lake.wide_signals, firsts)
 
 
-def _metrics(
-    samples: FileStore | DataFrame, assignments: DataFrame, rings: DataFrame, data_year: int, files: DataFrame
-) -> DataFrame:
+def _metrics(samples: Source, assignments: DataFrame, rings: DataFrame, data_year: int, files: DataFrame) -> DataFrame:
     return published_metrics(_rows_of(samples, files), assignments, rings, data_year, files=files)
 
 
@@ -196,23 +218,29 @@ def _follow(
     source: FileStore,
     target: FileStore,
     failure_type: str,
-    produce: Producer,
+    produce: Callable[..., DataFrame],
+    looked_up: dict[tuple[str, int], Changes],
     **notes,
 ) -> None:
+    def changes_since(number: int) -> Changes:
+        return looked_up.setdefault((source.path, number), Changes(source, number))
+
     newest, reflected = source.last_load(), target.notes().get("source_load", 0)
     if reflected < newest or retry_failed:
-        stale = source.changed_since(reflected)
         if retry_failed:
-            stale = stale.union(absent_from(source.files().select("file_name"), target.files())).distinct()
-        stale = checkpoint(stale)
-        target.replace_files(produce(stale), cleared=stale, source_load=newest, **notes)
+            stale = Changes(source, reflected, absent_from(source.files().select("file_name"), target.files()))
+        else:
+            stale = changes_since(reflected)
+        target.replace_files(produce(stale, files=stale.files), cleared=stale.files, source_load=newest, **notes)
     # The ledger keeps its own place, so a stop between the two writes loses no failure.
     recorded = 0 if retry_failed else lake.failures.notes().get(failure_type, 0)
     if recorded < newest:
-        lost = absent_from(present_in(source.changed_since(recorded), source.files()), target.files())
+        lost = absent_from(present_in(changes_since(recorded).files, source.files()), target.files())
         rows = failures.as_failures(failures.with_origin(lost, listing), failure_type)
         lake.failures.append(rows, **{failure_type: newest})
 
 
-def _rows_of(source: FileStore | DataFrame, files: DataFrame) -> DataFrame:
+def _rows_of(source: Source, files: DataFrame) -> DataFrame:
+    if isinstance(source, Changes):
+        return source.rows
     return source.read_files(files) if isinstance(source, FileStore) else only_listed(source, files, "file_name")

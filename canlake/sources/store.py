@@ -324,14 +324,31 @@ class FileStore(KeyedStore):
         """`file_name` and number of `rows` of the files in the store, or in one of its loads."""
         return self.stored_keys(load)
 
-    def read_files(self, files: DataFrame) -> DataFrame:
-        """The rows of the files named in `files`."""
-        return self.read_keys(files)
+    def read_files(self, files: DataFrame, since: int | None = None) -> DataFrame:
+        """The rows of the files named in `files`.
+
+        `since` states that these are just the files `changed_since` that load. They usually fill their loads
+        alone, which are then read whole instead of being searched for the names.
+        """
+        loads = None if since is None or self.has_plain_readers else self._loads_filled_by(files, since)
+        if loads is None:
+            return self.read_keys(files)
+        return self._own_columns(self._scan(loads)).where(F.col("file_name").isNotNull())
 
     def replace_files(self, rows: DataFrame, cleared: DataFrame | None = None, **notes) -> Load:
         """Replace whole files at once. A file that is named in `cleared` and has no new rows is removed."""
         return self.upsert(rows, cleared=cleared, **notes)
 
+    def _loads_filled_by(self, changed: DataFrame, since: int) -> list[int] | None:
+        """The loads with the current rows of the files changed since a load, or `None` if they may have others too."""
+        state, later = self._snapshots.latest(), [number for number in self.loads() if number > since]
+        if later in ([state.first], [state.last_replacing]):
+            return later
+        parts = self._marked(self._parts().join(changed.select("file_name"), "file_name", "semi")).where("rows > 0")
+        loads_where = [F.collect_set(F.when(condition, F.col(LOAD))) for condition in (F.col("live"), ~F.col("live"))]
+        live, superseded = map(set, parts.agg(*loads_where).first())
+        return sorted(live) if live <= set(later) - superseded else None
+
 
 def _segments(loads: list[int]) -> list[int]:
     """The loads whose index folders cover all of these. The n-th covers the largest power of the fan-in in n."""

@@ -1,6 +1,7 @@
 """The batch jobs on a handful of text logs, all made up for these tests."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -241,6 +242,22 @@ def test_after_a_redelivery_all_stores_equal_a_fresh_run(spark, lake, inputs, tm
         run_nightly(lake, inputs, 2024, rate=2)
 
 
+def test_an_update_looks_up_the_changed_samples_once_and_redoes_failed_ones_on_request(spark, lake, inputs):
+    fleet, rings = read_fleet(spark, inputs), read_table(spark, inputs, "tz_rings")
+    lake.frames.append(extract_frames(read_log_lines(spark, [f"{inputs}/raw"])))
+    with (
+        mock.patch.object(lake.signals, "changed_since", wraps=lake.signals.changed_since) as changed_since,
+        mock.patch.object(lake.signals, "read_files", wraps=lake.signals.read_files) as read_files,
+    ):
+        stages.update_downstream(lake, fleet, rings, 2024)
+    assert changed_since.call_count == read_files.call_count == 1
+
+    lake.published.replace_files(lake.published.read().limit(0), cleared=lake.wide.files())
+    for retry_failed, published in ((False, [(log_name(4), 1)]), (True, [(log_name(1), 4), (log_name(4), 1)])):
+        stages.update_downstream(lake, fleet, rings, 2024, retry_failed=retry_failed)
+        assert rows_of(lake.published.files()) == published
+
+
 def test_retries_never_keep_untried_logs_waiting(spark, lake, inputs):
     entries = waiting_logs(read_table(spark, inputs, "file_listing"))
     stages.extract(lake, entries, LogFiles(), intake=stages.Intake(2))

@@ -281,6 +281,27 @@ def test_a_wide_table_is_made_in_tasks_of_bounded_size(spark, small_tasks):
     assert max(count for _, count in wide.groupBy(F.spark_partition_id()).count().collect()) < 100
 
 
+def test_a_wide_table_takes_only_one_pass_besides_its_own(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    records = [
+        sample("ignored", 0, None, downsample_mode=None),
+        *[sample("load", SECOND, 7.0)] * 2,
+        *[sample("load", ats, 1.0) for ats in (None, -(2**63))],
+        *[sample("load", at * SECOND, 2.0, file_name=name) for at in (3, 4) for name in (None, "")],
+        sample("load", None, 3.0, file_name="untimed.asc"),
+    ]
+    samples = table(spark, schemas.SIGNALS, records).mapInArrow(counting, schemas.SIGNALS)
+    assert rows_of(downsample_wide(samples, 1, ["load"])) == [(1, "a.asc", 7.0), (4, "", 2.0)]
+    assert rows_read.value == 2 * len(records)
+    assert rows_of(downsample_wide(samples.where("ats IS NULL"), 1, ["load"])) == []
+
+
 def test_signals_without_a_column_keep_their_rows_but_are_not_ranked(spark):
     others = [sample(f"other {at % 5}", at * SECOND // 20, float(at), downsample_mode="median") for at in range(60)]
     samples = table(spark, schemas.SIGNALS, [*others, sample("load", SECOND, 7.0), sample("empty", 3 * SECOND, None)])

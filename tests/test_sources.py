@@ -96,6 +96,40 @@ def test_reading_some_files_opens_only_their_loads(spark, tmp_path, rows):
     assert {file.split("/")[-2] for file in table.read_files(rows(("b", 0))).inputFiles()} == {"load_no=2"}
 
 
+def test_changed_files_are_searched_by_name_only_if_they_share_a_load_with_other_rows(spark, tmp_path, rows):
+    table = FileStore(spark, str(tmp_path), ROWS)
+
+    def changed_since(number):
+        found = table.read_files(table.changed_since(number), since=number)
+        assert rows_of(found) == rows_of(table.read_keys(table.changed_since(number)))
+        return [value for _, value in rows_of(found)]
+
+    def is_searched(number):
+        with mock.patch.object(table, "read_keys") as search:
+            table.read_files(table.changed_since(number), since=number)
+        return search.called
+
+    table.append(rows(("a", 1), ("a", 1), ("", 2), (None, 3), ("b", 4)))
+    assert changed_since(0) == [2, 1, 1, 4] and not is_searched(0)
+    table.append(rows(("c", 5), (None, 6)))
+    assert changed_since(1) == [5] and not is_searched(1)
+    table.append(rows(("a", 7)))
+    assert changed_since(2) == [1, 1, 7] and is_searched(2)
+    table.replace_files(rows(("a", 8), ("d", 9)), cleared=rows(("b", 0)))
+    assert changed_since(3) == [8, 9] and not is_searched(3)
+    assert changed_since(1) == [8, 5, 9] and not is_searched(1)
+    table.replace_files(rows(), cleared=rows(("d", 0)))
+    assert changed_since(3) == [8] and is_searched(3)
+    assert changed_since(4) == changed_since(5) == []
+
+
+def test_changed_files_of_a_served_store_are_found_where_they_were_moved(spark, tmp_path, rows):
+    table = ServedStore(spark, str(tmp_path), ROWS, ["file_name"], database="shelf", table="changed")
+    table.append(rows(("a", 1)))
+    table.append(rows(("b", 2)))
+    assert rows_of(table.read_files(table.changed_since(1), since=1)) == [("b", 2)]
+
+
 def test_only_loads_with_an_overlapping_stretch_of_a_file_are_read(spark, tmp_path, rows):
     table = FileStore(spark, str(tmp_path), ROWS, time="value")
     table.append(rows(("a", 1), ("a", 5), ("b", None)))
