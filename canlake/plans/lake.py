@@ -10,7 +10,7 @@ from canlake import schemas
 from canlake.operators.decode import Fleet
 from canlake.operators.downsample import wide_schema
 from canlake.sources.served import ServedStore
-from canlake.sources.store import FileStore, Store
+from canlake.sources.store import FileStore, FolderStore, Store
 from canlake.sources.tables import read_table
 
 # The columns of the wide table unless a run names others.
@@ -52,8 +52,8 @@ class Lake:
     @cached_property
     def frames(self) -> FileStore:
         """Frames on absolute time."""
-        folders = ["file_name"] if self.folder_per_log else []
-        return FileStore(self.spark, f"{self.root}/frames", schemas.FRAMES, folders)
+        store = FolderStore if self.folder_per_log else FileStore
+        return store(self.spark, f"{self.root}/frames", schemas.FRAMES)
 
     @cached_property
     def signals(self) -> FileStore:

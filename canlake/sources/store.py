@@ -350,6 +350,35 @@ class FileStore(KeyedStore):
         return sorted(live) if live <= set(later) - superseded else None
 
 
+@dataclass(kw_only=True)
+class FolderStore(FileStore):
+    """A Parquet store with a folder for each file.
+
+    The tasks that write a load count its rows, so its many folders are not opened again for the index.
+    """
+
+    partition_by: Sequence[str] = ("file_name",)
+    _counts: DataFrame | None = field(default=None, init=False, repr=False, compare=False)
+
+    def finish(self, load: Load) -> None:
+        try:
+            super().finish(load)
+        finally:
+            self._counts = None
+
+    def _write_rows(self, rows: DataFrame, load: Load) -> None:
+        self._counts = write_folders(rows, self._folder(load.number), "file_name")
+
+    def _extents(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+        if self._counts is None or self.time:
+            return super()._extents(rows, cleared)
+        counts = self._counts.withColumnRenamed("text", "file_name")
+        if cleared is not None:
+            counts = counts.unionByName(cleared.select("file_name", F.lit(0).alias("rows")))
+        untimed = dict.fromkeys(("earliest", "latest"), F.lit(LEAST_BIGINT))
+        return counts.groupBy("file_name").agg(F.sum("rows").alias("rows")).withColumns(untimed)
+
+
 def _segments(loads: list[int]) -> list[int]:
     """The loads whose index folders cover all of these. The n-th covers the largest power of the fan-in in n."""
     segments, count, span = [], len(loads), 1

@@ -17,6 +17,7 @@ from canlake.plans.lake import Lake, read_fleet
 from canlake.plans.nightly import file_outcomes, run_nightly
 from canlake.sources.listing import landing_listing
 from canlake.sources.logs import LogFiles, LogTable, read_log_lines
+from canlake.sources.store import KeyedStore
 from canlake.sources.tables import read_table
 from canlake.streaming import jobs
 from tests.support import (
@@ -297,6 +298,42 @@ def test_decoding_reads_one_folder_for_one_file_and_decodes_once(spark, lake, in
     assert plan.index("AS raw_value") < plan.index("rangepartitioning")
 
 
+def test_new_frames_are_indexed_without_being_read_again(spark, lake):
+    finish = KeyedStore.finish
+
+    def damage_and_finish(store, load):
+        for file in Path(store.path).glob("_loads/*/*/*.parquet"):
+            # The damage is made up for this test, to show that the file is not opened.
+            file.write_text("not Parquet")
+        finish(store, load)
+
+    records = [frame(ats, file_name=log_name(ats % 2)) for ats in range(7)]
+    with mock.patch.object(KeyedStore, "finish", damage_and_finish):
+        lake.frames.append(table(spark, schemas.FRAMES, records).repartition(3))
+    assert rows_of(lake.frames.files()) == [(log_name(0), 4), (log_name(1), 3)]
+
+
+def test_the_index_of_the_frames_agrees_with_their_folders(spark, lake, tmp_path):
+    def frames(*names):
+        return table(spark, schemas.FRAMES, [frame(None, file_name=name) for name in names])
+
+    def indexed():
+        counts = rows_of(lake.frames.files())
+        assert counts == rows_of(lake.frames.read().groupBy("file_name").count())
+        return dict(counts)
+
+    lake.frames.append(frames())
+    assert indexed() == {}
+    lake.frames.append(frames(None, "", "__HIVE_DEFAULT_PARTITION__", "a._COPYING_", "007", "007", "a b/c=%41"))
+    assert indexed() == {"": 3, "007": 2, "a b/c=%41": 1}
+    lake.frames.replace_files(frames("007"), cleared=frames(""))
+    with stop_in_load(lake.frames.path), pytest.raises(Stopped):
+        lake.frames.append(frames("unfinished"))
+    frames("theirs").write.parquet(f"{tmp_path}/theirs")
+    lake.frames.adopt(f"{tmp_path}/theirs")
+    assert indexed() == {"007": 1, "a b/c=%41": 1, "theirs": 1}
+
+
 def test_reset_clocks_are_repaired_once(spark, lake):
     reset, named = (int(instant.timestamp()) * SECOND for instant in (utc(1985, 1, 1), utc(2024, 5, 1, 10)))
     times = {log_name(1): [None, reset, reset + 5], log_name(2): [named + 7], "undated.asc": [reset]}
